@@ -1,0 +1,57 @@
+"""The stored tables below one output folder."""
+
+from __future__ import annotations
+
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+from loanlens.marts import names
+from loanlens.storage.scratch import scratch_folder
+from loanlens.storage.table import StoredTable
+
+MONTH_KEY = "snapshot_month_key"
+
+# The layer of each table that a build makes, in an order in which they can be made.
+LAYERS = {
+    names.BORROWERS: "staging",
+    names.ACCOUNTS: "staging",
+    names.STATEMENTS: "staging",
+    names.PAYMENTS: "staging",
+    names.REPORTING: "marts",
+    names.SUMMARY: "marts",
+    names.HISTORY: "snapshots",
+}
+
+
+def new_run_id() -> str:
+    """An identifier that ties together everything one run writes."""
+    return str(uuid4())
+
+
+class Warehouse:
+    """Tables stored as `<folder>/<layer>/<name>`. Without a folder, a new scratch one is taken."""
+
+    def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
+        self.spark = spark
+        self.folder = str(folder or scratch_folder(spark, "warehouse")).rstrip("/")
+
+    def table(self, layer: str, name: str, **options) -> StoredTable:
+        """Any table of the warehouse; `options` are those of `StoredTable`."""
+        return StoredTable(self.spark, f"{self.folder}/{layer}/{name}", **options)
+
+    def reporting(self, **options) -> StoredTable:
+        """The monthly reporting table, divided by month."""
+        return self.table("marts", names.REPORTING, partition_by=MONTH_KEY, **options)
+
+    def summary(self, **options) -> StoredTable:
+        """The portfolio summary."""
+        return self.table("marts", names.SUMMARY, **options)
+
+    def borrower_history(self) -> StoredTable:
+        """Borrower versions, with open and closed ones apart so that closed ones never move."""
+        return self.table("snapshots", names.HISTORY, partition_by="is_current")
+
+    def check_results(self) -> StoredTable:
+        """The outcome of each check in each build."""
+        return self.table("quality", "check_results")
