@@ -35,7 +35,9 @@ def _series(name: str, trend: DataFrame, total: str, rate: str, periods: int) ->
     )
 
 
-def recent_trends(delinquency: DataFrame, nsf: DataFrame, periods: int = CHART_PERIODS) -> DataFrame:
+def recent_trends(
+    delinquency: DataFrame, nsf: DataFrame, periods: int = CHART_PERIODS
+) -> DataFrame:
     """The last `periods` months with data of both trends, in one shape."""
     return _series(
         "delinquency", delinquency, "total_accounts", "delinquency_rate_pct", periods

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loanlens.exports import audit, submission, tradelines
 from loanlens.marts.portfolio import Portfolio
 from loanlens.marts.reporting import with_run_stamps
-from loanlens.plans.warehouse import Warehouse, new_run_id
+from loanlens.marts.warehouse import Warehouse, new_run_id
 from loanlens.settings import DEFAULTS, Settings
 from loanlens.storage.scratch import materialize
 

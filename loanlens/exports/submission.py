@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from loanlens.exports.fixed_width import Field, Layout
 from loanlens.exports.tradelines import month_delivery
-from loanlens.functions.credit import translate_code
+from loanlens.functions.columns import translate_code
 from loanlens.functions.numbers import money_total, or_zero
 from loanlens.operators.joins import stack
 from loanlens.settings import DEFAULTS, Settings

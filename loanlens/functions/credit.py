@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from loanlens.functions.numbers import as_column
+from loanlens.functions.columns import as_column
 from loanlens.settings import DEFAULTS, Settings
 
 # Labels of the delinquency buckets. They stay the same when the edges are moved.
@@ -39,20 +39,3 @@ def in_charge_off() -> Column:
 def expected_loss(balance: Column | str, settings: Settings = DEFAULTS) -> Column:
     """What is lost of a charged-off balance after the assumed recovery, to the cent."""
     return F.round(as_column(balance) * F.lit(settings.loss_rate), 2)
-
-
-def surrogate_key(first: Column | str, *others: Column | str) -> Column:
-    """The MD5 of the parts as text, joined by `|`; null when any part is null."""
-    parts = [as_column(first).cast("string")]
-    for other in others:
-        parts += [F.lit("|"), as_column(other).cast("string")]
-    return F.md5(F.concat(*parts))
-
-
-def translate_code(code: Column | str, table: dict[str, object], default: object) -> Column:
-    """Look a code up in a small fixed `table`; `default` for null and unlisted codes."""
-    value = as_column(code)
-    result = F.when(value.isNull(), default)
-    for known, translation in table.items():
-        result = result.when(value == known, translation)
-    return result.otherwise(default)

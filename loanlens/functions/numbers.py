@@ -7,15 +7,12 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from loanlens.functions.columns import as_column
+
 MONEY_TOTAL = "decimal(22,2)"
 CENT = Decimal("0.01")
 
 
-def as_column(value: Column | str) -> Column:
-    """The column of that name, or the expression itself."""
-    return F.col(value) if isinstance(value, str) else value
-
-
 def or_zero(value: Column | str) -> Column:
     """The value, with null read as zero."""
     return F.coalesce(value, F.lit(0))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,9 +11,10 @@ from loanlens.functions.credit import dpd_bucket
 from loanlens.functions.dates import month_start
 from loanlens.functions.numbers import MONEY_TOTAL, money_total, or_zero
 from loanlens.marts.staging import STATEMENT_FIGURES, statement_flags
-from loanlens.operators.previous_row import with_previous
+from loanlens.operators.previous_row import with_previous, with_previous_in_slices
 from loanlens.operators.skew import hot_key_test
 from loanlens.settings import DEFAULTS, Settings
+from loanlens.storage.scratch import materialize
 
 ACCOUNT_ATTRIBUTES = ("product_type", "opened_at", "account_age_months", "account_status")
 
@@ -41,6 +44,8 @@ FEATURE_COLUMNS = (
 )
 
 _STATEMENT_ORDER = ("snapshot_month", "balance_id", *STATEMENT_FIGURES)
+_COMPARED = ("days_past_due", "utilization_rate")
+_PAYMENT_TOTALS = ("settled_amount", "return_count", "nsf_trailing_3m")
 _TRAILING_PAYMENT_MONTHS = 3
 
 
@@ -68,12 +73,14 @@ def with_trailing_nsf(totals: DataFrame) -> DataFrame:
     return totals.withColumn("nsf_trailing_3m", F.sum("nsf_count").over(recent))
 
 
-def _movement(settings: Settings) -> dict[str, Column]:
-    """The columns that compare a statement with the `previous` one of its account."""
+@cache
+def _signals(settings: Settings) -> dict[str, Column]:
+    """What follows from a statement, the `previous` one and the month's payment totals."""
     is_first = F.col("previous").isNull()
     days, days_before = F.col("days_past_due"), F.col("previous.days_past_due")
     rate = F.col("utilization_rate")
     return {
+        **statement_flags(settings),
         "prev_dpd_bucket": F.when(~is_first, dpd_bucket(days_before, settings)),
         "prev_days_past_due": days_before,
         "roll_direction": (
@@ -83,9 +90,49 @@ def _movement(settings: Settings) -> dict[str, Column]:
             .otherwise("stable")
         ),
         "utilization_delta_mom": rate - F.coalesce("previous.utilization_rate", rate),
+        "monthly_settled_amount": or_zero("settled_amount").cast(MONEY_TOTAL),
+        "monthly_return_count": or_zero("return_count"),
+        "nsf_trailing_3m": or_zero("nsf_trailing_3m"),
     }
 
 
+def _match_by_account(figures: DataFrame, accounts: DataFrame, payments: DataFrame) -> DataFrame:
+    """Bring each account's rows together once, for the lag and for both joins.
+
+    The lag leaves statements sorted by account, so merge joins come without further shuffles or
+    sorts. As a second join key the month would undo that. Payment totals therefore come as one map
+    per account, with an entry for each calendar month in which it paid.
+    """
+    entry = F.struct("payment_month", F.struct(*_PAYMENT_TOTALS))
+    calendars = (
+        payments.dropna(subset="payment_month")
+        .groupBy("account_id")
+        .agg(F.map_from_entries(F.collect_list(entry)).alias("calendar"))
+    )
+    return (
+        with_previous(figures, ["account_id"], _STATEMENT_ORDER, _COMPARED)
+        .join(calendars.hint("merge"), "account_id", "left")
+        .withColumn("paid", F.col("calendar")[month_start("snapshot_month")])
+        .select(*figures.columns, "previous", "paid.*")
+        .join(accounts.hint("merge"), "account_id")
+    )
+
+
+def _match_in_slices(figures: DataFrame, accounts: DataFrame, payments: DataFrame) -> DataFrame:
+    """The rows of `_match_by_account`, for accounts that must not be brought into one task.
+
+    The rows of these accounts in `accounts` are normally a handful. They are written down so that
+    Spark knows their size: it broadcasts them if they are few, and otherwise splits the join.
+    """
+    return (
+        with_previous_in_slices(figures, ["account_id"], _STATEMENT_ORDER, _COMPARED)
+        .withColumn("payment_month", month_start("snapshot_month"))
+        .join(payments, ["account_id", "payment_month"], "left")
+        .select(*figures.columns, "previous", *_PAYMENT_TOTALS)
+        .join(materialize(accounts), "account_id")
+    )
+
+
 def describe_statements(
     statements: DataFrame,
     accounts: DataFrame,
@@ -98,31 +145,18 @@ def describe_statements(
     `payment_months` is the result of `with_trailing_nsf`. Statements of unknown accounts drop
     out, and repeated rows on either side multiply.
 
-    Only a statement's figures travel through the shuffle; its flags and labels are derived again
-    afterwards. Accounts with very many rows are found first and split over several tasks.
+    Statements are shuffled once, and only their figures travel; flags and labels are derived again
+    afterwards. Accounts with very many rows are found first and take a path of their own.
     """
+    inputs = (statements.select("account_id", *_STATEMENT_ORDER), accounts, payment_months)
     account_ids = statements.select("account_id").unionByName(accounts.select("account_id"))
-    sequenced = with_previous(
-        statements.select("account_id", *_STATEMENT_ORDER),
-        key="account_id",
-        order=_STATEMENT_ORDER,
-        columns=["days_past_due", "utilization_rate"],
-        is_hot=hot_key_test(account_ids, "account_id", settings.hot_key_rows),
-    )
-    paired = (
-        sequenced.join(accounts, "account_id")
-        .withColumn("payment_month", month_start("snapshot_month"))
-        .join(payment_months, ["account_id", "payment_month"], "left")
-    )
-    return paired.withColumns(
-        {
-            **statement_flags(settings),
-            **_movement(settings),
-            "monthly_settled_amount": or_zero("settled_amount").cast(MONEY_TOTAL),
-            "monthly_return_count": or_zero("return_count"),
-            "nsf_trailing_3m": or_zero("nsf_trailing_3m"),
-        }
-    )
+    is_hot = hot_key_test(account_ids, "account_id", settings.hot_key_rows)
+    if is_hot is None:
+        matched = _match_by_account(*inputs)
+    else:
+        ordinary = _match_by_account(*(rows.where(~is_hot) for rows in inputs))
+        matched = ordinary.unionByName(_match_in_slices(*(rows.where(is_hot) for rows in inputs)))
+    return matched.withColumns(_signals(settings))
 
 
 def risk_features(

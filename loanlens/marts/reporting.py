@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.functions.credit import expected_loss, in_charge_off, surrogate_key
+from loanlens.functions.columns import named, surrogate_key
+from loanlens.functions.credit import expected_loss, in_charge_off
 from loanlens.functions.numbers import MONEY_TOTAL
 from loanlens.marts.features import ACCOUNT_ATTRIBUTES, describe_statements
 from loanlens.marts.staging import LOADED_AT
@@ -60,6 +63,21 @@ def reportable_accounts(accounts: DataFrame, borrowers: DataFrame, bands: DataFr
     return attributes.join(holders, "borrower_id")
 
 
+@cache
+def _reported(settings: Settings) -> list[Column]:
+    """The `REPORTING_COLUMNS` of a described statement."""
+    unpaid_minimum = F.col("minimum_payment_cad") - F.col("monthly_settled_amount")
+    loss = F.when(in_charge_off(), expected_loss("statement_balance_cad", settings)).otherwise(0)
+    measures = {
+        "snapshot_id": surrogate_key("account_id", "snapshot_month"),
+        "account_opened_at": F.col("opened_at"),
+        "is_high_nsf_risk": F.col("nsf_trailing_3m") >= settings.high_nsf_count,
+        "payment_shortfall_cad": F.greatest(unpaid_minimum, F.lit(0)).cast(MONEY_TOTAL),
+        "estimated_loss_exposure_cad": loss.cast("decimal(14,2)"),
+    }
+    return named({name: measures.get(name, F.col(name)) for name in REPORTING_COLUMNS})
+
+
 def reporting_rows(
     statements: DataFrame,
     accounts: DataFrame,
@@ -71,17 +89,8 @@ def reporting_rows(
     `snapshot_id` identifies the account and statement date. It repeats when the feeds repeat a
     row, which the data checks report rather than hide.
     """
-    unpaid_minimum = F.col("minimum_payment_cad") - F.col("monthly_settled_amount")
-    loss = F.when(in_charge_off(), expected_loss("statement_balance_cad", settings)).otherwise(0)
-    measures = {
-        "snapshot_id": surrogate_key("account_id", "snapshot_month"),
-        "account_opened_at": F.col("opened_at"),
-        "is_high_nsf_risk": F.col("nsf_trailing_3m") >= settings.high_nsf_count,
-        "payment_shortfall_cad": F.greatest(unpaid_minimum, F.lit(0)).cast(MONEY_TOTAL),
-        "estimated_loss_exposure_cad": loss.cast("decimal(14,2)"),
-    }
     described = describe_statements(statements, accounts, payment_months, settings)
-    return described.withColumns(measures).select(*REPORTING_COLUMNS)
+    return described.select(_reported(settings))
 
 
 def with_run_stamps(rows: DataFrame, run_id: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -7,10 +7,13 @@ but are never trimmed. Every row is stamped with `loaded_at`.
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.functions.credit import dpd_bucket, translate_code
+from loanlens.functions.columns import named, translate_code
+from loanlens.functions.credit import dpd_bucket
 from loanlens.functions.dates import month_key, month_start, months_apart
 from loanlens.functions.parsing import parse_date, parse_flag, parse_int, parse_money, parse_rate
 from loanlens.settings import DEFAULTS, Settings
@@ -39,69 +42,87 @@ STATEMENT_FIGURES = (
 )
 
 
-def _stamped(typed: DataFrame, derived: dict[str, Column], stamp: str = "received_at") -> DataFrame:
-    """The typed columns, then the `derived` ones, then the arrival `stamp` and the load time."""
-    return typed.select(
-        *[name for name in typed.columns if name != stamp],
-        *[column.alias(name) for name, column in derived.items()],
-        stamp,
-        F.current_timestamp().alias(LOADED_AT),
-    )
-
-
-def _borrowers_on(raw: DataFrame, day: Column, stamp: str, settings: Settings) -> DataFrame:
-    typed = raw.where(F.col("borrower_id").isNotNull()).select(
-        "borrower_id",
-        F.upper("province_code").alias("province_code"),
-        parse_date("onboarded_at").alias("onboarded_at"),
-        F.lower("credit_score_band").alias("credit_score_band"),
-        parse_flag("is_active").alias("is_active"),
-        stamp,
-    )
-    tenure = F.datediff(day, "onboarded_at")
+class _Rules:
+    """How one feed is staged: the rows to `keep`, their `typed` columns and those `derived`.
+
+    Nearly every job starts with these expressions, and putting them together takes many calls
+    into the JVM, so the functions that state a feed's rules are cached.
+    """
+
+    def __init__(
+        self,
+        keep: Column,
+        typed: dict[str, Column],
+        derived: dict[str, Column],
+        stamp: str = "received_at",
+    ) -> None:
+        self._keep = keep
+        self._typed = [*named(typed), F.col(stamp)]
+        load_time = F.current_timestamp().alias(LOADED_AT)
+        self._staged = [*map(F.col, typed), *named(derived), F.col(stamp), load_time]
+
+    def apply(self, raw: DataFrame) -> DataFrame:
+        return raw.where(self._keep).select(self._typed).select(self._staged)
+
+
+@cache
+def _borrower_rules(settings: Settings, stamp: str) -> _Rules:
+    typed = {
+        "borrower_id": F.col("borrower_id"),
+        "province_code": F.upper("province_code"),
+        "onboarded_at": parse_date("onboarded_at"),
+        "credit_score_band": F.lower("credit_score_band"),
+        "is_active": parse_flag("is_active"),
+    }
+    today = F.col(stamp) if stamp == "extract_date" else F.lit(settings.as_of)
+    tenure = F.datediff(today, "onboarded_at")
     derived = {
         "days_since_onboarding": tenure,
         "is_thin_file": (tenure < settings.lookback_days).eqNullSafe(True),
     }
-    return _stamped(typed, derived, stamp)
+    return _Rules(F.col("borrower_id").isNotNull(), typed, derived, stamp)
 
 
 def stage_borrowers(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Borrowers with their tenure. Those newer than the look-back have a thin credit file."""
-    return _borrowers_on(raw, F.lit(settings.as_of), "received_at", settings)
+    return _borrower_rules(settings, "received_at").apply(raw)
 
 
 def stage_borrower_extracts(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Rows of full borrower extracts, each staged as of its own `extract_date`."""
-    return _borrowers_on(raw, F.col("extract_date"), "extract_date", settings)
-
-
-def stage_accounts(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Accounts with their age in months, up to closing or the as-of date, and delinquency tier."""
-    identified = F.col("account_id").isNotNull() & F.col("borrower_id").isNotNull()
-    typed = raw.where(identified).select(
-        "account_id",
-        "borrower_id",
-        F.upper("product_type").alias("product_type"),
-        parse_date("opened_at").alias("opened_at"),
-        F.when(F.col("closed_at") != "", F.col("closed_at")).alias("closed_at_raw"),
-        parse_money("credit_limit_cad").alias("credit_limit_cad"),
-        F.lower("account_status").alias("account_status"),
-        parse_int("cycle_due_day").alias("cycle_due_day"),
-        parse_date("closed_at").alias("closed_at"),
-        "received_at",
-    )
-    status = F.col("account_status")
-    last_day = F.coalesce("closed_at", F.lit(settings.as_of))
+    return _borrower_rules(settings, "extract_date").apply(raw)
+
+
+@cache
+def _account_rules(settings: Settings) -> _Rules:
+    typed = {
+        "account_id": F.col("account_id"),
+        "borrower_id": F.col("borrower_id"),
+        "product_type": F.upper("product_type"),
+        "opened_at": parse_date("opened_at"),
+        "closed_at_raw": F.when(F.col("closed_at") != "", F.col("closed_at")),
+        "credit_limit_cad": parse_money("credit_limit_cad"),
+        "account_status": F.lower("account_status"),
+        "cycle_due_day": parse_int("cycle_due_day"),
+        "closed_at": parse_date("closed_at"),
+    }
+    status, last_day = F.col("account_status"), F.coalesce("closed_at", F.lit(settings.as_of))
     derived = {
         "account_age_months": months_apart("opened_at", last_day),
         "delinquency_bucket": translate_code(status, STATUS_TIERS, UNKNOWN_TIER),
         "is_delinquent": status.isin([name for name, tier in STATUS_TIERS.items() if tier > 0]),
         "is_charged_off": status == "charged_off",
     }
-    return _stamped(typed, derived)
+    identified = F.col("account_id").isNotNull() & F.col("borrower_id").isNotNull()
+    return _Rules(identified, typed, derived)
 
 
+def stage_accounts(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Accounts with their age in months, up to closing or the as-of date, and delinquency tier."""
+    return _account_rules(settings).apply(raw)
+
+
+@cache
 def is_usable_statement() -> Column:
     """Whether a raw statement has its own id, an account and a readable month. Never null."""
     identified = F.col("balance_id").isNotNull() & F.col("account_id").isNotNull()
@@ -120,40 +141,49 @@ def statement_flags(settings: Settings = DEFAULTS) -> dict[str, Column]:
     }
 
 
+@cache
+def _statement_rules(settings: Settings) -> _Rules:
+    typed = {
+        "balance_id": F.col("balance_id"),
+        "account_id": F.col("account_id"),
+        "snapshot_month": parse_date("snapshot_month"),
+        "statement_balance_cad": parse_money("statement_balance_cad"),
+        "credit_limit_cad": parse_money("credit_limit_cad"),
+        "utilization_rate": parse_rate("utilization_rate"),
+        "minimum_payment_cad": parse_money("minimum_payment_cad"),
+        "amount_paid_cad": parse_money("amount_paid_cad"),
+        "days_past_due": parse_int("days_past_due"),
+    }
+    return _Rules(is_usable_statement(), typed, statement_flags(settings))
+
+
 def stage_statements(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Monthly statements, or corrections to them, with payment flags and delinquency bucket."""
-    typed = raw.where(is_usable_statement()).select(
-        "balance_id",
-        "account_id",
-        parse_date("snapshot_month").alias("snapshot_month"),
-        parse_money("statement_balance_cad").alias("statement_balance_cad"),
-        parse_money("credit_limit_cad").alias("credit_limit_cad"),
-        parse_rate("utilization_rate").alias("utilization_rate"),
-        parse_money("minimum_payment_cad").alias("minimum_payment_cad"),
-        parse_money("amount_paid_cad").alias("amount_paid_cad"),
-        parse_int("days_past_due").alias("days_past_due"),
-        "received_at",
-    )
-    return _stamped(typed, statement_flags(settings))
+    return _statement_rules(settings).apply(raw)
 
 
+@cache
 def is_nsf_return() -> Column:
     """Whether a staged payment bounced for insufficient funds (NSF): a returned EFT."""
     return (F.col("payment_status") == "returned") & (F.col("payment_method") == "eft")
 
 
-def stage_payments(raw: DataFrame) -> DataFrame:
-    """Payment attempts with status flags. Returned ones stay: they are the earliest risk signal."""
-    typed = raw.where(F.col("payment_id").isNotNull()).select(
-        "payment_id",
-        "account_id",
-        parse_date("payment_date").alias("payment_date"),
-        parse_money("payment_amount_cad").alias("payment_amount_cad"),
-        F.lower("payment_method").alias("payment_method"),
-        F.lower("payment_status").alias("payment_status"),
-        "received_at",
-    )
+@cache
+def _payment_rules() -> _Rules:
+    typed = {
+        "payment_id": F.col("payment_id"),
+        "account_id": F.col("account_id"),
+        "payment_date": parse_date("payment_date"),
+        "payment_amount_cad": parse_money("payment_amount_cad"),
+        "payment_method": F.lower("payment_method"),
+        "payment_status": F.lower("payment_status"),
+    }
     status = F.col("payment_status")
     derived = {f"is_{name}": status == name for name in ("settled", "returned", "pending")}
     derived |= {"is_nsf_return": is_nsf_return(), "payment_month": month_start("payment_date")}
-    return _stamped(typed, derived)
+    return _Rules(F.col("payment_id").isNotNull(), typed, derived)
+
+
+def stage_payments(raw: DataFrame) -> DataFrame:
+    """Payment attempts with status flags. Returned ones stay: they are the earliest risk signal."""
+    return _payment_rules().apply(raw)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanlens.functions.columns import named
 from loanlens.functions.credit import ALL_BUCKETS, in_charge_off
 from loanlens.functions.dates import months_apart, quarter_start
 from loanlens.functions.numbers import MONEY_TOTAL, money_sum, safe_divide
@@ -59,7 +60,7 @@ def portfolio_risk_summary(reporting: DataFrame) -> DataFrame:
         "thin_file_account_count": F.count_if("is_thin_file"),
     }
     buckets = rows.groupBy(*_BOOK, "dpd_bucket").agg(
-        *[measure.alias(name) for name, measure in measures.items()]
+        *named(measures)
     )
 
     accounts = F.col("accounts_in")[F.col("dpd_bucket")]

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from loanlens.settings import DEFAULTS
 
 
-def within_lookback(rows: DataFrame, column: str, as_of: date, days: int | None = None) -> DataFrame:
+def within_lookback(
+    rows: DataFrame, column: str, as_of: date, days: int | None = None
+) -> DataFrame:
     """Rows dated `days` before `as_of` or later. Missing or zero days mean the usual look-back."""
     return rows.where(F.col(column) >= F.date_sub(F.lit(as_of), days or DEFAULTS.lookback_days))
 

@@ -1,10 +1,10 @@
-"""An exact `lag` for keys of any size."""
+"""Giving each row the values of the row before it, for ordinary keys and for huge ones."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlens.operators.joins import lookup_join
@@ -12,48 +12,40 @@ from loanlens.storage.scratch import materialize
 
 
 def with_previous(
-    rows: DataFrame,
-    key: str,
-    order: Sequence[str],
-    columns: Sequence[str],
-    is_hot: Column | None = None,
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
     """Add `previous`: a struct of `columns` from the key's preceding row, null for its first row.
 
-    Ordinary keys go through one window. Keys for which `is_hot` holds are cut into slices that
-    are ordered in parallel. Rows that tie in `order` must be equal in `columns`.
+    Rows that tie in `order` must be equal in `columns`. Each key is put in order by one task.
     """
-    carried = F.struct(*columns)
-    whole_key = Window.partitionBy(key).orderBy(*order)
-    if is_hot is None:
-        return rows.withColumn("previous", F.lag(carried).over(whole_key))
-    ordinary = rows.where(~is_hot).withColumn("previous", F.lag(carried).over(whole_key))
-    return ordinary.unionByName(_previous_by_slices(rows.where(is_hot), key, order, carried))
+    timeline = Window.partitionBy(*keys).orderBy(*order)
+    return rows.withColumn("previous", F.lag(F.struct(*columns)).over(timeline))
 
 
-def _previous_by_slices(
-    rows: DataFrame, key: str, order: Sequence[str], carried: Column
+def with_previous_in_slices(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
-    """Lag inside contiguous slices, and give each slice the last row of the slice before it.
+    """The same result as `with_previous`, with each key spread over many tasks.
 
-    The input partition is the last part of the range key, so that even a run of identical copies
-    is cut. Range bounds come from a sample and differ between attempts; the slices are therefore
-    written down before anything relies on their numbers.
+    Keys are cut into contiguous slices that are ordered in parallel, and each slice is handed the
+    last row of the slice before it. The input partition is the last part of the range key, so that
+    even a run of identical copies is cut. Range bounds come from a sample and differ between
+    attempts; the slices are therefore written down before anything relies on their numbers.
     """
     sliced = materialize(
         rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(key, *order, "_origin")
+        .repartitionByRange(*keys, *order, "_origin")
         .select(*rows.columns, F.spark_partition_id().alias("_slice"))
     )
-    last_row = F.max(F.struct(*order, carried.alias("_carried")))["_carried"]
-    earlier_slice = F.lag("_last").over(Window.partitionBy(key).orderBy("_slice"))
+    slice_keys = [*keys, "_slice"]
+    last_row = F.max(F.struct(*order, F.struct(*columns).alias("_carried")))["_carried"]
+    from_slice_before = F.lag("_last").over(Window.partitionBy(*keys).orderBy("_slice"))
     handovers = (
-        sliced.groupBy(key, "_slice")
+        sliced.groupBy(slice_keys)
         .agg(last_row.alias("_last"))
-        .select(key, "_slice", earlier_slice.alias("_handover"))
+        .select(*slice_keys, from_slice_before.alias("_handover"))
     )
-    one_slice = Window.partitionBy(key, "_slice").orderBy(*order)
-    lagged = sliced.withColumn("_inside", F.lag(carried).over(one_slice))
-    return lookup_join(lagged, handovers, [key, "_slice"]).select(
-        *rows.columns, F.coalesce("_inside", "_handover").alias("previous")
+    lagged = with_previous(sliced, slice_keys, order, columns)
+    return lookup_join(lagged, handovers, slice_keys).select(
+        *rows.columns, F.coalesce("previous", "_handover").alias("previous")
     )

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanlens.functions.columns import named
+
 
 def greatest_per(
     rows: DataFrame, keys: Sequence[str], ranking: Sequence[str], **aggregates: Column
@@ -17,7 +19,7 @@ def greatest_per(
     `aggregates` of the group. Every map task sends on only its own winner per key, so a key that
     holds most of the rows costs no more than any other.
     """
-    extras = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    extras = named(aggregates)
     winners = rows.groupBy(*keys).agg(F.max(F.struct(*ranking)).alias("_winner"), *extras)
     return winners.select(*keys, "_winner.*", *aggregates)
 
@@ -33,5 +35,5 @@ def top_per(
     threshold = "spark.sql.optimizer.windowGroupLimitThreshold"
     if count > int(rows.sparkSession.conf.get(threshold)):
         raise ValueError(f"a top {count} needs {threshold} to be at least as large")
-    numbered = rows.withColumn(place, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    return numbered.where(F.col(place) <= count)
+    number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn(place, number).where(F.col(place) <= count)

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanlens.functions.columns import named
 from loanlens.operators.joins import lookup_join
 
 _BLOCKS_PER_LOG_UNIT = 64
@@ -30,7 +31,7 @@ def cumulative_counts(
     levels = (
         rows.where(F.col(value).isNotNull())
         .groupBy(*groups, value)
-        .agg(*[count.alias(name) for name, count in counts.items()])
+        .agg(*named(counts))
         .withColumn("_block", block)
     )
 

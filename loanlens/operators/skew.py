@@ -10,7 +10,7 @@ _SAMPLES_PER_HOT_KEY = 200
 
 
 def hot_key_test(rows: DataFrame, key: str, min_rows: int) -> Column | None:
-    """A test that is true for values of `key` with about `min_rows` rows or more; None without any.
+    """A test for the values of a non-null `key` with about `min_rows` rows or more, if any.
 
     Sizes are estimated from a thin sample of the key column. The answer only chooses between two
     plans that give the same result, so an estimate is enough. When there are too many hot keys to
@@ -24,5 +24,4 @@ def hot_key_test(rows: DataFrame, key: str, min_rows: int) -> Column | None:
         return None
     if len(hot) > MAX_LISTED_KEYS:
         return F.lit(True)
-    listed = F.col(key).isin([value for value in hot if value is not None])
-    return F.when(F.col(key).isNull(), None in hot).otherwise(listed)
+    return F.col(key).isin(hot)

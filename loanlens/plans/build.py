@@ -13,11 +13,11 @@ from loanlens.functions.numbers import MONEY_TOTAL, money_sum
 from loanlens.marts import names
 from loanlens.marts.history import extract_dates
 from loanlens.marts.portfolio import Portfolio
+from loanlens.marts.warehouse import LAYERS, Warehouse, new_run_id
 from loanlens.operators.joins import stack
 from loanlens.plans.history_runs import apply_extracts
 from loanlens.plans.reporting_runs import update_reporting
 from loanlens.plans.summary_runs import rebuild_summary
-from loanlens.plans.warehouse import LAYERS, Warehouse, new_run_id
 from loanlens.quality.checks import Check, CheckReport, evaluate
 from loanlens.quality.suite import STANDARD_CHECKS
 from loanlens.settings import DEFAULTS, Settings
@@ -102,21 +102,23 @@ def build(
     *,
     select: Iterable[str] | None = None,
     full_refresh: bool = False,
+    apply_corrections: bool = False,
     checks: Sequence[Check] = STANDARD_CHECKS,
 ) -> BuildResult:
     """Build the `select`ed tables or layers, by default all, into `output_dir`.
 
     Staged tables are views; the others are stored under their layer. The reporting table is
     merged incrementally unless it is new or `full_refresh` is set. Tables that are not selected
-    are left as they are. Every built table is registered in the session under its name.
+    are left as they are. Every built table is registered in the session under its name. With
+    `apply_corrections`, restated statements take the place of the original ones.
 
     The `checks` that concern only built tables run last and are recorded. Their failures undo
     nothing: the caller decides what to make of `BuildResult.checks`.
     """
     selected = select_tables(select)
     inputs = _inputs_of(selected, feeds)
-    feeds.require(inputs)
-    portfolio = Portfolio(feeds, settings)
+    feeds.require([*inputs, "raw_balance_corrections"] if apply_corrections else inputs)
+    portfolio = Portfolio(feeds, settings, apply_corrections=apply_corrections)
     warehouse = Warehouse(feeds.spark, output_dir)
     run_id = new_run_id()
 

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from loanlens.marts.history import profile_versions
-from loanlens.plans.warehouse import new_run_id
+from loanlens.marts.warehouse import new_run_id
 from loanlens.storage.table import StoredTable
 
 _APPLIED_THROUGH = "applied_through"

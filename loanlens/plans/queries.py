@@ -18,6 +18,7 @@ from loanlens.marts.history import extract_dates
 from loanlens.marts.portfolio import Portfolio
 from loanlens.marts.reporting import REPORTING_COLUMNS
 from loanlens.marts.staging import LOADED_AT
+from loanlens.marts.warehouse import MONTH_KEY, Warehouse
 from loanlens.operators.date_filters import since_newest_stored
 from loanlens.plans.build import build
 from loanlens.plans.correction_runs import merge_corrections, store_statements
@@ -25,7 +26,6 @@ from loanlens.plans.history_runs import apply_extracts
 from loanlens.plans.reporting_runs import FINISHED_RUNS, catch_up, update_reporting
 from loanlens.plans.restatement import restatements
 from loanlens.plans.summary_runs import rebuild_summary, refresh_summary
-from loanlens.plans.warehouse import MONTH_KEY, Warehouse
 from loanlens.settings import DEFAULTS, Settings
 from loanlens.sources.feeds import Feeds
 from loanlens.sources.schemas import FEED_COLUMNS

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 
 from loanlens.marts.portfolio import Portfolio
 from loanlens.marts.reporting import with_run_stamps
+from loanlens.marts.warehouse import new_run_id
 from loanlens.operators.date_filters import since_newest_stored
-from loanlens.plans.warehouse import new_run_id
 from loanlens.settings import Settings
 from loanlens.storage.table import StoredTable
 

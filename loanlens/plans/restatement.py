@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.functions.credit import surrogate_key
+from loanlens.functions.columns import named, surrogate_key
 from loanlens.functions.numbers import money_sum
 
 _KEY = ("account_id", "snapshot_month")
@@ -33,7 +33,7 @@ def restatements(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
     )
     sides = {"stored": _figures(F.col("is_stored")), "rebuilt": _figures(~F.col("is_stored"))}
     pairs = {f"{side}_{name}": sides[side][name] for name in sides["stored"] for side in sides}
-    measured = both.groupBy(*_KEY).agg(*[figure.alias(name) for name, figure in pairs.items()])
+    measured = both.groupBy(*_KEY).agg(*named(pairs))
 
     differs = F.lit(False)
     for name in sides["stored"]:

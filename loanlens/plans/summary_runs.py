@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from loanlens.functions.dates import month_key
 from loanlens.marts.summary import portfolio_risk_summary
+from loanlens.marts.warehouse import MONTH_KEY, Warehouse, new_run_id
 from loanlens.plans.reporting_runs import LAST_REBUILD
-from loanlens.plans.warehouse import MONTH_KEY, Warehouse, new_run_id
 from loanlens.settings import Settings
 
 _REFLECTS = "reporting_version"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.marts.history import extract_dates
 from loanlens.marts.portfolio import Portfolio
-from loanlens.plans.warehouse import Warehouse
+from loanlens.marts.warehouse import Warehouse
 from loanlens.risk import (
     cube,
     delinquency,

@@ -67,9 +67,10 @@ def charge_off_survival(latest_statements: DataFrame, master: DataFrame) -> Data
     An account without a charge-off is censored at its last statement, so young and closed
     accounts count for exactly as long as they were seen.
     """
+    accounts = master.select("account_id", "product_type", "opened_at")
     first_loss = F.min(F.when(in_charge_off(), _age()))
     endings = (
-        latest_statements.join(master.select("account_id", "product_type", "opened_at"), "account_id")
+        latest_statements.join(accounts, "account_id")
         .where(_age() >= 0)
         .groupBy("account_id", "product_type")
         .agg(

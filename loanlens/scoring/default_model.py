@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loanlens.functions.dates import months_apart
 from loanlens.marts.portfolio import Portfolio
-from loanlens.plans.warehouse import Warehouse
+from loanlens.marts.warehouse import Warehouse
 from loanlens.scoring.cases import HORIZON_MONTHS, default_cases
 from loanlens.scoring.scorecard import ScorecardJob, Signal
 from loanlens.storage.scratch import materialize

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.marts.portfolio import Portfolio
-from loanlens.plans.warehouse import Warehouse
+from loanlens.marts.warehouse import Warehouse
 from loanlens.scoring import anomalies, segments, stability, validation
 from loanlens.scoring.cases import default_cases
 from loanlens.scoring.default_model import score_defaults

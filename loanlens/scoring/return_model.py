@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from loanlens.functions.numbers import or_zero, safe_divide
 from loanlens.marts.portfolio import Portfolio
+from loanlens.marts.warehouse import Warehouse
 from loanlens.operators.joins import lookup_join, stack
-from loanlens.plans.warehouse import Warehouse
 from loanlens.scoring.scorecard import ScorecardJob, Signal
 from loanlens.storage.scratch import materialize
 

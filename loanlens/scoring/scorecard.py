@@ -11,14 +11,14 @@ import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.functions.credit import translate_code
+from loanlens.functions.columns import named, translate_code
+from loanlens.marts.warehouse import Warehouse, new_run_id
 from loanlens.operators.joins import stack
-from loanlens.plans.warehouse import Warehouse, new_run_id
 from loanlens.scoring.validation import score_quality
 from loanlens.storage.files import Folder
 
@@ -72,7 +72,7 @@ class Scorecard:
     """A fitted model together with the signals that it expects."""
 
     signals: Sequence[Signal]
-    model: GeneralizedLinearRegressionModel
+    model: LogisticRegressionModel
 
     @classmethod
     def fit(cls, cases: DataFrame, signals: Sequence[Signal], outcome: str) -> Scorecard:
@@ -80,7 +80,7 @@ class Scorecard:
         classes = _classes(signals)
         patterns = cases.groupBy(
             F.col(outcome).cast("double").alias("label"),
-            *[number.alias(name) for name, number in classes.items()],
+            *named(classes),
         ).agg(F.count("*").cast("double").alias("weight"))
         # Half a case of each outcome lets a new lender without any history still get a model.
         prior = cases.sparkSession.range(2, numPartitions=1).select(
@@ -95,9 +95,7 @@ class Scorecard:
             .select("label", "weight", _indicators(signals).alias("features"))
             .cache()
         )
-        regression = GeneralizedLinearRegression(
-            family="binomial", weightCol="weight", regParam=_RIDGE, tol=1e-4
-        )
+        regression = LogisticRegression(weightCol="weight", regParam=_RIDGE, tol=1e-4)
         try:
             return cls(signals, regression.fit(training))
         finally:
@@ -108,7 +106,7 @@ class Scorecard:
         """The scorecard that `save` left at `path`."""
         folder = Folder(spark, path)
         signals = [Signal(**signal) for signal in json.loads(folder.read_text("signals.json"))]
-        return cls(signals, GeneralizedLinearRegressionModel.load(folder.child("model")))
+        return cls(signals, LogisticRegressionModel.load(folder.child("model")))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the scorecard into a new folder."""
@@ -120,7 +118,8 @@ class Scorecard:
         """Add the column `probability` to `cases`."""
         classified = cases.withColumns(_classes(self.signals))
         scored = self.model.transform(classified.withColumn("features", _indicators(self.signals)))
-        return scored.select(*cases.columns, F.col("prediction").alias(probability))
+        chance = vector_to_array(F.col("probability"))[1]
+        return scored.select(*cases.columns, chance.alias(probability))
 
 
 @dataclass(frozen=True)

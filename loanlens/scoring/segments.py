@@ -10,7 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.functions.credit import translate_code
+from loanlens.functions.columns import translate_code
 from loanlens.storage.scratch import materialize
 from loanlens.storage.table import StoredTable
 
@@ -57,15 +57,18 @@ def _weighted_grid(profiles: DataFrame) -> DataFrame:
     return in_fixed_order.select(array_to_vector(F.col("point")).alias("features"), "count")
 
 
-def _best_clustering(grid: DataFrame, segments: int) -> KMeansModel:
+def _best_clustering(grid: DataFrame, clusters: int) -> KMeansModel:
     """The tightest of several k-means runs, since a single one can settle on a poor split."""
 
-    @inheritable_thread_target(grid.sparkSession)
     def attempt(seed: int) -> KMeansModel:
-        return KMeans(k=segments, weightCol="count", seed=seed, maxIter=30, tol=1e-3).fit(grid)
+        # One seeding step per cluster finds enough distinct centres even among very few points.
+        kmeans = KMeans(k=clusters, initSteps=clusters, weightCol="count", seed=seed, tol=2e-3)
+        return kmeans.fit(grid)
 
+    in_this_job = inheritable_thread_target(grid.sparkSession)
     with ThreadPoolExecutor(_STARTS) as pool:
-        return min(pool.map(attempt, range(_STARTS)), key=lambda model: model.summary.trainingCost)
+        runs = [pool.submit(in_this_job(attempt), seed) for seed in range(_STARTS)]
+    return min((run.result() for run in runs), key=lambda model: model.summary.trainingCost)
 
 
 def segment_accounts(
@@ -77,11 +80,13 @@ def segment_accounts(
     grow with the portfolio, and since counts are exact, a rerun finds the same segments.
     """
     profiles = materialize(profiles)
-    clustered = profiles.withColumn("prediction", F.lit(0))
-    if not profiles.isEmpty():
-        model = _best_clustering(materialize(_weighted_grid(profiles)).coalesce(1), segments)
-        point = array_to_vector(F.array(*TRAITS))
-        clustered = model.transform(profiles.withColumn("features", point))
+    grid = materialize(_weighted_grid(profiles)).coalesce(1)
+    cluster_count = min(segments, grid.count())
+    if cluster_count > 1:
+        points = profiles.withColumn("features", array_to_vector(F.array(*TRAITS)))
+        clustered = _best_clustering(grid, cluster_count).transform(points)
+    else:
+        clustered = profiles.withColumn("prediction", F.lit(0))
 
     means = [F.avg(trait).alias(trait) for trait in TRAITS]
     clusters = clustered.groupBy("prediction").agg(*means).collect()

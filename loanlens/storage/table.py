@@ -13,7 +13,7 @@ Nothing is ever deleted. `StoredTable.superseded_folders` tells a retention job
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
 from uuid import uuid4
@@ -24,7 +24,7 @@ from pyspark.sql.types import IntegerType, StructType
 
 from loanlens.storage.files import Folder
 
-Notes = Mapping[str, Any]
+Notes = dict[str, Any]
 
 
 @dataclass(frozen=True)
@@ -122,7 +122,7 @@ class StoredTable:
         version = self.head().version + 1
         written = self._write(rows)
         schema = _widened(Commit(), rows.schema).jsonValue()
-        self._commit(Commit(version, schema, self.partition_by, written, written, dict(notes or {})))
+        self._commit(Commit(version, schema, self.partition_by, written, written, notes or {}))
 
     def append(
         self, rows: DataFrame, notes: Notes | None = None, superseding: Iterable[object] = ()

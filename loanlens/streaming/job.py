@@ -3,17 +3,42 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from loanlens.marts.warehouse import Warehouse
 from loanlens.settings import DEFAULTS, Settings
 from loanlens.sources.schemas import SCHEMAS
 from loanlens.storage.table import StoredTable
 
 _BATCH_NOTE = "batch_id"
 
+# Some jobs remember every key for good, which only a state store on disk can afford.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+
+@contextmanager
+def _unless_set(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
+    """Apply those `defaults` that the session leaves open, for a query that starts meanwhile."""
+    open_keys = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in open_keys:
+        spark.conf.set(key, defaults[key])
+    try:
+        yield
+    finally:
+        for key in open_keys:
+            spark.conf.unset(key)
+
 
 def read_feed_stream(spark: SparkSession, feed: str, folder: str, **options: str) -> DataFrame:
     """Parquet files of a feed as they land below `folder`. `options` go to Spark's file source."""
@@ -32,19 +57,23 @@ def holds_batch(table: StoredTable, batch_id: int) -> bool:
 
 
 class StreamingJob(ABC):
-    """A stream that keeps tables below `folder` current, and can be stopped at any moment.
+    """A stream that keeps tables current, and can be stopped at any moment.
 
+    Its tables and its checkpoint lie in the folder `streams/<name>` of the warehouse `output_dir`.
     After a stop Spark offers the unfinished batch again. Each table notes the last batch it took
     in, and `output` is written last, so every batch counts exactly once in every table.
     """
 
+    name: ClassVar[str]
     feeds: ClassVar[tuple[str, ...]]
     output_mode: ClassVar[str] = "append"
     output_partition: ClassVar[str | None] = None
 
-    def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> None:
+    def __init__(
+        self, spark: SparkSession, output_dir: str | None, settings: Settings = DEFAULTS
+    ) -> None:
         self.spark = spark
-        self.folder = str(folder).rstrip("/")
+        self.folder = f"{Warehouse(spark, output_dir).folder}/streams/{self.name}"
         self.settings = settings
         self.output = self.table("output", self.output_partition)
 
@@ -80,4 +109,5 @@ class StreamingJob(ABC):
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**(trigger or {"availableNow": True}))
         )
-        return [writer.foreachBatch(self.write_batch).start()]
+        with _unless_set(self.spark, _STATE_ON_DISK):
+            return [writer.foreachBatch(self.write_batch).start()]

@@ -27,6 +27,7 @@ class PaymentIngest(StreamingJob):
     every row. Rows without a payment id go to a quarantine as they were delivered.
     """
 
+    name = "payments"
     feeds = (_FEED,)
     output_mode = "update"
 
@@ -62,6 +63,7 @@ class NsfTrend(StreamingJob):
     without any month being counted afresh.
     """
 
+    name = "nsf_trend"
     feeds = (_FEED,)
 
     def transform(self, raw: DataFrame) -> DataFrame:
@@ -106,6 +108,7 @@ class ReturnRateWindows(StreamingJob):
     the state of periods that ended more than a day before the newest arrival.
     """
 
+    name = "return_rates"
     feeds = (_FEED,)
     output_mode = "update"
     _KEY = ("period_start", "payment_method")

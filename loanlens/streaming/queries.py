@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.marts.portfolio import Portfolio
-from loanlens.plans.warehouse import Warehouse
 from loanlens.settings import DEFAULTS, Settings
 from loanlens.sources.feeds import Feeds
 from loanlens.storage.scratch import materialize
@@ -21,64 +20,53 @@ from loanlens.streaming.statements import AccountStanding, DelinquencyTrend
 from loanlens.streaming.watches import PendingResolution, ReturnBursts
 
 
-def _job_folder(spark: SparkSession, output_dir: str | None, name: str) -> str:
-    return f"{Warehouse(spark, output_dir).folder}/streams/{name}"
-
-
 def stream_payment_ingest(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """A clean payment table without resends, each row stamped with its first arrival."""
-    job = PaymentIngest(spark, _job_folder(spark, output_dir, "payments"), settings)
-    return replay(job, Feeds(spark, data_dir))
+    return replay(PaymentIngest(spark, output_dir, settings), Feeds(spark, data_dir))
 
 
 def stream_nsf_trend(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """The live monthly NSF rate, which follows payments as their status changes."""
-    job = NsfTrend(spark, _job_folder(spark, output_dir, "nsf_trend"), settings)
-    return replay(job, Feeds(spark, data_dir))
+    return replay(NsfTrend(spark, output_dir, settings), Feeds(spark, data_dir))
 
 
 def stream_return_rate_windows(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Sliding weekly return rates per payment method, to notice a failing channel early."""
-    job = ReturnRateWindows(spark, _job_folder(spark, output_dir, "return_rates"), settings)
-    return replay(job, Feeds(spark, data_dir))
+    return replay(ReturnRateWindows(spark, output_dir, settings), Feeds(spark, data_dir))
 
 
 def stream_pending_resolution(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """What became of each pending payment, how long it took, and which are overdue."""
-    job = PendingResolution(spark, _job_folder(spark, output_dir, "pending_payments"), settings)
-    return replay(job, Feeds(spark, data_dir))
+    return replay(PendingResolution(spark, output_dir, settings), Feeds(spark, data_dir))
 
 
 def stream_return_sessions(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Accounts on which several payments came back in quick succession."""
-    job = ReturnBursts(spark, _job_folder(spark, output_dir, "return_bursts"), settings)
-    return replay(job, Feeds(spark, data_dir))
+    return replay(ReturnBursts(spark, output_dir, settings), Feeds(spark, data_dir))
 
 
 def stream_delinquency_trend(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """The dashboard's delinquency trend, updated with every delivery of statements."""
-    job = DelinquencyTrend(spark, _job_folder(spark, output_dir, "delinquency_trend"), settings)
-    return replay(job, Feeds(spark, data_dir))
+    return replay(DelinquencyTrend(spark, output_dir, settings), Feeds(spark, data_dir))
 
 
 def stream_account_delinquency_state(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Where each account stands now and how long it has been late, for collections."""
-    job = AccountStanding(spark, _job_folder(spark, output_dir, "account_standing"), settings)
-    return replay(job, Feeds(spark, data_dir))
+    return replay(AccountStanding(spark, output_dir, settings), Feeds(spark, data_dir))
 
 
 def stream_credit_reporting(
@@ -87,5 +75,4 @@ def stream_credit_reporting(
     """The reporting table without a reprocessing limit: every late row takes effect."""
     book = Portfolio.open(spark, data_dir, settings)
     accounts = materialize(book.reportable_accounts)
-    job = LiveReporting(spark, _job_folder(spark, output_dir, "reporting"), accounts, settings)
-    return replay(job, book.feeds)
+    return replay(LiveReporting(spark, output_dir, accounts, settings), book.feeds)

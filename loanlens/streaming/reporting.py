@@ -9,8 +9,8 @@ from loanlens.functions.dates import month_start
 from loanlens.marts.features import monthly_payment_totals, with_trailing_nsf
 from loanlens.marts.reporting import REPORTING_COLUMNS, reporting_rows, with_run_stamps
 from loanlens.marts.staging import STATEMENT_FIGURES, stage_payments, stage_statements
+from loanlens.marts.warehouse import MONTH_KEY, new_run_id
 from loanlens.operators.joins import lookup_join, stack
-from loanlens.plans.warehouse import MONTH_KEY, new_run_id
 from loanlens.settings import DEFAULTS, Settings
 from loanlens.storage.scratch import materialize
 from loanlens.storage.table import StoredTable
@@ -42,14 +42,19 @@ class LiveReporting(StreamingJob):
     logs, with the code of the batch build, and merges them on `snapshot_id`.
     """
 
+    name = "reporting"
     feeds = ("raw_monthly_balances", "raw_payments")
     output_partition = MONTH_KEY
 
     def __init__(
-        self, spark: SparkSession, folder: str, accounts: DataFrame, settings: Settings = DEFAULTS
+        self,
+        spark: SparkSession,
+        output_dir: str | None,
+        accounts: DataFrame,
+        settings: Settings = DEFAULTS,
     ) -> None:
         """`accounts` is the static table of `reportable_accounts`."""
-        super().__init__(spark, folder, settings)
+        super().__init__(spark, output_dir, settings)
         self.accounts = accounts
 
     def transform(self, raw_statements: DataFrame, raw_payments: DataFrame) -> DataFrame:
@@ -66,8 +71,8 @@ class LiveReporting(StreamingJob):
             [_logged(statement_log, statements, batch_id), _logged(payment_log, totals, batch_id)]
         )
 
-        month = F.coalesce(month_start("snapshot_month"), "payment_month")
-        touched = materialize(arrivals.groupBy("account_id").agg(F.min(month).alias("changed_from")))
+        earliest = F.min(F.coalesce(month_start("snapshot_month"), "payment_month"))
+        touched = materialize(arrivals.groupBy("account_id").agg(earliest.alias("changed_from")))
         rows = self._recompute(touched, statement_log.read(), payment_log.read())
         stamped = with_run_stamps(rows, new_run_id(), self.settings)
         self.output.merge(stamped, "snapshot_id", batch_note(batch_id))

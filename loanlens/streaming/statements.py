@@ -25,6 +25,7 @@ class DelinquencyTrend(StreamingJob):
     is no watermark, because a statement updates its month however late it is.
     """
 
+    name = "delinquency_trend"
     feeds = (_FEED,)
     output_mode = "update"
 
@@ -59,6 +60,7 @@ class AccountStanding(StreamingJob):
     winning statement of each of its months. A batch rewrites only the accounts that it names.
     """
 
+    name = "account_standing"
     feeds = (_FEED,)
 
     def transform(self, raw: DataFrame) -> DataFrame:
@@ -87,7 +89,7 @@ class AccountStanding(StreamingJob):
             without_gap = months_apart(month.statement_month, newest.statement_month) == position
             return without_gap & (month.days_past_due > 0).eqNullSafe(True)
 
-        breaks_at = F.array_position(F.array_append(F.transform(months, extends_streak), False), False)
+        in_streak = F.array_append(F.transform(months, extends_streak), False)
         previous_bucket = dpd_bucket(previous.days_past_due, self.settings)
         shown = ("statement_month", "statement_balance_cad", "days_past_due")
         return histories.select(
@@ -96,7 +98,7 @@ class AccountStanding(StreamingJob):
             dpd_bucket(newest.days_past_due, self.settings).alias("dpd_bucket"),
             F.when(previous.isNotNull(), previous_bucket).alias("prev_dpd_bucket"),
             F.size(months).alias("months_reported"),
-            (breaks_at - 1).cast("int").alias("delinquent_streak"),
+            (F.array_position(in_streak, False) - 1).cast("int").alias("delinquent_streak"),
             months,
         )
 

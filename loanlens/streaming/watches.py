@@ -67,6 +67,7 @@ class PendingResolution(StreamingJob):
     pending row may still come.
     """
 
+    name = "pending_payments"
     feeds = ("raw_payments",)
     output_partition = "phase"
 
@@ -109,6 +110,7 @@ class ReturnBursts(StreamingJob):
     the table `members` has one row per payment of each burst that is open or has just finished.
     """
 
+    name = "return_bursts"
     feeds = ("raw_payments",)
     output_partition = "is_finished"
     _BURST = ("account_id", "started_at", "ended_at")

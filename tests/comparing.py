@@ -1,6 +1,8 @@
 """Comparing Spark results with each other and with SQL run by DuckDB."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from decimal import Decimal
 from pathlib import Path
 
@@ -56,3 +58,16 @@ def assert_matches_sql(frame, connection, sql):
     expected = connection.sql(sql)
     assert frame.columns == expected.columns
     assert_same_rows(frame.collect(), expected.fetchall())
+
+
+def column(frame, name, order=None):
+    """The values of one column as a list, in the given or else in their own order."""
+    return [row[name] for row in frame.orderBy(order or name).collect()]
+
+
+def final_plan(frame):
+    """Run the DataFrame and return the physical plan on which adaptive execution settled."""
+    frame.collect()
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain()
+    return text.getvalue().partition("== Initial Plan ==")[0]

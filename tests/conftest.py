@@ -6,6 +6,8 @@ from pathlib import Path
 import pytest
 
 from loanlens.session import open_session
+from tests.awkward import awkward_tables
+from tests.building import write_tables
 
 pytest.register_assert_rewrite("tests.comparing")
 
@@ -40,3 +42,31 @@ def medium_dir(data_root):
 @pytest.fixture(scope="session")
 def large_dir(data_root):
     return str(data_root / "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty")
+    return write_tables(folder, raw_borrowers=[], raw_accounts=[], risk_bands=[])
+
+
+@pytest.fixture
+def set_conf(spark):
+    """Change session settings until the end of the test."""
+    before = {}
+
+    def change(key, value):
+        before.setdefault(key, spark.conf.get(key, None))
+        spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
