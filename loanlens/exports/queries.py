@@ -57,4 +57,4 @@ def audit_extract(
 
 def audit_sample(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Fifty account months per year and bucket for auditors to trace, the same ones every time."""
-    return audit.stratified_sample(Portfolio.open(spark, data_dir, settings).reporting)
+    return audit.stratified_sample(Portfolio.open(spark, data_dir, settings).positions)

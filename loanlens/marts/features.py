@@ -74,13 +74,23 @@ def with_trailing_nsf(totals: DataFrame) -> DataFrame:
 
 
 @cache
-def _signals(settings: Settings) -> dict[str, Column]:
-    """What follows from a statement, the `previous` one and the month's payment totals."""
+def _own_signals(settings: Settings) -> dict[str, Column]:
+    """What follows from a statement and its month's payment totals."""
+    return {
+        **statement_flags(settings),
+        "monthly_settled_amount": or_zero("paid.settled_amount").cast(MONEY_TOTAL),
+        "monthly_return_count": or_zero("paid.return_count"),
+        "nsf_trailing_3m": or_zero("paid.nsf_trailing_3m"),
+    }
+
+
+@cache
+def _movement(settings: Settings) -> dict[str, Column]:
+    """What follows from a statement and the `previous` one of its account."""
     is_first = F.col("previous").isNull()
     days, days_before = F.col("days_past_due"), F.col("previous.days_past_due")
     rate = F.col("utilization_rate")
     return {
-        **statement_flags(settings),
         "prev_dpd_bucket": F.when(~is_first, dpd_bucket(days_before, settings)),
         "prev_days_past_due": days_before,
         "roll_direction": (
@@ -90,45 +100,45 @@ def _signals(settings: Settings) -> dict[str, Column]:
             .otherwise("stable")
         ),
         "utilization_delta_mom": rate - F.coalesce("previous.utilization_rate", rate),
-        "monthly_settled_amount": or_zero("settled_amount").cast(MONEY_TOTAL),
-        "monthly_return_count": or_zero("return_count"),
-        "nsf_trailing_3m": or_zero("nsf_trailing_3m"),
     }
 
 
-def _match_by_account(figures: DataFrame, accounts: DataFrame, payments: DataFrame) -> DataFrame:
+def _match_ordinary(
+    figures: DataFrame, accounts: DataFrame, payments: DataFrame, with_movement: bool
+) -> DataFrame:
     """Bring each account's rows together once, for the lag and for both joins.
 
     The lag leaves statements sorted by account, so merge joins come without further shuffles or
     sorts. As a second join key the month would undo that. Payment totals therefore come as one map
     per account, with an entry for each calendar month in which it paid.
     """
-    entry = F.struct("payment_month", F.struct(*_PAYMENT_TOTALS))
-    calendars = (
-        payments.dropna(subset="payment_month")
-        .groupBy("account_id")
-        .agg(F.map_from_entries(F.collect_list(entry)).alias("calendar"))
+    calendars = payments.groupBy("account_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("payment_month", "paid"))).alias("calendar")
     )
+    if with_movement:
+        figures = with_previous(figures, ["account_id"], _STATEMENT_ORDER, _COMPARED)
     return (
-        with_previous(figures, ["account_id"], _STATEMENT_ORDER, _COMPARED)
-        .join(calendars.hint("merge"), "account_id", "left")
+        figures.join(calendars.hint("merge"), "account_id", "left")
         .withColumn("paid", F.col("calendar")[month_start("snapshot_month")])
-        .select(*figures.columns, "previous", "paid.*")
+        .drop("calendar")
         .join(accounts.hint("merge"), "account_id")
     )
 
 
-def _match_in_slices(figures: DataFrame, accounts: DataFrame, payments: DataFrame) -> DataFrame:
-    """The rows of `_match_by_account`, for accounts that must not be brought into one task.
+def _match_hot(
+    figures: DataFrame, accounts: DataFrame, payments: DataFrame, with_movement: bool
+) -> DataFrame:
+    """The rows of `_match_ordinary`, for accounts that must not be brought into one task.
 
     The rows of these accounts in `accounts` are normally a handful. They are written down so that
     Spark knows their size: it broadcasts them if they are few, and otherwise splits the join.
     """
+    if with_movement:
+        figures = with_previous_in_slices(figures, ["account_id"], _STATEMENT_ORDER, _COMPARED)
     return (
-        with_previous_in_slices(figures, ["account_id"], _STATEMENT_ORDER, _COMPARED)
-        .withColumn("payment_month", month_start("snapshot_month"))
+        figures.withColumn("payment_month", month_start("snapshot_month"))
         .join(payments, ["account_id", "payment_month"], "left")
-        .select(*figures.columns, "previous", *_PAYMENT_TOTALS)
+        .drop("payment_month")
         .join(materialize(accounts), "account_id")
     )
 
@@ -138,25 +148,33 @@ def describe_statements(
     accounts: DataFrame,
     payment_months: DataFrame,
     settings: Settings = DEFAULTS,
+    with_movement: bool = True,
 ) -> DataFrame:
     """Pair staged statements with the rows of `accounts`, and add the behaviour signals.
 
     `accounts` holds `account_id` and whichever attributes the caller wants on the result.
     `payment_months` is the result of `with_trailing_nsf`. Statements of unknown accounts drop
-    out, and repeated rows on either side multiply.
+    out, and repeated rows on either side multiply. Only `with_movement` is each statement compared
+    with the one before it.
 
     Statements are shuffled once, and only their figures travel; flags and labels are derived again
     afterwards. Accounts with very many rows are found first and take a path of their own.
     """
-    inputs = (statements.select("account_id", *_STATEMENT_ORDER), accounts, payment_months)
+    figures = statements.select("account_id", *_STATEMENT_ORDER)
+    payments = payment_months.dropna(subset="payment_month").select(
+        "account_id", "payment_month", F.struct(*_PAYMENT_TOTALS).alias("paid")
+    )
+    inputs = (figures, accounts, payments)
     account_ids = statements.select("account_id").unionByName(accounts.select("account_id"))
     is_hot = hot_key_test(account_ids, "account_id", settings.hot_key_rows)
     if is_hot is None:
-        matched = _match_by_account(*inputs)
+        matched = _match_ordinary(*inputs, with_movement)
     else:
-        ordinary = _match_by_account(*(rows.where(~is_hot) for rows in inputs))
-        matched = ordinary.unionByName(_match_in_slices(*(rows.where(is_hot) for rows in inputs)))
-    return matched.withColumns(_signals(settings))
+        ordinary = _match_ordinary(*(rows.where(~is_hot) for rows in inputs), with_movement)
+        hot = _match_hot(*(rows.where(is_hot) for rows in inputs), with_movement)
+        matched = ordinary.unionByName(hot)
+    movement = _movement(settings) if with_movement else {}
+    return matched.withColumns(_own_signals(settings) | movement)
 
 
 def risk_features(

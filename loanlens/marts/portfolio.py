@@ -136,9 +136,17 @@ class Portfolio:
     @cached_property
     def reporting(self) -> DataFrame:
         """The rows of the monthly reporting table."""
-        return reporting.reporting_rows(
-            self.statements, self.reportable_accounts, self.payment_months, self.settings
-        )
+        return self._reporting(with_movement=True)
+
+    @cached_property
+    def positions(self) -> DataFrame:
+        """The reporting rows without the columns that need each account's history in order."""
+        return self._reporting(with_movement=False)
+
+    def _reporting(self, with_movement: bool) -> DataFrame:
+        inputs = self.statements, self.reportable_accounts, self.payment_months
+        described = features.describe_statements(*inputs, self.settings, with_movement)
+        return reporting.reporting_rows(described, self.settings)
 
     @cached_property
     def borrower_history(self) -> DataFrame:

@@ -69,7 +69,7 @@ def account_monthly_risk_features(
 
 def vintage_curve(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Loss exposure of each opening quarter at equal ages, to compare underwriting over time."""
-    return summary.vintage_curve(Portfolio.open(spark, data_dir, settings).reporting)
+    return summary.vintage_curve(Portfolio.open(spark, data_dir, settings).positions)
 
 
 def rolling_lookback(

@@ -7,10 +7,10 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.functions.columns import named, surrogate_key
+from loanlens.functions.columns import surrogate_key
 from loanlens.functions.credit import expected_loss, in_charge_off
 from loanlens.functions.numbers import MONEY_TOTAL
-from loanlens.marts.features import ACCOUNT_ATTRIBUTES, describe_statements
+from loanlens.marts.features import ACCOUNT_ATTRIBUTES
 from loanlens.marts.staging import LOADED_AT
 from loanlens.settings import DEFAULTS, Settings
 
@@ -64,33 +64,26 @@ def reportable_accounts(accounts: DataFrame, borrowers: DataFrame, bands: DataFr
 
 
 @cache
-def _reported(settings: Settings) -> list[Column]:
-    """The `REPORTING_COLUMNS` of a described statement."""
+def _measures(settings: Settings) -> dict[str, Column]:
     unpaid_minimum = F.col("minimum_payment_cad") - F.col("monthly_settled_amount")
     loss = F.when(in_charge_off(), expected_loss("statement_balance_cad", settings)).otherwise(0)
-    measures = {
+    return {
         "snapshot_id": surrogate_key("account_id", "snapshot_month"),
         "account_opened_at": F.col("opened_at"),
         "is_high_nsf_risk": F.col("nsf_trailing_3m") >= settings.high_nsf_count,
         "payment_shortfall_cad": F.greatest(unpaid_minimum, F.lit(0)).cast(MONEY_TOTAL),
         "estimated_loss_exposure_cad": loss.cast("decimal(14,2)"),
     }
-    return named({name: measures.get(name, F.col(name)) for name in REPORTING_COLUMNS})
 
 
-def reporting_rows(
-    statements: DataFrame,
-    accounts: DataFrame,
-    payment_months: DataFrame,
-    settings: Settings = DEFAULTS,
-) -> DataFrame:
-    """One row per staged statement and row of `reportable_accounts`.
+def reporting_rows(described: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The reporting form of statements that have been described with `reportable_accounts`.
 
     `snapshot_id` identifies the account and statement date. It repeats when the feeds repeat a
     row, which the data checks report rather than hide.
     """
-    described = describe_statements(statements, accounts, payment_months, settings)
-    return described.select(_reported(settings))
+    measured = described.withColumns(_measures(settings))
+    return measured.select([name for name in REPORTING_COLUMNS if name in measured.columns])
 
 
 def with_run_stamps(rows: DataFrame, run_id: str, settings: Settings = DEFAULTS) -> DataFrame:

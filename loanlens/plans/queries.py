@@ -138,7 +138,7 @@ def restatement_report(
 ) -> DataFrame:
     """Rows of the merged table that are stale because their data came after the merge period."""
     stored = credit_reporting_incremental(spark, data_dir, settings, output_dir)
-    return restatements(stored, Portfolio.open(spark, data_dir, settings).corrected().reporting)
+    return restatements(stored, Portfolio.open(spark, data_dir, settings).corrected().positions)
 
 
 def borrower_profile_history(

@@ -42,9 +42,9 @@ def refresh_summary(warehouse: Warehouse, settings: Settings) -> None:
     merges = [reporting.commit_at(number) for number in range(reflected + 1, head.version + 1)]
     if not merges:
         return
-    touched = reporting.read_delivered(merges).select("snapshot_month", MONTH_KEY).distinct()
-    days = touched.collect()
-    rows = reporting.read(day[MONTH_KEY] for day in days).where(
-        F.col("snapshot_month").isin([day.snapshot_month for day in days])
-    )
-    summary.merge(_dated_summary(rows, settings), "snapshot_month", notes, withdrawn=touched)
+    recent = reporting.read(month for merge in merges for month in merge.delivered_partitions)
+    merged = recent.where(F.col("run_id").isin([merge.notes["run_id"] for merge in merges]))
+    touched = merged.select("snapshot_month", MONTH_KEY).distinct()
+    days = [row.snapshot_month for row in touched.collect()]
+    redone = _dated_summary(recent.where(F.col("snapshot_month").isin(days)), settings)
+    summary.merge(redone, "snapshot_month", notes, withdrawn=touched)

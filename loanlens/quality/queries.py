@@ -102,3 +102,26 @@ def payment_reconciliation(
     """Account months in which the statement and the payment feed tell different stories."""
     book = Portfolio.open(spark, data_dir, settings)
     return reconciliation.payment_breaks(book.latest_statements, book.latest_payments)
+
+
+def reporting_tie_out(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Why each month's reported rows and balance differ from those of the statement feed."""
+    book = Portfolio.open(spark, data_dir, settings)
+    return reconciliation.reporting_tie_out(book.statements, book.accounts, book.borrowers)
+
+
+def account_status_conflicts(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Accounts whose status cannot be squared with their newest statement."""
+    book = Portfolio.open(spark, data_dir, settings)
+    return reconciliation.status_conflicts(book.latest_statements, book.account_master, settings)
+
+
+def double_payment_suspects(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Payments that may have been collected twice under different ids."""
+    return reconciliation.double_payments(Portfolio.open(spark, data_dir, settings).latest_payments)

@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanlens.functions.columns import named
+from loanlens.functions.credit import DELINQUENT_AFTER_DAYS, in_charge_off
 from loanlens.functions.dates import month_from_index, month_index, month_start
 from loanlens.functions.numbers import MONEY_TOTAL, money_total, or_zero
-from loanlens.operators.joins import stack
+from loanlens.operators.joins import lookup_join, stack
+from loanlens.operators.ranking import greatest_per
 from loanlens.settings import DEFAULTS, Settings
 
 
@@ -87,3 +90,84 @@ def payment_breaks(latest_statements: DataFrame, latest_payments: DataFrame) ->
     )
     judged = months.withColumns({"difference_cad": difference, "break_type": break_type})
     return judged.where(F.col("break_type").isNotNull()).drop("has_statement")
+
+
+def reporting_tie_out(
+    statements: DataFrame, accounts: DataFrame, borrowers: DataFrame
+) -> DataFrame:
+    """The monthly bridge from staged statements to the reporting table, in rows and dollars.
+
+    Statements of an unknown account or borrower drop out of reporting, and repeated account or
+    borrower rows multiply theirs. In every month, staged minus both kinds of unknown plus repeated
+    equals reported. Repeats are counted as weights, so nothing is multiplied here.
+    """
+    borrower_rows = borrowers.groupBy("borrower_id").agg(F.count("*").alias("copies"))
+    weights = (
+        lookup_join(accounts, borrower_rows, ["borrower_id"], "left")
+        .groupBy("account_id")
+        .agg(or_zero(F.sum("copies")).alias("copies"))
+    )
+    copies = F.col("copies")
+    steps = {
+        "staged": F.lit(1),
+        "unknown_account": copies.isNull().cast("int"),
+        "unknown_borrower": (copies == 0).cast("int"),
+        "repeated": F.greatest(copies - 1, F.lit(0)),
+        "reported": copies,
+    }
+    figures = {}
+    for step, weight in steps.items():
+        figures[f"{step}_rows"] = or_zero(F.sum(weight))
+        figures[f"{step}_cad"] = money_total(F.col("statement_balance_cad") * weight)
+    weighted = lookup_join(statements, weights, ["account_id"], "left")
+    return weighted.groupBy("snapshot_month_key").agg(*named(figures))
+
+
+def status_conflicts(
+    latest_statements: DataFrame, master: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Accounts whose status contradicts their newest statement up to the report month.
+
+    Headline figures go by the status and trends by the statements, so these accounts are why the
+    two disagree. Differences of degree, such as 30 against 60 days, are not conflicts.
+    """
+    newest = greatest_per(
+        latest_statements.where(F.col("statement_month") <= settings.report_month),
+        ["account_id"],
+        ["statement_month", "statement_balance_cad", "days_past_due", "dpd_bucket"],
+    )
+    status, days = F.col("account_status"), F.col("days_past_due")
+    conflict = (
+        F.when(in_charge_off() & ~status.eqNullSafe("charged_off"), "charge_off_not_booked")
+        .when((status == "current") & (days > DELINQUENT_AFTER_DAYS), "arrears_not_shown")
+        .when(status.startswith("delinquent") & (days == 0), "cure_not_shown")
+        .when((status == "closed") & (F.col("statement_balance_cad") > 0), "closed_with_balance")
+    )
+    return (
+        master.select("account_id", "account_status")
+        .join(newest, "account_id")
+        .withColumn("conflict", conflict)
+        .where(F.col("conflict").isNotNull())
+    )
+
+
+def double_payments(latest_payments: DataFrame) -> DataFrame:
+    """Settled payments that agree in account, date, method and amount but have different ids.
+
+    Such twins are often one payment that was keyed or debited twice. `excess_cad` is what would
+    have to be refunded if only one of them was meant.
+    """
+    twins = ["account_id", "payment_date", "payment_method", "payment_amount_cad"]
+    amount, count = F.col("payment_amount_cad"), F.count("*")
+    return (
+        latest_payments.where((F.col("payment_status") == "settled") & (amount > 0))
+        .dropna(subset=twins)
+        .groupBy(twins)
+        .agg(
+            count.alias("payment_count"),
+            F.min("payment_id").alias("first_payment_id"),
+            F.max("payment_id").alias("last_payment_id"),
+            (amount * (count - 1)).cast(MONEY_TOTAL).alias("excess_cad"),
+        )
+        .where(F.col("payment_count") > 1)
+    )

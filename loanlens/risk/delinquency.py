@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanlens.functions.credit import in_charge_off
 from loanlens.functions.dates import months_apart
 from loanlens.functions.numbers import CENT
 from loanlens.marts.latest import account_timeline, in_adjacent_month
-from loanlens.settings import DEFAULTS, Settings
 
 
-def episodes(latest_statements: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def episodes(latest_statements: DataFrame) -> DataFrame:
     """Unbroken runs of past-due months, numbered per account, and how each ended.
 
     The `outcome` is charged_off, cured (back to zero days the month after), open (nothing has
@@ -22,14 +22,15 @@ def episodes(latest_statements: DataFrame, settings: Settings = DEFAULTS) -> Dat
         "account_id",
         "statement_month",
         "days_past_due",
+        "dpd_bucket",
         (~(in_adjacent_month("days_past_due", -1) > 0).eqNullSafe(True)).alias("begins"),
         (in_adjacent_month("days_past_due", +1) == 0).alias("cures"),
         F.lead("statement_month").over(timeline).isNull().alias("is_newest"),
     ).where(F.col("days_past_due") > 0)
 
-    peak = F.max("days_past_due")
+    charge_off_month = F.min(F.when(in_charge_off(), F.col("statement_month")))
     outcome = (
-        F.when(peak > settings.charge_off_edge, "charged_off")
+        F.when(charge_off_month.isNotNull(), "charged_off")
         .when(F.bool_or("cures"), "cured")
         .when(F.bool_or("is_newest"), "open")
         .otherwise("interrupted")
@@ -41,7 +42,8 @@ def episodes(latest_statements: DataFrame, settings: Settings = DEFAULTS) -> Dat
             F.min("statement_month").alias("start_month"),
             F.max("statement_month").alias("end_month"),
             F.count("*").cast("int").alias("month_count"),
-            peak.alias("peak_days_past_due"),
+            F.max("days_past_due").alias("peak_days_past_due"),
+            charge_off_month.alias("charge_off_month"),
             outcome.alias("outcome"),
         )
     )
@@ -55,6 +57,48 @@ def episodes(latest_statements: DataFrame, settings: Settings = DEFAULTS) -> Dat
         "peak_days_past_due",
         months_apart(previous_end, "start_month").alias("months_since_previous"),
         "outcome",
+        (months_apart("start_month", "charge_off_month") + 1).alias("months_to_charge_off"),
+    )
+
+
+def cure_curves(spells: DataFrame) -> DataFrame:
+    """The chance that `episodes` have cured, or reached charge-off, after each number of months.
+
+    First spells and relapses get a curve each. Cure and charge-off compete, so the estimate is
+    Aalen and Johansen's; open and interrupted spells count for as long as they were seen. A spell
+    that was charged off ends in the month of its charge-off, though it may go on reporting.
+    """
+    outcome = F.col("outcome")
+    endings = spells.groupBy(
+        (F.col("episode_no") > 1).alias("is_relapse"),
+        F.coalesce("months_to_charge_off", "month_count").alias("months_past_due"),
+    ).agg(
+        F.count("*").alias("ended"),
+        F.count_if(outcome == "cured").alias("cured"),
+        F.count_if(outcome == "charged_off").alias("charged_off"),
+    )
+
+    curve = Window.partitionBy("is_relapse")
+    so_far = curve.orderBy("months_past_due")
+    at_risk = F.sum("ended").over(curve.orderBy(F.desc("months_past_due")))
+    staying = 1 - (F.col("cured") + F.col("charged_off")) / F.col("at_risk")
+    unresolved = F.product(staying).over(so_far.rowsBetween(Window.unboundedPreceding, -1))
+
+    def incidence(event: str) -> Column:
+        return F.sum(F.col("unresolved") * F.col(event) / F.col("at_risk")).over(so_far)
+
+    return (
+        endings.withColumn("at_risk", at_risk)
+        .withColumn("unresolved", F.coalesce(unresolved, F.lit(1.0)))
+        .select(
+            "is_relapse",
+            "months_past_due",
+            "at_risk",
+            "cured",
+            "charged_off",
+            incidence("cured").alias("cumulative_cure_rate"),
+            incidence("charged_off").alias("cumulative_charge_off_rate"),
+        )
     )
 
 

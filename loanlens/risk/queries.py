@@ -55,6 +55,14 @@ def roll_to_loss_provision(
     return roll_rates.roll_to_loss_provision(book.latest_statements, book.account_master, settings)
 
 
+def stress_test_losses(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Next year's charge-offs on today's balances if accounts slipped faster than they have."""
+    book = Portfolio.open(spark, data_dir, settings)
+    return roll_rates.stress_test(book.latest_statements, book.account_master, settings)
+
+
 def vintage_cumulative_charge_off(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -85,7 +93,7 @@ def impairment_staging(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Monthly balances and loss cover in the three impairment stages."""
-    return losses.impairment_stages(Portfolio.open(spark, data_dir, settings).reporting)
+    return losses.impairment_stages(Portfolio.open(spark, data_dir, settings).positions)
 
 
 def loss_exposure_rollforward(
@@ -131,7 +139,7 @@ def top_exposures_by_province(
 
 def portfolio_cube(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Monthly totals and subtotals over product, province and risk label, for drilling down."""
-    return cube.portfolio_cube(Portfolio.open(spark, data_dir, settings).reporting)
+    return cube.portfolio_cube(Portfolio.open(spark, data_dir, settings).positions)
 
 
 def delinquency_episodes(
@@ -139,7 +147,13 @@ def delinquency_episodes(
 ) -> DataFrame:
     """Each account's spells of being past due, with their depth, spacing and outcome."""
     book = Portfolio.open(spark, data_dir, settings)
-    return delinquency.episodes(book.latest_statements, settings)
+    return delinquency.episodes(book.latest_statements).drop("months_to_charge_off")
+
+
+def cure_curves(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """How soon arrears cure or end in a charge-off, which tells collections when to step in."""
+    book = Portfolio.open(spark, data_dir, settings)
+    return delinquency.cure_curves(delinquency.episodes(book.latest_statements))
 
 
 def arrears_carry_forward(
@@ -178,7 +192,7 @@ def credit_reporting_point_in_time(
     """Reporting rows with the borrower's band of that month beside today's risk label."""
     book = Portfolio.open(spark, data_dir, settings)
     return score_bands.reporting_point_in_time(
-        book.reporting, book.borrower_history, book.risk_bands
+        book.positions, book.borrower_history, book.risk_bands
     )
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +21,9 @@ from loanlens.settings import DEFAULTS, Settings
 
 FORECAST_MONTHS = 12
 
+# By how much each scenario multiplies the odds of rolling into a worse bucket.
+STRESS_SCENARIOS = {"baseline": 1.0, "adverse": 1.5, "severe": 2.5}
+
 
 def threshold_impact(statements: DataFrame, trial: Settings) -> DataFrame:
     """Staged statements by month, present bucket and the bucket they would have under `trial`."""
@@ -166,3 +171,42 @@ def roll_to_loss_provision(
         )
         .where(F.col("dpd_bucket").isin(*PAST_DUE_BUCKETS))
     )
+
+
+def stress_test(
+    latest_statements: DataFrame,
+    master: DataFrame,
+    settings: Settings = DEFAULTS,
+    scenarios: Mapping[str, float] = STRESS_SCENARIOS,
+    months: int = FORECAST_MONTHS,
+) -> DataFrame:
+    """Per product and scenario, how much of the balance not yet charged off will be in `months`.
+
+    A scenario multiplies the odds of every move into a worse bucket. Balances are held as they
+    stand in the report month and move with their accounts.
+    """
+    lost = KNOWN_BUCKETS.index(CHARGE_OFF)
+
+    def tilted(row: Column, origin: Column) -> Column:
+        factor = F.col("stress_factor")
+        return F.transform(row, lambda p, target: F.when(target > origin, p * factor).otherwise(p))
+
+    def unless_lost(balance: Column, state: Column) -> Column:
+        return F.when(state == lost, 0.0).otherwise(balance.cast("double"))
+
+    factors = F.map_from_arrays(F.lit(list(scenarios)), F.lit(list(map(float, scenarios.values()))))
+    stressed = markov.transition_matrix(F.transform("matrix", tilted), absorbing=lost)
+    start = F.transform("balances", unless_lost)
+    return (
+        _product_chains(_with_origin(latest_statements, master), settings)
+        .select("*", F.explode(factors).alias("scenario", "stress_factor"))
+        .select(
+            "product_type",
+            "scenario",
+            "stress_factor",
+            array_total(start).alias("exposed_cad"),
+            markov.trajectory(start, stressed, months)[months][lost].alias("charged_off_cad"),
+        )
+        .where(F.col("exposed_cad") > 0)
+        .withColumn("loss_cad", F.col("charged_off_cad") * float(settings.loss_rate))
+    )

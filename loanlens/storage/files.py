@@ -40,10 +40,6 @@ class Folder:
         names = (entry.getName() for entry in entries)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def make(self, name: str) -> None:
-        """Create a subfolder if it is missing."""
-        self._fs.mkdirs(self._locate(name))
-
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._fs.open(self._locate(name))

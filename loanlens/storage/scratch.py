@@ -26,7 +26,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into shared storage, and return them cut off from their lineage."""
+    """Compute `rows` once into shared storage, and return them cut off from their lineage.
+
+    Unlike a checkpoint, the Parquet files let later steps prune columns and tell the planner their
+    true size. They stay until the checkpoint folder is cleaned.
+    """
     spark = rows.sparkSession
     path = scratch_folder(spark, "rows")
     rows.write.parquet(path)

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 from uuid import uuid4
 
@@ -36,7 +36,7 @@ class Commit:
         schema: The columns, as Spark's JSON form of a struct.
         partition_by: The column that names the leaf folders, if any.
         folders: The folders that hold the table's rows.
-        delivered: Those of them that hold the rows this commit brought.
+        delivered: The folders that hold the rows which the last change brought.
         notes: What writers recorded along with the data, such as the runs they have finished.
     """
 
@@ -47,6 +47,15 @@ class Commit:
     delivered: list[str] = field(default_factory=list)
     notes: dict = field(default_factory=dict)
 
+    @property
+    def delivered_partitions(self) -> set[str]:
+        """The partition values, as text, to which this commit brought rows."""
+        return {_partition_of(folder) for folder in self.delivered}
+
+
+def _commit_file(version: int) -> str:
+    return f"commits/{version:010d}.json"
+
 
 def _partition_of(folder: str) -> str:
     return folder.rpartition("=")[2]
@@ -86,15 +95,20 @@ class StoredTable:
         self.folder = Folder(spark, path)
         self.partition_by = partition_by
         self._approve = approve
+        self._last_seen: Commit | None = None
 
     def commit_at(self, version: int) -> Commit:
         """The table's state after its commit number `version`."""
-        return Commit(**json.loads(self.folder.read_text(f"commits/{version:010d}.json")))
+        return Commit(**json.loads(self.folder.read_text(_commit_file(version))))
 
     def head(self) -> Commit:
-        """The table's present state."""
-        names = self.folder.names("commits")
-        return self.commit_at(int(names[-1].partition(".")[0])) if names else Commit()
+        """The table's present state. Commits are listed once; later calls only look ahead."""
+        if self._last_seen is None:
+            versions = [int(name.removesuffix(".json")) for name in self.folder.names("commits")]
+            self._last_seen = self.commit_at(max(versions)) if versions else Commit()
+        while self.folder.has(_commit_file(self._last_seen.version + 1)):
+            self._last_seen = self.commit_at(self._last_seen.version + 1)
+        return self._last_seen
 
     def exists(self) -> bool:
         """Whether anything, even an empty set of rows, has been committed."""
@@ -112,10 +126,10 @@ class StoredTable:
         folders = head.folders if partitions is None else _in_partitions(head.folders, partitions)
         return self._scan(folders, StructType.fromJson(head.schema))
 
-    def read_delivered(self, commits: Sequence[Commit]) -> DataFrame:
-        """The rows that the given commits, oldest first, brought into the table."""
-        folders = [folder for commit in commits for folder in commit.delivered]
-        return self._scan(folders, StructType.fromJson(commits[-1].schema))
+    def read_delivered(self) -> DataFrame:
+        """The rows that the last change brought into the table."""
+        head = self.head()
+        return self._scan(head.delivered, StructType.fromJson(head.schema))
 
     def replace(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Make `rows` and `notes` the whole content of the table."""
@@ -173,9 +187,17 @@ class StoredTable:
             survivors = self._write(self._scan(affected, schema).join(keys, on, "left_anti"))
         self._advance(base, schema, delivered, affected, survivors, notes)
 
+    def compact(self) -> None:
+        """Gather the small files of many appends into few, without changing a row or a note."""
+        base = self._base()
+        rows = self._scan(base.folders, StructType.fromJson(base.schema))
+        folders = self._write(rows)
+        self._commit(replace(base, version=base.version + 1, folders=folders))
+
     def superseded_folders(self) -> list[str]:
         """Data folders outside the present state: older versions, and failed or running writes."""
-        live = set(self.head().folders)
+        head = self.head()
+        live = {*head.folders, *head.delivered}
         unused = []
         for write in self.folder.names("data"):
             leaves = [name for name in self.folder.names(f"data/{write}") if "=" in name]
@@ -195,7 +217,7 @@ class StoredTable:
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         if not folders:
             nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
-            return self.spark.range(0).select(nulls)
+            return self.spark.range(0).select(nulls).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", self.folder.child("data"))
         paths = [self.folder.child(f"data/{folder}") for folder in folders]
         return reader.parquet(*paths).select(schema.names)
@@ -239,4 +261,4 @@ class StoredTable:
         """Publish a state. This fails if another writer has taken the version number meanwhile."""
         if self._approve:
             self._approve(commit)
-        self.folder.create_text(f"commits/{commit.version:010d}.json", json.dumps(asdict(commit)))
+        self.folder.create_text(_commit_file(commit.version), json.dumps(asdict(commit)))

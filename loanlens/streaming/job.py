@@ -7,9 +7,11 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from loanlens.marts.staging import LOADED_AT
 from loanlens.marts.warehouse import Warehouse
 from loanlens.settings import DEFAULTS, Settings
 from loanlens.sources.schemas import SCHEMAS
@@ -46,6 +48,18 @@ def read_feed_stream(spark: SparkSession, feed: str, folder: str, **options: str
     return reader.parquet(folder)
 
 
+def first_seen_now(where: Column | None = None) -> Column:
+    """Streaming aggregate: whether the key has staged rows `where` a test holds, all in this batch.
+
+    In a stream the current time is that of the batch, which Spark logs and repeats on a replay,
+    and so is the load time of the batch's rows. Unlike `dropDuplicates`, this combines the copies
+    of a key before they are shuffled.
+    """
+    loaded = F.col(LOADED_AT) if where is None else F.when(where, F.col(LOADED_AT))
+    now = F.current_timestamp()
+    return F.min(loaded).eqNullSafe(now) & F.max(loaded).eqNullSafe(now)
+
+
 def batch_note(batch_id: int) -> dict[str, int]:
     """The note by which a table records, in the same commit as its rows, which batch it holds."""
     return {_BATCH_NOTE: batch_id}

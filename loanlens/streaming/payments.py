@@ -10,36 +10,49 @@ from loanlens.dashboard.datasets import TRENDS_FROM, present_nsf
 from loanlens.functions.dates import epoch_micros
 from loanlens.functions.numbers import money_total
 from loanlens.marts.latest import PAYMENT_RANKING
-from loanlens.marts.staging import stage_payments
-from loanlens.operators.joins import stack
+from loanlens.marts.staging import LOADED_AT, stage_payments
+from loanlens.operators.joins import lookup_join, stack
 from loanlens.operators.ranking import greatest_per
 from loanlens.sources.schemas import FEED_COLUMNS, SCHEMAS
-from loanlens.streaming.job import StreamingJob, holds_batch
+from loanlens.streaming.job import StreamingJob, batch_note, first_seen_now, holds_batch
 from loanlens.streaming.sinks import KeyedTable, add_to_counts
 
 _FEED = "raw_payments"
+_VALUES = FEED_COLUMNS[_FEED]
+_FIRST = "first_received_at"
 
 
 class PaymentIngest(StreamingJob):
     """Keeps each distinct staged payment row once, with the time at which it first arrived.
 
     A row may be resent any time later, so there is no watermark and the state store remembers
-    every row. Rows without a payment id go to a quarantine as they were delivered.
+    every row. New rows are appended and resends write nothing. Should a copy turn up with an
+    earlier stamp, that is noted in the partition `is_backdating`, and nothing is rewritten.
+    Rows without a payment id go to a quarantine as they were delivered.
     """
 
     name = "payments"
     feeds = (_FEED,)
     output_mode = "update"
+    output_partition = "is_backdating"
 
     def transform(self, raw: DataFrame) -> DataFrame:
-        rows = stage_payments(raw).groupBy(*FEED_COLUMNS[_FEED])
-        return rows.agg(F.min("received_at").alias("first_received_at"))
+        earliest = F.min(F.struct("received_at", LOADED_AT))
+        return (
+            stage_payments(raw)
+            .groupBy(*_VALUES)
+            .agg(earliest.alias("earliest"), (~first_seen_now()).alias("is_backdating"))
+            .where(F.col("earliest")[LOADED_AT] == F.current_timestamp())
+            .select(*_VALUES, F.col("earliest.received_at").alias(_FIRST), "is_backdating")
+        )
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        KeyedTable(self.output, FEED_COLUMNS[_FEED]).upsert(batch, batch_id)
+        self.output.append(batch, batch_note(batch_id))
 
     def result(self) -> DataFrame:
-        return KeyedTable(self.output, FEED_COLUMNS[_FEED]).read()
+        earlier = self.output.read([True]).groupBy(*_VALUES).agg(F.min(_FIRST).alias("backdated"))
+        rows = lookup_join(self.output.read([False]), earlier, _VALUES, "left")
+        return rows.select(*_VALUES, F.least(_FIRST, "backdated").alias(_FIRST))
 
     def quarantined(self) -> DataFrame:
         """The raw rows that had no payment id."""

@@ -6,32 +6,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.functions.dates import month_start
-from loanlens.marts.features import monthly_payment_totals, with_trailing_nsf
+from loanlens.marts.features import describe_statements, monthly_payment_totals, with_trailing_nsf
 from loanlens.marts.reporting import REPORTING_COLUMNS, reporting_rows, with_run_stamps
 from loanlens.marts.staging import STATEMENT_FIGURES, stage_payments, stage_statements
 from loanlens.marts.warehouse import MONTH_KEY, new_run_id
-from loanlens.operators.joins import lookup_join, stack
+from loanlens.operators.joins import stack
 from loanlens.settings import DEFAULTS, Settings
 from loanlens.storage.scratch import materialize
 from loanlens.storage.table import StoredTable
 from loanlens.streaming.job import StreamingJob, batch_note, holds_batch
 
 _STATEMENT_COLUMNS = ("account_id", "balance_id", "snapshot_month", *STATEMENT_FIGURES)
-_PAYMENT_COLUMNS = (
-    "account_id",
-    "payment_month",
-    "payment_amount_cad",
-    "is_settled",
-    "is_returned",
-    "is_nsf_return",
-)
+_ACCOUNT_MONTH = ("account_id", "payment_month")
+
+# Up to this many account ids are broadcast, as 8-byte hashes, to thin out the logs early.
+_MAX_BROADCAST_ACCOUNTS = 2_000_000
 
 
 def _logged(table: StoredTable, rows: DataFrame, batch_id: int) -> DataFrame:
     """Append a batch's `rows` to a table, once, and return them as stored."""
     if not holds_batch(table, batch_id):
         table.append(rows, batch_note(batch_id))
-    return table.read_delivered([table.head()])
+    return table.read_delivered()
 
 
 class LiveReporting(StreamingJob):
@@ -58,37 +54,37 @@ class LiveReporting(StreamingJob):
         self.accounts = accounts
 
     def transform(self, raw_statements: DataFrame, raw_payments: DataFrame) -> DataFrame:
-        statements = stage_statements(raw_statements, self.settings).select(*_STATEMENT_COLUMNS)
-        payments = stage_payments(raw_payments).select(*_PAYMENT_COLUMNS)
-        return stack([statements, payments.dropna(subset=["account_id", "payment_month"])])
+        # Staging tells the feeds apart again, as a row of one lacks the id of the other.
+        return stack([raw_statements, raw_payments])
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        statement_log, payment_log = self.table("statements"), self.table("payment_totals")
-        is_statement = F.col("balance_id").isNotNull()
-        statements = batch.where(is_statement).select(*_STATEMENT_COLUMNS)
-        totals = monthly_payment_totals(batch.where(~is_statement))
-        arrivals = stack(
-            [_logged(statement_log, statements, batch_id), _logged(payment_log, totals, batch_id)]
+        logs = self.table("statements"), self.table("payment_totals")
+        arrived = (
+            stage_statements(batch, self.settings).select(*_STATEMENT_COLUMNS),
+            monthly_payment_totals(stage_payments(batch).dropna(subset=_ACCOUNT_MONTH)),
         )
-
+        arrivals = stack(_logged(log, rows, batch_id) for log, rows in zip(logs, arrived))
         earliest = F.min(F.coalesce(month_start("snapshot_month"), "payment_month"))
         touched = materialize(arrivals.groupBy("account_id").agg(earliest.alias("changed_from")))
-        rows = self._recompute(touched, statement_log.read(), payment_log.read())
+
+        rows = self._recompute(touched, *(log.read() for log in logs))
         stamped = with_run_stamps(rows, new_run_id(), self.settings)
         self.output.merge(stamped, "snapshot_id", batch_note(batch_id))
 
     def _recompute(self, touched: DataFrame, statements: DataFrame, totals: DataFrame) -> DataFrame:
         """The reporting rows of the `touched` accounts, from the month `changed_from` on."""
-
-        def of_touched(rows: DataFrame) -> DataFrame:
-            return lookup_join(rows, touched.select("account_id"), ["account_id"], "semi")
-
-        key = ["account_id", "payment_month"]
-        sums = [F.sum(name).alias(name) for name in totals.columns if name not in key]
-        payment_months = with_trailing_nsf(of_touched(totals).groupBy(key).agg(*sums))
-        rows = reporting_rows(of_touched(statements), self.accounts, payment_months, self.settings)
-        is_affected = F.col("snapshot_month") >= F.col("changed_from")
-        return lookup_join(rows, touched, ["account_id"], "semi", where=is_affected)
+        if touched.count() <= _MAX_BROADCAST_ACCOUNTS:
+            hashes = F.broadcast(touched.select(F.xxhash64("account_id").alias("wanted")))
+            is_wanted = F.xxhash64("account_id") == F.col("wanted")
+            statements = statements.join(hashes, is_wanted, "left_semi")
+            totals = totals.join(hashes, is_wanted, "left_semi")
+
+        sums = [F.sum(name).alias(name) for name in totals.columns if name not in _ACCOUNT_MONTH]
+        payment_months = with_trailing_nsf(totals.groupBy(*_ACCOUNT_MONTH).agg(*sums))
+        accounts = self.accounts.join(touched, "account_id")
+        described = describe_statements(statements, accounts, payment_months, self.settings)
+        affected = described.where(F.col("snapshot_month") >= F.col("changed_from"))
+        return reporting_rows(affected, self.settings)
 
     def result(self) -> DataFrame:
         return self.output.read().select(*REPORTING_COLUMNS)

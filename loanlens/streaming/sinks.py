@@ -44,7 +44,7 @@ class KeyedTable:
 
     def last_upsert(self) -> DataFrame:
         """The rows that the last upsert wrote."""
-        return self.table.read_delivered([self.table.head()]).drop(_WRITTEN_IN)
+        return self.table.read_delivered().drop(_WRITTEN_IN)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         values = F.struct([name for name in rows.columns if name not in self.key])

@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.dashboard.datasets import TRENDS_FROM, present_delinquency, trend_memberships
+from loanlens.functions.columns import named
 from loanlens.functions.credit import dpd_bucket
 from loanlens.functions.dates import month_start, months_apart
 from loanlens.marts.latest import STATEMENT_RANKING
-from loanlens.marts.staging import LOADED_AT, stage_statements
+from loanlens.marts.staging import stage_statements
 from loanlens.operators.joins import stack
 from loanlens.operators.ranking import greatest_per
-from loanlens.streaming.job import StreamingJob
+from loanlens.streaming.job import StreamingJob, first_seen_now
 from loanlens.streaming.sinks import KeyedTable, add_to_counts
 
 _FEED = "raw_monthly_balances"
@@ -30,20 +31,16 @@ class DelinquencyTrend(StreamingJob):
     output_mode = "update"
 
     def transform(self, raw: DataFrame) -> DataFrame:
-        memberships = trend_memberships()
-        counts = F.array([F.when(test, name) for name, test in memberships.items()])
-        inclusions = (
+        additions = {
+            name: first_seen_now(where=test).cast("long")
+            for name, test in trend_memberships().items()
+        }
+        return (
             stage_statements(raw, self.settings)
             .where(F.col("snapshot_month") >= TRENDS_FROM)
-            .withColumn("count_name", F.explode(counts))
-            .where(F.col("count_name").isNotNull())
-            .groupBy(month_start("snapshot_month").alias("month"), "account_id", "count_name")
-        )
-        # All rows of a batch share their load time, so a key is new when it has only one. Unlike
-        # dropDuplicates, this combines the copies of a key before they are shuffled.
-        seen = inclusions.agg((F.min(LOADED_AT) == F.max(LOADED_AT)).alias("is_new"))
-        return seen.where("is_new").select(
-            "month", *[(F.col("count_name") == n).cast("long").alias(n) for n in memberships]
+            .groupBy(month_start("snapshot_month").alias("month"), "account_id")
+            .agg(*named(additions))
+            .drop("account_id")
         )
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:

@@ -132,5 +132,7 @@ def awkward_tables(seed=0):
             for _ in range(dice.choice([0, 1, 1, 1, 2]))
         ],
     }
+    twins = dice.sample(tables["raw_payments"], 200)
+    tables["raw_payments"] += [{**row, "payment_id": f"T{n}"} for n, row in enumerate(twins)]
     tables["raw_borrower_extracts"].append(borrower(None, extract_date=date(2025, 6, 30)))
     return {name: dice.with_repeats(rows) for name, rows in tables.items()}

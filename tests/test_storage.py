@@ -92,6 +92,14 @@ def test_superseded_folders_are_listed_and_left_alone(table, rows):
     assert not any(Path(folder).parent.name + "/month=2" in f for f in table.read().inputFiles())
 
 
+def test_compaction_changes_only_the_files(table, rows):
+    table.append(rows("('d', 2, 40)"), {"step": 2})
+    table.compact()
+    assert column(table.read(), "v") == [10, 20, 21, 30, 40]
+    assert column(table.read_delivered(), "v") == [40]
+    assert (len(table.head().folders), table.head().notes) == (2, {"step": 2})
+
+
 def test_any_text_survives_csv(spark, tmp_path):
     texts = [None, "", " ", " a ", '"', '""', 'a"b', ",", "\\", '\\"', "a\nb", "a\r\nb", "\r", "#x"]
     texts += ["é確認", "\t", "null", "text"]
