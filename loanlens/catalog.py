@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 PACKAGES = ("marts", "plans", "quality", "dashboard", "risk", "scoring", "exports", "streaming")
 
-_TABLE_REFERENCE = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
+_TABLE_NAME = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
 
 
 def queries() -> dict[str, Callable[..., DataFrame]]:
@@ -44,7 +44,7 @@ def definitions() -> dict[str, str]:
 def _building_blocks(name: str) -> list[str]:
     """The definitions that `name` needs, each after those that it needs itself."""
     blocks = []
-    for used in _TABLE_REFERENCE.findall(definitions()[name]):
+    for used in _TABLE_NAME.findall(definitions()[name]):
         if used in definitions():
             blocks += [*_building_blocks(used), used]
     return list(dict.fromkeys(blocks))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,7 +12,9 @@ from loanlens.functions.credit import dpd_bucket
 from loanlens.functions.dates import month_start
 from loanlens.functions.numbers import MONEY_TOTAL, money_total, or_zero
 from loanlens.marts.staging import STATEMENT_FIGURES, statement_flags
+from loanlens.operators.joins import stack
 from loanlens.operators.previous_row import with_previous, with_previous_in_slices
+from loanlens.operators.ranking import greatest_per
 from loanlens.operators.skew import hot_key_test
 from loanlens.settings import DEFAULTS, Settings
 from loanlens.storage.scratch import materialize
@@ -148,14 +151,17 @@ def describe_statements(
     accounts: DataFrame,
     payment_months: DataFrame,
     settings: Settings = DEFAULTS,
+    *,
     with_movement: bool = True,
+    since: date | None = None,
 ) -> DataFrame:
     """Pair staged statements with the rows of `accounts`, and add the behaviour signals.
 
     `accounts` holds `account_id` and whichever attributes the caller wants on the result.
     `payment_months` is the result of `with_trailing_nsf`. Statements of unknown accounts drop
     out, and repeated rows on either side multiply. Only `with_movement` is each statement compared
-    with the one before it.
+    with the one before it. With `since`, only statements from that day on are described, and the
+    history before it shrinks to each account's last statement ahead of the shuffle.
 
     Statements are shuffled once, and only their figures travel; flags and labels are derived again
     afterwards. Accounts with very many rows are found first and take a path of their own.
@@ -164,9 +170,15 @@ def describe_statements(
     payments = payment_months.dropna(subset="payment_month").select(
         "account_id", "payment_month", F.struct(*_PAYMENT_TOTALS).alias("paid")
     )
-    inputs = (figures, accounts, payments)
-    account_ids = statements.select("account_id").unionByName(accounts.select("account_id"))
+    is_wanted = F.lit(True) if since is None else F.col("snapshot_month") >= since
+    account_ids = stack(rows.select("account_id") for rows in (figures.where(is_wanted), accounts))
     is_hot = hot_key_test(account_ids, "account_id", settings.hot_key_rows)
+    if since is not None:
+        last_before = greatest_per(figures.where(~is_wanted), ["account_id"], _STATEMENT_ORDER)
+        figures = figures.where(is_wanted).unionByName(last_before)
+        payments = payments.where(F.col("payment_month") >= since.replace(day=1))
+
+    inputs = (figures, accounts, payments)
     if is_hot is None:
         matched = _match_ordinary(*inputs, with_movement)
     else:
@@ -174,7 +186,7 @@ def describe_statements(
         hot = _match_hot(*(rows.where(is_hot) for rows in inputs), with_movement)
         matched = ordinary.unionByName(hot)
     movement = _movement(settings) if with_movement else {}
-    return matched.withColumns(_own_signals(settings) | movement)
+    return matched.where(is_wanted).withColumns(_own_signals(settings) | movement)
 
 
 def risk_features(

@@ -136,16 +136,20 @@ class Portfolio:
     @cached_property
     def reporting(self) -> DataFrame:
         """The rows of the monthly reporting table."""
-        return self._reporting(with_movement=True)
+        return self._reporting()
 
     @cached_property
     def positions(self) -> DataFrame:
         """The reporting rows without the columns that need each account's history in order."""
         return self._reporting(with_movement=False)
 
-    def _reporting(self, with_movement: bool) -> DataFrame:
+    def reporting_since(self, first_day: date) -> DataFrame:
+        """The reporting rows dated `first_day` or later. They still reflect all history."""
+        return self._reporting(since=first_day)
+
+    def _reporting(self, **options) -> DataFrame:
         inputs = self.statements, self.reportable_accounts, self.payment_months
-        described = features.describe_statements(*inputs, self.settings, with_movement)
+        described = features.describe_statements(*inputs, self.settings, **options)
         return reporting.reporting_rows(described, self.settings)
 
     @cached_property

@@ -17,17 +17,17 @@ def within_lookback(
     return rows.where(F.col(column) >= F.date_sub(F.lit(as_of), days or DEFAULTS.lookback_days))
 
 
+def cut_off(stored: DataFrame, column: str, *, months: int = 0, days: int = 0) -> date | None:
+    """The day a buffer of `months` and `days` before the newest date in `stored`, if it has one."""
+    return stored.agg(F.date_sub(F.add_months(F.max(column), -months), days)).first()[0]
+
+
 def since_newest_stored(
     rows: DataFrame, stored: DataFrame, column: str, *, months: int = 0, days: int = 0
 ) -> DataFrame:
-    """Rows from a buffer of `months` and `days` before the newest date in `stored` onward.
-
-    When `stored` has no date yet, the run is a full one and every row is kept.
-    """
-    newest = stored.agg(F.max(column)).first()[0]
-    if newest is None:
-        return rows
-    return rows.where(F.col(column) >= F.date_sub(F.add_months(F.lit(newest), -months), days))
+    """Rows from the `cut_off` of `stored` onward. Without one the run is full, and all are kept."""
+    first_day = cut_off(stored, column, months=months, days=days)
+    return rows if first_day is None else rows.where(F.col(column) >= first_day)
 
 
 def received_by(rows: DataFrame, day: date) -> DataFrame:

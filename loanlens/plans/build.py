@@ -124,8 +124,8 @@ def build(
 
     tables = {name: portfolio.table(name) for name in selected if LAYERS[name] == "staging"}
     if names.REPORTING in selected:
-        reporting, rows = warehouse.reporting(), portfolio.reporting
-        update_reporting(reporting, rows, settings, full_refresh=full_refresh, run_id=run_id)
+        reporting = warehouse.reporting()
+        update_reporting(reporting, portfolio, full_refresh=full_refresh, run_id=run_id)
         tables[names.REPORTING] = reporting.read()
     if names.SUMMARY in selected:
         rebuild_summary(warehouse, run_id)

@@ -36,11 +36,6 @@ def _a_quarter_ago(book: Portfolio) -> Portfolio:
     return book.as_known_on(book.settings.month_end(months_back=3))
 
 
-def _run(warehouse: Warehouse, book: Portfolio, full_refresh: bool = False) -> None:
-    table = warehouse.reporting()
-    update_reporting(table, book.reporting, book.settings, full_refresh=full_refresh)
-
-
 def _stored_with_run_date(warehouse: Warehouse) -> DataFrame:
     return warehouse.reporting().read().select(*REPORTING_COLUMNS, "run_as_of")
 
@@ -55,8 +50,8 @@ def credit_reporting_monthly(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Store the regulatory table of one row per account and statement, built from all feeds."""
-    warehouse = Warehouse(spark, output_dir)
-    _run(warehouse, Portfolio.open(spark, data_dir, settings), full_refresh=True)
+    warehouse, book = Warehouse(spark, output_dir), Portfolio.open(spark, data_dir, settings)
+    update_reporting(warehouse.reporting(), book, full_refresh=True)
     return warehouse.reporting().read().select(*REPORTING_COLUMNS)
 
 
@@ -64,8 +59,8 @@ def portfolio_risk_summary(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Store the reporting table and its roll-up by month, product and delinquency bucket."""
-    warehouse = Warehouse(spark, output_dir)
-    _run(warehouse, Portfolio.open(spark, data_dir, settings), full_refresh=True)
+    warehouse, book = Warehouse(spark, output_dir), Portfolio.open(spark, data_dir, settings)
+    update_reporting(warehouse.reporting(), book, full_refresh=True)
     rebuild_summary(warehouse)
     return warehouse.summary().read()
 
@@ -75,8 +70,8 @@ def credit_reporting_incremental(
 ) -> DataFrame:
     """Load the table as of the previous quarter end, then merge in what came or was corrected."""
     warehouse, book = Warehouse(spark, output_dir), Portfolio.open(spark, data_dir, settings)
-    _run(warehouse, _a_quarter_ago(book))
-    _run(warehouse, book.corrected())
+    update_reporting(warehouse.reporting(), _a_quarter_ago(book))
+    update_reporting(warehouse.reporting(), book.corrected())
     return _stored_with_run_date(warehouse)
 
 
@@ -85,8 +80,8 @@ def credit_reporting_full_refresh(
 ) -> DataFrame:
     """Load the table as of the previous quarter end, then rebuild it with all corrections."""
     warehouse, book = Warehouse(spark, output_dir), Portfolio.open(spark, data_dir, settings)
-    _run(warehouse, _a_quarter_ago(book))
-    _run(warehouse, book.corrected(), full_refresh=True)
+    update_reporting(warehouse.reporting(), _a_quarter_ago(book))
+    update_reporting(warehouse.reporting(), book.corrected(), full_refresh=True)
     return _stored_with_run_date(warehouse)
 
 
@@ -99,9 +94,9 @@ def credit_reporting_new_column(
 ) -> DataFrame:
     """Introduce `new_columns` by an ordinary merge; months that it does not reach show null."""
     warehouse, book = Warehouse(spark, output_dir), Portfolio.open(spark, data_dir, settings)
-    earlier = _a_quarter_ago(book)
-    update_reporting(warehouse.reporting(), earlier.reporting.drop(*new_columns), earlier.settings)
-    _run(warehouse, book.corrected())
+    old_columns = [name for name in REPORTING_COLUMNS if name not in new_columns]
+    update_reporting(warehouse.reporting(), _a_quarter_ago(book), columns=old_columns)
+    update_reporting(warehouse.reporting(), book.corrected())
     return _stored_with_run_date(warehouse)
 
 
@@ -128,7 +123,7 @@ def portfolio_summary_refresh(
     """Follow a load and a merge of the reporting table, redoing only the summary months hit."""
     warehouse, book = Warehouse(spark, output_dir), Portfolio.open(spark, data_dir, settings)
     for view in (_a_quarter_ago(book), book.corrected()):
-        _run(warehouse, view)
+        update_reporting(warehouse.reporting(), view)
         refresh_summary(warehouse, view.settings)
     return warehouse.summary().read().drop(MONTH_KEY)
 

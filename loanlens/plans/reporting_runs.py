@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
-
 from loanlens.marts.portfolio import Portfolio
-from loanlens.marts.reporting import with_run_stamps
+from loanlens.marts.reporting import REPORTING_COLUMNS, with_run_stamps
 from loanlens.marts.warehouse import new_run_id
-from loanlens.operators.date_filters import since_newest_stored
-from loanlens.settings import Settings
+from loanlens.operators.date_filters import cut_off
 from loanlens.storage.table import StoredTable
 
 # Notes that each run commits together with its rows.
@@ -26,32 +23,32 @@ def finished_runs(table: StoredTable) -> list[date]:
 
 def update_reporting(
     table: StoredTable,
-    rows: DataFrame,
-    settings: Settings,
+    portfolio: Portfolio,
     *,
     full_refresh: bool = False,
     run_id: str | None = None,
+    columns: Sequence[str] = REPORTING_COLUMNS,
 ) -> None:
-    """Store freshly computed reporting `rows`, as one run.
+    """Store the `columns` of the portfolio's reporting rows, as one run.
 
-    A missing or empty table, or a `full_refresh`, takes all of them. Otherwise only the last
+    A missing or empty table, or a `full_refresh`, takes all the rows. Otherwise only the last
     `reprocess_months` before the newest stored statement, and anything after it, are merged on
     `snapshot_id`. That picks up most late payments and corrections while older months, which may
     already be filed with a regulator, keep both their values and their files.
     """
-    run_id = run_id or new_run_id()
-    stamped = with_run_stamps(rows, run_id, settings)
+    settings, run_id = portfolio.settings, run_id or new_run_id()
     days = sorted({*finished_runs(table), settings.as_of})
     notes = {FINISHED_RUNS: [day.isoformat() for day in days], "run_id": run_id}
 
     stored_months = table.partitions()
     if full_refresh or not stored_months:
-        table.replace(stamped, {**notes, LAST_REBUILD: table.head().version + 1})
-        return
-    newest = table.read([max(stored_months, key=int)])
-    months = settings.reprocess_months
-    recent = since_newest_stored(stamped, newest, "snapshot_month", months=months)
-    table.merge(recent, "snapshot_id", notes)
+        rows = with_run_stamps(portfolio.reporting.select(*columns), run_id, settings)
+        table.replace(rows, {**notes, LAST_REBUILD: table.head().version + 1})
+    else:
+        newest_month = table.read([max(stored_months, key=int)])
+        first_day = cut_off(newest_month, "snapshot_month", months=settings.reprocess_months)
+        recent = portfolio.reporting_since(first_day).select(*columns)
+        table.merge(with_run_stamps(recent, run_id, settings), "snapshot_id", notes)
 
 
 def catch_up(table: StoredTable, portfolio: Portfolio, days: Iterable[date]) -> list[date]:
@@ -62,6 +59,5 @@ def catch_up(table: StoredTable, portfolio: Portfolio, days: Iterable[date]) ->
     """
     pending = sorted(set(days) - set(finished_runs(table)))
     for day in pending:
-        then = portfolio.as_known_on(day)
-        update_reporting(table, then.reporting, then.settings)
+        update_reporting(table, portfolio.as_known_on(day))
     return pending

@@ -88,8 +88,8 @@ def payment_breaks(latest_statements: DataFrame, latest_payments: DataFrame) ->
         .when((difference != 0) & (F.col("settled_count") == 0), "no_payments")
         .when(difference != 0, "amount_differs")
     )
-    judged = months.withColumns({"difference_cad": difference, "break_type": break_type})
-    return judged.where(F.col("break_type").isNotNull()).drop("has_statement")
+    classified = months.withColumns({"difference_cad": difference, "break_type": break_type})
+    return classified.where(F.col("break_type").isNotNull()).drop("has_statement")
 
 
 def reporting_tie_out(

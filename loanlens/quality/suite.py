@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from decimal import Decimal
 from itertools import groupby
 from operator import attrgetter
@@ -20,6 +20,7 @@ from loanlens.quality.checks import (
     Check,
     NotNull,
     Relationship,
+    RowCheck,
     TableSource,
     Unique,
     ValueCheck,
@@ -97,13 +98,17 @@ def _place(check: Check) -> list[Column]:
     return [F.lit(check.table).alias("table_name"), F.lit(check.column).alias("column_name")]
 
 
+def _by_table(checks: Sequence[Check]) -> Iterator[tuple[str, Iterator[Check]]]:
+    table_name = attrgetter("table")
+    return groupby(sorted(checks, key=table_name), table_name)
+
+
 def _measured(
     checks: Sequence[Check], table: TableSource, measures: Callable[[Check], list[Column]]
 ) -> DataFrame:
     """One row of aggregate `measures` per check, from one scan per table."""
-    by_table = attrgetter("table")
     frames = []
-    for name, group in groupby(sorted(checks, key=by_table), by_table):
+    for name, group in _by_table(checks):
         results = F.array([F.struct(*_place(check), *measures(check)) for check in group])
         frames.append(table(name).agg(results.alias("results")).select(F.inline("results")))
     return stack(frames)
@@ -126,12 +131,13 @@ def orphans(checks: Sequence[Relationship], table: TableSource) -> DataFrame:
     )
 
 
-def violations(checks: Sequence[Check], table: TableSource, columns: Sequence[str]) -> DataFrame:
-    """The `columns` of each failing row, under the name of the check that it fails."""
-    return stack(
-        check.failing(table).select(F.lit(check.name).alias("check_name"), *columns)
-        for check in checks
-    )
+def violations(checks: Sequence[RowCheck], table: TableSource, columns: Sequence[str]) -> DataFrame:
+    """The `columns` of each failing row, once under the name of each check that it fails."""
+    frames = []
+    for name, group in _by_table(checks):
+        failed = F.array([F.when(check.fails(), check.name) for check in group])
+        frames.append(table(name).select(F.explode(failed).alias("check_name"), *columns))
+    return stack(frames).dropna(subset="check_name")
 
 
 def null_counts(checks: Sequence[NotNull], table: TableSource) -> DataFrame:

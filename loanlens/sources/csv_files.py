@@ -109,9 +109,9 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         .when(well_formed & F.is_valid_utf8(line), "loaded")
         .otherwise("malformed")
     )
-    judged = lines.where(F.col("line_no") > 1).withColumn("outcome", outcome)
+    classified = lines.where(F.col("line_no") > 1).withColumn("outcome", outcome)
     loaded = F.col("outcome") == "loaded"
-    return judged.select(
+    return classified.select(
         "file_name",
         "line_no",
         "feed",

@@ -28,10 +28,19 @@ _CLOCK_NOTE = "clock_micros"
 
 
 def _advance_clock(table: StoredTable, batch: DataFrame) -> int | None:
-    """The newest arrival in the batch or before it, in microseconds; None before the first row."""
-    newest = batch.agg(F.max("received_at").alias("newest")).select(epoch_micros("newest"))
-    times = (table.head().notes.get(_CLOCK_NOTE), newest.first()[0])
-    return max((time for time in times if time is not None), default=None)
+    """The newest arrival in the batch or before it, in microseconds; None before the first row.
+
+    A row from before the horizon might concern what has been written as final. It stops the job
+    rather than leaving a result that is wrong in silence.
+    """
+    span = batch.agg(F.min("received_at").alias("oldest"), F.max("received_at").alias("newest"))
+    oldest, newest = span.select(epoch_micros("oldest"), epoch_micros("newest")).first()
+    clock = table.head().notes.get(_CLOCK_NOTE)
+    if clock is None or newest is None:
+        return newest if clock is None else clock
+    if oldest < clock - DISORDER_HOURS * MICROS_PER_HOUR:
+        raise ValueError(f"rows came more than {DISORDER_HOURS} hours out of received_at order")
+    return max(clock, newest)
 
 
 def _horizon(clock: int | None) -> Column:
@@ -39,7 +48,7 @@ def _horizon(clock: int | None) -> Column:
     return F.lit(clock).cast("long") - DISORDER_HOURS * MICROS_PER_HOUR
 
 
-def _judge(pending: DataFrame, outcomes: DataFrame, clock: int | None) -> DataFrame:
+def _resolve(pending: DataFrame, outcomes: DataFrame, clock: int | None) -> DataFrame:
     """Each pending payment with its first outcome in time, if any, and its `phase`."""
     began, ended = epoch_micros("pending_at"), epoch_micros("outcome.received_at")
     deadline = began + PENDING_HOURS * MICROS_PER_HOUR
@@ -94,7 +103,7 @@ class PendingResolution(StreamingJob):
 
         recent = outcomes.where(epoch_micros("outcome.received_at") >= _horizon(clock))
         early = recent.distinct().withColumn("phase", F.lit("early"))
-        rows = stack([_judge(pending, outcomes, clock), early])
+        rows = stack([_resolve(pending, outcomes, clock), early])
         notes = {**batch_note(batch_id), _CLOCK_NOTE: clock}
         self.output.append(rows, notes, superseding=["open", "early"])
 

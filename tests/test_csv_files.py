@@ -16,7 +16,7 @@ def outcomes(spark, folder):
     return classify_lines(read_lines(spark, str(folder))).orderBy("file_name", "line_no")
 
 
-def test_each_line_is_judged_by_itself(spark, tmp_path):
+def test_each_line_is_classified_by_itself(spark, tmp_path):
     long_value = 'x",' * 20_000
     lines = {
         "B1, on ,2024-01-01,Good,True": ["B1", " on ", "2024-01-01", "Good", "True"],
@@ -39,7 +39,7 @@ def test_each_line_is_judged_by_itself(spark, tmp_path):
     assert found == list(lines.values())
 
 
-def test_files_are_judged_by_their_name_and_first_line(spark, tmp_path):
+def test_files_are_classified_by_their_name_and_first_line(spark, tmp_path):
     record = "B1,ON,2024-01-01,good,True"
     files = {
         "notes.csv": (f"{HEADER}\n{record}\n".encode(), "bad_header"),

@@ -74,7 +74,7 @@ def test_incremental_merge(spark, awkward_dir, merged, tmp_path):
     assert old_months and old_months <= set(table.head().folders)
     assert table.read().select("run_id", "run_as_of", "loaded_at").distinct().count() == 2
 
-    update_reporting(table, Portfolio.open(spark, awkward_dir).corrected().reporting, Settings())
+    update_reporting(table, Portfolio.open(spark, awkward_dir).corrected())
     assert_matches_sql(table.read().select(result.columns), merged, "FROM stored")
 
 
@@ -149,7 +149,7 @@ def test_summary_groups_vanish_with_their_rows(spark, tmp_path):
     for product in ("CREDIT_LINE", None):
         accounts = [account(product_type=product)]
         book = portfolio(spark, raw_accounts=accounts, raw_monthly_balances=statements)
-        update_reporting(warehouse.reporting(), book.reporting, book.settings)
+        update_reporting(warehouse.reporting(), book)
         refresh_summary(warehouse, book.settings)
     refresh_summary(warehouse, book.settings)
     summary = warehouse.summary()

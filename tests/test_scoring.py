@@ -1,4 +1,4 @@
-"""Models are judged on cases they have not seen, or against a direct computation."""
+"""Models are measured on cases they have not seen, or against a direct computation."""
 
 from datetime import date
 from random import Random

@@ -125,6 +125,13 @@ def test_a_burst_spans_batches_and_is_finished_only_after_its_gap(spark, tmp_pat
     assert job.output.read().collect() == [burst]
 
 
+def test_rows_far_out_of_arrival_order_stop_a_watch(spark, tmp_path, deliver):
+    job = PendingResolution(spark, tmp_path)
+    deliver(job, [at(100, "P1", "pending")])
+    with pytest.raises(StreamingQueryException, match="out of received_at order"):
+        deliver(job, [at(75, "P1", "pending")])
+
+
 def test_late_rows_revise_only_their_own_and_later_months(spark, tmp_path, deliver):
     job = LiveReporting(spark, tmp_path, portfolio(spark).reportable_accounts)
     early_payment = payment(payment_date="2025-02-10", payment_status="returned")
