@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from loanlens.marts.staging import LOADED_AT
+from loanlens.operators.joins import lookup_join
 from loanlens.operators.ranking import greatest_per
 
 
@@ -21,5 +22,6 @@ def corrected_statements(statements: DataFrame, corrections: DataFrame) -> DataF
 
     A correction of a statement that never arrived is added.
     """
-    untouched = statements.join(corrections.select("balance_id"), "balance_id", "left_anti")
+    restated = corrections.select("balance_id").distinct()
+    untouched = lookup_join(statements, restated, ["balance_id"], "left_anti")
     return untouched.unionByName(winning_corrections(corrections))

@@ -133,14 +133,14 @@ def _match_hot(
 ) -> DataFrame:
     """The rows of `_match_ordinary`, for accounts that must not be brought into one task.
 
-    The rows of these accounts in `accounts` are normally a handful. They are written down so that
+    Their account rows and payment totals are normally a handful. They are written down so that
     Spark knows their size: it broadcasts them if they are few, and otherwise splits the join.
     """
     if with_movement:
         figures = with_previous_in_slices(figures, ["account_id"], _STATEMENT_ORDER, _COMPARED)
     return (
         figures.withColumn("payment_month", month_start("snapshot_month"))
-        .join(payments, ["account_id", "payment_month"], "left")
+        .join(materialize(payments), ["account_id", "payment_month"], "left")
         .drop("payment_month")
         .join(materialize(accounts), "account_id")
     )

@@ -32,20 +32,22 @@ def with_previous_in_slices(
     even a run of identical copies is cut. Range bounds come from a sample and differ between
     attempts; the slices are therefore written down before anything relies on their numbers.
     """
+    # Copies compress to almost nothing, so Spark would merge slices whose number was left to it.
+    slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sliced = materialize(
         rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*keys, *order, "_origin")
+        .repartitionByRange(slices, *keys, *order, "_origin")
         .select(*rows.columns, F.spark_partition_id().alias("_slice"))
     )
     slice_keys = [*keys, "_slice"]
     last_row = F.max(F.struct(*order, F.struct(*columns).alias("_carried")))["_carried"]
     from_slice_before = F.lag("_last").over(Window.partitionBy(*keys).orderBy("_slice"))
-    handovers = (
+    handovers = materialize(
         sliced.groupBy(slice_keys)
         .agg(last_row.alias("_last"))
         .select(*slice_keys, from_slice_before.alias("_handover"))
     )
-    lagged = with_previous(sliced, slice_keys, order, columns)
+    lagged = with_previous(sliced.repartitionById(slices, "_slice"), slice_keys, order, columns)
     return lookup_join(lagged, handovers, slice_keys).select(
         *rows.columns, F.coalesce("previous", "_handover").alias("previous")
     )

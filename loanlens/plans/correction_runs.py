@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from loanlens.marts.corrections import winning_corrections
 from loanlens.marts.staging import is_usable_statement, stage_statements
+from loanlens.marts.warehouse import MONTH_KEY
 from loanlens.settings import Settings
+from loanlens.storage.scratch import materialize
 from loanlens.storage.table import StoredTable
 
 
@@ -25,12 +27,13 @@ def merge_corrections(
     an account or a readable month cannot be applied and are kept, as delivered, in `quarantine`.
     """
     quarantine.replace(raw_corrections.where(~is_usable_statement()))
-    corrections = stage_statements(raw_corrections, settings)
-    stored_ids = (
+    winners = materialize(winning_corrections(stage_statements(raw_corrections, settings)))
+    restated = materialize(
         table.read()
-        .join(corrections.select("balance_id"), "balance_id", "left_semi")
-        .select("balance_id", F.lit("updated").alias("change_type"))
+        .join(winners.select("balance_id"), "balance_id", "left_semi")
+        .select("balance_id", MONTH_KEY)
         .distinct()
     )
-    winners = winning_corrections(corrections).join(stored_ids, "balance_id", "left")
-    table.merge(winners.fillna({"change_type": "inserted"}), "balance_id", keys_move=True)
+    updates = restated.select("balance_id", F.lit("updated").alias("change_type")).distinct()
+    changes = winners.join(updates, "balance_id", "left").fillna({"change_type": "inserted"})
+    table.merge(changes, "balance_id", withdrawn=restated)

@@ -152,16 +152,13 @@ class StoredTable:
         rows: DataFrame,
         on: str,
         notes: Notes | None = None,
-        *,
-        keys_move: bool = False,
         withdrawn: DataFrame | None = None,
     ) -> None:
         """Put `rows` in place of all stored rows with the same value in column `on`.
 
-        New columns are appended; older rows read as null in them. Only partitions that can hold
-        a replaced row are rewritten: those of `rows`, or with `keys_move` those in which a scan
-        of the key column finds one. `withdrawn` lists further keys, with their partition column,
-        whose rows leave even if `rows` has no successor for them.
+        Only the partitions of `rows` are searched and rewritten. `withdrawn` names further keys
+        to remove, with the partition in which each lies: those that move to another partition or
+        have no successor. New columns are appended; older rows read as null in them.
 
         `rows` is computed once: it goes straight to its final folder and its keys are read back.
         """
@@ -172,12 +169,8 @@ class StoredTable:
         if withdrawn is not None:
             keys = keys.unionByName(withdrawn.select(on))
 
-        if not self.partition_by:
-            affected = base.folders
-        elif keys_move:
-            matched = self._scan(base.folders, schema).join(keys, on, "left_semi")
-            affected = _in_partitions(base.folders, self._partitions_in(matched))
-        else:
+        affected = base.folders
+        if self.partition_by:
             touched = [_partition_of(folder) for folder in delivered]
             touched += [] if withdrawn is None else self._partitions_in(withdrawn)
             affected = _in_partitions(base.folders, touched)

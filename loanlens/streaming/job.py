@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loanlens.marts.staging import LOADED_AT
 from loanlens.marts.warehouse import Warehouse
+from loanlens.session import configured
 from loanlens.settings import DEFAULTS, Settings
 from loanlens.sources.schemas import SCHEMAS
 from loanlens.storage.table import StoredTable
@@ -29,19 +28,6 @@ _STATE_ON_DISK = {
 }
 
 
-@contextmanager
-def _unless_set(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
-    """Apply those `defaults` that the session leaves open, for a query that starts meanwhile."""
-    open_keys = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in open_keys:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in open_keys:
-            spark.conf.unset(key)
-
-
 def read_feed_stream(spark: SparkSession, feed: str, folder: str, **options: str) -> DataFrame:
     """Parquet files of a feed as they land below `folder`. `options` go to Spark's file source."""
     reader = spark.readStream.schema(SCHEMAS[feed]).options(recursiveFileLookup="true", **options)
@@ -76,12 +62,20 @@ class StreamingJob(ABC):
     Its tables and its checkpoint lie in the folder `streams/<name>` of the warehouse `output_dir`.
     After a stop Spark offers the unfinished batch again. Each table notes the last batch it took
     in, and `output` is written last, so every batch counts exactly once in every table.
+
+    Attributes:
+        name: What the job's folder and the command line call it.
+        feeds: The raw tables that it takes as streams.
+        output_mode: Spark's output mode for `transform`.
+        output_partition: The column by which `output` is divided, if any.
+        query_conf: Spark settings that hold for this job's query alone.
     """
 
     name: ClassVar[str]
     feeds: ClassVar[tuple[str, ...]]
     output_mode: ClassVar[str] = "append"
     output_partition: ClassVar[str | None] = None
+    query_conf: ClassVar[dict[str, str]] = {}
 
     def __init__(
         self, spark: SparkSession, output_dir: str | None, settings: Settings = DEFAULTS
@@ -123,5 +117,6 @@ class StreamingJob(ABC):
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**(trigger or {"availableNow": True}))
         )
-        with _unless_set(self.spark, _STATE_ON_DISK):
+        left_open = {k: v for k, v in _STATE_ON_DISK.items() if not self.spark.conf.get(k, None)}
+        with configured(self.spark, {**left_open, **self.query_conf}):
             return [writer.foreachBatch(self.write_batch).start()]

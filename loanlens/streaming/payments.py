@@ -124,6 +124,11 @@ class ReturnRateWindows(StreamingJob):
     name = "return_rates"
     feeds = (_FEED,)
     output_mode = "update"
+    query_conf = {
+        # The state is a few periods per method, whatever the volume, and can wait to be freed.
+        "spark.sql.shuffle.partitions": "4",
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    }
     _KEY = ("period_start", "payment_method")
 
     def transform(self, raw: DataFrame) -> DataFrame:

@@ -1,11 +1,12 @@
 """One Spark session for all tests, and the folders of sample tables."""
 
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
-from loanlens.session import open_session
+from loanlens.session import configured, open_session
 from tests.awkward import awkward_tables
 from tests.building import write_tables
 
@@ -58,15 +59,5 @@ def empty_dir(tmp_path_factory):
 @pytest.fixture
 def set_conf(spark):
     """Change session settings until the end of the test."""
-    before = {}
-
-    def change(key, value):
-        before.setdefault(key, spark.conf.get(key, None))
-        spark.conf.set(key, value)
-
-    yield change
-    for key, value in before.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda key, value: changes.enter_context(configured(spark, {key: value}))

@@ -1,5 +1,6 @@
 """The general operators against brute-force versions."""
 
+from collections import Counter
 from datetime import date, datetime, timedelta
 from itertools import groupby
 from random import Random
@@ -44,8 +45,7 @@ def test_lookup_join_matches_null_with_null(spark):
 
 
 @pytest.mark.parametrize("operator", [with_previous, with_previous_in_slices])
-def test_previous_row_with_copies_and_nulls(spark, set_conf, operator):
-    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+def test_previous_row_with_copies_and_nulls(spark, operator):
     dice = Random(1)
     rows = [(dice.choice("aab"), dice.randrange(30), dice.choice([None, 1, 2])) for _ in range(400)]
     rows += [("a", 15, 1)] * 300 + [("c", 0, None)]
@@ -60,6 +60,14 @@ def test_previous_row_with_copies_and_nulls(spark, set_conf, operator):
     assert_same_rows(found.collect(), expected)
 
 
+def test_a_run_of_identical_copies_is_spread_over_tasks(spark):
+    copies = spark.range(6000, numPartitions=6).select(F.lit("a").alias("k"), F.lit(1).alias("v"))
+    lagged = with_previous_in_slices(copies, ["k"], ["v"], ["v"])
+    rows = lagged.withColumn("task", F.spark_partition_id()).collect()
+    assert [row.previous for row in rows].count(None) == 1
+    assert max(Counter(row.task for row in rows).values()) <= 2000
+
+
 def test_only_heavy_keys_are_hot(spark):
     rows = spark.range(90_000).select(F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")))
     rows = rows.toDF("k")

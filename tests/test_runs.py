@@ -202,8 +202,7 @@ def test_corrections_can_be_merged_twice(spark, tmp_path):
         assert column(quarantine.read(), "snapshot_month") == ["n/a"]
 
 
-def test_hot_accounts_get_the_same_rows_as_ordinary_ones(spark, set_conf, awkward_dir):
-    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+def test_hot_accounts_get_the_same_rows_as_ordinary_ones(spark, awkward_dir):
     rows = Portfolio.open(spark, awkward_dir, Settings(hot_key_rows=200)).reporting
     sql = catalog.standalone_sql("credit_reporting_monthly")
     assert_matches_sql(rows, connect(awkward_dir), sql)

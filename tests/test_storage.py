@@ -38,7 +38,7 @@ def test_merge_replaces_all_rows_of_a_key_and_spares_other_partitions(table, row
 
 
 def test_merge_follows_a_key_into_another_partition(table, rows):
-    table.merge(rows("('a', 3, 11)"), "k", keys_move=True)
+    table.merge(rows("('a', 3, 11)"), "k", withdrawn=rows("('a', 1, 0)"))
     assert column(table.read(), "v") == [11, 20, 21, 30]
     assert table.partitions() == ["2", "3"]
 
