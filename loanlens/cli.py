@@ -1,4 +1,4 @@
-"""The command line: build the warehouse, advance a stream, or run a single query."""
+"""The command line: load, build and check tables, advance a stream, or run a single query."""
 
 from __future__ import annotations
 
@@ -8,9 +8,11 @@ from collections.abc import Sequence
 
 from loanlens import catalog
 from loanlens.marts.portfolio import Portfolio
-from loanlens.plans.build import build, build_from_csv, select_tables
+from loanlens.plans.build import build, build_from_csv, check_stored, select_tables
+from loanlens.quality.checks import CheckReport
 from loanlens.session import open_session
 from loanlens.settings import DEFAULTS, Settings
+from loanlens.sources.csv_files import load_csv_folder
 from loanlens.sources.feeds import Feeds
 from loanlens.streaming.payments import NsfTrend, PaymentIngest, ReturnRateWindows
 from loanlens.streaming.replay import run_available
@@ -40,12 +42,26 @@ def _settings(arguments: argparse.Namespace) -> Settings:
     return DEFAULTS.overridden({name: value for name, _, value in assignments})
 
 
+def _verdict(report: CheckReport) -> int:
+    for check in report.failed:
+        place = f"{check.table_name}.{check.column_name}"
+        print(f"check {check.check_name} on {place} found {check.failures} failures")
+    print(f"{len(report.failed)} of {len(report.results)} checks failed")
+    return 0 if report.all_passed else CHECKS_FAILED
+
+
 def _list(_: argparse.Namespace) -> int:
     for name, query in catalog.queries().items():
         print(f"{name:34} {inspect.getdoc(query).splitlines()[0]}")
     return 0
 
 
+def _load(arguments: argparse.Namespace) -> int:
+    outcomes = load_csv_folder(open_session(arguments.master), arguments.input, arguments.output)
+    outcomes.groupBy("feed", "outcome").count().orderBy("feed", "outcome").show()
+    return 0
+
+
 def _build(arguments: argparse.Namespace) -> int:
     settings = _settings(arguments)
     options = {
@@ -59,10 +75,12 @@ def _build(arguments: argparse.Namespace) -> int:
     else:
         built = build(Feeds(spark, arguments.input), arguments.output, settings, **options)
     built.overview().show(truncate=False)
-    for check in built.checks.failed:
-        place = f"{check.table_name}.{check.column_name}"
-        print(f"check {check.check_name} on {place} found {check.failures} failures")
-    return 0 if built.checks.all_passed else CHECKS_FAILED
+    return _verdict(built.checks)
+
+
+def _check(arguments: argparse.Namespace) -> int:
+    settings, feeds = _settings(arguments), Feeds(open_session(arguments.master), arguments.input)
+    return _verdict(check_stored(feeds, arguments.output, settings))
 
 
 def _query(arguments: argparse.Namespace) -> int:
@@ -101,6 +119,11 @@ def _parser() -> argparse.ArgumentParser:
 
     commands.add_parser("list", help="describe every query").set_defaults(run=_list)
 
+    command = commands.add_parser("load", parents=[common], help="load CSV files into raw tables")
+    command.add_argument("input", help="folder of CSV files")
+    command.add_argument("output", help="folder for the raw tables")
+    command.set_defaults(run=_load)
+
     command = commands.add_parser("build", parents=[common], help="build and check the tables")
     command.add_argument("input", help="folder of raw tables")
     command.add_argument("output", help="warehouse folder")
@@ -110,6 +133,11 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--apply-corrections", action="store_true", help="use restated statements")
     command.set_defaults(run=_build)
 
+    command = commands.add_parser("check", parents=[common], help="check what has been built")
+    command.add_argument("input", help="folder of raw tables")
+    command.add_argument("output", help="warehouse folder")
+    command.set_defaults(run=_check)
+
     command = commands.add_parser("query", parents=[common], help="run one query")
     command.add_argument("name", choices=catalog.queries(), metavar="name", help="see `list`")
     command.add_argument("input", help="folder of raw tables")
@@ -127,7 +155,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run a command and return its exit status, `CHECKS_FAILED` after a build of doubtful data."""
+    """Run a command and return its exit status, which is `CHECKS_FAILED` for doubtful data."""
     parser = _parser()
     arguments = parser.parse_args(argv)
     try:

@@ -144,6 +144,22 @@ def build(
     return BuildResult(run_id, tables, report)
 
 
+def check_stored(
+    feeds: Feeds,
+    output_dir: str,
+    settings: Settings = DEFAULTS,
+    checks: Sequence[Check] = STANDARD_CHECKS,
+) -> CheckReport:
+    """Run the `checks` on the staged feeds and on the tables as they are stored; write nothing."""
+    portfolio, warehouse = Portfolio(feeds, settings), Warehouse(feeds.spark, output_dir)
+
+    def table(name: str) -> DataFrame:
+        layer = LAYERS.get(name, "staging")
+        return portfolio.table(name) if layer == "staging" else warehouse.table(layer, name).read()
+
+    return evaluate(checks, table)
+
+
 def build_from_csv(
     spark: SparkSession,
     csv_dir: str,

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
-from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.functions.columns import translate_code
+from loanlens.session import side_by_side
 from loanlens.storage.scratch import materialize
 from loanlens.storage.table import StoredTable
 
@@ -65,10 +63,8 @@ def _best_clustering(grid: DataFrame, clusters: int) -> KMeansModel:
         kmeans = KMeans(k=clusters, initSteps=clusters, weightCol="count", seed=seed, tol=2e-3)
         return kmeans.fit(grid)
 
-    in_this_job = inheritable_thread_target(grid.sparkSession)
-    with ThreadPoolExecutor(_STARTS) as pool:
-        runs = [pool.submit(in_this_job(attempt), seed) for seed in range(_STARTS)]
-    return min((run.result() for run in runs), key=lambda model: model.summary.trainingCost)
+    models = side_by_side(grid.sparkSession, attempt, range(_STARTS))
+    return min(models, key=lambda model: model.summary.trainingCost)
 
 
 def segment_accounts(

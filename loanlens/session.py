@@ -1,13 +1,15 @@
-"""A Spark session with the settings that suit this library.
+"""Opening a Spark session that suits this library, and working with it.
 
-Results never depend on these settings, so any existing session will do.
+Results never depend on the recommended settings, so any existing session will do.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 RECOMMENDED = {
@@ -42,3 +44,11 @@ def configured(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def side_by_side(spark: SparkSession, job: Callable, items: Sequence) -> list:
+    """The results of `job` for each of a few `items`, whose Spark work shares the cluster."""
+    in_this_job_group = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(len(items)) as pool:
+        runs = [pool.submit(in_this_job_group(job), item) for item in items]
+    return [run.result() for run in runs]

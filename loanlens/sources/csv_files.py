@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loanlens.functions.columns import translate_code
+from loanlens.session import side_by_side
 from loanlens.sources.schemas import FEED_COLUMNS, SCHEMAS
 from loanlens.storage.files import Folder
 from loanlens.storage.scratch import materialize
@@ -23,59 +25,55 @@ REJECTED = ("bad_header", "malformed")
 _FIELD = r'(?:"(?:[^"\r\n]++|"")*+"|[^",\r\n]*+)'
 
 
-def _name_below(path: Column, depth: int) -> Column:
-    """A file's URI as its plain path below a folder that lies `depth` segments deep."""
-    relative = F.regexp_replace(path, rf"^[^/]*(?://[^/]*)?(?:/[^/]+){{{depth}}}/", "")
-    return F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B")))
-
-
-def _feed_named_in(file_name: Column) -> Column:
-    named = F.regexp_substr(file_name, F.lit("|".join(FEED_COLUMNS)))
-    return F.coalesce(named, F.lit(UNKNOWN_FEED))
+def _scan_text(spark: SparkSession, csv_dir: str) -> DataFrame:
+    """The lines below `csv_dir`, each with its file's `block` and a `position` that rises in it."""
+    text = spark.read.text(csv_dir, lineSep="\n", recursiveFileLookup=True)
+    folder_uri = rf"^[^/]*(?://[^/]*)?(?:/[^/]+){{{Folder(spark, csv_dir).depth()}}}/"
+    line = F.col("value")
+    without_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    feed = F.regexp_substr("path", F.lit("|".join(FEED_COLUMNS)))
+    headers = {name: ",".join(columns) for name, columns in FEED_COLUMNS.items()}
+    return (
+        text.select(
+            F.regexp_replace("_metadata.file_path", folder_uri, "").alias("path"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("position"),
+            without_return.alias("line_text"),
+        )
+        .where(F.col("path") != RISK_BANDS_FILE)
+        .withColumn("feed", F.coalesce(feed, F.lit(UNKNOWN_FEED)))
+        .withColumn("is_header", F.col("line_text") == translate_code("feed", headers, None))
+    )
 
 
-def read_lines(spark: SparkSession, csv_dir: str) -> DataFrame:
+def read_lines(csv_dir: str, archive: StoredTable) -> DataFrame:
     """Every line below `csv_dir`: `file_name`, `line_no`, `feed`, `header_ok` and `line_text`.
 
     A file belongs to the feed that is named in its path, such as `raw_payments_0412.csv` or
-    `raw_payments/april.csv`. Large files are read in parallel blocks. A first pass counts the
-    lines of each block, which turns positions in a block into line numbers without sorting.
+    `raw_payments/april.csv`. Large files are read in parallel blocks, and the sizes of the blocks
+    turn positions into line numbers without sorting. Where Spark cuts a file depends on how many
+    executors it has at that moment, so the files are read only once, into `archive`.
     """
-    text = spark.read.text(csv_dir, lineSep="\n", recursiveFileLookup=True)
-    line = F.col("value")
-    lines = text.select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("position"),
-        F.when(line.endswith("\r"), F.left(line, F.length(line) - 1))
-        .otherwise(line)
-        .alias("line_text"),
-    )
+    archive.replace(_scan_text(archive.spark, csv_dir))
+    lines = archive.read()
 
-    start = F.min("position")
-    header_of = F.lit(None)
-    for feed, columns in FEED_COLUMNS.items():
-        first_header = F.min(F.when(F.col("line_text") == ",".join(columns), F.col("position")))
-        header_of = F.when(first_header == start, feed).otherwise(header_of)
+    start, first_header = F.min("position"), F.min(F.when(F.col("is_header"), F.col("position")))
     counted = lines.groupBy("path", "block").agg(
-        start.alias("start"), F.count("*").alias("size"), header_of.alias("header_of")
+        start.alias("start"),
+        F.count("*").alias("size"),
+        first_header.eqNullSafe(start).alias("starts_with_header"),
     )
-
     file_so_far = Window.partitionBy("path").orderBy("block")
-    file_name = _name_below(F.col("path"), Folder(spark, csv_dir).depth())
-    feed = _feed_named_in(file_name)
     blocks = counted.select(
         "path",
         "block",
-        file_name.alias("file_name"),
-        feed.alias("feed"),
-        F.first("header_of").over(file_so_far).eqNullSafe(feed).alias("header_ok"),
+        F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        F.first("starts_with_header").over(file_so_far).alias("header_ok"),
         (F.sum("size").over(file_so_far) - F.col("size") - F.col("start") + 1).alias("shift"),
     )
-    # Once the blocks are written Spark knows their size, and broadcasts them if they are few.
-    blocks = materialize(blocks.where(F.col("file_name") != RISK_BANDS_FILE))
     line_no = (F.col("position") + F.col("shift")).alias("line_no")
-    return lines.join(blocks, ["path", "block"]).select(
+    # Once the blocks are written Spark knows their size, and broadcasts them if they are few.
+    return lines.join(materialize(blocks), ["path", "block"]).select(
         "file_name", line_no, "feed", "header_ok", "line_text"
     )
 
@@ -132,8 +130,8 @@ def load_csv_folder(
 ) -> DataFrame:
     """Replace the raw tables in `raw_dir` by the CSV files below `csv_dir`.
 
-    `raw_dir` can then be opened as `Feeds`. It also gets `quarantine`, with the file, number and
-    text of each rejected line, and `load_log`, whose outcome for every line is returned. Unless
+    `raw_dir` can then be opened as `Feeds`. It also gets `delivered_lines`, and `quarantine` with
+    the file, number and text of each rejected line. The outcome of every line is returned. Unless
     `risk_bands` is given, the bands come from `risk_bands.csv`. Files carry no arrival time, so
     `received_at` is the time of the load.
     """
@@ -143,16 +141,17 @@ def load_csv_folder(
     bands = risk_bands.withColumn("band_id", F.col("band_id").cast("int"))
     StoredTable(spark, raw.child("risk_bands")).replace(bands)
 
-    log = StoredTable(spark, raw.child("load_log"), partition_by="feed")
-    log.replace(classify_lines(read_lines(spark, csv_dir)))
+    archive = StoredTable(spark, raw.child("delivered_lines"), partition_by="feed")
+    outcomes = classify_lines(read_lines(csv_dir, archive))
+    tables = {"quarantine": outcomes.where(F.col("outcome").isin(*REJECTED)).drop("fields")}
     now_in_utc = F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
     for feed, columns in FEED_COLUMNS.items():
         values = [F.col("fields")[place].alias(name) for place, name in enumerate(columns)]
-        loaded = log.read([feed]).where(F.col("outcome") == "loaded")
-        table = StoredTable(spark, raw.child(feed))
-        table.replace(loaded.select(*values, now_in_utc.alias("received_at")))
+        loaded = outcomes.where((F.col("feed") == feed) & (F.col("outcome") == "loaded"))
+        tables[feed] = loaded.select(*values, now_in_utc.alias("received_at"))
+
+    def store(name: str) -> None:
+        StoredTable(spark, raw.child(name)).replace(tables[name])
 
-    outcomes = log.read()
-    rejected = outcomes.where(F.col("outcome").isin(*REJECTED)).drop("fields")
-    StoredTable(spark, raw.child("quarantine")).replace(rejected)
+    side_by_side(spark, store, list(tables))
     return outcomes.drop("line_text")

@@ -94,6 +94,11 @@ def test_command_line_builds_from_csv_files(spark, tmp_path, capsys):
     assert "check unique on stg_payments.payment_id found 1" in capsys.readouterr().out
     assert column(Warehouse(spark, tmp_path).summary().read(), "dpd_bucket") == ["dpd_61_90"]
 
+    payments = inbox / "raw_payments.csv"
+    payments.write_text("\n".join(payments.read_text().splitlines()[:-1]))
+    assert cli.main(["load", str(inbox), str(tmp_path / "raw")]) == 0
+    assert cli.main(["check", str(tmp_path / "raw"), str(tmp_path)]) == 0
+
 
 def test_command_line_lists_and_saves_queries(spark, tmp_path, capsys):
     assert cli.main(["list"]) == 0

@@ -5,6 +5,7 @@ import pytest
 from loanlens import Feeds
 from loanlens.sources.csv_files import classify_lines, load_csv_folder, read_lines
 from loanlens.sources.schemas import FEED_COLUMNS, SCHEMAS
+from loanlens.storage.scratch import scratch_folder
 from loanlens.storage.table import StoredTable
 from tests.comparing import column
 
@@ -13,7 +14,8 @@ BANDS = "band_id,band_name,min_score,max_score,risk_label\n1,good,600,699,medium
 
 
 def outcomes(spark, folder):
-    return classify_lines(read_lines(spark, str(folder))).orderBy("file_name", "line_no")
+    archive = StoredTable(spark, scratch_folder(spark, "lines"))
+    return classify_lines(read_lines(str(folder), archive)).orderBy("file_name", "line_no")
 
 
 def test_each_line_is_classified_by_itself(spark, tmp_path):
@@ -65,7 +67,9 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, set_conf,
     records = [f"{number},ON,2024-01-01,good,True" for number in range(2, 1000)]
     for name in ("raw_borrowers_1.csv", "raw_borrowers_2.csv"):
         (tmp_path / name).write_bytes("\r\n".join([HEADER, *records]).encode())
-    found = [(row.line_no, int(row.fields[0])) for row in outcomes(spark, tmp_path).collect()]
+    lines = outcomes(spark, tmp_path)
+    set_conf("spark.sql.files.maxPartitionBytes", "5000")
+    found = [(row.line_no, int(row.fields[0])) for row in lines.collect()]
     assert found == [(number, number) for number in range(2, 1000)] * 2
 
 

@@ -163,6 +163,12 @@ def test_segments_are_tight_and_ordered(spark, medium_dir, tmp_path, monkeypatch
     assert column(centres, "account_count", "segment") == np.bincount(labels).tolist()
 
 
+def test_a_rerun_finds_the_same_segments(spark, set_conf, small_dir):
+    rows = sorted(queries.behaviour_segments(spark, small_dir).collect())
+    set_conf("spark.sql.shuffle.partitions", "3")
+    assert sorted(queries.behaviour_segments(spark, small_dir).collect()) == rows
+
+
 def test_few_kinds_of_account_give_few_segments(spark, tmp_path, empty_dir):
     rates = {"A1": "0.9", "A2": "0.1", "A3": "0.9"}
     statements = [
