@@ -12,6 +12,7 @@ import re
 from collections.abc import Callable
 from functools import cache
 from importlib import import_module, resources
+from string import Template
 
 from pyspark.sql import DataFrame
 
@@ -33,14 +34,19 @@ def queries() -> dict[str, Callable[..., DataFrame]]:
 
 @cache
 def definitions() -> dict[str, str]:
-    """The text of every SQL file by its name. One definition may select from another."""
-    return {
+    """The text of every SQL file by its name.
+
+    A definition may select from another, or repeat another's text on other inputs as `$name`.
+    """
+    texts = {
         file.name.removesuffix(".sql"): file.read_text(encoding="utf-8")
         for package in PACKAGES
         for file in (resources.files(__package__) / package / "sql").iterdir()
     }
+    return {name: Template(text).safe_substitute(texts) for name, text in texts.items()}
 
 
+@cache
 def _building_blocks(name: str) -> list[str]:
     """The definitions that `name` needs, each after those that it needs itself."""
     blocks = []

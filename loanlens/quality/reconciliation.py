@@ -9,7 +9,7 @@ from loanlens.functions.columns import named
 from loanlens.functions.credit import DELINQUENT_AFTER_DAYS, in_charge_off
 from loanlens.functions.dates import month_from_index, month_index, month_start
 from loanlens.functions.numbers import MONEY_TOTAL, money_total, or_zero
-from loanlens.operators.joins import lookup_join, stack
+from loanlens.operators.joins import lookup_join
 from loanlens.operators.ranking import greatest_per
 from loanlens.settings import DEFAULTS, Settings
 
@@ -58,38 +58,30 @@ def statement_gaps(
 
 def payment_breaks(latest_statements: DataFrame, latest_payments: DataFrame) -> DataFrame:
     """Account months in which the statement's amount paid is not what the payment feed settled."""
-    stated = latest_statements.select(
-        "account_id", "statement_month", "amount_paid_cad", F.lit(True).alias("is_statement")
-    )
+    key = ["account_id", "statement_month"]
+    stated = latest_statements.select(*key, "amount_paid_cad", F.lit(True).alias("has_statement"))
     settled = (
         latest_payments.where(F.col("payment_status") == "settled")
         .dropna(subset=["account_id", "payment_date"])
-        .select(
-            "account_id",
-            month_start("payment_date").alias("statement_month"),
-            "payment_amount_cad",
-            F.lit(False).alias("is_statement"),
-        )
+        .groupBy("account_id", month_start("payment_date").alias("statement_month"))
+        .agg(F.count("*").alias("payments"), F.sum("payment_amount_cad").alias("amount"))
     )
-    months = (
-        stack([stated, settled])
-        .groupBy("account_id", "statement_month")
-        .agg(
-            F.max("amount_paid_cad").alias("stated_paid_cad"),
-            F.count_if(~F.col("is_statement")).alias("settled_count"),
-            money_total("payment_amount_cad").alias("settled_cad"),
-            F.bool_or("is_statement").alias("has_statement"),
-        )
-    )
-    difference = (F.col("settled_cad") - or_zero("stated_paid_cad")).cast(MONEY_TOTAL)
+    difference = or_zero("amount") - or_zero("amount_paid_cad")
     break_type = (
-        F.when(~F.col("has_statement"), "no_statement")
-        .when(F.col("stated_paid_cad").isNull(), "unknown_amount")
-        .when((difference != 0) & (F.col("settled_count") == 0), "no_payments")
+        F.when(F.col("has_statement").isNull(), "no_statement")
+        .when(F.col("amount_paid_cad").isNull(), "unknown_amount")
+        .when((difference != 0) & F.col("payments").isNull(), "no_payments")
         .when(difference != 0, "amount_differs")
     )
-    classified = months.withColumns({"difference_cad": difference, "break_type": break_type})
-    return classified.where(F.col("break_type").isNotNull()).drop("has_statement")
+    months = stated.join(settled, key, "full").select(
+        *key,
+        F.col("amount_paid_cad").alias("stated_paid_cad"),
+        or_zero("payments").alias("settled_count"),
+        or_zero("amount").cast(MONEY_TOTAL).alias("settled_cad"),
+        difference.cast(MONEY_TOTAL).alias("difference_cad"),
+        break_type.alias("break_type"),
+    )
+    return months.dropna(subset="break_type")
 
 
 def reporting_tie_out(

@@ -48,7 +48,6 @@ def configured(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
 
 def side_by_side(spark: SparkSession, job: Callable, items: Sequence) -> list:
     """The results of `job` for each of a few `items`, whose Spark work shares the cluster."""
-    in_this_job_group = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(items)) as pool:
-        runs = [pool.submit(in_this_job_group(job), item) for item in items]
+        runs = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
     return [run.result() for run in runs]

@@ -53,7 +53,10 @@ def batch_note(batch_id: int) -> dict[str, int]:
 
 def holds_batch(table: StoredTable, batch_id: int) -> bool:
     """Whether the batch reached the table before, in an attempt that was stopped afterwards."""
-    return table.head().notes.get(_BATCH_NOTE, -1) >= batch_id
+    held = table.head().notes.get(_BATCH_NOTE, -1)
+    if held > batch_id:
+        raise RuntimeError(f"{table.folder.path} is ahead of the stream; is its checkpoint lost?")
+    return held == batch_id
 
 
 class StreamingJob(ABC):
@@ -83,11 +86,14 @@ class StreamingJob(ABC):
         self.spark = spark
         self.folder = f"{Warehouse(spark, output_dir).folder}/streams/{self.name}"
         self.settings = settings
+        self._tables: dict[str, StoredTable] = {}
         self.output = self.table("output", self.output_partition)
 
     def table(self, name: str, partition_by: str | None = None) -> StoredTable:
         """One of the job's tables."""
-        return StoredTable(self.spark, f"{self.folder}/{name}", partition_by)
+        if name not in self._tables:
+            self._tables[name] = StoredTable(self.spark, f"{self.folder}/{name}", partition_by)
+        return self._tables[name]
 
     @abstractmethod
     def transform(self, *streams: DataFrame) -> DataFrame:

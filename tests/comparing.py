@@ -8,6 +8,7 @@ from pathlib import Path
 
 import duckdb
 
+from loanlens import catalog
 from loanlens.sources.schemas import SCHEMAS
 
 
@@ -21,6 +22,12 @@ def connect(data_dir):
     return connection
 
 
+def defined_rows(data_dir, name, *columns):
+    """The rows, or some of their columns, that the SQL definition of that name gives."""
+    relation = connect(data_dir).sql(catalog.standalone_sql(name))
+    return (relation.select(*columns) if columns else relation).fetchall()
+
+
 def _sort_key(row):
     """Exact values decide first, so that rounding noise cannot change the order."""
     exact = [(value is None, value) for value in row if not isinstance(value, float)]

@@ -16,7 +16,7 @@ from loanlens.sources.schemas import SCHEMAS
 from loanlens.streaming.payments import NsfTrend
 from tests import building
 from tests.building import account, borrower, extract, payment, statement, write_tables
-from tests.comparing import assert_same_rows, column, connect
+from tests.comparing import assert_same_rows, column
 
 CLEAN = {
     "raw_borrowers": [borrower()],
@@ -64,18 +64,11 @@ def test_without_extracts_each_build_records_the_present_borrowers(spark, tmp_pa
     assert column(built.tables[names.HISTORY], "valid_to", "valid_from") == [day, None]
 
 
-def test_an_override_reaches_only_the_selected_tables(spark, awkward_dir, tmp_path):
-    expected = connect(awkward_dir).sql(
-        f"""SELECT '{names.REPORTING}',
-            if(days_past_due BETWEEN 91 AND 95, 'dpd_61_90', dpd_bucket),
-            count(*), sum(statement_balance_cad)
-        FROM ({catalog.standalone_sql(names.REPORTING)}) GROUP BY ALL
-        UNION ALL
-        SELECT '{names.SUMMARY}', dpd_bucket, count(*), sum(total_balance_cad)
-        FROM ({catalog.standalone_sql(names.SUMMARY)}) GROUP BY ALL"""
-    )
-    result = build_selected_with_overrides(spark, awkward_dir, output_dir=tmp_path)
-    assert_same_rows(result.collect(), expected.fetchall())
+def test_an_override_reaches_only_the_selected_tables(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "in", **CLEAN)
+    result = build_selected_with_overrides(spark, data_dir, output_dir=tmp_path)
+    expected = [(names.REPORTING, "dpd_61_90", 1, 100), (names.SUMMARY, "dpd_91_180", 1, 100)]
+    assert_same_rows(result.collect(), expected)
     assert Warehouse(spark, tmp_path).summary().head().version == 1
 
 

@@ -7,7 +7,11 @@ from tests.comparing import assert_matches_sql, connect
 
 QUERIES = catalog.queries()
 DEFINED = [name for name in QUERIES if name in catalog.definitions()]
-BATCH = [name for name in DEFINED if not name.startswith("stream_")]
+SINGLE_RUN = [
+    name
+    for name in DEFINED
+    if not name.startswith("stream_") and "reporting_by_run" not in catalog.standalone_sql(name)
+]
 
 
 def check(spark, name, data_dir):
@@ -21,7 +25,7 @@ def test_on_awkward_rows(spark, awkward_dir, name):
     check(spark, name, awkward_dir)
 
 
-@pytest.mark.parametrize("name", BATCH)
+@pytest.mark.parametrize("name", SINGLE_RUN)
 def test_on_sample_tables(spark, small_dir, name):
     check(spark, name, small_dir)
 

@@ -8,12 +8,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from loanlens import Portfolio, catalog
+from loanlens import Portfolio
 from loanlens.exports import audit, queries, submission, tradelines
 from loanlens.exports.fixed_width import Field, Layout
 from loanlens.storage.csv_export import Delivery
 from tests.building import account, borrower, payment, portfolio, statement, write_tables
-from tests.comparing import assert_same_rows, column, connect
+from tests.comparing import assert_same_rows, column, defined_rows
 
 
 def csv_records(folder):
@@ -74,9 +74,8 @@ def test_every_volume_proves_itself_and_no_trade_line_is_lost(spark, awkward_dir
     written = submission.read_submission(spark, edition).where("record_type = 'D'")
     decoded = written.select(submission.DETAIL.decode("record")).select(compared)
     misfits = spark.read.parquet(f"{edition}/withheld").where("withheld = 'does_not_fit'")
-    sql = f"SELECT {', '.join(compared)} FROM ({catalog.standalone_sql('bureau_tradeline_export')})"
     found = decoded.collect() + misfits.select(compared).collect()
-    assert_same_rows(found, connect(awkward_dir).sql(sql).fetchall())
+    assert_same_rows(found, defined_rows(awkward_dir, "bureau_tradeline_export", *compared))
 
 
 def test_a_submission_reports_the_settled_payments(spark, tmp_path):

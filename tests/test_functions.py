@@ -1,4 +1,4 @@
-"""Column expressions at their boundaries."""
+"""Column expressions at their boundaries. The unreadable values are made up for the tests."""
 
 import hashlib
 from datetime import date

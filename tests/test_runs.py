@@ -1,4 +1,4 @@
-"""Jobs that keep stored tables current, against a model made of the SQL definitions."""
+"""What the jobs that keep stored tables current write, spare and survive."""
 
 from datetime import date
 
@@ -14,116 +14,32 @@ from loanlens.plans.history_runs import apply_extracts
 from loanlens.plans.reporting_runs import catch_up, finished_runs, update_reporting
 from loanlens.plans.summary_runs import refresh_summary
 from tests.building import account, extract, portfolio, raw_frame, statement
-from tests.comparing import assert_matches_sql, assert_same_rows, column, connect
-
-SQL = catalog.definitions()
-SEPTEMBER, DECEMBER = "2025-09-30", "2025-12-31"
-
-
-class Model:
-    """The table `stored` in DuckDB, kept by plain DELETE and INSERT statements."""
-
-    def __init__(self, data_dir):
-        self.db = connect(data_dir)
-        for name in ("stg_monthly_balances", "stg_payments", "apply_balance_corrections"):
-            self.db.execute(f"CREATE TABLE all_{name} AS {catalog.standalone_sql(name)}")
-        self.db.execute(f"CREATE TABLE stored AS {self.rows(SEPTEMBER)} LIMIT 0")
-
-    @staticmethod
-    def rows(as_of, corrected=False):
-        known = "true" if corrected else f"received_at::DATE <= DATE '{as_of}'"
-        statements = "all_apply_balance_corrections" if corrected else "all_stg_monthly_balances"
-        steps = {
-            "stg_monthly_balances": f"FROM {statements} WHERE {known}",
-            "stg_payments": f"FROM all_stg_payments WHERE {known}",
-        }
-        for name in (
-            "typed_borrower_rows",
-            "stg_borrowers",
-            "stg_accounts",
-            "account_month_payments",
-            "account_monthly_risk_features",
-            "credit_reporting_monthly",
-        ):
-            steps[name] = SQL[name].replace(DECEMBER, as_of)
-        parts = ", ".join(f"{name} AS ({sql})" for name, sql in steps.items())
-        return f"WITH {parts} SELECT *, DATE '{as_of}' AS run_as_of FROM credit_reporting_monthly"
-
-    def run(self, as_of, corrected=False):
-        cut_off = "(SELECT max(snapshot_month) - INTERVAL 3 MONTH FROM stored)"
-        self.db.execute(
-            f"CREATE OR REPLACE TABLE fresh AS FROM ({self.rows(as_of, corrected)})"
-            f" WHERE (snapshot_month >= {cut_off}) IS NOT FALSE"
-        )
-        self.db.execute("DELETE FROM stored WHERE snapshot_id IN (SELECT snapshot_id FROM fresh)")
-        self.db.execute("INSERT INTO stored FROM fresh")
-        return self
-
-
-@pytest.fixture(scope="module")
-def merged(awkward_dir):
-    return Model(awkward_dir).run(SEPTEMBER).run(DECEMBER, corrected=True).db
-
-
-def test_incremental_merge(spark, awkward_dir, merged, tmp_path):
-    result = queries.credit_reporting_incremental(spark, awkward_dir, output_dir=tmp_path)
-    assert_matches_sql(result, merged, "FROM stored")
+from tests.comparing import assert_matches_sql, assert_same_rows, column, connect, defined_rows
+
 
+def test_a_merge_spares_old_months_and_can_be_repeated(spark, awkward_dir, tmp_path):
+    result = queries.credit_reporting_incremental(spark, awkward_dir, output_dir=tmp_path)
     table = Warehouse(spark, tmp_path).reporting()
     old_months = {folder for folder in table.commit_at(1).folders if folder[-6:] < "202506"}
     assert old_months and old_months <= set(table.head().folders)
     assert table.read().select("run_id", "run_as_of", "loaded_at").distinct().count() == 2
 
     update_reporting(table, Portfolio.open(spark, awkward_dir).corrected())
-    assert_matches_sql(table.read().select(result.columns), merged, "FROM stored")
-
-
-def test_full_refresh_leaves_nothing_of_the_earlier_run(spark, awkward_dir, merged):
-    result = queries.credit_reporting_full_refresh(spark, awkward_dir)
-    assert_matches_sql(result, merged, Model.rows(DECEMBER, corrected=True))
+    assert_same_rows(table.read().select(result.columns).collect(), result.collect())
 
 
-def test_new_columns_are_not_filled_in_backwards(spark, awkward_dir, merged):
-    blanked = ", ".join(
-        f"if(run_as_of = '{DECEMBER}', {name}, NULL) AS {name}"
-        for name in ("utilization_delta_mom", "is_high_nsf_risk")
-    )
-    result = queries.credit_reporting_new_column(spark, awkward_dir)
-    assert_matches_sql(result, merged, f"SELECT * REPLACE ({blanked}) FROM stored")
-
-
-def test_restart_equals_undisturbed_runs(spark, awkward_dir, tmp_path):
-    model = Model(awkward_dir).run(SEPTEMBER).run("2025-10-31").run("2025-11-30").run(DECEMBER)
-    result = queries.credit_reporting_restart(spark, awkward_dir, output_dir=tmp_path)
-    assert_matches_sql(result, model.db, "FROM stored")
-    assert Warehouse(spark, tmp_path).reporting().head().version == 4
-
-
-def test_summary_refresh_equals_a_summary_of_the_merged_table(spark, awkward_dir, merged):
-    summary = SQL["portfolio_risk_summary"].replace("credit_reporting_monthly", "stored")
-    is_touched = "snapshot_month IN (SELECT snapshot_month FROM fresh)"
-    stamp = f"if({is_touched}, DATE '{DECEMBER}', DATE '{SEPTEMBER}') AS refreshed_as_of"
-    result = queries.portfolio_summary_refresh(spark, awkward_dir)
-    assert_matches_sql(result, merged, f"SELECT *, {stamp} FROM ({summary})")
+def test_a_run_on_an_empty_table_stores_everything(spark, tmp_path):
+    book = portfolio(spark, raw_monthly_balances=[statement("2023-01"), statement("2025-01")])
+    table = Warehouse(spark, tmp_path).reporting()
+    update_reporting(table, book.as_known_on(date(2022, 12, 31)))
+    assert table.read().isEmpty()
+    update_reporting(table, book)
+    assert table.partitions() == ["202301", "202501"]
 
 
-def test_restatements_are_the_differences_to_a_rebuild(spark, awkward_dir, merged):
-    figures = """SELECT snapshot_id, account_id, snapshot_month, count(*) AS n,
-        sum(statement_balance_cad) AS balance, sum(monthly_settled_amount) AS settled,
-        max(days_past_due) AS days FROM ({}) GROUP BY ALL"""
-    expected = merged.sql(
-        f"""SELECT snapshot_id, account_id, snapshot_month,
-            if(s.n IS NULL, 'missing', if(r.n IS NULL, 'obsolete', 'changed')),
-            coalesce(s.n, 0), coalesce(r.n, 0), s.balance, r.balance, s.settled, r.settled,
-            s.days, r.days
-        FROM ({figures.format("FROM stored")}) s
-        FULL JOIN ({figures.format(Model.rows(DECEMBER, corrected=True))}) r
-            USING (snapshot_id, account_id, snapshot_month)
-        WHERE [s.n, s.balance, s.settled, s.days]
-            IS DISTINCT FROM [r.n, r.balance, r.settled, r.days]"""
-    ).fetchall()
-    assert {row[3] for row in expected} == {"missing", "obsolete", "changed"}
-    assert_same_rows(queries.restatement_report(spark, awkward_dir).collect(), expected)
+def test_the_awkward_rows_hold_every_kind_of_restatement(awkward_dir):
+    restated = defined_rows(awkward_dir, "restatement_report")
+    assert {row[3] for row in restated} == {"missing", "obsolete", "changed"}
 
 
 def test_readers_never_see_a_stopped_run(spark, tmp_path):
@@ -166,8 +82,8 @@ def test_history_of_a_borrower_who_changes_leaves_and_returns(spark, tmp_path):
         extract("2024-04-01", borrower_id=None),
         extract("2024-05-01", credit_score_band=None),
     ]
-    book, table = portfolio(spark, raw_borrower_extracts=rows), Warehouse(spark, tmp_path)
-    table = table.borrower_history()
+    book = portfolio(spark, raw_borrower_extracts=rows)
+    table = Warehouse(spark, tmp_path).borrower_history()
     assert extract_dates(book.feeds["raw_borrower_extracts"]) == days
     closed_files = set()
     for day in days:

@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from loanlens import Portfolio, catalog
+from loanlens import Portfolio
 from loanlens.marts.warehouse import Warehouse
 from loanlens.scoring import anomalies, queries, segments
 from loanlens.scoring.cases import default_cases
@@ -17,16 +17,11 @@ from loanlens.scoring.next_balance import fit_next_balance
 from loanlens.scoring.return_model import return_features
 from loanlens.scoring.scorecard import Scorecard, Signal
 from tests.building import account, payment, portfolio, statement, write_tables
-from tests.comparing import assert_same_rows, column, connect
+from tests.comparing import assert_same_rows, column, defined_rows
 
-DEFAULT_CASES = f"""SELECT account_id, statement_month, defaulted
-    FROM ({catalog.standalone_sql("observed_cases")}) WHERE year(statement_month) = 2025"""
-RETURN_CASES = f"""SELECT payment_id, payment_status = 'returned'
-    FROM ({catalog.standalone_sql("latest_payments")})
-    WHERE payment_status IN ('settled', 'returned') AND payment_date >= DATE '2025-07-01'"""
 MODELS = {
-    "default": (queries.default_probability_model, DEFAULT_CASES, 0.82),
-    "payment_return": (queries.payment_return_model, RETURN_CASES, 0.70),
+    "default": (queries.default_probability_model, "default_model_cases", 0.82),
+    "payment_return": (queries.payment_return_model, "return_model_cases", 0.70),
 }
 
 
@@ -39,7 +34,7 @@ def area_under_curve(outcomes, scores):
 def test_held_out_ranking_and_calibration(spark, large_dir, tmp_path, name):
     query, cases, least_auc = MODELS[name]
     rows = query(spark, large_dir, output_dir=tmp_path).collect()
-    assert_same_rows([row[:-1] for row in rows], connect(large_dir).sql(cases).fetchall())
+    assert_same_rows([row[:-1] for row in rows], defined_rows(large_dir, cases))
     outcomes, scores = (np.array([row[place] for row in rows]) for place in (-2, -1))
     assert area_under_curve(outcomes, scores) >= least_auc
     assert 1 / 1.5 <= scores.mean() / outcomes.mean() <= 1.5
@@ -53,7 +48,7 @@ def test_held_out_ranking_and_calibration(spark, large_dir, tmp_path, name):
 def test_odd_cases_are_scored_and_a_rerun_agrees(spark, set_conf, awkward_dir, name):
     query, cases, _ = MODELS[name]
     rows = sorted(query(spark, awkward_dir).collect())
-    assert_same_rows([row[:-1] for row in rows], connect(awkward_dir).sql(cases).fetchall())
+    assert_same_rows([row[:-1] for row in rows], defined_rows(awkward_dir, cases))
     assert all(0 <= row[-1] <= 1 for row in rows)
     set_conf("spark.sql.shuffle.partitions", "3")
     assert sorted(query(spark, awkward_dir).collect()) == rows
@@ -96,13 +91,7 @@ def test_return_signals_see_neither_the_same_day_nor_the_same_months_statement(s
 
 
 def test_next_balance_equals_a_direct_least_squares_fit(spark, awkward_dir):
-    pairs = f"""WITH s AS ({catalog.standalone_sql("latest_statements")})
-        SELECT product_type, 1, s.statement_balance_cad, s.amount_paid_cad, s.credit_limit_cad,
-            n.statement_balance_cad
-        FROM s JOIN ({catalog.standalone_sql("account_master")}) USING (account_id)
-        JOIN s n ON n.account_id = s.account_id
-            AND n.statement_month = s.statement_month + INTERVAL 1 MONTH"""
-    cases = pd.DataFrame(connect(awkward_dir).sql(pairs).fetchall()).dropna()
+    cases = pd.DataFrame(defined_rows(awkward_dir, "next_balance_cases"))
     expected = []
     for product, group in cases.groupby(0):
         values = group.iloc[:, 1:].to_numpy(float)
@@ -149,12 +138,7 @@ def best_spread_found_directly(points, starts=30):
 def test_segments_are_tight_and_ordered(spark, medium_dir, tmp_path, monkeypatch, max_grid_points):
     monkeypatch.setattr(segments, "_MAX_GRID_POINTS", max_grid_points)
     rows = queries.behaviour_segments(spark, medium_dir, output_dir=tmp_path).collect()
-    profiles = f"""SELECT account_id, avg(least(greatest(utilization_rate, 0), 1)),
-            avg((amount_paid_cad >= statement_balance_cad)::INT), avg((days_past_due > 0)::INT)
-        FROM ({catalog.standalone_sql("latest_statements")})
-        WHERE utilization_rate + statement_balance_cad + amount_paid_cad + days_past_due IS NOT NULL
-        GROUP BY ALL HAVING count(*) >= 6"""
-    assert_same_rows([row[:4] for row in rows], connect(medium_dir).sql(profiles).fetchall())
+    assert_same_rows([row[:4] for row in rows], defined_rows(medium_dir, "behaviour_profiles"))
 
     points, labels = np.array([row[1:4] for row in rows]), np.array([row.segment for row in rows])
     assert spread(points, labels) <= 1.1 * best_spread_found_directly(points)

@@ -6,14 +6,19 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from loanlens import catalog
 from loanlens.risk import queries, sketches
-from tests.comparing import connect
+from tests.comparing import defined_rows
 
 
-def staged(data_dir, table, columns, where="true"):
-    sql = f"SELECT {columns} FROM ({catalog.standalone_sql(table)}) WHERE {where}"
-    return [row for row in connect(data_dir).sql(sql).fetchall() if None not in row]
+def staged(data_dir, table, *columns):
+    """Those columns of the staged rows in which none of them is null."""
+    return [row for row in defined_rows(data_dir, table, *columns) if None not in row]
+
+
+def payments_by_month(data_dir, status=None):
+    """The month and account of each staged payment, or of each that has the status."""
+    rows = defined_rows(data_dir, "stg_payments", "payment_month", "account_id", "payment_status")
+    return [row[:2] for row in rows if None not in row[:2] and status in (None, row[2])]
 
 
 @pytest.fixture(params=["awkward_dir", "large_dir"])
@@ -22,7 +27,7 @@ def data_dir(request):
 
 
 def test_paying_accounts(spark, data_dir):
-    settled = staged(data_dir, "stg_payments", "payment_month, account_id", "is_settled")
+    settled = payments_by_month(data_dir, "settled")
     payers = defaultdict(set)
     for month, account_id in settled:
         payers[month.year * 12 + month.month].add(account_id)
@@ -55,8 +60,8 @@ def test_neither_order_nor_repeats_change_an_estimate(spark):
 def test_quantiles_are_values_of_nearly_the_right_rank(spark, data_dir):
     values = defaultdict(list)
     for measure in ("utilization_rate", "statement_balance_cad"):
-        columns = f"snapshot_month_key, dpd_bucket, {measure}"
-        for month, bucket, value in sorted(staged(data_dir, "stg_monthly_balances", columns)):
+        columns = ("snapshot_month_key", "dpd_bucket", measure)
+        for month, bucket, value in sorted(staged(data_dir, "stg_monthly_balances", *columns)):
             values[month, bucket, measure].append(value)
 
     rows = sorted(queries.approx_utilization_quantiles(spark, data_dir).collect())
@@ -72,9 +77,9 @@ def test_quantiles_are_values_of_nearly_the_right_rank(spark, data_dir):
 
 def test_heavy_payers_are_all_found_and_light_ones_never(spark, data_dir):
     counts, totals = Counter(), Counter()
-    columns = "date_trunc('quarter', payment_date)::DATE, account_id"
-    for scope, where in (("all", "true"), ("returned", "is_returned")):
-        for quarter, account_id in staged(data_dir, "stg_payments", columns, where):
+    for scope, status in (("all", None), ("returned", "returned")):
+        for month, account_id in payments_by_month(data_dir, status):
+            quarter = month.replace(month=month.month - (month.month - 1) % 3)
             counts[scope, quarter, account_id] += 1
             totals[scope, quarter] += 1
 

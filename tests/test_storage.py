@@ -101,6 +101,7 @@ def test_compaction_changes_only_the_files(table, rows):
 
 
 def test_any_text_survives_csv(spark, tmp_path):
+    # Made up to trip a CSV writer or reader.
     texts = [None, "", " ", " a ", '"', '""', 'a"b', ",", "\\", '\\"', "a\nb", "a\r\nb", "\r", "#x"]
     texts += ["é確認", "\t", "null", "text"]
     frame = spark.createDataFrame([(text, text) for text in texts], "text string, again string")

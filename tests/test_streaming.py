@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from loanlens import Portfolio, catalog
 from loanlens.storage.table import StoredTable
+from loanlens.streaming.job import holds_batch, read_feed_stream
 from loanlens.streaming.payments import NsfTrend, PaymentIngest, ReturnRateWindows
 from loanlens.streaming.replay import run_available
 from loanlens.streaming.reporting import LiveReporting
@@ -85,6 +86,21 @@ def test_rows_without_a_payment_id_are_quarantined(spark, tmp_path, deliver):
     assert column(job.quarantined(), "payment_amount_cad") == ["7"]
 
 
+def test_a_running_stream_counts_an_account_once_across_batches(spark, tmp_path):
+    landing, job = tmp_path / "landing", DelinquencyTrend(spark, tmp_path)
+    landing.mkdir()
+    for number, days in enumerate(["0", "0", "45"]):
+        rows = arrow_table("raw_monthly_balances", [statement(days_past_due=days)])
+        pq.write_table(rows, landing / f"{number}.parquet")
+    stream = read_feed_stream(spark, "raw_monthly_balances", str(landing), maxFilesPerTrigger="1")
+    (query,) = job.start(stream, processingTime="0 seconds")
+    query.processAllAvailable()
+    query.stop()
+    assert job.result().collect() == [("2025-01", 1, 0, 1, 0, 0, 1, 100)]
+    with pytest.raises(RuntimeError, match="ahead of the stream"):
+        holds_batch(job.output, 0)
+
+
 def test_a_payment_takes_its_month_with_it(spark, tmp_path, deliver):
     job = NsfTrend(spark, tmp_path)
     deliver(job, [at(0, "P1", "settled")])
