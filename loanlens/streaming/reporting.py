@@ -10,7 +10,7 @@ from loanlens.marts.features import describe_statements, monthly_payment_totals,
 from loanlens.marts.reporting import REPORTING_COLUMNS, reporting_rows, with_run_stamps
 from loanlens.marts.staging import STATEMENT_FIGURES, stage_payments, stage_statements
 from loanlens.marts.warehouse import MONTH_KEY, new_run_id
-from loanlens.operators.joins import stack
+from loanlens.operators.joins import stack, thin_out
 from loanlens.settings import DEFAULTS, Settings
 from loanlens.storage.scratch import materialize
 from loanlens.storage.table import StoredTable
@@ -19,9 +19,6 @@ from loanlens.streaming.job import StreamingJob, batch_note, holds_batch
 _STATEMENT_COLUMNS = ("account_id", "balance_id", "snapshot_month", *STATEMENT_FIGURES)
 _ACCOUNT_MONTH = ("account_id", "payment_month")
 
-# Up to this many account ids are broadcast, as 8-byte hashes, to thin out the logs early.
-_MAX_BROADCAST_ACCOUNTS = 2_000_000
-
 
 def _logged(table: StoredTable, rows: DataFrame, batch_id: int) -> DataFrame:
     """Append a batch's `rows` to a table, once, and return them as stored."""
@@ -67,18 +64,13 @@ class LiveReporting(StreamingJob):
         earliest = F.min(F.coalesce(month_start("snapshot_month"), "payment_month"))
         touched = materialize(arrivals.groupBy("account_id").agg(earliest.alias("changed_from")))
 
-        rows = self._recompute(touched, *(log.read() for log in logs))
+        rows = self._recompute(touched, [log.read() for log in logs])
         stamped = with_run_stamps(rows, new_run_id(), self.settings)
         self.output.merge(stamped, "snapshot_id", batch_note(batch_id))
 
-    def _recompute(self, touched: DataFrame, statements: DataFrame, totals: DataFrame) -> DataFrame:
+    def _recompute(self, touched: DataFrame, logs: list[DataFrame]) -> DataFrame:
         """The reporting rows of the `touched` accounts, from the month `changed_from` on."""
-        if touched.count() <= _MAX_BROADCAST_ACCOUNTS:
-            hashes = F.broadcast(touched.select(F.xxhash64("account_id").alias("wanted")))
-            is_wanted = F.xxhash64("account_id") == F.col("wanted")
-            statements = statements.join(hashes, is_wanted, "left_semi")
-            totals = totals.join(hashes, is_wanted, "left_semi")
-
+        statements, totals = (thin_out(log, touched, ["account_id"]) for log in logs)
         sums = [F.sum(name).alias(name) for name in totals.columns if name not in _ACCOUNT_MONTH]
         payment_months = with_trailing_nsf(totals.groupBy(*_ACCOUNT_MONTH).agg(*sums))
         accounts = self.accounts.join(touched, "account_id")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.operators.joins import lookup_join, stack
+from loanlens.operators.joins import stack, thin_out
 from loanlens.storage.table import StoredTable
 from loanlens.streaming.job import batch_note
 
@@ -38,9 +38,8 @@ class KeyedTable:
         return self._newest(self.table.read().drop(*without)).drop(_WRITTEN_IN)
 
     def rows_for(self, keys: DataFrame) -> DataFrame:
-        """The present rows of the keys that occur in `keys`."""
-        wanted = lookup_join(self.table.read(), keys.select(self.key).distinct(), self.key, "semi")
-        return self._newest(wanted).drop(_WRITTEN_IN)
+        """The present rows of all keys that occur in `keys`, and possibly of a few others."""
+        return self._newest(thin_out(self.table.read(), keys, self.key)).drop(_WRITTEN_IN)
 
     def last_upsert(self) -> DataFrame:
         """The rows that the last upsert wrote."""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from loanlens.operators import markov, skew
 from loanlens.operators.date_filters import since_newest_stored, within_lookback
-from loanlens.operators.joins import lookup_join
+from loanlens.operators.joins import lookup_join, thin_out
 from loanlens.operators.previous_row import with_previous, with_previous_in_slices
 from loanlens.operators.ranking import greatest_per, top_per
 from loanlens.operators.running import cumulative_counts
@@ -44,6 +44,12 @@ def test_lookup_join_matches_null_with_null(spark):
     assert_same_rows(lookup_join(rows, lookup, ["k"], "left").collect(), [("a", None), (None, 1)])
 
 
+def test_thinning_out_keeps_every_wanted_row_and_few_others(spark):
+    kept = thin_out(spark.range(400_000), spark.range(0, 400_000, 4), ["id"])
+    assert kept.where(F.col("id") % 4 == 0).count() == 100_000
+    assert kept.count() < 101_000
+
+
 @pytest.mark.parametrize("operator", [with_previous, with_previous_in_slices])
 def test_previous_row_with_copies_and_nulls(spark, operator):
     dice = Random(1)
