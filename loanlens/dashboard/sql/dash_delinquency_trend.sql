@@ -7,7 +7,8 @@ SELECT left(snapshot_month::TEXT, 7) AS month,
     count(DISTINCT account_id) FILTER (days_past_due > 90) AS serious_delinq_count,
     count(DISTINCT account_id) AS total_accounts,
     0.01 * (
-        (20000 * count(DISTINCT account_id) FILTER (days_past_due IS DISTINCT FROM 0) + total_accounts)
+        (20000 * count(DISTINCT account_id) FILTER (days_past_due IS DISTINCT FROM 0)
+            + total_accounts)
         // (2 * total_accounts)
     ) AS delinquency_rate_pct
 FROM stg_monthly_balances

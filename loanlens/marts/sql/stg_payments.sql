@@ -1,9 +1,10 @@
 -- Typed payments with status flags.
 WITH p AS (
     SELECT * REPLACE (
-        TRY_CAST(regexp_extract(payment_date, '^ *(\d{4}-\d\d-\d\d) *$', 1) AS DATE) AS payment_date,
-        TRY_CAST(regexp_extract(payment_amount_cad, '^ *([+-]?\d+(\.\d+)?) *$', 1) AS DECIMAL(12, 2))
-            AS payment_amount_cad,
+        TRY_CAST(regexp_extract(payment_date, '^ *(\d{4}-\d\d-\d\d) *$', 1) AS DATE)
+            AS payment_date,
+        TRY_CAST(regexp_extract(payment_amount_cad, '^ *([+-]?\d+(\.\d+)?) *$', 1)
+            AS DECIMAL(12, 2)) AS payment_amount_cad,
         lower(payment_method) AS payment_method,
         lower(payment_status) AS payment_status
     )

@@ -7,8 +7,8 @@ SELECT md5(concat(account_id, '|', strftime(snapshot_month, '%Y-%m-%d'))) AS sna
     monthly_settled_amount, monthly_return_count, nsf_trailing_3m,
     risk_label AS credit_score_risk_label, is_thin_file,
     nsf_trailing_3m >= 2 AS is_high_nsf_risk,
-    if(minimum_payment_cad > monthly_settled_amount, minimum_payment_cad - monthly_settled_amount, 0)
-        AS payment_shortfall_cad,
+    if(minimum_payment_cad > monthly_settled_amount,
+        minimum_payment_cad - monthly_settled_amount, 0) AS payment_shortfall_cad,
     if(dpd_bucket = 'charge_off', 0.85 * statement_balance_cad, 0)::DECIMAL(14, 2)
         AS estimated_loss_exposure_cad
 FROM account_monthly_risk_features

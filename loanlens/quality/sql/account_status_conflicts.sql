@@ -4,7 +4,8 @@ WITH newest AS (
     WHERE statement_month <= DATE '2025-12-01'
     QUALIFY statement_month = max(statement_month) OVER (PARTITION BY account_id)
 )
-SELECT account_id, account_status, statement_month, statement_balance_cad, days_past_due, dpd_bucket,
+SELECT account_id, account_status, statement_month, statement_balance_cad, days_past_due,
+    dpd_bucket,
     CASE
         WHEN days_past_due > 180 AND account_status IS DISTINCT FROM 'charged_off'
             THEN 'charge_off_not_booked'

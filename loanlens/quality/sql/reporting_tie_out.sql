@@ -3,7 +3,8 @@ WITH fates AS (
     SELECT snapshot_month_key, coalesce(statement_balance_cad, 0) AS balance,
         account_id NOT IN (SELECT account_id FROM stg_accounts) AS no_account,
         account_id IN (
-            SELECT account_id FROM stg_accounts EXCEPT SELECT account_id FROM credit_reporting_monthly
+            SELECT account_id FROM stg_accounts
+            EXCEPT SELECT account_id FROM credit_reporting_monthly
         ) AS no_borrower
     FROM stg_monthly_balances
 ),

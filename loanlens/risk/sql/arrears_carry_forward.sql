@@ -8,7 +8,8 @@ WITH RECURSIVE s AS MATERIALIZED (
     FROM latest_statements
 ),
 ledger(account_id, n, opening, due, closing, streak) AS (
-    SELECT DISTINCT account_id, 0::BIGINT, 0::DECIMAL(12, 2), 0::DECIMAL(12, 2), 0::DECIMAL(12, 2), 0
+    SELECT DISTINCT account_id, 0::BIGINT,
+        0::DECIMAL(12, 2), 0::DECIMAL(12, 2), 0::DECIMAL(12, 2), 0
     FROM s
     UNION ALL
     SELECT s.account_id, s.n, l.closing, least(l.closing + minimum, balance) AS now_due,

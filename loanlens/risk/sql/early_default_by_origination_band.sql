@@ -3,8 +3,9 @@ WITH a AS (
     SELECT borrower_id, date_trunc('quarter', opened_at)::DATE AS vintage_quarter,
         (vintage_quarter + INTERVAL 3 MONTH)::DATE - 1 AS quarter_end,
         (opened_at - onboarded_at < 90) IS TRUE AS thin_at_opening,
-        account_id IN (SELECT account_id FROM aged_statements WHERE age <= 12 AND days_past_due > 90)
-            AS defaulted
+        account_id IN (
+            SELECT account_id FROM aged_statements WHERE age <= 12 AND days_past_due > 90
+        ) AS defaulted
     FROM account_master
     WHERE opened_at <= DATE '2024-12-31'
 )

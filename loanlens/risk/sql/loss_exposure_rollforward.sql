@@ -12,8 +12,8 @@ past AS (
 ),
 pairs AS (SELECT * FROM present FULL JOIN past USING (account_id, statement_month)),
 calendar AS (
-    SELECT unnest(generate_series(min(statement_month), max(statement_month), INTERVAL 1 MONTH))::DATE
-        AS statement_month
+    SELECT unnest(generate_series(min(statement_month), max(statement_month),
+        INTERVAL 1 MONTH))::DATE AS statement_month
     FROM latest_statements
 )
 SELECT statement_month,

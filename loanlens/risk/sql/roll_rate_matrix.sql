@@ -4,7 +4,8 @@ SELECT later.statement_month, product_type,
     count(*) AS account_count,
     coalesce(sum(earlier.statement_balance_cad), 0) AS from_balance_cad,
     account_count / sum(account_count) OVER origin AS roll_rate,
-    coalesce(from_balance_cad / nullif(sum(from_balance_cad) OVER origin, 0), 0) AS balance_roll_rate
+    coalesce(from_balance_cad / nullif(sum(from_balance_cad) OVER origin, 0), 0)
+        AS balance_roll_rate
 FROM latest_statements earlier
 JOIN latest_statements later ON later.account_id = earlier.account_id
     AND later.statement_month = earlier.statement_month + INTERVAL 1 MONTH

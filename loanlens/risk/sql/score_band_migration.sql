@@ -21,5 +21,6 @@ moves AS (
     GROUP BY ALL
 )
 SELECT *,
-    borrower_count / sum(borrower_count) OVER (PARTITION BY extract_date, presence, from_band) AS share
+    borrower_count / sum(borrower_count) OVER (PARTITION BY extract_date, presence, from_band)
+        AS share
 FROM moves

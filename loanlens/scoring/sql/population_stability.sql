@@ -10,7 +10,9 @@ baseline AS (
     WHERE year(statement_month) = 2023 AND x IS NOT NULL
     GROUP BY measure
 ),
-deciles AS (SELECT measure, [xs[(k * len(xs) + 9) // 10] FOR k IN range(1, 10)] AS edges FROM baseline),
+deciles AS (
+    SELECT measure, [xs[(k * len(xs) + 9) // 10] FOR k IN range(1, 10)] AS edges FROM baseline
+),
 binned AS (
     SELECT measure, if(year(statement_month) > 2023, statement_month, NULL) AS period,
         len([e FOR e IN edges IF e < x]) AS own_bin, unnest(range(10)) AS bin
@@ -18,7 +20,8 @@ binned AS (
     WHERE year(statement_month) >= 2023 AND x IS NOT NULL
 ),
 shares AS (
-    SELECT measure, period, bin, count(*) AS n, (count(*) FILTER (own_bin = bin) + 0.5) / (n + 5) AS p
+    SELECT measure, period, bin, count(*) AS n, (count(*) FILTER (own_bin = bin) + 0.5) / (n + 5)
+        AS p
     FROM binned
     GROUP BY measure, period, bin
 )

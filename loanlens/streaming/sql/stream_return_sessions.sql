@@ -6,7 +6,8 @@ WITH marked AS (
     WINDOW w AS (PARTITION BY account_id ORDER BY received_at)
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY account_id ORDER BY received_at) AS burst
+    SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY account_id ORDER BY received_at)
+        AS burst
     FROM marked
 )
 SELECT account_id, min(received_at) AS started_at, max(received_at) AS ended_at,

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from loanlens import Portfolio, catalog
 from loanlens.storage.table import StoredTable
+from loanlens.streaming import sinks
 from loanlens.streaming.job import holds_batch, read_feed_stream
 from loanlens.streaming.payments import NsfTrend, PaymentIngest, ReturnRateWindows
 from loanlens.streaming.replay import run_available
@@ -109,6 +110,16 @@ def test_a_payment_takes_its_month_with_it(spark, tmp_path, deliver):
     assert job.result().collect() == [("2025-02", 1, 1, 100)]
 
 
+def test_stored_payments_that_a_lookup_brings_along_count_no_differently(
+    spark, tmp_path, deliver, monkeypatch
+):
+    monkeypatch.setattr(sinks, "thin_out", lambda rows, *_: rows)
+    job = NsfTrend(spark, tmp_path)
+    deliver(job, [at(0, "P1", "returned")])
+    deliver(job, [at(1, "P2", "settled")])
+    assert job.result().collect() == [("2025-01", 2, 1, 50)]
+
+
 def test_pending_payments_at_the_edges_of_batches_and_of_the_week(spark, tmp_path, deliver):
     job = PendingResolution(spark, tmp_path)
     pending = [at(0, key, "pending") for key in ("tie", "just in time", "too late")]
