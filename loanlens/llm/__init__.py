@@ -4,8 +4,8 @@ Nothing else in the library depends on this package. Its task code travels with
 executors need its third-party dependencies but not the package itself.
 """
 
-import sys
-
 from pyspark import cloudpickle
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+import loanlens
+
+cloudpickle.register_pickle_by_value(loanlens)

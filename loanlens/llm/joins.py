@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +16,12 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def block_count(rows: DataFrame, total: int, per_block: int) -> int:
+    """How many blocks hold `total` at about `per_block` each, and keep every core busy."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(2 * cores, math.ceil(total / per_block))
+
+
 def hash_slot(value: Column | str, slots: int) -> Column:
     """A number below `slots` that depends on nothing but the value."""
     return F.pmod(F.xxhash64(value), F.lit(slots))

@@ -6,16 +6,31 @@ cheaply. The operators themselves return the full results.
 
 from __future__ import annotations
 
+import hashlib
+import os
+from collections.abc import Sequence
+from pathlib import Path
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanlens.llm.bpe import BytePairTokenizer
 from loanlens.llm.columns import or_empty, words
 from loanlens.llm.lines import drop_common_lines
 from loanlens.llm.mixing import SourceMixer, cyclic_weights
+from loanlens.llm.neighbours import NeighbourIndex
+from loanlens.llm.pii import PersonalDataModel
+from loanlens.llm.pii_examples import made_up_examples
 from loanlens.llm.quality import QualityRules
+from loanlens.llm.secret_scan import scan_secrets
+from loanlens.llm.simhash import SimHashDedup
 from loanlens.llm.substrings import remove_repeats
+from loanlens.llm.toxicity import ToxicityModel
 
 MIXER = SourceMixer(cyclic_weights([1, 2, 3]))
+TOXIC_FROM = 0.3
+VOCABULARY_FILE = "byte_bpe_50k.json"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -23,6 +38,29 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def load_tokenizer(folder: str | None = None) -> BytePairTokenizer:
+    """The production vocabulary, from `folder` or else the one that TOKENIZER_DIR names."""
+    folder = folder or os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        raise ValueError(f"set TOKENIZER_DIR to the folder that holds {VOCABULARY_FILE}")
+    return BytePairTokenizer.load(Path(folder, VOCABULARY_FILE))
+
+
+def token_digests(tokenizer: BytePairTokenizer) -> list[Column]:
+    """The number of `token_ids`, their digest as 32-bit numbers, and that of their decoded text."""
+
+    @F.arrow_udf("string")
+    def ids_sha256(arrays: pa.Array) -> pa.Array:
+        packed = (ids.values.to_numpy().astype("<u4") for ids in arrays)
+        return pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())
+
+    return [
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        ids_sha256("token_ids").alias("ids_sha256"),
+        _sha256(tokenizer.decode("token_ids")).alias("decoded_sha256"),
+    ]
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
 
@@ -31,6 +69,28 @@ def _sha256(text: Column | str) -> Column:
     return F.sha2(or_empty(text), 256)
 
 
+def _span_report(spans: Column, plain: Column, kinds: Sequence[str]) -> list[Column]:
+    """The counts by kind and the digest of the `plain` spans, then all spans as kind:start:end."""
+
+    def listed(some: Column) -> Column:
+        items = F.transform(some, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(items, ",")
+
+    def counted(kind: str) -> Column:
+        return F.size(F.filter(plain, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    digest = _sha256(listed(plain)).alias("base_sha256")
+    return [*map(counted, kinds), digest, listed(spans).alias("spans")]
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data: what the strict rules find, and all spans with the model's."""
+    found = PersonalDataModel.fit(made_up_examples(spark)).find(_texts(spark, data_dir))
+    spans = F.col("personal_data")
+    certain = F.filter(spans, lambda span: span["certain"])
+    return found.select("doc_id", *_span_report(spans, certain, ("email", "ip", "card", "phone")))
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the passages of 20 words or more that came before."""
     kept = _sha256(F.array_join(words("text"), " ")).alias("kept_sha256")
@@ -50,6 +110,41 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_lines", "n_dropped", _sha256("text").alias("kept_sha256"))
 
 
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint, and the first document of its group of near duplicates."""
+    groups = SimHashDedup().groups(_texts(spark, data_dir))
+    return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic, learnt without the labels of a quarter of them."""
+    docs, held_out = _texts(spark, data_dir), F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = ToxicityModel.fit(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest other embeddings of every embedding whose id is divisible by 100."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    found = NeighbourIndex.build(vectors).search(vectors.where(F.col("vec_id") % 100 == 0))
+    return found.withColumnsRenamed({"neighbour_id": "vec_id", "distance": "score"})
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's number of tokens, with digests of the ids and of the text they decode to."""
+    tokenizer = load_tokenizer(tokenizer_dir)
+    return tokenizer.encode(_texts(spark, data_dir)).select("doc_id", *token_digests(tokenizer))
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets: those in plain sight, and all spans with the encoded ones."""
+    spans = F.col("secrets")
+    plain = F.filter(spans, lambda span: F.size(span["encodings"]) == 0)
+    report = _span_report(spans, plain, ("assign", "access", "hex"))
+    return scan_secrets(_texts(spark, data_dir)).select("doc_id", *report, "fully_decoded")
+
+
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures, and its verdict among those of its language and source."""
     verdicts = QualityRules().judge(read_table(spark, data_dir, "documents"))
