@@ -25,14 +25,14 @@ from loanlens.llm.merge_trees import MergeTable
 _PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # Letters and digits assigned after Unicode 16, which the tokenizers library splits as symbols.
 _NEWER_THAN_THE_SPLITTER = re.compile(
-    r"[^\0-՗](?<=["
-    r"՘֋֌࢏౜೜₏₝-₟꟎꟏꟒꟔꟝꟢"
-    r"꟱꭬꭭\U000107BB-\U000107BF\U00010940-\U00010959\U00010EC5-\U00010EC7"
+    r"[^\0-\u0557](?<=["
+    r"\u0558\u058B\u058C\u088F\u0C5C\u0CDC\u208F\u209D-\u209F\uA7CE\uA7CF\uA7D2\uA7D4\uA7DD\uA7E2"
+    r"\uA7F1\uAB6C\uAB6D\U000107BB-\U000107BF\U00010940-\U00010959\U00010EC5-\U00010EC7"
     r"\U00010ED9-\U00010EEE\U00011B0A\U00011DB0-\U00011DF1\U0001246F\U00012475-\U0001247F"
     r"\U00012550-\U00012686\U00016EA0-\U00016ED3\U00016FF2-\U00016FF6\U000187F8-\U000187FF"
     r"\U00018CD6-\U00018CDA\U00018D09-\U000191D2\U0001B123-\U0001B128\U0001B168\U0001D6A6"
     r"\U0001DF1F-\U0001DF24\U0001DF2B-\U0001DFFF\U0001E6C0-\U0001E6FF\U0002B73A-\U0002B73F"
-    r"\U0002B81E\U0002CEA2-\U0002CEAD\U000323B0-\U00033479])"
+    r"\U0002B81E\U0002CEA2-\U0002CEAD\U000323B0-\U00033479\U0003D000-\U0003FC3F])"
 )
 
 
@@ -59,7 +59,8 @@ def _require_byte_level(description: dict) -> None:
         raise ValueError("only plain byte-level BPE vocabularies are supported")
 
 
-def _ordinary_pieces(text: str) -> list[str]:
+def split_pieces(text: str) -> list[str]:
+    """The words, numbers, symbols and stretches of white space across which nothing is merged."""
     masked, replaced = (text, 0) if text.isascii() else _NEWER_THAN_THE_SPLITTER.subn("?", text)
     if replaced:
         return [text[piece.start() : piece.end()] for piece in _PIECE.finditer(masked)]
@@ -137,12 +138,12 @@ class BytePairTokenizer:
     def _pieces(self, text: str) -> list[str]:
         present = sorted((t for t in self.special_ids if t in text), key=len, reverse=True)
         if not present:
-            return _ordinary_pieces(text)
+            return split_pieces(text)
         parts = re.split(f"({'|'.join(map(re.escape, present))})", text)
         return [
             piece
             for place, part in enumerate(parts)
-            for piece in ([part] if place % 2 else _ordinary_pieces(part))
+            for piece in ([part] if place % 2 else split_pieces(part))
         ]
 
     def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:

@@ -20,7 +20,7 @@ SpanMap = Callable[[int, int], tuple[int, int]]
 
 _URL_ESCAPE = re.compile(r"%([0-9A-Fa-f]{2})")
 _UNICODE_ESCAPE = re.compile(
-    r"[\\%&\0​-‍⁠﻿！-～](?:"
+    r"[\\%&\0\u200B-\u200D\u2060\uFEFF\uFF01-\uFF5E](?:"
     r"(?<=[\\%])u(?P<hex4>[0-9A-Fa-f]{4})"
     r"|(?<=\\)(?:x(?P<hex2>[0-9A-Fa-f]{2})|U000(?P<hex8>[0-9A-Fa-f]{5})"
     r"|u\{(?P<hex>[0-9A-Fa-f]{1,5})\}|(?P<literal>[\"'/\\]))"
@@ -40,11 +40,10 @@ _MAGIC = re.compile(
 # Decoded bytes can hide something only if they hold as much text as the shortest secret, or a stream.
 _PROMISING = re.compile(r"(?:[ -~]\0?){12}|" + _MAGIC.pattern)
 _INFLATERS = {
-    "gzip": lambda data, most: zlib.decompressobj(31).decompress(data, most),
-    "zlib": lambda data, most: zlib.decompressobj().decompress(data, most),
-    "bzip2": lambda data, most: bz2.BZ2Decompressor().decompress(data, most),
-    "xz": lambda data, most: lzma.LZMADecompressor(memlimit=1 << 27).decompress(data, most),
-    "zstd": lambda data, most: zstandard.ZstdDecompressor().stream_reader(data).read(most),
+    "gzip": lambda: zlib.decompressobj(31),
+    "zlib": zlib.decompressobj,
+    "bzip2": bz2.BZ2Decompressor,
+    "xz": lambda: lzma.LZMADecompressor(memlimit=1 << 27),
 }
 
 
@@ -78,7 +77,7 @@ def _unicode_character(match: re.Match) -> str:
     """What an escape or a fullwidth form stands for; nothing for invisible padding, as in UTF-16."""
     form = match.lastgroup
     if form is None:
-        return chr(ord(match[0]) - _FULLWIDTH_OFFSET) if match[0] >= "！" else ""
+        return chr(ord(match[0]) - _FULLWIDTH_OFFSET) if match[0] >= "\uFF01" else ""
     if form == "literal":
         return match[form]
     return chr(int(match[form], 10 if form == "decimal" else 16))
@@ -120,13 +119,25 @@ def digit_runs(text: str) -> Iterator[Decoded]:
                     yield Decoded("hex", content, _digit_map(run.start(), skipped, 4, unfolded))
 
 
+def _inflate(form: str, data: memoryview, most: int) -> tuple[bytes, int]:
+    """The first `most` bytes of a stream, and how many bytes are known to follow it."""
+    if form != "zstd":
+        inflater = _INFLATERS[form]()
+        return inflater.decompress(data, most), len(inflater.unused_data)
+    content = zstandard.ZstdDecompressor().stream_reader(data).read(most)
+    if len(content) == most:
+        return content, 0
+    inflater = zstandard.ZstdDecompressor().decompressobj()
+    return inflater.decompress(data), len(inflater.unused_data)
+
+
 def streams(text: str, most: int) -> Iterator[Decoded]:
-    """The first `most` bytes of every compressed stream. Any span inside maps to the whole stream."""
+    """The first `most` bytes of every compressed stream. Any span in it maps to the whole stream."""
     data = memoryview(text.encode("latin-1", "replace"))
     for magic in _MAGIC.finditer(text):
         try:
-            content = _INFLATERS[magic.lastgroup](data[magic.start() :], most)
+            content, rest = _inflate(magic.lastgroup, data[magic.start() :], most)
         except (OSError, zlib.error, lzma.LZMAError, zstandard.ZstdError):
             continue
-        whole = (magic.start(), len(text))
+        whole = (magic.start(), len(text) - rest)
         yield Decoded(magic.lastgroup, content.decode("latin-1"), lambda *_, span=whole: span)

@@ -79,7 +79,18 @@ class _Layer:
             yield from decoders.streams(self.text, most)
 
 
-def _scan(text: str, detectors: Sequence[Detector], allowance: int) -> tuple[list[tuple], bool]:
+def _without_echoes(found: dict[tuple[int, int, int], tuple]) -> list[tuple]:
+    """The findings in order, less the decoded ones that lie within another of their kind."""
+    reach, kept = {}, []
+    for start, order, end in sorted(found, key=lambda place: (place[0], -place[2])):
+        *_, encodings = found[start, order, end]
+        if not encodings or end > reach.get(order, 0):
+            kept.append((start, order, end))
+        reach[order] = max(end, reach.get(order, 0))
+    return [found[place] for place in sorted(kept)]
+
+
+def scan_text(text: str, detectors: Sequence[Detector], allowance: int) -> tuple[list[tuple], bool]:
     """The findings in one text, and whether its worklist ran empty within the allowance."""
     worklist, seen, found = deque([_Layer(text)]), set(), {}
     while worklist:
@@ -98,7 +109,7 @@ def _scan(text: str, detectors: Sequence[Detector], allowance: int) -> tuple[lis
                 allowance -= len(below.text)
             if allowance < 0:
                 break
-    return [found[place] for place in sorted(found)], allowance >= 0
+    return _without_echoes(found), allowance >= 0
 
 
 def scan_secrets(
@@ -121,7 +132,7 @@ def scan_secrets(
     """
 
     def scan(texts: pa.Array) -> list[pa.Array]:
-        results = [_scan(text or "", detectors, max_decoded_chars) for text in texts.to_pylist()]
+        results = [scan_text(text or "", detectors, max_decoded_chars) for text in texts.to_pylist()]
         findings, complete = zip(*results)
         return [pa.array(findings, pa.list_(_FINDING)), pa.array(complete, pa.bool_())]
 
