@@ -44,7 +44,7 @@ SIGNALS = {
     "symbols": Signal("n_symbols", "n_words", 0.03, high_is_bad=True),
     "duplicate_lines": Signal("n_dup_lines", "n_lines", 0.125, high_is_bad=True),
     "repeated_passages": Signal("n_repeat_words", "n_words", 0.07, high_is_bad=True),
-    "vocabulary": Signal("n_distinct_words", "expected_vocabulary", 0.1, low_is_bad=True),
+    "vocabulary": Signal("n_varied_words", "n_words", 0.1, low_is_bad=True),
     "capitals": Signal("n_capitals", "word_chars", 0.08, high_is_bad=True),
 }
 
@@ -55,12 +55,11 @@ _MEASURES = (
     "n_dup_lines",
     "n_repeat_words",
     "n_lines",
-    "n_distinct_words",
+    "n_varied_words",
     "n_capitals",
 )
 _QUARTILES = {"lower": 0.25, "upper": 0.75}
-# Heaps' law: a text's vocabulary grows with a power of its length, so long texts are not penalised.
-_VOCABULARY_EXPONENT = 0.9
+_SEGMENT_WORDS = 50
 
 
 def _covered_words(starts: Column) -> Column:
@@ -99,6 +98,16 @@ def _repeat_words(tokens: Column) -> Column:
     )
 
 
+def _varied_words(tokens: Column) -> Column:
+    """The distinct words of each short segment, added up, which unlike a vocabulary keeps growing."""
+
+    def add_segment(total: Column, start: Column) -> Column:
+        return total + F.size(F.array_distinct(F.slice(tokens, start + 1, _SEGMENT_WORDS)))
+
+    starts = F.sequence(F.lit(0), F.size(tokens), F.lit(_SEGMENT_WORDS))
+    return F.aggregate(starts, F.lit(0), add_segment)
+
+
 def _measures(text: Column) -> Column:
     """An array of one struct that holds all `_MEASURES` of a text."""
 
@@ -111,7 +120,7 @@ def _measures(text: Column) -> Column:
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": let(tokens, _repeat_words),
             "n_lines": F.size(lines),
-            "n_distinct_words": F.size(F.array_distinct(tokens)),
+            "n_varied_words": _varied_words(tokens),
             "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
         }
         return F.struct(*(counts[name].cast("long").alias(name) for name in _MEASURES))
@@ -123,9 +132,7 @@ def _measures(text: Column) -> Column:
 
 def _signal_values() -> Column:
     """A map from each signal to its value, which is null for a text without words."""
-    measures = {name: F.col(name) for name in _MEASURES}
-    measures["expected_vocabulary"] = F.pow("n_words", _VOCABULARY_EXPONENT)
-    ratios = [F.try_divide(measures[s.numerator], measures[s.denominator]) for s in SIGNALS.values()]
+    ratios = [F.try_divide(signal.numerator, signal.denominator) for signal in SIGNALS.values()]
     return F.map_from_arrays(F.lit(list(SIGNALS)), F.array(*ratios))
 
 
