@@ -48,37 +48,16 @@ def _measure(block: pa.Table, requests: pa.Table) -> pa.Table:
 
 
 @dataclass(frozen=True)
-class BeamSearch:
-    """Walkers that remember their `beam` nearest nodes and leave up to half of them in one hop."""
+class _Hop:
+    """The steps of one hop. The block of a node or a walker is its id modulo `blocks`."""
 
     beam: int
     blocks: int
 
-    def walk(self, vectors: DataFrame, links: DataFrame, starts: DataFrame) -> DataFrame:
-        """Each walker's `nodes`, nearest first, from `starts` of (walker, vector, frontier)."""
-        vectors, links = self._by_block(vectors, "node"), self._by_block(links, "node")
-        beam = {"nodes": "long", "distances": "double", "left": "boolean"}
-        walkers = starts.withColumns({c: F.array().cast(f"array<{t}>") for c, t in beam.items()})
-        requests, finished = self._ask(walkers), []
-        while True:
-            measured = vectors.cogroup(requests.groupBy("block")).applyInArrow(_measure, _MEASURED)
-            moved = materialize(
-                self._by_block(walkers, "walker")
-                .cogroup(self._by_block(measured, "walker"))
-                .applyInArrow(lambda old, new: self._advance(old, new), _WALKER)
-            )
-            finished.append(moved.where(F.size("frontier") == 0).select("walker", "nodes"))
-            walkers = moved.where(F.size("frontier") > 0)
-            if walkers.isEmpty():
-                return reduce(DataFrame.union, finished)
-            requests = links.cogroup(self._ask(walkers).groupBy("block")).applyInArrow(
-                lambda block, asked: self._follow(block, asked), _REQUEST
-            )
-
-    def _by_block(self, rows: DataFrame, key: str) -> GroupedData:
+    def by_block(self, rows: DataFrame, key: str) -> GroupedData:
         return rows.withColumn("block", F.pmod(key, F.lit(self.blocks))).groupBy("block")
 
-    def _ask(self, walkers: DataFrame) -> DataFrame:
+    def ask(self, walkers: DataFrame) -> DataFrame:
         """Requests for the frontier. No node beyond a full beam's last is of interest."""
 
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,13 +81,13 @@ class BeamSearch:
             .append_column("nodes", lists(np.append(starts, len(nodes)), nodes))
         )
 
-    def _follow(self, block: pa.Table, requests: pa.Table) -> pa.Table:
+    def follow(self, block: pa.Table, requests: pa.Table) -> pa.Table:
         """Pass each request on to the nodes that its nodes link to."""
         links = block["links"].take(_rows_of(flat(requests["nodes"]), block))
         asked_by = per_element(np.arange(len(requests)), requests["nodes"])
         return self._route(requests, per_element(asked_by, links), flat(links))
 
-    def _advance(self, walkers: pa.Table, measured: pa.Table) -> pa.Table:
+    def advance(self, walkers: pa.Table, measured: pa.Table) -> pa.Table:
         """Merge what was measured into the beams, and choose the nodes to leave next."""
         walkers = walkers.sort_by("walker")
         both = pa.concat_tables([walkers, measured], promote_options="permissive")
@@ -129,3 +108,27 @@ class BeamSearch:
             "frontier": lists(offsets_of(leaving)[offsets], nodes[kept][leaving]),
         }
         return pa.table(columns)
+
+
+def walk(
+    vectors: DataFrame, links: DataFrame, starts: DataFrame, beam: int, blocks: int
+) -> DataFrame:
+    """Each walker's `beam` nearest `nodes` in order, from `starts` of (walker, vector, frontier)."""
+    hop, types = _Hop(beam, blocks), {"nodes": "long", "distances": "double", "left": "boolean"}
+    vectors, links = hop.by_block(vectors, "node"), hop.by_block(links, "node")
+    walkers = starts.withColumns({c: F.array().cast(f"array<{t}>") for c, t in types.items()})
+    requests, finished = hop.ask(walkers), []
+    while True:
+        measured = vectors.cogroup(requests.groupBy("block")).applyInArrow(_measure, _MEASURED)
+        moved = materialize(
+            hop.by_block(walkers, "walker")
+            .cogroup(hop.by_block(measured, "walker"))
+            .applyInArrow(lambda old, new: hop.advance(old, new), _WALKER)
+        )
+        finished.append(moved.where(F.size("frontier") == 0).select("walker", "nodes"))
+        walkers = moved.where(F.size("frontier") > 0)
+        if walkers.isEmpty():
+            return reduce(DataFrame.union, finished)
+        requests = links.cogroup(hop.ask(walkers).groupBy("block")).applyInArrow(
+            lambda block, asked: hop.follow(block, asked), _REQUEST
+        )

@@ -13,9 +13,9 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanlens.llm.graph_search import BeamSearch
+from loanlens.llm.graph_search import walk
 from loanlens.llm.joins import block_count, hash_slot, with_least
-from loanlens.llm.nn_descent import GROUP_NODES, Descent
+from loanlens.llm.nn_descent import GROUP_NODES, build_links
 from loanlens.storage.scratch import materialize
 
 _BLOCK_COMPONENTS = 1 << 18
@@ -82,9 +82,8 @@ class NeighbourIndex:
         total = nodes.count()
         groups = max(1, total // GROUP_NODES)
         blocks = _next_prime(block_count(nodes, total * max(dimensions, 64), _BLOCK_COMPONENTS))
-        linked = Descent(degree, blocks).links(nodes, groups, max_passes, tolerance)
-        links = nodes.select("node").join(linked, "node", "left")
-        links = materialize(links.withColumn("links", F.coalesce("links", F.array())))
+        effort = {"degree": degree, "max_passes": max_passes, "tolerance": tolerance}
+        links = materialize(build_links(nodes, groups=groups, blocks=blocks, **effort))
         return cls(rows, nodes, links, dimensions, groups, blocks)
 
     def search(
@@ -105,8 +104,8 @@ class NeighbourIndex:
         asked = _usable(queries, id_col, vector_col).where(F.size("vector") == self.dimensions)
         asked = asked.select(F.col("id").alias("query_id"), _target())
         asked = materialize(with_least(asked, "target", "query_id").withColumnRenamed("least", "walker"))
-        walk = BeamSearch(max(beam, 2 * k + 2), self.blocks).walk
-        beams = walk(self.nodes, self.links, materialize(self._starts(asked)))
+        starts = materialize(self._starts(asked))
+        beams = walk(self.nodes, self.links, starts, max(beam, 2 * k + 2), self.blocks)
         reached = beams.select("walker", F.explode(F.slice("nodes", 1, 2 * k + 2)).alias("node"))
         pairs = reached.join(self._first_copies(k + 1), "node").join(asked, "walker")
         if skip_own_id:

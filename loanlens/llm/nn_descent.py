@@ -64,34 +64,19 @@ def _edges(graph: DataFrame, count: int) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class Descent:
-    """NN-descent to `degree` neighbours per node; a node's block is its id modulo `blocks`."""
+class _Descent:
+    """The steps towards `degree` neighbours per node; a node's block is its id modulo `blocks`."""
 
     degree: int
     blocks: int
 
-    def links(self, nodes: DataFrame, groups: int, max_passes: int, tolerance: float) -> DataFrame:
-        """For `nodes` of (node, vector), the `links` along which a search may leave each.
-
-        Passes end once they replace less than the share `tolerance` of all neighbours. Links run to
-        the neighbours, back along them, and to a few of the random first neighbours, which lead in
-        and out of clusters whose members point only to each other.
-        """
-        draws = (self._random_neighbours(nodes, groups, seed) for seed in (0, 1))
-        graph = start = materialize(self._merge(*draws))
-        for number in range(max_passes):
-            graph = materialize(self._merge(graph, self._proposals(graph, nodes, number)))
-            if (graph.agg(F.avg("replaced")).first()[0] or 0) < tolerance * self.degree:
-                break
-        edges = _edges(graph, self.degree).union(_edges(start, _RANDOM_LINKS))
-        both_ways = edges.union(_draw_reverse(edges, 2 * self.degree, max_passes))
-        return both_ways.groupBy("node").agg(F.collect_set("neighbour").alias("links"))
-
-    def _random_neighbours(self, nodes: DataFrame, groups: int, seed: int) -> DataFrame:
+    def random_neighbours(self, nodes: DataFrame, groups: int, seed: int) -> DataFrame:
+        """Each node's nearest within one of several random groups."""
         dealt = nodes.withColumn("group", hash_slot(F.struct("node", F.lit(seed)), groups))
         return dealt.groupBy("group").applyInArrow(lambda rows: self._start(rows), _LISTS)
 
-    def _proposals(self, graph: DataFrame, nodes: DataFrame, seed: int) -> DataFrame:
+    def proposals(self, graph: DataFrame, nodes: DataFrame, seed: int) -> DataFrame:
+        """The neighbours of each node's neighbours that are nearer than its present worst."""
         edges = _edges(graph, self.degree)
         memberships = (
             edges.union(_draw_reverse(edges, self.degree, seed))
@@ -104,7 +89,8 @@ class Descent:
         members = memberships.join(graph.select("node", radius), "node").join(nodes, "node")
         return members.groupBy("block").applyInArrow(lambda rows: self._introduce(rows), _LISTS)
 
-    def _merge(self, graph: DataFrame, proposals: DataFrame) -> DataFrame:
+    def merge(self, graph: DataFrame, proposals: DataFrame) -> DataFrame:
+        """Each node's nearest of both, and how many of its neighbours were `replaced`."""
         return (
             self._by_block(graph)
             .cogroup(self._by_block(proposals))
@@ -155,3 +141,25 @@ class Descent:
         newcomers = offsets_of(kept >= len(flat(old["neighbours"])))
         bounds = table["neighbours"].combine_chunks().offsets.to_numpy()
         return table.append_column("replaced", pa.array(np.diff(newcomers[bounds])))
+
+
+def build_links(
+    nodes: DataFrame, *, degree: int, groups: int, blocks: int, max_passes: int, tolerance: float
+) -> DataFrame:
+    """For stored `nodes` of (node, vector), the `links` along which a search may leave each.
+
+    Passes end once they replace less than the share `tolerance` of all neighbours. Links run to the
+    neighbours, back along them, and to a few of the random first neighbours, which lead in and out
+    of clusters whose members point only to each other.
+    """
+    descent = _Descent(degree, blocks)
+    draws = (descent.random_neighbours(nodes, groups, seed) for seed in (0, 1))
+    graph = start = materialize(descent.merge(*draws))
+    for number in range(max_passes):
+        graph = materialize(descent.merge(graph, descent.proposals(graph, nodes, number)))
+        if (graph.agg(F.avg("replaced")).first()[0] or 0) < tolerance * degree:
+            break
+    edges = _edges(graph, degree).union(_edges(start, _RANDOM_LINKS))
+    unlinked = nodes.select("node", F.lit(None))
+    both_ways = edges.union(_draw_reverse(edges, 2 * degree, max_passes)).union(unlinked)
+    return both_ways.groupBy("node").agg(F.collect_set("neighbour").alias("links"))

@@ -50,9 +50,9 @@ _LOOKALIKES = (
     *("%%%%##########%%%%%%", "a%##############e%%%", "?????=0#########dee#####", "%%N########a%"),
 )
 _ALPHABETS = {"#": digits, "N": "2345678", "%": digits + "abcdef", "?": ascii_lowercase}
-_OPENINGS = ("", "???? ?? ", "??????, ??? ????? ", "?????.\n", "?? ??????? ???. ", "???? ### ?? ")
+_OPENINGS = ("", "???? ?? ", "??????, ??? ????? ", "?????.\n", "?? ??????? ???. ", "???? ### ?? ", "?? #### ")
 _JOINERS = (" ", ": ", " is ", " number ", " no. ")
-_CLOSINGS = ("", ".", ", ??? ?????", " ????? ??", "\n????", ". ??????", ") ???", "; ???? ##")
+_CLOSINGS = ("", ".", ", ??? ?????", " ????? ??", "\n????", ". ??????", ") ???", "; ???? ##", " ##### ??")
 
 
 def _draw(purpose: str, *more: Column) -> Column:
@@ -78,7 +78,7 @@ def _fill(template: Column, purpose: str) -> Column:
     return let(F.array_join(F.transform(F.split(template, ""), character), ""), with_check_digit)
 
 
-def made_up_examples(spark: SparkSession, count: int = 6000) -> DataFrame:
+def made_up_examples(spark: SparkSession, count: int = 6000, seed: int = 0) -> DataFrame:
     """`count` rows of a `text` around one value, and its `spans` of (kind, start, end)."""
     formats = [
         *((form, kind, "telling") for kind, forms in _TELLING.items() for form in forms),
@@ -107,6 +107,7 @@ def made_up_examples(spark: SparkSession, count: int = 6000) -> DataFrame:
     span = F.struct("kind", start.alias("start"), (start + F.length("value")).alias("end"))
     return (
         spark.range(count)
+        .select(F.xxhash64("id", F.lit(seed)).alias("id"))
         .select(*named(parts))
         .select(
             F.concat("lead", "value", "tail").alias("text"),
