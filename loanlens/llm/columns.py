@@ -23,9 +23,10 @@ def words(text: Column | str) -> Column:
     return F.regexp_extract_all(or_empty(text), F.lit(WORD), 0)
 
 
-def row_key(doc_id: Column | str, *content: Column | str) -> Column:
-    """A join key that is never null and tells rows apart that share an id but not their content."""
-    return F.struct(as_column(doc_id).alias("id"), F.xxhash64(*content).alias("content"))
+def row_key(doc_id: Column | str, text: Column | str) -> Column:
+    """A join key that is never null, and tells rows apart that share an id but not their text."""
+    content = F.when(as_column(text).isNotNull(), F.xxhash64(text))
+    return F.struct(as_column(doc_id).alias("id"), content.alias("content"))
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

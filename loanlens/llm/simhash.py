@@ -62,11 +62,12 @@ class SimHashDedup:
 
     def groups(self, docs: DataFrame) -> DataFrame:
         """Per row its id, its `fingerprint`, and as `component_id` the smallest id of its group."""
-        return self._with_leaders(Shielded(docs)).select(
-            F.col("key.id").alias(self.id_col),
-            "fingerprint",
-            F.col("leader.id").alias("component_id"),
-        )
+        rows = self._fingerprinted(Shielded(docs))
+        led = with_least(self._portions(rows), "root", "first")
+        components = led.select("portion.*", F.col("least.key.id").alias("component_id"))
+        doc_id = F.col("key.id").alias(self.id_col)
+        labelled = rows.join(components, ["fingerprint", "salt"])
+        return labelled.select(doc_id, "fingerprint", "component_id")
 
     def keep(self, docs: DataFrame) -> DataFrame:
         """One row of each group, that of the smallest id, with all its columns, whatever their names.
@@ -74,7 +75,8 @@ class SimHashDedup:
         Among rows that share this id, a hash of their content decides.
         """
         given = Shielded(docs)
-        leaders = self._with_leaders(given).where("key = leader").select("key").distinct()
+        groups = self._portions(self._fingerprinted(given)).groupBy("root")
+        leaders = groups.agg(F.min("first")["key"].alias("key"))
         content = F.xxhash64(F.to_json(F.struct(*given.rows.columns)))
         copy = F.row_number().over(Window.partitionBy("key").orderBy(content))
         single = self._keyed(given).withColumn("copy", copy).where("copy = 1")
@@ -83,21 +85,20 @@ class SimHashDedup:
     def _keyed(self, given: Shielded) -> DataFrame:
         return given.rows.withColumn("key", row_key(given[self.id_col], given[self.text_col]))
 
-    def _with_leaders(self, given: Shielded) -> DataFrame:
-        """Each row's key and fingerprint, and the key of its group's first row as `leader`."""
+    def _fingerprinted(self, given: Shielded) -> DataFrame:
         prefer_small_batches(given.rows.sparkSession)
         value = fingerprint(given[self.text_col], self.shingle_words).alias("fingerprint")
-        rows = salted(materialize(self._keyed(given).select("key", value)), "key")
+        return salted(materialize(self._keyed(given).select("key", value)), "key")
+
+    def _portions(self, rows: DataFrame) -> DataFrame:
+        """Per fingerprint and salt, the `first` of its rows and the `root` of its group."""
         distinct = materialize(rows.select("fingerprint").distinct())
         roots = component_roots(connecting_links(distinct, self.max_distance))
         precedence = F.struct(F.col("key.id").isNull().alias("nameless"), "key")
-        portions = (
+        return (
             rows.groupBy("fingerprint", "salt")
             .agg(F.min(precedence).alias("first"))
             .join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
             .withColumn("root", F.coalesce("root", "fingerprint"))
             .select(F.struct("fingerprint", "salt").alias("portion"), "root", "first")
         )
-        led = with_least(portions, "root", "first")
-        leaders = led.select("portion.*", F.col("least.key").alias("leader"))
-        return rows.join(leaders, ["fingerprint", "salt"])

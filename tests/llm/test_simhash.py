@@ -11,6 +11,7 @@ from xxhash import xxh64_intdigest
 
 from loanlens.llm import pigeonhole
 from loanlens.llm.simhash import SimHashDedup
+from tests.comparing import final_plan
 from tests.llm import corpus
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, numbered, prose, words
 
@@ -91,3 +92,9 @@ def test_one_row_of_each_group_stays_among_odd_rows_and_clashing_columns(spark):
 
 def test_an_empty_table(spark):
     assert SimHashDedup().groups(documents(spark, [])).collect() == []
+
+
+def test_filtering_shuffles_the_texts_once(spark, set_conf, small_dir):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plan = final_plan(SimHashDedup().keep(spark.read.parquet(f"{small_dir}/documents.parquet")))
+    assert plan.partition("FileScan")[0].count("Exchange") == 1
