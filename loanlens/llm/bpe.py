@@ -22,7 +22,9 @@ from pyspark.sql import functions as F
 from loanlens.llm.batches import annotate, lists, offsets_of
 from loanlens.llm.merge_trees import MergeTable
 
-_PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+_PIECE = regex.compile(
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+)
 # Letters and digits assigned after Unicode 16, which the tokenizers library splits as symbols.
 _NEWER_THAN_THE_SPLITTER = re.compile(
     r"[^\0-\u0557](?<=["
@@ -37,7 +39,7 @@ _NEWER_THAN_THE_SPLITTER = re.compile(
 
 
 def _byte_alphabet() -> dict[str, int]:
-    """The character that spells each byte in a vocabulary: itself if visible, else one from 256 on."""
+    """How a vocabulary spells each byte: as itself if visible, else by a character from 256 on."""
     spare = count(256)
     return {
         chr(byte if chr(byte).isprintable() and byte != 32 else next(spare)): byte

@@ -19,13 +19,15 @@ import zstandard
 SpanMap = Callable[[int, int], tuple[int, int]]
 
 _URL_ESCAPE = re.compile(r"%([0-9A-Fa-f]{2})")
+# Escapes and numeric entities; the zero bytes of UTF-16; invisible and fullwidth characters.
 _UNICODE_ESCAPE = re.compile(
     r"[\\%&\0\u200B-\u200D\u2060\uFEFF\uFF01-\uFF5E](?:"
     r"(?<=[\\%])u(?P<hex4>[0-9A-Fa-f]{4})"
     r"|(?<=\\)(?:x(?P<hex2>[0-9A-Fa-f]{2})|U000(?P<hex8>[0-9A-Fa-f]{5})"
     r"|u\{(?P<hex>[0-9A-Fa-f]{1,5})\}|(?P<literal>[\"'/\\]))"
     r"|(?<=&)#(?:[xX](?P<hex_entity>[0-9A-Fa-f]{1,5})|(?P<decimal>[0-9]{1,6}));"
-    r"|(?<![\\%&]))"
+    r"|(?<=\0)(?:(?=(?:[ -~]\0){3})|(?<=(?:[ -~]\0){4}))"
+    r"|(?<![\\%&\0]))"
 )
 _FULLWIDTH_OFFSET = 0xFEE0
 _BASE64 = re.compile(r"[\w+/-]{16,}(?:(?<=[\w+/-]{60})\r?\n[\w+/-]+)*", re.ASCII)
@@ -37,7 +39,7 @@ _MAGIC = re.compile(
     r"(?P<gzip>\x1f\x8b\x08)|(?P<zlib>x[\x01\x5e\x9c\xda])|(?P<bzip2>BZh[1-9])"
     r"|(?P<xz>\xfd7zXZ\0)|(?P<zstd>\(\xb5/\xfd)"
 )
-# Decoded bytes can hide something only if they hold as much text as the shortest secret, or a stream.
+# Decoded bytes can hide something only if they hold a stream, or text as long as a secret.
 _PROMISING = re.compile(r"(?:[ -~]\0?){12}|" + _MAGIC.pattern)
 _INFLATERS = {
     "gzip": lambda: zlib.decompressobj(31),
@@ -74,7 +76,7 @@ def _substitute(
 
 
 def _unicode_character(match: re.Match) -> str:
-    """What an escape or a fullwidth form stands for; nothing for invisible padding, as in UTF-16."""
+    """What an escape or a fullwidth form stands for; nothing for padding, such as UTF-16's."""
     form = match.lastgroup
     if form is None:
         return chr(ord(match[0]) - _FULLWIDTH_OFFSET) if match[0] >= "\uFF01" else ""
@@ -132,7 +134,7 @@ def _inflate(form: str, data: memoryview, most: int) -> tuple[bytes, int]:
 
 
 def streams(text: str, most: int) -> Iterator[Decoded]:
-    """The first `most` bytes of every compressed stream. Any span in it maps to the whole stream."""
+    """The first `most` bytes of every compressed stream. Any span in it maps to all of it."""
     data = memoryview(text.encode("latin-1", "replace"))
     for magic in _MAGIC.finditer(text):
         try:

@@ -34,10 +34,12 @@ def _rows_of(nodes: np.ndarray, block: pa.Table) -> np.ndarray:
 
 def _measure(block: pa.Table, requests: pa.Table) -> pa.Table:
     """The squared distances of the requested nodes that are within their walker's radius."""
-    nodes, asked_by = flat(requests["nodes"]), per_element(np.arange(len(requests)), requests["nodes"])
+    nodes = flat(requests["nodes"])
+    asked_by = per_element(np.arange(len(requests)), requests["nodes"])
     squares = np.empty(len(nodes))
     if len(nodes):
-        points, targets, rows = vector_matrix(block), vector_matrix(requests), _rows_of(nodes, block)
+        points, targets = vector_matrix(block), vector_matrix(requests)
+        rows = _rows_of(nodes, block)
         for start in range(0, len(nodes), _MEASURED_AT_ONCE):
             some = slice(start, start + _MEASURED_AT_ONCE)
             squares[some] = np.square(points[rows[some]] - targets[asked_by[some]]).sum(axis=1)
@@ -113,7 +115,7 @@ class _Hop:
 def walk(
     vectors: DataFrame, links: DataFrame, starts: DataFrame, beam: int, blocks: int
 ) -> DataFrame:
-    """Each walker's `beam` nearest `nodes` in order, from `starts` of (walker, vector, frontier)."""
+    """Each walker's `beam` nearest `nodes` in order, from `starts` (walker, vector, frontier)."""
     hop, types = _Hop(beam, blocks), {"nodes": "long", "distances": "double", "left": "boolean"}
     vectors, links = hop.by_block(vectors, "node"), hop.by_block(links, "node")
     walkers = starts.withColumns({c: F.array().cast(f"array<{t}>") for c, t in types.items()})

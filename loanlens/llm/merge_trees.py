@@ -54,7 +54,7 @@ class MergeTable:
         return lists(offsets_of(tokens != _GONE)[offsets], tokens[tokens != _GONE])
 
     def _merge_one(self, tokens: list[int], width: int) -> list[int]:
-        """Merge one piece, padded to `width` + 1. A merged token takes the place of its left half."""
+        """Merge one piece, padded to `width` + 1. A merged token replaces its left half."""
         ranks, unranked = self._ranks, len(self.pairs)
         after, before = list(range(1, width + 1)), list(range(-1, width))
         tree = [unranked * width] * (2 * width)

@@ -63,7 +63,8 @@ def _targets(sources: DataFrame, budget_share: float, max_copies: int) -> DataFr
     level = 0.0
     while True:
         capped = weight * level >= cap
-        spent, free = sources.agg(F.sum(F.when(capped, cap)), F.sum(F.when(~capped, weight))).first()
+        totals = F.sum(F.when(capped, cap)), F.sum(F.when(~capped, weight))
+        spent, free = sources.agg(*totals).first()
         raised = (budget - (spent or 0)) / free if free else level
         if raised <= level:
             return sources.withColumn("target", F.least(cap, weight * level))

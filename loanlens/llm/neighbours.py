@@ -96,14 +96,15 @@ class NeighbourIndex:
         id_col: str = "vec_id",
         vector_col: str = "embedding",
     ) -> DataFrame:
-        """The `k` nearest rows found for each query: `query_id`, `rank`, `neighbour_id`, `distance`.
+        """The `k` nearest rows found per query: `query_id`, `rank`, `neighbour_id`, `distance`.
 
         Distances are exact, and ties go to the smaller id. A wider `beam` costs more and misses
         less. With fewer than `k` candidates all of them are returned.
         """
         asked = _usable(queries, id_col, vector_col).where(F.size("vector") == self.dimensions)
         asked = asked.select(F.col("id").alias("query_id"), _target())
-        asked = materialize(with_least(asked, "target", "query_id").withColumnRenamed("least", "walker"))
+        asked = with_least(asked, "target", "query_id")
+        asked = materialize(asked.withColumnRenamed("least", "walker"))
         starts = materialize(self._starts(asked))
         beams = walk(self.nodes, self.links, starts, max(beam, 2 * k + 2), self.blocks)
         reached = beams.select("walker", F.explode(F.slice("nodes", 1, 2 * k + 2)).alias("node"))
@@ -119,7 +120,7 @@ class NeighbourIndex:
         )
 
     def _starts(self, asked: DataFrame) -> DataFrame:
-        """One walker per distinct query. It starts at a random group, and at its own node if any."""
+        """One walker per distinct query. It starts at a random group, and any node it equals."""
         group = hash_slot("node", self.groups).alias("group")
         entries = self.nodes.groupBy(group).agg(F.collect_list("node").alias("entries"))
         frontier = F.array_compact(F.array_append(F.coalesce("entries", F.array()), F.col("node")))
@@ -134,5 +135,5 @@ class NeighbourIndex:
     def _first_copies(self, most: int) -> DataFrame:
         """The rows of each node that can rank among the first `most`: those of the smallest ids."""
         copies = Window.partitionBy("vector").orderBy("id")
-        first = self.rows.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= most)
+        first = self.rows.withColumn("copy", F.row_number().over(copies)).where(f"copy <= {most}")
         return first.select(F.min("id").over(copies).alias("node"), "id", "vector")

@@ -31,7 +31,9 @@ def vector_matrix(rows: pa.Table) -> np.ndarray:
     return flat(rows["vector"]).reshape(len(rows), -1)
 
 
-def nearest(owners: np.ndarray, others: np.ndarray, distances: np.ndarray, count: int) -> np.ndarray:
+def nearest(
+    owners: np.ndarray, others: np.ndarray, distances: np.ndarray, count: int
+) -> np.ndarray:
     """The positions of each owner's `count` nearest distinct others, by owner, distance and id.
 
     Of entries that name the same owner and other, the first is taken.
@@ -53,7 +55,7 @@ def _squared_distances(points: np.ndarray) -> np.ndarray:
 
 
 def _draw_reverse(edges: DataFrame, count: int, seed: int) -> DataFrame:
-    """The edges turned round, at most `count` per node. Tasks cut a hub's edges before the shuffle."""
+    """The edges turned round, at most `count` per node. A hub's are cut before the shuffle."""
     draw = Window.partitionBy("neighbour").orderBy(F.hash("node", "neighbour", F.lit(seed)), "node")
     drawn = edges.withColumn("place", F.row_number().over(draw)).where(F.col("place") <= count)
     return drawn.select(F.col("neighbour").alias("node"), F.col("node").alias("neighbour"))
@@ -85,7 +87,8 @@ class _Descent:
             .groupBy("node", F.pmod("pivot", F.lit(self.blocks)).alias("block"))
             .agg(F.collect_set("pivot").alias("pivots"))
         )
-        radius = F.coalesce(F.get("distances", self.degree - 1), F.lit(float("inf"))).alias("radius")
+        worst = F.get("distances", self.degree - 1)
+        radius = F.coalesce(worst, F.lit(float("inf"))).alias("radius")
         members = memberships.join(graph.select("node", radius), "node").join(nodes, "node")
         return members.groupBy("block").applyInArrow(lambda rows: self._introduce(rows), _LISTS)
 
@@ -115,7 +118,7 @@ class _Descent:
         return self._lists(nodes[owners], nodes[best.ravel()], squares[owners, best.ravel()])[0]
 
     def _introduce(self, members: pa.Table) -> pa.Table:
-        """For each member, the best that it meets at a pivot of this block and that beat its worst."""
+        """For each member, the best of those it meets at a pivot here that beat its worst."""
         members = members.sort_by("node")
         nodes, radii = members["node"].to_numpy(), members["radius"].to_numpy()
         points, pivots = vector_matrix(members), flat(members["pivots"])

@@ -57,7 +57,7 @@ def _piece_values(matrix: np.ndarray, piece: list[int]) -> np.ndarray:
 
 
 def _summed(fingerprints: DataFrame, count: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    """The sum over all fingerprints of a table of fixed shape that `count` makes from their bits."""
+    """The sum over all fingerprints of a table of fixed shape that `count` makes of their bits."""
     total = count(np.zeros((0, BITS), np.uint8))
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,7 +74,8 @@ def correlated_partitions(together: np.ndarray, total: int, count: int) -> list[
     """Group the bits greedily by correlation, given how often each two are set `together`."""
     shares = np.diag(together) / total
     deviations = np.sqrt(np.maximum(shares * (1 - shares), 1e-12))
-    affinity = np.abs(together / total - np.outer(shares, shares)) / np.outer(deviations, deviations)
+    covariance = together / total - np.outer(shares, shares)
+    affinity = np.abs(covariance) / np.outer(deviations, deviations)
     np.fill_diagonal(affinity, 0)
     free, partitions = list(range(BITS)), []
     for left in range(count, 0, -1):
@@ -125,7 +126,8 @@ class _Layout:
         values = np.arange(1 << _PIECE_BITS)
 
         def histograms(bits: np.ndarray) -> np.ndarray:
-            return np.array([np.bincount(_piece_values(bits, p), None, len(values)) for p in pieces])
+            columns = (_piece_values(bits, piece) for piece in pieces)
+            return np.array([np.bincount(column, minlength=len(values)) for column in columns])
 
         flips = [_flips(range(_PIECE_BITS), away) for away in range(distance + 1)]
         nearby = [
@@ -175,7 +177,7 @@ def _finer_parts(mask: int, distance: int) -> list[int]:
 
 
 def _split_crowded(entries: DataFrame, distance: int, bucket_rows: int) -> DataFrame:
-    """Apply the pigeonhole principle again inside crowded buckets until none is. No pair is lost."""
+    """Apply the pigeonhole principle again inside crowded buckets, until none is left."""
     settled, columns = [], entries.columns
     while True:
         keyed = entries.withColumn("bucket", F.struct("mask", "signature"))
@@ -192,7 +194,8 @@ def _split_crowded(entries: DataFrame, distance: int, bucket_rows: int) -> DataF
             "mask": part.bitwiseOR(F.col("mask")),
             "signature": part.bitwiseAND(F.col("fingerprint")).bitwiseOR(F.col("signature")),
         }
-        split = marked.where("count IS NOT NULL").withColumn("part", F.explode(parts[F.col("mask")]))
+        own_parts = F.explode(parts[F.col("mask")])
+        split = marked.where("count IS NOT NULL").withColumn("part", own_parts)
         entries = materialize(split.withColumns(finer).select(columns))
 
 
@@ -216,7 +219,11 @@ def _verify(cell: pa.Table, distance: int) -> pa.Table:
 
 
 def connecting_links(
-    fingerprints: DataFrame, distance: int, *, partitions: int | None = None, bucket_rows: int = 1024
+    fingerprints: DataFrame,
+    distance: int,
+    *,
+    partitions: int | None = None,
+    bucket_rows: int = 1024,
 ) -> DataFrame:
     """Links that connect exactly the fingerprints which steps of `distance` bits at most connect.
 
@@ -229,6 +236,7 @@ def connecting_links(
     layout = _Layout.fit(fingerprints, total, distance, partitions)
     entries = materialize(fingerprints.mapInArrow(layout.entries, _ENTRY))
     entries = _split_crowded(entries, distance, bucket_rows)
-    cell = hash_slot(F.struct("mask", "signature"), block_count(entries, entries.count(), _CELL_ROWS))
+    cell_count = block_count(entries, entries.count(), _CELL_ROWS)
+    cell = hash_slot(F.struct("mask", "signature"), cell_count)
     cells = entries.withColumn("cell", cell).groupBy("cell")
     return cells.applyInArrow(lambda rows: _verify(rows, distance), "fingerprint long, linked long")

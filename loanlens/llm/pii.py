@@ -53,9 +53,10 @@ def _resolved(spans: Column) -> Column:
 
     def uncovered(ordered: Column) -> Column:
         def reaching_beyond(ends: Column) -> Column:
-            return F.filter(
-                ordered, lambda span, i: span["certain"] | (i == 0) | (span["end"] > F.get(ends, i - 1))
-            )
+            def stays(span: Column, i: Column) -> Column:
+                return span["certain"] | (i == 0) | (span["end"] > F.get(ends, i - 1))
+
+            return F.filter(ordered, stays)
 
         return let(running(ordered["end"], F.greatest), reaching_beyond)
 
@@ -77,19 +78,20 @@ def redact(text: Column | str, spans: Column | str) -> Column:
 
         def up_to_marker(span: Column, i: Column) -> Column:
             done = F.coalesce(F.get(ends, i - 1), F.lit(0))
-            marker = translate_code(span["kind"], {k: f"[{k.upper()}]" for k in KINDS}, "[REDACTED]")
+            marker = translate_code(span["kind"], {k: f"[{k.upper()}]" for k in KINDS}, "[HIDDEN]")
             return F.when(span["start"] >= done, F.concat(between(done, span["start"]), marker))
 
         rest = between(F.element_at(ends, -1), F.size(characters))
         return F.concat_ws("", F.transform(parts["spans"], up_to_marker), rest)
 
-    parts = {"characters": F.split(text, ""), "spans": spans, "ends": running(spans["end"], F.greatest)}
+    reached = running(spans["end"], F.greatest)
+    parts = {"characters": F.split(text, ""), "spans": spans, "ends": reached}
     return F.when(F.size(spans) > 0, let(F.struct(*named(parts)), rebuild)).otherwise(text)
 
 
 @dataclass(frozen=True)
 class PersonalDataModel:
-    """The trees, the sigmoid that calibrates them, and the probability that each kind must reach."""
+    """The trees, the sigmoid that calibrates them, and the probability each kind must reach."""
 
     trees: BoostedTrees
     sigmoid: tuple[float, float]

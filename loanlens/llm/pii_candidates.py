@@ -56,7 +56,8 @@ def _is_card(value: Column) -> Column:
 
 
 def _has_octets(value: Column) -> Column:
-    return F.forall(F.split(value, r"\."), lambda part: (part.try_cast("int") <= 255).eqNullSafe(True))
+    parts = F.split(value, r"\.")
+    return F.forall(parts, lambda part: (part.try_cast("int") <= 255).eqNullSafe(True))
 
 
 @dataclass(frozen=True)
@@ -132,13 +133,21 @@ LOOSE = (
     Generator("ip", ":", r"(?<![\w:])(?:\p{XDigit}{0,4}:){2,7}\p{XDigit}{1,4}"),
     Generator("card", _DIGIT, r"(?<![0-9])[0-9]{13,19}"),
     Generator(
-        "card", _DIGIT, r"(?<![0-9-])[0-9]{4}([ .-])(?:[0-9]{6}\1[0-9]{5}|(?:[0-9]{4}\1){2}[0-9]{4})"
+        "card",
+        _DIGIT,
+        r"(?<![0-9-])[0-9]{4}([ .-])(?:[0-9]{6}\1[0-9]{5}|(?:[0-9]{4}\1){2}[0-9]{4})",
     ),
     Generator(
-        "phone", _DIGIT, r"(?<![0-9])(?:\+?1[ .-]?)?(?:\([0-9]{3}\)|[0-9]{3})[ .-]?[0-9]{3}[ .-]?[0-9]{4}"
+        "phone",
+        _DIGIT,
+        r"(?<![0-9])(?:\+?1[ .-]?)?(?:\([0-9]{3}\)|[0-9]{3})[ .-]?[0-9]{3}[ .-]?[0-9]{4}",
     ),
     Generator("phone", _DIGIT, r"(?<![0-9])[+0][0-9](?:[ .-]?[0-9]){7,13}(?![0-9])"),
-    Generator("national_id", _DIGIT, r"(?<![0-9])[0-9]{3}([ -]?)(?:[0-9]{2}\1[0-9]{4}|[0-9]{3}\1[0-9]{3})"),
+    Generator(
+        "national_id",
+        _DIGIT,
+        r"(?<![0-9])[0-9]{3}([ -]?)(?:[0-9]{2}\1[0-9]{4}|[0-9]{3}\1[0-9]{3})",
+    ),
 )
 
 
@@ -159,7 +168,7 @@ def features(candidate: Column) -> Column:
                 "email": value.rlike(r"(?i)(?:\.|dot\W{1,2})\p{L}{2,}$"),
                 "ip": _has_octets(value) | value.rlike(r"^\p{XDigit}{4}:"),
                 "card": value.rlike("^[2-6]") & (luhn_remainder(value) == 0),
-                "phone": value.rlike(r"^\+|^0[1-9][0-9]{0,3} |\(|[0-9]{3}([.-])[0-9]{3}\1[0-9]{4}$"),
+                "phone": value.rlike(r"^\+|^0[1-9]\d{0,3} |\(|\d{3}([.-])\d{3}\1\d{4}$"),
                 "national_id": value.rlike("^(?!000|666|9)[0-9]{3}-[0-9]{2}-"),
             },
             False,

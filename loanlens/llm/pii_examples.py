@@ -50,9 +50,9 @@ _LOOKALIKES = (
     *("%%%%##########%%%%%%", "a%##############e%%%", "?????=0#########dee#####", "%%N########a%"),
 )
 _ALPHABETS = {"#": digits, "N": "2345678", "%": digits + "abcdef", "?": ascii_lowercase}
-_OPENINGS = ("", "???? ?? ", "??????, ??? ????? ", "?????.\n", "?? ??????? ???. ", "???? ### ?? ", "?? #### ")
+_OPENINGS = ("", "???? ?? ", "??????, ??? ", "?????.\n", "?? ?????. ", "???? ### ?? ", "?? #### ")
 _JOINERS = (" ", ": ", " is ", " number ", " no. ")
-_CLOSINGS = ("", ".", ", ??? ?????", " ????? ??", "\n????", ". ??????", ") ???", "; ???? ##", " ##### ??")
+_CLOSINGS = ("", ".", ", ???", " ????? ??", "\n????", ". ????", ") ???", "; ???? ##", " ##### ??")
 
 
 def _draw(purpose: str, *more: Column) -> Column:
@@ -88,7 +88,7 @@ def made_up_examples(spark: SparkSession, count: int = 6000, seed: int = 0) -> D
     form, kind, nature = (_pick(column, "format") for column in zip(*formats))
     context = _pick(("neutral", "neutral", "announced", "impersonal"), "context")
     cues = {
-        "announced": translate_code(kind, {k: _pick(words, "cue") for k, words in CUES.items()}, None),
+        "announced": translate_code(kind, {k: _pick(CUES[k], "cue") for k in CUES}, None),
         "impersonal": _pick(IMPERSONAL_CUES, "cue"),
     }
     cue = F.concat(translate_code(context, cues, None), _pick(_JOINERS, "joiner"))

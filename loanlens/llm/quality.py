@@ -74,7 +74,7 @@ def _repeated_starts(ordered: Column) -> Column:
     """The positions of those windows, sorted by content, that equal a neighbour."""
 
     def has_twin(entry: Column, i: Column) -> Column:
-        return entry["window"].isin(F.get(ordered, i - 1)["window"], F.get(ordered, i + 1)["window"])
+        return entry["window"].isin([F.get(ordered, i + step)["window"] for step in (-1, 1)])
 
     return F.sort_array(F.filter(ordered, has_twin)["start"])
 
@@ -99,7 +99,7 @@ def _repeat_words(tokens: Column) -> Column:
 
 
 def _varied_words(tokens: Column) -> Column:
-    """The distinct words of each short segment, added up, which unlike a vocabulary keeps growing."""
+    """The distinct words of each short segment, added up; their share is the same at any length."""
 
     def add_segment(total: Column, start: Column) -> Column:
         return total + F.size(F.array_distinct(F.slice(tokens, start + 1, _SEGMENT_WORDS)))
@@ -197,7 +197,7 @@ class QualityRules:
     source_col: str = "source"
 
     def judge(self, docs: DataFrame) -> DataFrame:
-        """Per row its id, its measures, `base_failed`, `kept` and the signals that are `outliers`."""
+        """Per row its id, measures, `base_failed`, `kept` and the signals that are `outliers`."""
         doc_id = F.col("key.id").alias(self.id_col)
         verdicts = self._verdicts(Shielded(docs))
         return verdicts.select(doc_id, *_MEASURES, "base_failed", "kept", "outliers")

@@ -131,7 +131,9 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.withColumnsRenamed({"neighbour_id": "vec_id", "distance": "score"})
 
 
-def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def bpe_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Each document's number of tokens, with digests of the ids and of the text they decode to."""
     tokenizer = load_tokenizer(tokenizer_dir)
     return tokenizer.encode(_texts(spark, data_dir)).select("doc_id", *token_digests(tokenizer))

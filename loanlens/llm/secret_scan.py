@@ -46,7 +46,7 @@ _RESULTS = (
     "fully_decoded boolean"
 )
 _FINDING = pa.struct(
-    {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "encodings": pa.list_(pa.string())}
+    dict(kind=pa.string(), start=pa.int32(), end=pa.int32(), encodings=pa.list_(pa.string()))
 )
 
 
@@ -132,7 +132,7 @@ def scan_secrets(
     """
 
     def scan(texts: pa.Array) -> list[pa.Array]:
-        results = [scan_text(text or "", detectors, max_decoded_chars) for text in texts.to_pylist()]
+        results = [scan_text(one or "", detectors, max_decoded_chars) for one in texts.to_pylist()]
         findings, complete = zip(*results)
         return [pa.array(findings, pa.list_(_FINDING)), pa.array(complete, pa.bool_())]
 

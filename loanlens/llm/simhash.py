@@ -70,7 +70,7 @@ class SimHashDedup:
         return labelled.select(doc_id, "fingerprint", "component_id")
 
     def keep(self, docs: DataFrame) -> DataFrame:
-        """One row of each group, that of the smallest id, with all its columns, whatever their names.
+        """The row of the smallest id in each group, with all its columns, whatever their names.
 
         Among rows that share this id, a hash of their content decides.
         """

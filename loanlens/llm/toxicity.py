@@ -64,7 +64,8 @@ def _training_sample(docs: DataFrame, labels: DataFrame, max_class_bytes: int) -
     )
     filled = F.sum(F.sum("bytes")).over(Window.partitionBy("toxic").orderBy("tier"))
     tiers = texts.groupBy("toxic", "tier").agg(filled.alias("filled"))
-    last = dict(tiers.where(F.col("filled") <= max_class_bytes).groupBy("toxic").max("tier").collect())
+    fitting = tiers.where(F.col("filled") <= max_class_bytes)
+    last = dict(fitting.groupBy("toxic").max("tier").collect())
     last_tier = F.when(F.col("toxic"), last.get(True)).otherwise(last.get(False))
     chosen = texts.where(F.col("tier") <= last_tier).select("key", "toxic")
     sample = look_up(keyed, chosen, "key", spread_by="key").where("toxic IS NOT NULL")
@@ -172,7 +173,7 @@ class ToxicityModel:
         prefer_small_batches(docs.sparkSession)
         sample = _training_sample(
             docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")),
-            labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("boolean").alias("toxic")),
+            labels.select(id_col, F.col(label_col).cast("boolean")).toDF("id", "toxic"),
             max_class_bytes,
         )
         set_aside = hash_slot("key.content", _CALIBRATION_FOLDS) == 0
@@ -186,7 +187,7 @@ class ToxicityModel:
         return replace(model, sigmoid=fit_sigmoid(*columns, prior=_UNCALIBRATED))
 
     def score(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
-        """Add `log_ratio`, toxic less ordinary log-likelihood per word, and the probability `score`.
+        """Add `log_ratio`, toxic less ordinary log-likelihood per word, and the chance `score`.
 
         They replace columns of the same name; all others pass through, and nothing is shuffled.
         Only the text is read, whole and at any length, so repeated rows score alike. A null or

@@ -10,8 +10,8 @@ FOOTER = "Émis sous la licence que tout le monde a"
 
 def test_a_common_line_stays_only_in_the_last_document_that_holds_it(spark):
     shouted = f" \t{FOOTER.upper()}\r"
-    texts = [f"a\n{FOOTER}\nb", shouted, f"{FOOTER}\n{FOOTER}\n", f"\n{FOOTER}", f"{FOOTER}\n{shouted}"]
-    texts += [FOOTER.lower(), f"{FOOTER} "]
+    texts = [f"a\n{FOOTER}\nb", shouted, f"{FOOTER}\n{FOOTER}\n", f"\n{FOOTER}"]
+    texts += [f"{FOOTER}\n{shouted}", FOOTER.lower(), FOOTER + "\N{NO-BREAK SPACE}"]
     rows = drop_common_lines(numbered(spark, texts)).orderBy("doc_id").collect()
     assert len(FOOTER) == 40
     assert [row.text for row in rows] == ["a\nb", "", "", "", *texts[4:]]
@@ -22,7 +22,8 @@ def test_a_common_line_stays_only_in_the_last_document_that_holds_it(spark):
 def test_short_lines_and_lines_of_four_documents_stay(spark):
     rows = [(number, FOOTER[1:]) for number in range(9)]
     rows += [(number, f"{FOOTER}\n{FOOTER}") for number in (10, 11, 12, 13, 13, 13)]
-    assert_same_rows(drop_common_lines(documents(spark, rows)).select("doc_id", "text").collect(), rows)
+    cleaned = drop_common_lines(documents(spark, rows))
+    assert_same_rows(cleaned.select("doc_id", "text").collect(), rows)
 
 
 def test_odd_rows_long_texts_and_clashing_columns(spark):

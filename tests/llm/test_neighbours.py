@@ -20,21 +20,23 @@ def vectors(spark, rows):
 def test_new_queries_find_their_neighbours_in_noise_and_in_tight_clusters(spark):
     random = np.random.default_rng(0)
     centres = random.normal(size=(12, 16))[np.arange(1200) % 12]
-    points = np.vstack([random.normal(size=(2400, 16)), centres + random.normal(0, 0.02, centres.shape)])
+    points = np.vstack([random.normal(size=(2400, 16)), random.normal(centres, 0.02)])
     points = random.permutation(points).astype(np.float32)
     indexed, asked = points[100:].astype(float), points[:100].astype(float)
-    index = NeighbourIndex.build(vectors(spark, [(-100 * n, p) for n, p in enumerate(indexed)]), degree=12)
+    rows = vectors(spark, [(-100 * number, point) for number, point in enumerate(indexed)])
+    index = NeighbourIndex.build(rows, degree=12)
     found = index.search(vectors(spark, enumerate(asked, 1)), beam=48).collect()
 
     distances = np.linalg.norm(asked[:, None] - indexed, axis=2)
     exact = {(q, n) for q, order in enumerate(distances.argsort()) for n in order[:10]}
     pairs = [(row.query_id - 1, row.neighbour_id // -100) for row in found]
     assert len(pairs) == 1000 and len(exact & set(pairs)) >= 950
-    assert [row.distance for row in found] == pytest.approx([distances[p] for p in pairs], rel=1e-12)
+    assert [row.distance for row in found] == pytest.approx([distances[p] for p in pairs], 1e-12)
 
 
 def test_copies_and_ties_rank_by_id(spark):
-    rows = [(n, [1, 1]) for n in range(10, 500)] + [(7, [1, 2]), (5, [2, 1]), (600, [2, 2]), (3, [9, 9])]
+    rows = [(n, [1, 1]) for n in range(10, 500)]
+    rows += [(7, [1, 2]), (5, [2, 1]), (600, [2, 2]), (3, [9, 9])]
     frame = vectors(spark, rows)
     found = NeighbourIndex.build(frame).search(frame.where("vec_id IN (11, 499, 600)"), k=3)
     ranked = [row.neighbour_id for row in found.orderBy("query_id", "rank").collect()]
@@ -43,7 +45,8 @@ def test_copies_and_ties_rank_by_id(spark):
 
 def test_unusable_vectors_take_no_part_and_few_candidates_all_come_back(spark):
     unusable = [None, [], [0, -0.0], [1, None], [1, math.nan], [1, -math.inf], [1, 2, 3]]
-    rows = [*enumerate(unusable), (None, [1, 1]), (10, [3, 0]), (10, [3, 0]), (11, [0, 4]), (12, [3e38, 0])]
+    rows = [*enumerate(unusable), (None, [1, 1])]
+    rows += [(10, [3, 0]), (10, [3, 0]), (11, [0, 4]), (12, [3e38, 0])]
     frame = corpus.with_clashing_columns(vectors(spark, rows))
     found = NeighbourIndex.build(frame).search(frame).orderBy("query_id", "rank").collect()
     expected = [(10, 1, 11), (10, 2, 12), (11, 1, 10), (11, 2, 12), (12, 1, 10), (12, 2, 11)]

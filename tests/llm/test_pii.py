@@ -53,9 +53,9 @@ def found(spark, model, texts):
 
 def test_certain_spans_are_those_of_the_plain_patterns(spark, model):
     dice = Random(1)
-    fragments = [*" .-+@_(😀\n", "a@b.c", "x", "1.2", "0000255", "256", "+1 555", "4111 1111", "11111111"]
+    fragments = [*" .-+@_(😀\nx", "a@b.c", "1.2", "0000255", "256", "+1 555", "4111 1111", "1" * 8]
     texts = ["".join(dice.choices(fragments, k=40)) for _ in range(500)]
-    texts += ["a@b.c_d@e.f", "1.2.3.4@x.y", "1.2.3.999.1.2.3", "9" * 30 + ".1.1.1", "4111111111111111"]
+    texts += ["a@b.c_d@e.f", "1.2.3.4@x.y", "1.2.3.999.1.2.3", "9" * 30 + ".1.1.1", "4" + "1" * 15]
     rows = found(spark, model, texts)
     certain = [[span[:3] for span in row.personal_data if span.certain] for row in rows]
     assert certain == [by_the_rules(text) for text in texts]

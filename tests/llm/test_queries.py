@@ -67,7 +67,7 @@ def test_every_source_comes_near_its_target(spark, medium_dir):
 
 def test_fingerprints_are_sixteen_hexadecimal_digits(spark, small_dir):
     texts = column_by_id(small_dir, "documents", "text")
-    found = {row.doc_id: row.fingerprint for row in queries.simhash_groups(spark, small_dir).collect()}
+    found = dict(queries.simhash_groups(spark, small_dir).select("doc_id", "fingerprint").collect())
     assert found == {n: f"{fingerprint_by_definition(text):016x}" for n, text in texts.items()}
 
 
@@ -80,11 +80,14 @@ def test_toxicity_on_the_held_out_labels(spark, large_dir):
 
 
 def test_neighbour_recall(spark, large_dir):
-    points = np.array([v for _, v in sorted(column_by_id(large_dir, "embeddings", "embedding").items())])
+    vectors = column_by_id(large_dir, "embeddings", "embedding")
+    points = np.array([vectors[number] for number in range(len(vectors))])
     asked = range(0, len(points), 100)
-    exact = {(q, n) for q in asked for n in np.linalg.norm(points - points[q], axis=1).argsort()[1:11]}
+    orders = {q: np.linalg.norm(points - points[q], axis=1).argsort() for q in asked}
+    exact = {(q, neighbour) for q in asked for neighbour in orders[q][1:11]}
     found = queries.nearest_neighbours(spark, large_dir)
-    assert found.schema.simpleString() == "struct<query_id:bigint,rank:int,vec_id:bigint,score:double>"
+    types = {"query_id": "bigint", "rank": "int", "vec_id": "bigint", "score": "double"}
+    assert found.dtypes == list(types.items())
     assert len(exact & {(row.query_id, row.vec_id) for row in found.collect()}) >= 0.95 * len(exact)
 
 

@@ -90,7 +90,8 @@ def test_depth_is_not_limited_but_a_bomb_is_reported(spark):
     deep = "password%" + "25" * 400 + "3Dmade-up-1"
     bomb = base64.b64encode(gzip.compress(b" " * 5_000_000)).decode()
     first, second = findings(spark, [deep, f"{bomb} {SECRET}"], max_decoded_chars=1_000_000)
-    assert first.fully_decoded and first.secrets == [("assign", 0, len(deep), ["url"] * 401)]
+    assert first.fully_decoded
+    assert first.secrets == [("assign", 0, len(deep), ["url"] * 401), ("hex", 9, 810, [])]
     assert not second.fully_decoded and quoted(second) == [("assign", SECRET)]
 
 

@@ -1,6 +1,6 @@
 """SimHash groups and the Hamming search behind them, against comparing all pairs."""
 
-from itertools import product
+from itertools import combinations, product
 from random import Random
 from string import ascii_lowercase, ascii_uppercase
 
@@ -32,8 +32,8 @@ def least_reachable(count, pairs):
 
 
 def near_pairs(values, distance):
-    places = range(len(values))
-    return [(a, b) for a in places for b in range(a) if (values[a] ^ values[b]).bit_count() <= distance]
+    pairs = combinations(range(len(values)), 2)
+    return [(a, b) for a, b in pairs if (values[a] ^ values[b]).bit_count() <= distance]
 
 
 def test_fingerprints_and_groups_follow_the_definition(spark):
@@ -48,7 +48,8 @@ def test_fingerprints_and_groups_follow_the_definition(spark):
 
 
 @pytest.mark.parametrize(
-    ("distance", "options"), [(2, {"bucket_rows": 60}), (2, {"partitions": 2}), (4, {"partitions": 3})]
+    ("distance", "options"),
+    [(2, {"bucket_rows": 60}), (2, {"partitions": 2}), (4, {"partitions": 3})],
 )
 def test_the_search_is_exact_among_skewed_and_crowded_fingerprints(spark, distance, options):
     dice, values = Random(distance), set()
@@ -81,8 +82,9 @@ def test_correlated_bits_share_a_partition():
 
 def test_one_row_of_each_group_stays_among_odd_rows_and_clashing_columns(spark):
     text, long_text = prose(1, 50), prose(2, 200_000)
-    rows = [(n, text) for n in range(5, 300)] + [(5, text), (5, text.replace(" ", "\n")), (None, text)]
-    rows += [(None, "alone", None, None), (400, None), (401, ""), (500, long_text), (501, long_text + " x")]
+    rows = [(n, text) for n in (*range(5, 300), 5, None)] + [(5, text.replace(" ", "\n"))]
+    rows += [(None, "alone", None, None), (400, None), (401, "")]
+    rows += [(500, long_text), (501, long_text + " x")]
     docs = corpus.with_clashing_columns(documents(spark, rows))
     kept = SimHashDedup().keep(docs)
     result = kept.orderBy("doc_id").collect()

@@ -26,7 +26,8 @@ def patchwork(count, window):
     """Texts of overlapping cuts from one passage, which share blocks but often no whole window."""
     dice, source = Random(window), words(prose(0, 12 * window))
     for _ in range(count):
-        cuts = [source[dice.randrange(len(source)) :][: dice.randint(1, 2 * window)] for _ in "abcd"]
+        starts = dice.sample(range(len(source)), 4)
+        cuts = [source[start : start + dice.randint(1, 2 * window)] for start in starts]
         yield " ".join(token for cut in cuts for token in cut)
     for _ in range(10):
         yield " ".join(dice.choices("aaaaaab", k=5 * window))

@@ -28,8 +28,8 @@ def labels(spark, rows):
 
 @pytest.fixture(scope="module")
 def training(spark):
-    rows = [(n, comment(n)) for n in range(600)] + [(0, comment(0)), (None, "x"), (700, None), (701, "")]
-    known = [(n, int(n % 5 == 0)) for n in range(600)] + [(0, 0), (None, 1), (1, None), (700, 1), (701, 0)]
+    rows = [(n, comment(n)) for n in (*range(600), 0)] + [(None, "x"), (700, None), (701, "")]
+    known = [(n, int(n % 5 == 0)) for n in range(702)] + [(0, 0), (None, 1), (1, None)]
     return corpus.with_clashing_columns(documents(spark, rows)), labels(spark, known)
 
 
@@ -53,7 +53,8 @@ def test_each_model_sums_to_one_after_any_word(model, context):
 
 def test_odd_rows_long_texts_and_clashing_columns(spark, model):
     toxic = comment(1000)
-    texts = [*ODD_TEXTS, toxic, toxic, f"{toxic} " * 5000, f"{comment(1001)} " * 2000 + f"{toxic} " * 3000]
+    toxic_at_the_end = f"{comment(1001)} " * 2000 + f"{toxic} " * 3000
+    texts = [*ODD_TEXTS, toxic, toxic, f"{toxic} " * 5000, toxic_at_the_end]
     rows = by_id(model.score(corpus.with_clashing_columns(numbered(spark, texts))))
     assert all(rows[n].log_ratio == 0 and 0 < rows[n].score < 0.3 for n in range(5))
     assert rows[8].score == rows[9].score and rows[11].score >= 0.3
