@@ -26,7 +26,8 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the long lines that five documents share, and recount the characters that are left."""
     given = Shielded(docs)
-    cleaned = drop_common_lines(given.rows, id_col=given.name("doc_id"), text_col=given.name("text"))
+    doc_id, text = given.name("doc_id"), given.name("text")
+    cleaned = drop_common_lines(given.rows, id_col=doc_id, text_col=text)
     return given.restore(cleaned).withColumn("n_chars", F.length("text").cast("long"))
 
 
