@@ -2,7 +2,7 @@
 
 Cases with the same classes are interchangeable, so the full data is read once, to count the cases
 of each pattern. The iterative fit then runs on those counts, whose number is bounded by the
-classes and not by the portfolio. Counts are exact, so a refit gives the very same model.
+classes and not by the portfolio. Counts are exact, so a refit gives the very same scores.
 """
 
 from __future__ import annotations
@@ -10,9 +10,10 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from itertools import islice
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +25,9 @@ from loanlens.storage.files import Folder
 
 # A light ridge penalty keeps rare classes, and classes with only one outcome, finite.
 _RIDGE = 1e-3
+_FIT_PARTITIONS = 8
+# Tasks add up in any order, which blurs the last digits of a fit. Scores leave those digits out.
+_POINT_DECIMALS = 5
 
 
 @dataclass(frozen=True)
@@ -90,7 +94,7 @@ class Scorecard:
         )
         training = (
             stack([patterns, prior])
-            .repartition(1)
+            .repartition(_FIT_PARTITIONS, *classes)
             .sortWithinPartitions(*patterns.columns)
             .select("label", "weight", _indicators(signals).alias("features"))
             .cache()
@@ -116,10 +120,11 @@ class Scorecard:
 
     def score(self, cases: DataFrame, probability: str) -> DataFrame:
         """Add the column `probability` to `cases`."""
-        classified = cases.withColumns(_classes(self.signals))
-        scored = self.model.transform(classified.withColumn("features", _indicators(self.signals)))
-        chance = vector_to_array(F.col("probability"))[1]
-        return scored.select(*cases.columns, chance.alias(probability))
+        points = iter(self.model.coefficients.toArray().round(_POINT_DECIMALS).tolist())
+        log_odds = F.lit(round(self.model.intercept, _POINT_DECIMALS))
+        for signal in self.signals:
+            log_odds += F.lit(list(islice(points, signal.class_count)))[signal.classify()]
+        return cases.withColumn(probability, 1 / (1 + F.exp(-log_odds)))
 
 
 @dataclass(frozen=True)

@@ -2,25 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.functions.columns import translate_code
-from loanlens.session import side_by_side
-from loanlens.storage.scratch import materialize
+from loanlens.operators.kmeans import best_centres, exact_mean, nearest_centre
+from loanlens.storage.scratch import materialize, transient_scratch
 from loanlens.storage.table import StoredTable
 
 SEGMENTS = 5
 MIN_STATEMENTS = 6
 TRAITS = ("mean_utilization", "paid_full_share", "delinquent_share")
 
-# Grids over the unit cube, finest first. The coarsest has 33^3 points and so always fits.
-_GRID_STEPS = (2**30, 2**14, 2**10, 2**7, 2**5)
-_MAX_GRID_POINTS = 40_000
-_STARTS = 8
-
 
 def behaviour_profiles(latest_statements: DataFrame) -> DataFrame:
     """The `TRAITS`, each from 0 to 1, of the accounts with enough complete statements."""
@@ -42,49 +35,19 @@ def behaviour_profiles(latest_statements: DataFrame) -> DataFrame:
     )
 
 
-def _snapped(steps: int) -> Column:
-    return F.array([F.rint(F.col(trait) * steps) / steps for trait in TRAITS])
-
-
-def _weighted_grid(profiles: DataFrame) -> DataFrame:
-    """All accounts counted at their nearest point of the finest grid that stays small."""
-    sizes = profiles.agg(*[F.approx_count_distinct(_snapped(n)) for n in _GRID_STEPS]).first()
-    fitting = [steps for steps, size in zip(_GRID_STEPS, sizes) if size <= _MAX_GRID_POINTS]
-    points = profiles.groupBy(_snapped(max(fitting, default=_GRID_STEPS[-1])).alias("point"))
-    in_fixed_order = points.count().repartition(1).sortWithinPartitions("point")
-    return in_fixed_order.select(array_to_vector(F.col("point")).alias("features"), "count")
-
-
-def _best_clustering(grid: DataFrame, clusters: int) -> KMeansModel:
-    """The tightest of several k-means runs, since a single one can settle on a poor split."""
-
-    def attempt(seed: int) -> KMeansModel:
-        # One seeding step per cluster finds enough distinct centres even among very few points.
-        kmeans = KMeans(k=clusters, initSteps=clusters, weightCol="count", seed=seed, tol=2e-3)
-        return kmeans.fit(grid)
-
-    models = side_by_side(grid.sparkSession, attempt, range(_STARTS))
-    return min(models, key=lambda model: model.summary.trainingCost)
-
-
 def segment_accounts(
     profiles: DataFrame, centres: StoredTable, segments: int = SEGMENTS
 ) -> DataFrame:
     """Add `segment`, numbered by rising utilization, and store each segment's centre and size.
 
-    K-means iterates over a bounded grid of counts rather than over the accounts. Its cost does not
-    grow with the portfolio, and since counts are exact, a rerun finds the same segments.
+    Every account counts with its exact values, at any size, and a rerun finds the same segments.
     """
     profiles = materialize(profiles)
-    grid = materialize(_weighted_grid(profiles)).coalesce(1)
-    cluster_count = min(segments, grid.count())
-    if cluster_count > 1:
-        points = profiles.withColumn("features", array_to_vector(F.array(*TRAITS)))
-        clustered = _best_clustering(grid, cluster_count).transform(points)
-    else:
-        clustered = profiles.withColumn("prediction", F.lit(0))
+    with transient_scratch(profiles.sparkSession):
+        found = best_centres(materialize(profiles.groupBy(*TRAITS).count()), TRAITS, segments)
+    clustered = profiles.withColumn("prediction", nearest_centre(found, TRAITS))
 
-    means = [F.avg(trait).alias(trait) for trait in TRAITS]
+    means = [exact_mean(trait, F.lit(1)).alias(trait) for trait in TRAITS]
     clusters = clustered.groupBy("prediction").agg(*means).collect()
     in_order = sorted(clusters, key=lambda cluster: [cluster[trait] for trait in TRAITS])
     numbers = {cluster.prediction: number for number, cluster in enumerate(in_order)}

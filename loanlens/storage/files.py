@@ -24,6 +24,10 @@ class Folder:
     def _locate(self, name: str):
         return self._fs.makeQualified(self._hadoop.Path(self.child(name)))
 
+    def uri(self, name: str) -> str:
+        """The path of an entry with its file system, which means the same in every session."""
+        return self._locate(name).toString()
+
     def depth(self) -> int:
         """The number of path segments from the root of the file system down to this folder."""
         return self._locate("").depth()
@@ -40,6 +44,24 @@ class Folder:
         names = (entry.getName() for entry in entries)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def parquet_columns(self, name: str) -> set[str] | None:
+        """The columns of a Parquet file, or of a folder's first file with those its path gives.
+
+        None if there is no file. Unlike Spark's schema inference, this starts no job.
+        """
+        place = self._locate(name)
+        if self._fs.getFileStatus(place).isFile():
+            parquet = self._gateway.jvm.org.apache.parquet.hadoop
+            footer = parquet.ParquetFileReader.readFooter(self._conf, place)
+            return {field.getName() for field in footer.getFileMetaData().getSchema().getFields()}
+        entries = self._fs.listStatusIterator(place)
+        while entries.hasNext():
+            entry = entries.next().getPath().getName()
+            columns = not entry.startswith(("_", ".")) and self.parquet_columns(f"{name}/{entry}")
+            if columns:
+                return columns | {entry.partition("=")[0]} if "=" in entry else columns
+        return None
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._fs.open(self._locate(name))
@@ -66,6 +88,14 @@ class Folder:
         if not self._fs.rename(self._locate(source), self._locate(target)):
             raise OSError(f"could not move {self.child(source)} to {self.child(target)}")
 
+    def make(self, name: str) -> None:
+        """Create a subfolder unless it exists."""
+        self._fs.mkdirs(self._locate(name))
+
+    def remove(self) -> None:
+        """Delete this folder and its content. Only for scratch folders that the caller has made."""
+        self._fs.delete(self._locate(""), True)
+
     def publish(self, source_path: str, name: str) -> None:
         """Copy a finished file in, so that it becomes the new content of `name` in one step."""
         source = self._hadoop.Path(source_path)

@@ -3,13 +3,20 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanlens.storage.files import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_made_in_block: ContextVar[list[str]] = ContextVar("made_in_block")
+
 
 def _shared_root(spark: SparkSession) -> str:
     named = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
@@ -29,9 +36,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into shared storage, and return them cut off from their lineage.
 
     Unlike a checkpoint, the Parquet files let later steps prune columns and tell the planner their
-    true size. They stay until the checkpoint folder is cleaned.
+    true size. Outside `transient_scratch` they stay until the checkpoint folder is cleaned.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "rows")
+    _made_in_block.get([]).append(path)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def transient_scratch(spark: SparkSession) -> Iterator[None]:
+    """A block whose results go elsewhere: what `materialize` writes in it is removed at its end."""
+    made: list[str] = []
+    outer = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(outer)
+    for path in made:
+        Folder(spark, path).remove()

@@ -134,9 +134,7 @@ def best_spread_found_directly(points, starts=30):
     return best
 
 
-@pytest.mark.parametrize("max_grid_points", [40_000, 10])
-def test_segments_are_tight_and_ordered(spark, medium_dir, tmp_path, monkeypatch, max_grid_points):
-    monkeypatch.setattr(segments, "_MAX_GRID_POINTS", max_grid_points)
+def test_segments_are_tight_and_ordered(spark, medium_dir, tmp_path):
     rows = queries.behaviour_segments(spark, medium_dir, output_dir=tmp_path).collect()
     assert_same_rows([row[:4] for row in rows], defined_rows(medium_dir, "behaviour_profiles"))
 
@@ -147,6 +145,19 @@ def test_segments_are_tight_and_ordered(spark, medium_dir, tmp_path, monkeypatch
     assert column(centres, "account_count", "segment") == np.bincount(labels).tolist()
 
 
+def test_a_large_portfolio_is_segmented_as_tightly_and_in_any_partitioning_alike(spark, tmp_path):
+    points = np.random.default_rng(1).beta([2, 0.5, 0.4], [3, 1, 2], (50_000, 3))
+    profiles = spark.createDataFrame(pd.DataFrame(points, columns=segments.TRAITS))
+    centres = Warehouse(spark, tmp_path).table("models", "segment_centres")
+    few, many = (
+        np.array(sorted(segments.segment_accounts(profiles.repartition(n), centres).collect()))
+        for n in (2, 7)
+    )
+    assert (few == many).all()
+    best_per_point = best_spread_found_directly(points[:3000]) / 3000
+    assert spread(few[:, :3], few[:, 3]) <= 1.1 * best_per_point * len(points)
+
+
 def test_a_rerun_finds_the_same_segments(spark, set_conf, small_dir):
     rows = sorted(queries.behaviour_segments(spark, small_dir).collect())
     set_conf("spark.sql.shuffle.partitions", "3")
