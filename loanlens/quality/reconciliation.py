@@ -133,6 +133,7 @@ def status_conflicts(
         F.when(in_charge_off() & ~status.eqNullSafe("charged_off"), "charge_off_not_booked")
         .when((status == "current") & (days > DELINQUENT_AFTER_DAYS), "arrears_not_shown")
         .when(status.startswith("delinquent") & (days == 0), "cure_not_shown")
+        .when((status == "charged_off") & (days == 0), "charged_off_but_current")
         .when((status == "closed") & (F.col("statement_balance_cad") > 0), "closed_with_balance")
     )
     return (

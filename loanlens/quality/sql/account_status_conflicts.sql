@@ -11,6 +11,7 @@ SELECT account_id, account_status, statement_month, statement_balance_cad, days_
             THEN 'charge_off_not_booked'
         WHEN days_past_due > 30 AND account_status = 'current' THEN 'arrears_not_shown'
         WHEN days_past_due = 0 AND starts_with(account_status, 'delinquent') THEN 'cure_not_shown'
+        WHEN days_past_due = 0 AND account_status = 'charged_off' THEN 'charged_off_but_current'
         WHEN statement_balance_cad > 0 AND account_status = 'closed' THEN 'closed_with_balance'
     END AS "conflict"
 FROM account_master JOIN newest USING (account_id)

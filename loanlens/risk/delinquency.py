@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loanlens.functions.credit import in_charge_off
 from loanlens.functions.dates import months_apart
-from loanlens.functions.numbers import CENT
+from loanlens.functions.numbers import CENT, safe_divide
 from loanlens.marts.latest import account_timeline, in_adjacent_month
 
 
@@ -65,8 +65,10 @@ def cure_curves(spells: DataFrame) -> DataFrame:
     """The chance that `episodes` have cured, or reached charge-off, after each number of months.
 
     First spells and relapses get a curve each. Cure and charge-off compete, so the estimate is
-    Aalen and Johansen's; open and interrupted spells count for as long as they were seen. A spell
-    that was charged off ends in the month of its charge-off, though it may go on reporting.
+    Aalen and Johansen's. A charge-off shows on a month's own statement, so all spells that reach
+    the month are `at_risk` of it, and it ends the spell. A cure shows only on the next statement,
+    so its chance is taken among the spells that were `followed` that far: one that is open or
+    interrupted after this month has not failed to cure.
     """
     outcome = F.col("outcome")
     endings = spells.groupBy(
@@ -81,23 +83,27 @@ def cure_curves(spells: DataFrame) -> DataFrame:
     curve = Window.partitionBy("is_relapse")
     so_far = curve.orderBy("months_past_due")
     at_risk = F.sum("ended").over(curve.orderBy(F.desc("months_past_due")))
-    staying = 1 - (F.col("cured") + F.col("charged_off")) / F.col("at_risk")
-    unresolved = F.product(staying).over(so_far.rowsBetween(Window.unboundedPreceding, -1))
+    charging_off = F.col("charged_off") / F.col("at_risk")
+    curing = (1 - charging_off) * safe_divide("cured", "followed")
+    earlier = so_far.rowsBetween(Window.unboundedPreceding, -1)
+    unresolved = F.product(1 - charging_off - curing).over(earlier)
 
-    def incidence(event: str) -> Column:
-        return F.sum(F.col("unresolved") * F.col(event) / F.col("at_risk")).over(so_far)
+    def incidence(chance: Column) -> Column:
+        return F.sum(F.col("unresolved") * chance).over(so_far)
 
     return (
         endings.withColumn("at_risk", at_risk)
+        .withColumn("followed", F.col("at_risk") - F.col("ended") + F.col("cured"))
         .withColumn("unresolved", F.coalesce(unresolved, F.lit(1.0)))
         .select(
             "is_relapse",
             "months_past_due",
             "at_risk",
+            "followed",
             "cured",
             "charged_off",
-            incidence("cured").alias("cumulative_cure_rate"),
-            incidence("charged_off").alias("cumulative_charge_off_rate"),
+            incidence(curing).alias("cumulative_cure_rate"),
+            incidence(charging_off).alias("cumulative_charge_off_rate"),
         )
     )
 

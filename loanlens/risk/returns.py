@@ -19,6 +19,8 @@ TRAILING_MONTHS = 3
 TRAILING_COLUMNS = ("payments_3m", "returns_3m", "nsf_3m", "settled_3m_cad")
 RECOVERY_DAYS = 30
 
+_BANDS_PER_DOUBLING = 32
+
 
 def _attributable(latest_payments: DataFrame) -> DataFrame:
     return latest_payments.dropna(subset=["account_id", "payment_date"])
@@ -116,23 +118,31 @@ def _recovery_days(payments: DataFrame, within_days: int) -> DataFrame:
 def _recovery_payments(payments: DataFrame, claims: DataFrame) -> DataFrame:
     """For each claimed account, recovery day and amount: the least id among those large enough.
 
-    Going down a day's distinct amounts, the winner is the running minimum of the ids seen.
+    Going down a day's distinct amounts, the winner is the running minimum of the ids seen. Amounts
+    are cut into narrow bands that are swept in parallel, each given the winner of those above it.
     """
     spot = ["account_id", "recovery_day"]
     asked = claims.select(*spot, "amount", F.lit(True).alias("is_claimed"))
-    offered = (
-        payments.where(~F.col("is_returned"))
-        .select("account_id", F.col("day").alias("recovery_day"), "amount", "payment_id")
-        .join(asked.select(*spot), spot, "left_semi")
-    )
+    settled = payments.where(~F.col("is_returned")).withColumnRenamed("day", "recovery_day")
+    offered = lookup_join(settled, asked.select(spot).distinct(), spot, "left_semi")
+    least_id = F.min("payment_id").alias("payment_id")
+    offer = F.when(F.count("payment_id") > 0, F.struct(least_id, "amount"))
     levels = (
         stack([offered, asked])
         .groupBy(*spot, "amount")
-        .agg(F.min("payment_id").alias("payment_id"), F.bool_or("is_claimed").alias("is_claimed"))
+        .agg(offer.alias("offer"), F.bool_or("is_claimed").alias("is_claimed"))
+        .withColumn("band", F.floor(_BANDS_PER_DOUBLING * F.log2("amount")))
+    )
+    downwards = Window.partitionBy(*spot).orderBy(F.desc("band"))
+    higher = downwards.rowsBetween(Window.unboundedPreceding, -1)
+    above = levels.groupBy(*spot, "band").agg(F.min(F.min("offer")).over(higher).alias("above"))
+    within = F.min("offer").over(Window.partitionBy(*spot, "band").orderBy(F.desc("amount")))
+    return (
+        levels.withColumn("within", within)
+        .where("is_claimed")
+        .join(above, [*spot, "band"])
+        .select(*spot, "amount", F.least("within", "above").alias("winner"))
     )
-    offer = F.when(F.col("payment_id").isNotNull(), F.struct("payment_id", "amount"))
-    winner = F.min(offer).over(Window.partitionBy(*spot).orderBy(F.desc("amount")))
-    return levels.withColumn("winner", winner).where("is_claimed").select(*spot, "amount", "winner")
 
 
 def recoveries(latest_payments: DataFrame, within_days: int = RECOVERY_DAYS) -> DataFrame:

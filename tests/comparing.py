@@ -2,6 +2,7 @@
 
 import io
 import math
+import re
 from contextlib import redirect_stdout
 from decimal import Decimal
 from pathlib import Path
@@ -11,6 +12,13 @@ import duckdb
 from loanlens import catalog
 from loanlens.sources.schemas import SCHEMAS
 
+_SYNONYMS = {
+    **dict.fromkeys(["int", "bigint", "hugeint"], "integer"),
+    "varchar": "string",
+    "varchar[]": "array<string>",
+    "timestamp": "timestamp_ntz",
+}
+
 
 def connect(data_dir):
     """An in-process DuckDB that sees the raw tables of a folder under their names."""
@@ -60,10 +68,17 @@ def assert_same_rows(actual, expected):
     assert len(actual) == len(expected)
 
 
+def _kind(data_type):
+    """A type of either engine without its width: sums widen differently, but keep their scale."""
+    name = re.sub(r"decimal\(\d+,", "decimal(", str(data_type).lower())
+    return _SYNONYMS.get(name, name)
+
+
 def assert_matches_sql(frame, connection, sql):
-    """The DataFrame has the columns and the rows that the SQL gives."""
+    """The DataFrame has the columns, the kinds of type and the rows that the SQL gives."""
     expected = connection.sql(sql)
-    assert frame.columns == expected.columns
+    wanted = list(zip(expected.columns, map(_kind, expected.types)))
+    assert [(name, _kind(data_type)) for name, data_type in frame.dtypes] == wanted
     assert_same_rows(frame.collect(), expected.fetchall())
 
 

@@ -14,8 +14,10 @@ pytest.register_assert_rewrite("tests.comparing")
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     conf = {
+        "spark.checkpoint.dir": tmp_path_factory.mktemp("scratch").as_uri(),
+        "spark.sql.warehouse.dir": tmp_path_factory.mktemp("catalog").as_uri(),
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "3g",
         "spark.ui.showConsoleProgress": "false",
@@ -27,6 +29,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_root():
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

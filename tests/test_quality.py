@@ -3,6 +3,7 @@
 from loanlens import Portfolio
 from loanlens.marts import names
 from loanlens.quality import checks
+from loanlens.quality.suite import standard, violations
 from tests.building import account, borrower, portfolio
 
 
@@ -39,3 +40,16 @@ def test_nulls_fail_only_the_check_for_nulls(spark):
     assert [result.failures for result in report.results] == [2, 0, 0, 0, 0]
     assert not report.all_passed
     assert checks.evaluate(suite[1:], book.table).all_passed
+
+
+def test_the_reporting_assertions_find_planted_rows(spark):
+    planted = spark.sql(
+        """SELECT * FROM VALUES
+            ('overpaid', 'current', -0.01, 0), ('no loss', 'charge_off', 0, 0),
+            ('sound', 'charge_off', 0, 0.01), ('unknown', 'charge_off', NULL, NULL)
+        AS t(snapshot_id, dpd_bucket, payment_shortfall_cad, estimated_loss_exposure_cad)"""
+    )
+    assertions = standard(checks.Assertion)
+    found = violations(assertions, lambda _: planted, ["snapshot_id"]).collect()
+    assert dict(found) == {"chargeoff_exposure": "no loss", "no_negative_shortfall": "overpaid"}
+    assert [r.failures for r in checks.evaluate(assertions, lambda _: planted).results] == [1, 1]
