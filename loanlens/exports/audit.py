@@ -90,7 +90,7 @@ def write_extracts(reporting: DataFrame, folder: str) -> DataFrame:
     verify_manifest(manifest, reporting)
     write_csv(manifest.coalesce(1), f"{edition}/manifest")
     delivery.release(edition)
-    return read_csv(spark, f"{edition}/manifest", manifest.schema)
+    return read_csv(spark, f"{delivery.path}/manifest", manifest.schema)
 
 
 def stratified_sample(reporting: DataFrame, size: int = SAMPLE_SIZE) -> DataFrame:

@@ -2,8 +2,9 @@
 
 A submission consists of numbered volumes of bounded size that are written in parallel. Each is a
 complete file: a header record, detail records by account id, and a trailer record with which the
-receiver can prove that nothing was lost. The layouts are this library's own; meeting a particular
-bureau's specification is a matter of other field lists.
+receiver can prove that nothing was lost. The trailer also says how many of the volume's lines were
+withheld, and how many of those because no record could hold them. The layouts are this library's
+own; meeting a particular bureau's specification is a matter of other field lists.
 """
 
 from __future__ import annotations
@@ -14,11 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.exports.fixed_width import Field, Layout
-from loanlens.exports.tradelines import month_delivery
+from loanlens.exports.tradelines import month_folder, set_aside_withheld
 from loanlens.functions.columns import translate_code
 from loanlens.functions.numbers import money_total, or_zero
 from loanlens.operators.joins import stack
 from loanlens.settings import DEFAULTS, Settings
+from loanlens.storage.csv_export import Delivery
 from loanlens.storage.scratch import materialize
 
 RECORD_LENGTH = 200
@@ -35,6 +37,7 @@ _STATUS_CODES = {
     "closed": "CL",
 }
 _OTHER = "XX"
+_MISFIT = "does_not_fit"
 
 HEADER = Layout(
     "H",
@@ -75,6 +78,8 @@ TRAILER = Layout(
         Field("past_due_count", 13, "count"),
         Field("total_balance_cad", 23, "money"),
         Field("total_limit_cad", 23, "money"),
+        Field("withheld_count", 13, "count"),
+        Field("misfit_count", 13, "count"),
     ),
 )
 
@@ -101,21 +106,24 @@ def detail_records(
         }
     )
     encoded = coded.select(*lines.columns, DETAIL.encode().alias("record"))
-    too_wide = F.when(F.col("record").isNull(), "does_not_fit")
+    too_wide = F.when(F.col("record").isNull(), _MISFIT)
     return encoded.withColumn("withheld", F.coalesce("withheld", too_wide))
 
 
-def _frames(details: DataFrame, volumes: int, reporter_id: str, settings: Settings) -> DataFrame:
+def _frames(lines: DataFrame, volumes: int, reporter_id: str, settings: Settings) -> DataFrame:
     """The header and the trailer of each volume, also of one without details."""
-    numbers = details.sparkSession.range(1, volumes + 1, numPartitions=1).toDF("volume")
+    is_reported = F.col("withheld").isNull()
+    numbers = lines.sparkSession.range(1, volumes + 1, numPartitions=1).toDF("volume")
     totals = (
-        stack([details, numbers])
+        stack([lines, numbers])
         .groupBy("volume")
         .agg(
-            F.count("record").alias("detail_count"),
-            F.count_if(F.col("days_past_due") > 0).alias("past_due_count"),
-            money_total("statement_balance_cad").alias("total_balance_cad"),
-            money_total("credit_limit_cad").alias("total_limit_cad"),
+            F.count(F.when(is_reported, F.col("record"))).alias("detail_count"),
+            F.count_if(is_reported & (F.col("days_past_due") > 0)).alias("past_due_count"),
+            money_total("statement_balance_cad", where=is_reported).alias("total_balance_cad"),
+            money_total("credit_limit_cad", where=is_reported).alias("total_limit_cad"),
+            F.count("withheld").alias("withheld_count"),
+            F.count_if(F.col("withheld") == _MISFIT).alias("misfit_count"),
             F.lit(reporter_id).alias("reporter_id"),
             F.lit(settings.report_month).alias("report_month"),
             F.lit(settings.as_of).alias("as_of"),
@@ -134,14 +142,14 @@ def write_submission(
     settings: Settings = DEFAULTS,
     lines_per_volume: int = LINES_PER_VOLUME,
 ) -> str:
-    """Write `detail_records` as the report month's submission, and return the edition's path."""
+    """Write `detail_records` as the report month's submission, and return its folder."""
     records = materialize(records)
-    reportable = records.where(F.col("withheld").isNull())
-    volumes = max(1, ceil(reportable.count() / lines_per_volume))
-    details = reportable.withColumn("volume", F.pmod(F.xxhash64("account_id"), volumes) + 1)
-    frames = _frames(details, volumes, reporter_id, settings)
+    is_reported = F.col("withheld").isNull()
+    volumes = max(1, ceil(records.where(is_reported).count() / lines_per_volume))
+    lines = records.withColumn("volume", F.pmod(F.xxhash64("account_id"), volumes) + 1)
+    details, frames = lines.where(is_reported), _frames(lines, volumes, reporter_id, settings)
 
-    delivery = month_delivery(records.sparkSession, folder, settings)
+    delivery = Delivery(records.sparkSession, month_folder(folder, settings))
     edition = delivery.new_edition()
     sections = "".join(layout.record_type for layout in (HEADER, DETAIL, TRAILER))
     section = F.position(F.substring("record", 1, 1), F.lit(sections))
@@ -151,9 +159,9 @@ def write_submission(
         .sortWithinPartitions("volume", section, "record")
     )
     in_order.write.option("maxRecordsPerFile", 0).partitionBy("volume").text(f"{edition}/volumes")
-    records.where(F.col("withheld").isNotNull()).write.parquet(f"{edition}/withheld")
+    set_aside_withheld(records.drop("record"), folder, settings)
     delivery.release(edition)
-    return edition
+    return delivery.path
 
 
 def read_submission(spark: SparkSession, edition: str) -> DataFrame:

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.functions.credit import ALL_BUCKETS
 from loanlens.functions.dates import months_apart
 from loanlens.settings import DEFAULTS, Settings
-from loanlens.storage.csv_export import Delivery, read_csv, write_csv
-from loanlens.storage.scratch import materialize
+from loanlens.storage.csv_export import deliver_csv
+from loanlens.storage.scratch import materialize, transient_scratch
 
 _FROM_MASTER = (
     "borrower_id",
@@ -77,22 +77,21 @@ def trade_lines(
     )
 
 
-def month_delivery(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> Delivery:
-    """The delivery below `folder` that belongs to the report month."""
-    return Delivery(spark, f"{folder}/{settings.report_month:%Y-%m}")
+def month_folder(folder: str, settings: Settings = DEFAULTS) -> str:
+    """The folder below `folder` that belongs to the report month."""
+    return f"{folder}/{settings.report_month:%Y-%m}"
 
 
-def export_trade_lines(lines: DataFrame, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Write the reportable `lines` as CSV files, and return what the files hold.
+def set_aside_withheld(lines: DataFrame, folder: str, settings: Settings = DEFAULTS) -> None:
+    """Write the withheld `lines` for follow-up, outside the month's folder that is handed over."""
+    withheld = lines.where(F.col("withheld").isNotNull())
+    deliver_csv(withheld, month_folder(f"{folder}/withheld", settings))
 
-    The month's delivery gets `tradelines` and, for follow-up, `withheld`. It replaces any earlier
-    export of that month.
-    """
-    spark, lines = lines.sparkSession, materialize(lines)
-    delivery = month_delivery(spark, folder, settings)
-    edition = delivery.new_edition()
-    reportable = lines.where(F.col("withheld").isNull()).drop("withheld")
-    write_csv(reportable, f"{edition}/tradelines")
-    write_csv(lines.where(F.col("withheld").isNotNull()), f"{edition}/withheld")
-    delivery.release(edition)
-    return read_csv(spark, f"{edition}/tradelines", reportable.schema)
+
+def export_trade_lines(lines: DataFrame, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Make CSV files of the reportable `lines` the month's folder, and return what they hold."""
+    with transient_scratch(lines.sparkSession):
+        lines = materialize(lines)
+        set_aside_withheld(lines, folder, settings)
+        reportable = lines.where(F.col("withheld").isNull()).drop("withheld")
+        return deliver_csv(reportable, month_folder(folder, settings))

@@ -40,25 +40,33 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 class Delivery:
     """A folder that is handed to an outside party, and that a repeated export replaces whole.
 
-    Each export is an edition in a subfolder of its own. It takes the place of the one before only
-    when `release` records it, so nobody can pick up a mix of two editions or half of one.
+    Each export is written as a draft and then renamed to `path`, so a plain listing never shows a
+    mix of two editions or half of one. What was handed over before is a record of what the lender
+    reported, so it moves to the folder `_superseded` beside `path`.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._folder = Folder(spark, path)
+        self.path = str(path).rstrip("/")
+        parent, _, self._name = self.path.rpartition("/")
+        self._parent = Folder(spark, parent)
 
     def new_edition(self) -> str:
         """The path at which to write the next edition."""
-        return self._folder.child(f"edition-{uuid4().hex}")
+        return self._parent.child(f"_drafts/{self._name}-{uuid4().hex}")
 
     def release(self, edition: str) -> None:
-        """Make a completely written edition the current one."""
-        number = len(self._folder.names("releases")) + 1
-        self._folder.create_text(f"releases/{number:06d}.txt", edition.rpartition("/")[2])
-
-    def current(self) -> str:
-        """The path of the edition that was released last."""
-        releases = self._folder.names("releases")
-        if not releases:
-            raise FileNotFoundError(f"nothing has been released at {self._folder.path}")
-        return self._folder.child(self._folder.read_text(f"releases/{releases[-1]}"))
+        """Make a completely written edition the content of `path`."""
+        if self._parent.has(self._name):
+            archive = f"_superseded/{self._name}"
+            self._parent.make(archive)
+            self._parent.move(self._name, f"{archive}/{len(self._parent.names(archive)) + 1:06d}")
+        self._parent.move(f"_drafts/{edition.rpartition('/')[2]}", self._name)
+
+
+def deliver_csv(rows: DataFrame, path: str) -> DataFrame:
+    """Make CSV files of `rows` the whole content of the folder `path`, and read them back."""
+    delivery = Delivery(rows.sparkSession, path)
+    edition = delivery.new_edition()
+    write_csv(rows, edition)
+    delivery.release(edition)
+    return read_csv(rows.sparkSession, delivery.path, rows.schema)

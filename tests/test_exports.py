@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from loanlens import Portfolio
 from loanlens.exports import audit, queries, submission, tradelines
 from loanlens.exports.fixed_width import Field, Layout
-from loanlens.storage.csv_export import Delivery
+from loanlens.storage.csv_export import read_csv
 from tests.building import account, borrower, payment, portfolio, statement, write_tables
 from tests.comparing import assert_same_rows, column, defined_rows
 
@@ -33,10 +33,9 @@ def test_a_repeated_export_replaces_the_month_and_withholds_the_unknown(spark, t
         lines = tradelines.trade_lines(book.latest_statements, book.account_master)
         tradelines.export_trade_lines(lines, tmp_path)
 
-    edition = Delivery(spark, tmp_path / "2025-12").current()
-    (line,) = csv_records(f"{edition}/tradelines")
+    (line,) = csv_records(tmp_path / "2025-12")
     assert line["payment_history"] == "2" + "-" * 22 + "U"
-    withheld = {r["account_id"]: r["withheld"] for r in csv_records(f"{edition}/withheld")}
+    withheld = {r["account_id"]: r["withheld"] for r in csv_records(tmp_path / "withheld/2025-12")}
     assert withheld == {"A2": "unknown_borrower", "A3": "unknown_account"}
 
 
@@ -73,7 +72,8 @@ def test_every_volume_proves_itself_and_no_trade_line_is_lost(spark, awkward_dir
     compared = ["account_id", "opened_at", "high_balance_cad", "days_past_due", "payment_history"]
     written = submission.read_submission(spark, edition).where("record_type = 'D'")
     decoded = written.select(submission.DETAIL.decode("record")).select(compared)
-    misfits = spark.read.parquet(f"{edition}/withheld").where("withheld = 'does_not_fit'")
+    withheld = read_csv(spark, f"{tmp_path}/withheld/2025-12", lines.schema)
+    misfits = withheld.where("withheld = 'does_not_fit'")
     found = decoded.collect() + misfits.select(compared).collect()
     assert_same_rows(found, defined_rows(awkward_dir, "bureau_tradeline_export", *compared))
 
@@ -93,6 +93,16 @@ def test_a_submission_reports_the_settled_payments(spark, tmp_path):
     assert (detail.province, detail.product, detail.status) == ("ON", "CL", "OK")
 
 
+def test_the_trailer_counts_the_lines_that_were_left_out(spark, tmp_path):
+    keys = ["A1", "A" * 40, "unknown"]
+    statements = [statement("2025-12", key) for key in keys]
+    write_tables(tmp_path, raw_accounts=map(account, keys[:2]), raw_monthly_balances=statements)
+    records = queries.bureau_submission_file(spark, str(tmp_path)).where("record_type = 'T'")
+    trailer = records.select(submission.TRAILER.decode("record")).first()
+    assert (trailer.detail_count, trailer.total_balance_cad) == (1, 100)
+    assert (trailer.withheld_count, trailer.misfit_count) == (2, 1)
+
+
 def test_each_province_code_gets_a_folder_of_its_own(spark, tmp_path):
     codes = {f"K{n}": code for n, code in enumerate(["ON", "ON ", "", None, "../É"])}
     data_dir = write_tables(
@@ -102,7 +112,7 @@ def test_each_province_code_gets_a_folder_of_its_own(spark, tmp_path):
         raw_monthly_balances=[statement(account_id=key) for key in codes],
     )
     queries.audit_extract(spark, data_dir, output_dir=tmp_path)
-    edition = Path(Delivery(spark, tmp_path / "exports" / "audit").current())
+    edition = tmp_path / "exports" / "audit"
     assert len(list(edition.glob("extracts/report_year=2025/province=*"))) == len(codes)
     assert len(csv_records(edition / "manifest")) == len(codes)
     (record,) = csv_records(edition / "extracts/report_year=2025/province=ON")
@@ -118,5 +128,5 @@ def test_files_that_do_not_add_up_get_no_manifest(spark, tmp_path, monkeypatch):
 
     monkeypatch.setattr(audit, "write_csv", lose_a_row)
     with pytest.raises(audit.ControlTotalError):
-        audit.write_extracts(reporting, tmp_path)
-    assert not list(tmp_path.glob("*/manifest")) and not (tmp_path / "releases").exists()
+        audit.write_extracts(reporting, tmp_path / "audit")
+    assert not list(tmp_path.rglob("manifest")) and not (tmp_path / "audit").exists()
