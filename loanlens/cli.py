@@ -7,8 +7,9 @@ import inspect
 from collections.abc import Sequence
 
 from loanlens import catalog
+from loanlens.functions.dates import in_utc
 from loanlens.marts.portfolio import Portfolio
-from loanlens.plans.build import build, build_from_csv, check_stored, select_tables
+from loanlens.plans.build import build, build_from_csv, check_stored
 from loanlens.quality.checks import CheckReport
 from loanlens.session import open_session
 from loanlens.settings import DEFAULTS, Settings
@@ -39,7 +40,8 @@ _STREAMS = {
 
 def _settings(arguments: argparse.Namespace) -> Settings:
     assignments = (assignment.partition("=") for assignment in arguments.set)
-    return DEFAULTS.overridden({name: value for name, _, value in assignments})
+    today = {"as_of": in_utc().date()}
+    return DEFAULTS.overridden(today | {name: value for name, _, value in assignments})
 
 
 def _verdict(report: CheckReport) -> int:
@@ -65,9 +67,10 @@ def _load(arguments: argparse.Namespace) -> int:
 def _build(arguments: argparse.Namespace) -> int:
     settings = _settings(arguments)
     options = {
-        "select": select_tables(arguments.select),
+        "select": arguments.select,
         "full_refresh": arguments.full_refresh,
         "apply_corrections": arguments.apply_corrections,
+        "publish": arguments.publish,
     }
     spark = open_session(arguments.master)
     if arguments.csv:
@@ -131,6 +134,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--select", nargs="+", metavar="NAME", help="only these tables or layers")
     command.add_argument("--full-refresh", action="store_true", help="rebuild instead of merging")
     command.add_argument("--apply-corrections", action="store_true", help="use restated statements")
+    command.add_argument("--publish", action="store_true", help="name the tables in the catalog")
     command.set_defaults(run=_build)
 
     command = commands.add_parser("check", parents=[common], help="check what has been built")

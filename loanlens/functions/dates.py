@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,6 +11,17 @@ MICROS_PER_SECOND = 1_000_000
 MICROS_PER_HOUR = 3600 * MICROS_PER_SECOND
 
 
+def in_utc(moment: datetime | None = None) -> datetime:
+    """A moment, by default the present one, in UTC without a zone. One without a zone is UTC."""
+    moment = moment or datetime.now(timezone.utc)
+    return moment.astimezone(timezone.utc).replace(tzinfo=None) if moment.tzinfo else moment
+
+
+def zoneless(moment: datetime) -> Column:
+    """A moment as a literal that compares with arrival stamps."""
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+
+
 def month_index(day: Column | str) -> Column:
     """A running number for the calendar month, so that consecutive months differ by one."""
     return F.year(day) * 12 + F.month(day) - 1

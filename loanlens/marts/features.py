@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,8 +14,7 @@ from loanlens.functions.numbers import MONEY_TOTAL, money_total, or_zero
 from loanlens.marts.staging import STATEMENT_FIGURES, statement_flags
 from loanlens.operators.joins import stack
 from loanlens.operators.previous_row import with_previous, with_previous_in_slices
-from loanlens.operators.ranking import greatest_per
-from loanlens.operators.skew import hot_key_test
+from loanlens.operators.skew import hot_keys
 from loanlens.settings import DEFAULTS, Settings
 from loanlens.storage.scratch import materialize
 
@@ -46,10 +45,10 @@ FEATURE_COLUMNS = (
     "utilization_delta_mom",
 )
 
-_STATEMENT_ORDER = ("snapshot_month", "balance_id", *STATEMENT_FIGURES)
+STATEMENT_ORDER = ("snapshot_month", "balance_id", *STATEMENT_FIGURES)
 _COMPARED = ("days_past_due", "utilization_rate")
 _PAYMENT_TOTALS = ("settled_amount", "return_count", "nsf_trailing_3m")
-_TRAILING_PAYMENT_MONTHS = 3
+TRAILING_PAYMENT_MONTHS = 3
 
 
 def monthly_payment_totals(payments: DataFrame) -> DataFrame:
@@ -62,6 +61,15 @@ def monthly_payment_totals(payments: DataFrame) -> DataFrame:
     )
 
 
+def combine_payment_totals(parts: DataFrame) -> DataFrame:
+    """Add up `monthly_payment_totals` that were taken over different payments."""
+    counts = ("return_count", "nsf_count", "total_payment_attempts")
+    return parts.groupBy("account_id", "payment_month").agg(
+        money_total("settled_amount").alias("settled_amount"),
+        *[F.sum(name).alias(name) for name in counts],
+    )
+
+
 def with_trailing_nsf(totals: DataFrame) -> DataFrame:
     """Add `nsf_trailing_3m` to monthly totals.
 
@@ -71,7 +79,7 @@ def with_trailing_nsf(totals: DataFrame) -> DataFrame:
     recent = (
         Window.partitionBy("account_id")
         .orderBy(F.asc_nulls_last("payment_month"))
-        .rowsBetween(1 - _TRAILING_PAYMENT_MONTHS, Window.currentRow)
+        .rowsBetween(1 - TRAILING_PAYMENT_MONTHS, Window.currentRow)
     )
     return totals.withColumn("nsf_trailing_3m", F.sum("nsf_count").over(recent))
 
@@ -106,9 +114,20 @@ def _movement(settings: Settings) -> dict[str, Column]:
     }
 
 
-def _match_ordinary(
-    figures: DataFrame, accounts: DataFrame, payments: DataFrame, with_movement: bool
-) -> DataFrame:
+def _with_month(rows: DataFrame, accounts: DataFrame, payments: DataFrame) -> DataFrame:
+    """Join statements to their month's payments and their account, in a form that Spark can split.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle.
+    """
+    return (
+        rows.withColumn("payment_month", month_start("snapshot_month"))
+        .join(payments.hint("rebalance"), ["account_id", "payment_month"], "left")
+        .drop("payment_month")
+        .join(accounts, "account_id")
+    )
+
+
+def _match_ordinary(figures: DataFrame, accounts: DataFrame, payments: DataFrame) -> DataFrame:
     """Bring each account's rows together once, for the lag and for both joins.
 
     The lag leaves statements sorted by account, so merge joins come without further shuffles or
@@ -118,32 +137,34 @@ def _match_ordinary(
     calendars = payments.groupBy("account_id").agg(
         F.map_from_entries(F.collect_list(F.struct("payment_month", "paid"))).alias("calendar")
     )
-    if with_movement:
-        figures = with_previous(figures, ["account_id"], _STATEMENT_ORDER, _COMPARED)
     return (
-        figures.join(calendars.hint("merge"), "account_id", "left")
+        with_previous(figures, ["account_id"], STATEMENT_ORDER, _COMPARED)
+        .join(calendars.hint("merge"), "account_id", "left")
         .withColumn("paid", F.col("calendar")[month_start("snapshot_month")])
         .drop("calendar")
         .join(accounts.hint("merge"), "account_id")
     )
 
 
-def _match_hot(
-    figures: DataFrame, accounts: DataFrame, payments: DataFrame, with_movement: bool
-) -> DataFrame:
+def _match_hot(figures: DataFrame, accounts: DataFrame, payments: DataFrame) -> DataFrame:
     """The rows of `_match_ordinary`, for accounts that must not be brought into one task.
 
     Their account rows and payment totals are normally a handful. They are written down so that
     Spark knows their size: it broadcasts them if they are few, and otherwise splits the join.
     """
-    if with_movement:
-        figures = with_previous_in_slices(figures, ["account_id"], _STATEMENT_ORDER, _COMPARED)
-    return (
-        figures.withColumn("payment_month", month_start("snapshot_month"))
-        .join(materialize(payments), ["account_id", "payment_month"], "left")
-        .drop("payment_month")
-        .join(materialize(accounts), "account_id")
-    )
+    lagged = with_previous_in_slices(figures, ["account_id"], STATEMENT_ORDER, _COMPARED)
+    return _with_month(lagged, materialize(accounts), materialize(payments))
+
+
+def _match_in_order(inputs: Sequence[DataFrame], hot_key_rows: int) -> DataFrame:
+    """Match figures, accounts and payments, and give each statement its `previous` one."""
+    account_ids = stack(rows.select("account_id") for rows in inputs[:2])
+    hot = hot_keys(account_ids, "account_id", hot_key_rows)
+    if hot is None:
+        return _match_ordinary(*inputs)
+    ordinary = _match_ordinary(*(rows.join(hot, "account_id", "left_anti") for rows in inputs))
+    split = _match_hot(*(rows.join(hot, "account_id", "left_semi") for rows in inputs))
+    return ordinary.unionByName(split)
 
 
 def describe_statements(
@@ -153,40 +174,25 @@ def describe_statements(
     settings: Settings = DEFAULTS,
     *,
     with_movement: bool = True,
-    since: date | None = None,
 ) -> DataFrame:
     """Pair staged statements with the rows of `accounts`, and add the behaviour signals.
 
     `accounts` holds `account_id` and whichever attributes the caller wants on the result.
     `payment_months` is the result of `with_trailing_nsf`. Statements of unknown accounts drop
-    out, and repeated rows on either side multiply. Only `with_movement` is each statement compared
-    with the one before it. With `since`, only statements from that day on are described, and the
-    history before it shrinks to each account's last statement ahead of the shuffle.
+    out, and repeated rows on either side multiply.
 
-    Statements are shuffled once, and only their figures travel; flags and labels are derived again
-    afterwards. Accounts with very many rows are found first and take a path of their own.
+    Only `with_movement` is each statement compared with the one before it. Statements are then
+    shuffled once, after a sample has found the accounts so large that they need a path of their
+    own. Only figures travel; flags and labels are derived again afterwards.
     """
-    figures = statements.select("account_id", *_STATEMENT_ORDER)
+    figures = statements.select("account_id", *STATEMENT_ORDER)
     payments = payment_months.dropna(subset="payment_month").select(
         "account_id", "payment_month", F.struct(*_PAYMENT_TOTALS).alias("paid")
     )
-    is_wanted = F.lit(True) if since is None else F.col("snapshot_month") >= since
-    account_ids = stack(rows.select("account_id") for rows in (figures.where(is_wanted), accounts))
-    is_hot = hot_key_test(account_ids, "account_id", settings.hot_key_rows)
-    if since is not None:
-        last_before = greatest_per(figures.where(~is_wanted), ["account_id"], _STATEMENT_ORDER)
-        figures = figures.where(is_wanted).unionByName(last_before)
-        payments = payments.where(F.col("payment_month") >= since.replace(day=1))
-
-    inputs = (figures, accounts, payments)
-    if is_hot is None:
-        matched = _match_ordinary(*inputs, with_movement)
-    else:
-        ordinary = _match_ordinary(*(rows.where(~is_hot) for rows in inputs), with_movement)
-        hot = _match_hot(*(rows.where(is_hot) for rows in inputs), with_movement)
-        matched = ordinary.unionByName(hot)
-    movement = _movement(settings) if with_movement else {}
-    return matched.where(is_wanted).withColumns(_own_signals(settings) | movement)
+    if not with_movement:
+        return _with_month(figures, accounts, payments).withColumns(_own_signals(settings))
+    matched = _match_in_order([figures, accounts, payments], settings.hot_key_rows)
+    return matched.withColumns(_own_signals(settings) | _movement(settings))
 
 
 def risk_features(

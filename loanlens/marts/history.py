@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanlens.functions.dates import zoneless
 from loanlens.operators.ranking import greatest_per
 from loanlens.operators.versions import track_versions
 
@@ -40,6 +41,15 @@ def profile_versions(
     return track_versions(profiles, dates, "borrower_id", TRACKED, open_versions)
 
 
+def snapshot_versions(
+    borrowers: DataFrame, taken_at: datetime, open_versions: DataFrame | None = None
+) -> DataFrame:
+    """The same for the staged borrower feed at one moment. A borrower's last delivery counts."""
+    winners = greatest_per(borrowers, ["borrower_id"], ["received_at", *_RANKING])
+    profiles = winners.select(*PROFILE_COLUMNS, zoneless(taken_at).alias("extract_date"))
+    return track_versions(profiles, [taken_at], "borrower_id", TRACKED, open_versions)
+
+
 def valid_on(day: Column) -> Column:
     """Whether a version applies on `day`: from `valid_from` up to but excluding `valid_to`."""
     return (F.col("valid_from") <= day) & (F.col("valid_to").isNull() | (day < F.col("valid_to")))

@@ -7,4 +7,5 @@ PAYMENTS = "stg_payments"
 REPORTING = "credit_reporting_monthly"
 SUMMARY = "portfolio_risk_summary"
 HISTORY = "borrower_profile_history"
+SNAPSHOTS = "borrower_snapshots"
 RISK_BANDS = "risk_bands"

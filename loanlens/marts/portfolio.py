@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
-from datetime import date
+from datetime import date, datetime, time
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,13 +44,13 @@ class Portfolio:
     Attributes:
         feeds: The raw tables.
         settings: The as-of date and the credit policy.
-        known_by: If set, statements and payments received after that day are not seen.
+        known_by: If set, statements and payments received after that moment are not seen.
         apply_corrections: Whether restated statements take the place of the original ones.
     """
 
     feeds: Feeds
     settings: Settings = DEFAULTS
-    known_by: date | None = None
+    known_by: datetime | None = None
     apply_corrections: bool = False
 
     @classmethod
@@ -60,13 +60,15 @@ class Portfolio:
 
     def as_known_on(self, day: date) -> Portfolio:
         """The portfolio as a run at the end of `day` saw it."""
-        return replace(self, settings=replace(self.settings, as_of=day), known_by=day)
+        settings = replace(self.settings, as_of=day)
+        return replace(self, settings=settings, known_by=datetime.combine(day, time.max))
 
     def corrected(self) -> Portfolio:
         """The portfolio with the balance corrections applied."""
         return replace(self, apply_corrections=True)
 
-    def _known(self, feed: str) -> DataFrame:
+    def known(self, feed: str) -> DataFrame:
+        """The raw rows of a feed that have arrived."""
         rows = self.feeds[feed]
         return received_by(rows, self.known_by) if self.known_by else rows
 
@@ -83,7 +85,7 @@ class Portfolio:
     @cached_property
     def statements(self) -> DataFrame:
         """Staged monthly statements."""
-        staged = staging.stage_statements(self._known("raw_monthly_balances"), self.settings)
+        staged = staging.stage_statements(self.known("raw_monthly_balances"), self.settings)
         if self.apply_corrections:
             return corrections.corrected_statements(staged, self.corrections)
         return staged
@@ -91,12 +93,12 @@ class Portfolio:
     @cached_property
     def corrections(self) -> DataFrame:
         """Staged corrections of statements."""
-        return staging.stage_statements(self._known("raw_balance_corrections"), self.settings)
+        return staging.stage_statements(self.known("raw_balance_corrections"), self.settings)
 
     @cached_property
     def payments(self) -> DataFrame:
         """Staged payments."""
-        return staging.stage_payments(self._known("raw_payments"))
+        return staging.stage_payments(self.known("raw_payments"))
 
     @cached_property
     def borrower_extracts(self) -> DataFrame:
@@ -143,10 +145,6 @@ class Portfolio:
         """The reporting rows without the columns that need each account's history in order."""
         return self._reporting(with_movement=False)
 
-    def reporting_since(self, first_day: date) -> DataFrame:
-        """The reporting rows dated `first_day` or later. They still reflect all history."""
-        return self._reporting(since=first_day)
-
     def _reporting(self, **options) -> DataFrame:
         inputs = self.statements, self.reportable_accounts, self.payment_months
         described = features.describe_statements(*inputs, self.settings, **options)

@@ -73,9 +73,13 @@ def vintage_curve(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 
 
 def rolling_lookback(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    days: int | None = None,
+    date_column: str = "payment_date",
 ) -> DataFrame:
-    """The payments dated inside the reporting look-back or after it."""
+    """The payments dated inside the look-back or after it; no or zero `days` mean the usual 90."""
     payments = Portfolio.open(spark, data_dir, settings).payments
-    recent = within_lookback(payments, "payment_date", settings.as_of, settings.lookback_days)
+    recent = within_lookback(payments, date_column, settings.as_of, days or settings.lookback_days)
     return recent.select(*FEED_COLUMNS["raw_payments"])

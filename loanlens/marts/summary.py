@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from loanlens.functions.columns import named
@@ -34,13 +34,17 @@ def _distinct_accounts(rows: DataFrame) -> DataFrame:
     )
 
 
+def summary_groups(reporting: DataFrame) -> GroupedData:
+    """The reporting rows behind each row of the summary."""
+    return reporting.where(F.col("product_type").isNotNull()).groupBy(*_BOOK, "dpd_bucket")
+
+
 def portfolio_risk_summary(reporting: DataFrame) -> DataFrame:
     """Volumes, roll counts, payment behaviour and losses by month, product and bucket.
 
     Each bucket is also set against its product's whole book in that month. Rows without a
     product belong to no book and are left out.
     """
-    rows = reporting.where(F.col("product_type").isNotNull())
     size = F.count("*")
     direction = F.col("roll_direction")
     rate = F.col("utilization_rate")
@@ -59,13 +63,11 @@ def portfolio_risk_summary(reporting: DataFrame) -> DataFrame:
         "total_payment_shortfall_cad": money_sum("payment_shortfall_cad"),
         "thin_file_account_count": F.count_if("is_thin_file"),
     }
-    buckets = rows.groupBy(*_BOOK, "dpd_bucket").agg(
-        *named(measures)
-    )
+    buckets = summary_groups(reporting).agg(*named(measures))
 
     accounts = F.col("accounts_in")[F.col("dpd_bucket")]
     book_balance = F.sum("total_balance_cad").over(Window.partitionBy(*_BOOK)).cast(MONEY_TOTAL)
-    return buckets.join(_distinct_accounts(rows), _BOOK).select(
+    return buckets.join(_distinct_accounts(reporting), _BOOK).select(
         *_BOOK,
         "dpd_bucket",
         accounts.alias("account_count"),

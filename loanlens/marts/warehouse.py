@@ -21,6 +21,7 @@ LAYERS = {
     names.REPORTING: "marts",
     names.SUMMARY: "marts",
     names.HISTORY: "snapshots",
+    names.SNAPSHOTS: "snapshots",
 }
 
 
@@ -52,6 +53,10 @@ class Warehouse:
         """Borrower versions, with open and closed ones apart so that closed ones never move."""
         return self.table("snapshots", names.HISTORY, partition_by="is_current")
 
+    def borrower_snapshots(self) -> StoredTable:
+        """The same for the versions that runs saw in the borrower feed, by their start times."""
+        return self.table("snapshots", names.SNAPSHOTS, partition_by="is_current")
+
     def check_results(self) -> StoredTable:
         """The outcome of each check in each build."""
         return self.table("quality", "check_results")

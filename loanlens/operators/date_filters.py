@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanlens.functions.dates import zoneless
 from loanlens.settings import DEFAULTS
 
 
@@ -30,9 +31,9 @@ def since_newest_stored(
     return rows if first_day is None else rows.where(F.col(column) >= first_day)
 
 
-def received_by(rows: DataFrame, day: date) -> DataFrame:
-    """Rows whose `received_at` is no later than the end of `day`."""
-    return rows.where(F.col("received_at") < F.date_add(F.lit(day), 1).cast("timestamp_ntz"))
+def received_by(rows: DataFrame, moment: datetime) -> DataFrame:
+    """Rows whose `received_at` is no later than `moment`."""
+    return rows.where(F.col("received_at") <= zoneless(moment))
 
 
 def last_periods(trend: DataFrame, column: str, count: int) -> DataFrame:

@@ -8,8 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key filter has at most this many 64-bit words. With ten million keys it lets 5% of others pass.
-_FILTER_WORDS = 2**20
+MAX_BROADCAST_BYTES = 32 << 20
 
 
 def lookup_join(
@@ -34,21 +33,14 @@ def lookup_join(
     return rows.join(lookup.withColumnsRenamed(renamed), conditions, how).drop(*renamed.values())
 
 
-def thin_out(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Every row whose `keys` occur in `wanted` and few others, found without shuffling `rows`.
+def broadcast_if_few(stored_keys: DataFrame) -> DataFrame:
+    """A stored table of nothing but keys, marked for broadcast if its measured size allows.
 
-    This goes before an exact join of a long history with a batch. The batch's keys are folded into
-    a Bloom filter whose size has a fixed bound, so it can always be broadcast; a very large batch
-    merely lets more rows through.
+    A long history can then be filtered by it without a shuffle. Beyond that size it is joined as
+    any other table.
     """
-    hashed, one = F.xxhash64(*keys), F.lit(1).cast("long")
-    word = F.pmod(F.shiftright(hashed, 18), _FILTER_WORDS)
-    places = [F.pmod(F.shiftright(hashed, shift), 64).cast("int") for shift in (0, 6, 12)]
-    first, second, third = (F.call_function("shiftleft", one, place) for place in places)
-    mask = first.bitwiseOR(second).bitwiseOR(third)
-    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
-    may_be_wanted = (word == F.col("_word")) & (mask.bitwiseAND(F.col("_bits")) == mask)
-    return rows.join(F.broadcast(words), may_be_wanted, "left_semi")
+    size = stored_keys.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(stored_keys) if size <= MAX_BROADCAST_BYTES else stored_keys
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

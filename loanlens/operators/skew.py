@@ -2,26 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_LISTED_KEYS = 1000
+from loanlens.operators.joins import broadcast_if_few
+from loanlens.storage.scratch import materialize
+
 _SAMPLES_PER_HOT_KEY = 200
 
 
-def hot_key_test(rows: DataFrame, key: str, min_rows: int) -> Column | None:
-    """A test for the values of a non-null `key` with about `min_rows` rows or more, if any.
+def hot_keys(rows: DataFrame, key: str, min_rows: int) -> DataFrame | None:
+    """A table of the values of `key` with about `min_rows` rows or more; None if there are none.
 
     Sizes are estimated from a thin sample of the key column. The answer only chooses between two
-    plans that give the same result, so an estimate is enough. When there are too many hot keys to
-    list, the test is true for every row.
+    plans that give the same result, so an estimate is enough.
     """
     fraction = min(1.0, _SAMPLES_PER_HOT_KEY / min_rows)
     sizes = rows.select(key).sample(fraction=fraction, seed=0).groupBy(key).count()
-    heavy = sizes.where(F.col("count") >= min_rows * fraction)
-    hot = [row[key] for row in heavy.orderBy(F.desc("count")).take(MAX_LISTED_KEYS + 1)]
-    if not hot:
-        return None
-    if len(hot) > MAX_LISTED_KEYS:
-        return F.lit(True)
-    return F.col(key).isin(hot)
+    heavy = sizes.where(F.col("count") >= min_rows * fraction).select(key)
+    return None if heavy.isEmpty() else broadcast_if_few(materialize(heavy))

@@ -7,6 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 
 def track_versions(
@@ -21,12 +22,13 @@ def track_versions(
     `extracts` has one row per key and `extract_date`, and `extract_dates` lists those dates. A
     version ends on the first date on which its key is missing or differs in a `tracked` column,
     and keeps the other values it began with. `open_versions` from earlier extracts are continued
-    or closed, and are part of the result.
+    or closed, and are part of the result. The dates may also be timestamps without a zone.
 
     Any number of extracts takes one shuffle, in which a key has at most one row per extract.
     """
     attributes = [name for name in extracts.columns if name != "extract_date"]
-    calendar = F.lit(sorted(extract_dates)).cast("array<date>")
+    times = F.lit([moment.isoformat() for moment in sorted(extract_dates)])
+    calendar = times.cast(ArrayType(extracts.schema["extract_date"].dataType))
     sightings = extracts.select(
         *attributes,
         F.col("extract_date").alias("valid_from"),

@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.functions.numbers import MONEY_TOTAL, money_sum
+from loanlens.functions.dates import in_utc
 from loanlens.marts import names
+from loanlens.marts.controls import control_figures
 from loanlens.marts.history import extract_dates
 from loanlens.marts.portfolio import Portfolio
 from loanlens.marts.warehouse import LAYERS, Warehouse, new_run_id
 from loanlens.operators.joins import stack
-from loanlens.plans.history_runs import apply_extracts
+from loanlens.plans.history_runs import apply_extracts, require_later_start, take_snapshot
+from loanlens.plans.publishing import publish_tables
 from loanlens.plans.reporting_runs import update_reporting
 from loanlens.plans.summary_runs import rebuild_summary
 from loanlens.quality.checks import Check, CheckReport, evaluate
@@ -27,15 +30,6 @@ from loanlens.sources.schemas import FEED_COLUMNS
 
 _EXTRACTS = "raw_borrower_extracts"
 
-# The amount whose sum lets a table be tied out against its source.
-_CONTROL_AMOUNTS = {
-    names.ACCOUNTS: "credit_limit_cad",
-    names.STATEMENTS: "statement_balance_cad",
-    names.PAYMENTS: "payment_amount_cad",
-    names.REPORTING: "statement_balance_cad",
-    names.SUMMARY: "total_balance_cad",
-}
-
 
 @dataclass(frozen=True)
 class BuildResult:
@@ -50,13 +44,10 @@ class BuildResult:
         failed = Counter(result.table_name for result in self.checks.failed)
 
         def measure(name: str) -> DataFrame:
-            amount = _CONTROL_AMOUNTS.get(name)
-            total = money_sum(amount) if amount else F.lit(None).cast(MONEY_TOTAL)
             return self.tables[name].agg(
                 F.lit(name).alias("table_name"),
                 F.lit(LAYERS[name]).alias("layer"),
-                F.count("*").alias("row_count"),
-                total.alias("control_total_cad"),
+                *control_figures(name),
                 F.lit(failed[name]).cast("long").alias("failed_checks"),
             )
 
@@ -72,7 +63,7 @@ def select_tables(selection: Iterable[str] | None = None) -> list[str]:
     return [name for name, layer in LAYERS.items() if name in wanted or layer in wanted]
 
 
-def _inputs_of(tables: Iterable[str], feeds: Feeds) -> list[str]:
+def _inputs_of(tables: Iterable[str]) -> list[str]:
     reads = {
         names.BORROWERS: ["raw_borrowers"],
         names.ACCOUNTS: ["raw_accounts"],
@@ -80,47 +71,48 @@ def _inputs_of(tables: Iterable[str], feeds: Feeds) -> list[str]:
         names.PAYMENTS: ["raw_payments"],
         names.REPORTING: [*FEED_COLUMNS, names.RISK_BANDS],
         names.SUMMARY: [],
-        names.HISTORY: [_EXTRACTS if _EXTRACTS in feeds else "raw_borrowers"],
+        names.HISTORY: [_EXTRACTS],
+        names.SNAPSHOTS: ["raw_borrowers"],
     }
     return sorted({feed for table in tables for feed in reads[table]})
 
 
-def _update_history(warehouse: Warehouse, portfolio: Portfolio, run_id: str) -> None:
-    """Apply the new extracts. A lender without extracts has its present borrowers recorded."""
-    if _EXTRACTS in portfolio.feeds:
-        extracts, dates = portfolio.borrower_extracts, extract_dates(portfolio.feeds[_EXTRACTS])
-    else:
-        dates = [portfolio.settings.as_of]
-        extracts = portfolio.borrowers.withColumn("extract_date", F.lit(dates[0]))
-    apply_extracts(warehouse.borrower_history(), extracts, dates, run_id)
-
-
 def build(
     feeds: Feeds,
     output_dir: str,
     settings: Settings = DEFAULTS,
     *,
+    started_at: datetime | None = None,
     select: Iterable[str] | None = None,
     full_refresh: bool = False,
     apply_corrections: bool = False,
+    publish: bool = False,
     checks: Sequence[Check] = STANDARD_CHECKS,
 ) -> BuildResult:
     """Build the `select`ed tables or layers, by default all, into `output_dir`.
 
     Staged tables are views; the others are stored under their layer. The reporting table is
     merged incrementally unless it is new or `full_refresh` is set. Tables that are not selected
-    are left as they are. Every built table is registered in the session under its name. With
+    are left as they are, and the history of extracts is left out for a lender who has none. With
     `apply_corrections`, restated statements take the place of the original ones.
 
+    The borrower snapshot is dated now, or `started_at`; then statements and payments that arrived
+    later are not seen. Every built table is registered in the session under its name, and with
+    `publish` also as `<layer>.<name>` for all sessions of the catalog.
+
     The `checks` that concern only built tables run last and are recorded. Their failures undo
     nothing: the caller decides what to make of `BuildResult.checks`.
     """
-    selected = select_tables(select)
-    inputs = _inputs_of(selected, feeds)
-    feeds.require([*inputs, "raw_balance_corrections"] if apply_corrections else inputs)
-    portfolio = Portfolio(feeds, settings, apply_corrections=apply_corrections)
+    asked, known_by = list(select or ()), started_at and in_utc(started_at)
+    has_history = _EXTRACTS in feeds or names.HISTORY in asked
+    selected = [name for name in select_tables(asked) if name != names.HISTORY or has_history]
+    corrections = ["raw_balance_corrections"] if apply_corrections else []
+    inputs = feeds.require(_inputs_of(selected) + corrections)
+    portfolio = Portfolio(feeds.with_frames(**inputs), settings, known_by, apply_corrections)
     warehouse = Warehouse(feeds.spark, output_dir)
-    run_id = new_run_id()
+    run_id, started_at = new_run_id(), in_utc(known_by)
+    if names.SNAPSHOTS in selected:
+        require_later_start(warehouse.borrower_snapshots(), started_at)
 
     tables = {name: portfolio.table(name) for name in selected if LAYERS[name] == "staging"}
     if names.REPORTING in selected:
@@ -131,17 +123,46 @@ def build(
         rebuild_summary(warehouse, run_id)
         tables[names.SUMMARY] = warehouse.summary().read()
     if names.HISTORY in selected:
-        _update_history(warehouse, portfolio, run_id)
+        dates = extract_dates(inputs[_EXTRACTS])
+        apply_extracts(warehouse.borrower_history(), portfolio.borrower_extracts, dates, run_id)
         tables[names.HISTORY] = warehouse.borrower_history().read()
+    if names.SNAPSHOTS in selected:
+        take_snapshot(warehouse.borrower_snapshots(), portfolio.borrowers, started_at, run_id)
+        tables[names.SNAPSHOTS] = warehouse.borrower_snapshots().read()
     for name, table in tables.items():
         table.createOrReplaceTempView(name)
+    if publish:
+        publish_tables(warehouse, portfolio, [*tables, *inputs.keys() & {names.RISK_BANDS}])
+    return BuildResult(run_id, tables, record_checks(warehouse, inputs | tables, run_id, checks))
 
-    checkable = {**{name: feeds[name] for name in inputs}, **tables}
-    report = evaluate([check for check in checks if check.tables <= set(checkable)], checkable.get)
+
+def record_checks(
+    warehouse: Warehouse,
+    tables: Mapping[str, DataFrame],
+    run_id: str,
+    checks: Sequence[Check] = STANDARD_CHECKS,
+) -> CheckReport:
+    """Run those of the `checks` that concern only `tables`, and store their outcome."""
+    report = evaluate([check for check in checks if check.tables <= set(tables)], tables.get)
     if report.results:
-        outcome = report.to_frame(feeds.spark).withColumn("run_id", F.lit(run_id))
+        outcome = report.to_frame(warehouse.spark).withColumn("run_id", F.lit(run_id))
         warehouse.check_results().append(outcome.coalesce(1))
-    return BuildResult(run_id, tables, report)
+    return report
+
+
+def scheduled_run(
+    feeds: Feeds,
+    output_dir: str,
+    settings: Settings = DEFAULTS,
+    *,
+    started_at: datetime | None = None,
+    as_of: date | None = None,
+    **options,
+) -> BuildResult:
+    """The `build` as a scheduler calls it: by default started now, and as of that UTC day."""
+    started_at = in_utc(started_at)
+    dated = replace(settings, as_of=as_of or started_at.date())
+    return build(feeds, output_dir, dated, started_at=started_at, **options)
 
 
 def check_stored(
@@ -167,9 +188,10 @@ def build_from_csv(
     settings: Settings = DEFAULTS,
     *,
     risk_bands: DataFrame | None = None,
+    as_delivered: Callable[[DataFrame], DataFrame] | None = None,
     **options,
 ) -> BuildResult:
     """Load the CSV files below `csv_dir` into the layer `raw`, then `build` with `options`."""
     raw_dir = f"{Warehouse(spark, output_dir).folder}/raw"
-    load_csv_folder(spark, csv_dir, raw_dir, risk_bands)
+    load_csv_folder(spark, csv_dir, raw_dir, risk_bands, as_delivered)
     return build(Feeds(spark, raw_dir), output_dir, settings, **options)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loanlens.marts.corrections import winning_corrections
 from loanlens.marts.staging import is_usable_statement, stage_statements
 from loanlens.marts.warehouse import MONTH_KEY
-from loanlens.operators.joins import thin_out
+from loanlens.operators.joins import broadcast_if_few
 from loanlens.settings import Settings
 from loanlens.storage.scratch import materialize
 from loanlens.storage.table import StoredTable
@@ -30,8 +30,8 @@ def merge_corrections(
     quarantine.replace(raw_corrections.where(~is_usable_statement()))
     winners = materialize(winning_corrections(stage_statements(raw_corrections, settings)))
     restated = materialize(
-        thin_out(table.read(), winners, ["balance_id"])
-        .join(winners.select("balance_id"), "balance_id", "left_semi")
+        table.read()
+        .join(broadcast_if_few(winners.select("balance_id")), "balance_id", "left_semi")
         .select("balance_id", MONTH_KEY)
         .distinct()
     )

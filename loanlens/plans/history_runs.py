@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
-from loanlens.marts.history import profile_versions
+from loanlens.functions.dates import in_utc
+from loanlens.marts.history import profile_versions, snapshot_versions
 from loanlens.marts.warehouse import new_run_id
 from loanlens.storage.table import StoredTable
 
@@ -32,3 +33,27 @@ def apply_extracts(
     notes = {_APPLIED_THROUGH: through, "run_id": run_id or new_run_id()}
     table.append(profile_versions(extracts, pending, open_versions), notes, superseding=[True])
     return pending
+
+
+def require_later_start(table: StoredTable, started_at: datetime) -> None:
+    """Refuse a run that does not start after the last snapshot, as its versions would overlap."""
+    last = table.head().notes.get(_APPLIED_THROUGH)
+    if last and started_at <= datetime.fromisoformat(last):
+        raise ValueError(f"a run at {started_at.isoformat()} cannot follow the snapshot of {last}")
+
+
+def take_snapshot(
+    table: StoredTable,
+    borrowers: DataFrame,
+    started_at: datetime | None = None,
+    run_id: str | None = None,
+) -> None:
+    """Record the staged `borrowers` as they stand at `started_at`, by default now.
+
+    Every run counts, also the second of a day. Borrowers that the feed no longer holds are closed.
+    """
+    started_at = in_utc(started_at)
+    require_later_start(table, started_at)
+    open_versions = table.read([True]) if table.exists() else None
+    notes = {_APPLIED_THROUGH: started_at.isoformat(), "run_id": run_id or new_run_id()}
+    table.append(snapshot_versions(borrowers, started_at, open_versions), notes, superseding=[True])

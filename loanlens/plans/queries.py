@@ -8,23 +8,30 @@ Earlier runs are replayed from the arrival stamps of the feeds.
 from __future__ import annotations
 
 from contextlib import suppress
+from dataclasses import replace
+from datetime import datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.functions.numbers import money_sum
+from loanlens.functions.columns import named
+from loanlens.functions.dates import zoneless
+from loanlens.functions.numbers import money_sum, money_total, or_zero
 from loanlens.marts import names
 from loanlens.marts.history import extract_dates
 from loanlens.marts.portfolio import Portfolio
 from loanlens.marts.reporting import REPORTING_COLUMNS
-from loanlens.marts.staging import LOADED_AT
-from loanlens.marts.warehouse import MONTH_KEY, Warehouse
+from loanlens.marts.staging import LOADED_AT, stage_borrowers
+from loanlens.marts.warehouse import LAYERS, MONTH_KEY, Warehouse
 from loanlens.operators.date_filters import since_newest_stored
-from loanlens.plans.build import build
+from loanlens.operators.joins import stack
+from loanlens.plans.build import build, scheduled_run
 from loanlens.plans.correction_runs import merge_corrections, store_statements
-from loanlens.plans.history_runs import apply_extracts
+from loanlens.plans.history_runs import apply_extracts, take_snapshot
+from loanlens.plans.publishing import SCHEMAS, measure_published, publish_tables
 from loanlens.plans.reporting_runs import FINISHED_RUNS, catch_up, update_reporting
 from loanlens.plans.restatement import restatements
+from loanlens.plans.screened_build import build_screened
 from loanlens.plans.summary_runs import rebuild_summary, refresh_summary
 from loanlens.settings import DEFAULTS, Settings
 from loanlens.sources.feeds import Feeds
@@ -36,6 +43,21 @@ def _a_quarter_ago(book: Portfolio) -> Portfolio:
     return book.as_known_on(book.settings.month_end(months_back=3))
 
 
+def _three_runs(feeds: Feeds, settings: Settings) -> dict[datetime, Feeds]:
+    """The feeds at the last quarter end's night, and on the as-of date's morning and night.
+
+    The borrower feed keeps no past, so the extract of the day stands in for it in the first two.
+    """
+
+    def from_extract(moment: datetime) -> Feeds:
+        rows = feeds["raw_borrower_extracts"].where(F.col("extract_date") == moment.date())
+        return feeds.with_frames(raw_borrowers=rows.withColumn("received_at", zoneless(moment)))
+
+    morning, night = time(8), time(23, 45)
+    past = datetime.combine(settings.month_end(3), night), datetime.combine(settings.as_of, morning)
+    return {m: from_extract(m) for m in past} | {datetime.combine(settings.as_of, night): feeds}
+
+
 def _stored_with_run_date(warehouse: Warehouse) -> DataFrame:
     return warehouse.reporting().read().select(*REPORTING_COLUMNS, "run_as_of")
 
@@ -166,12 +188,13 @@ def payments_incremental_window(
     settings: Settings = DEFAULTS,
     output_dir: str | None = None,
     buffer_days: int = 3,
+    date_column: str = "payment_date",
 ) -> DataFrame:
     """The payments that the next run must process, given those stored a quarter ago."""
     book = Portfolio.open(spark, data_dir, settings)
     table = Warehouse(spark, output_dir).table("ledger", "payments")
     table.replace(_a_quarter_ago(book).payments)
-    due = since_newest_stored(book.payments, table.read(), "payment_date", days=buffer_days)
+    due = since_newest_stored(book.payments, table.read(), date_column, days=buffer_days)
     return due.select(*FEED_COLUMNS["raw_payments"], "received_at")
 
 
@@ -179,7 +202,8 @@ def build_all(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Build and check every table, and report each one's size, control total and failed checks."""
-    return build(Feeds(spark, data_dir), Warehouse(spark, output_dir).folder, settings).overview()
+    folder, repeatable = Warehouse(spark, output_dir).folder, LAYERS.keys() - {names.SNAPSHOTS}
+    return build(Feeds(spark, data_dir), folder, settings, select=repeatable).overview()
 
 
 def build_selected_with_overrides(
@@ -198,3 +222,65 @@ def build_selected_with_overrides(
     rebuilt = _by_bucket(names.REPORTING, warehouse.reporting().read(), "statement_balance_cad")
     kept = _by_bucket(names.SUMMARY, warehouse.summary().read(), "total_balance_cad")
     return rebuilt.unionByName(kept)
+
+
+def borrower_snapshot_runs(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+) -> DataFrame:
+    """Snapshot the borrower feed in three runs, two of them on one day, and list all versions."""
+    table = Warehouse(spark, output_dir).borrower_snapshots()
+    for started_at, feeds in _three_runs(Feeds(spark, data_dir), settings).items():
+        dated = replace(settings, as_of=started_at.date())
+        take_snapshot(table, stage_borrowers(feeds["raw_borrowers"], dated), started_at)
+    return table.read()
+
+
+def scheduled_build(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+) -> DataFrame:
+    """Run the whole build three times on one warehouse, and report the state after each run."""
+    warehouse, states = Warehouse(spark, output_dir), []
+    select = ["staging", "marts", names.SNAPSHOTS]
+    for moment, feeds in _three_runs(Feeds(spark, data_dir), settings).items():
+        built = scheduled_run(feeds, warehouse.folder, settings, started_at=moment, select=select)
+        measures = {
+            "thin_file_rows": (names.BORROWERS, F.count_if("is_thin_file")),
+            "total_age_months": (names.ACCOUNTS, or_zero(F.sum("account_age_months"))),
+            "merged_rows": (names.REPORTING, F.count_if(F.col("run_id") == built.run_id)),
+            "reporting_rows": (names.REPORTING, F.count("*")),
+            "summary_balance_cad": (names.SUMMARY, money_total("total_balance_cad")),
+            "failed_checks": (names.SUMMARY, F.lit(len(built.checks.failed)).cast("long")),
+            "history_rows": (names.SNAPSHOTS, F.count("*")),
+        }
+        parts = (built.tables[of].agg(how.alias(name)) for name, (of, how) in measures.items())
+        state = {"run_at": zoneless(moment), "as_of_date": F.lit(moment.date())}
+        states.append(stack(parts).agg(*named(state | {name: F.max(name) for name in measures})))
+    return stack(states)
+
+
+def publish_catalog_tables(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+) -> DataFrame:
+    """Publish eight tables by name after a load and a merge, and measure them in a new session."""
+    warehouse, book = Warehouse(spark, output_dir), Portfolio.open(spark, data_dir, settings)
+    tables = [name for name in SCHEMAS if name != names.SNAPSHOTS]
+    dates, reader, seen = extract_dates(book.feeds["raw_borrower_extracts"]), spark.newSession(), []
+    for view in (_a_quarter_ago(book), book.corrected()):
+        as_of = view.settings.as_of
+        update_reporting(warehouse.reporting(), view)
+        refresh_summary(warehouse, view.settings)
+        due = [day for day in dates if day <= as_of]
+        apply_extracts(warehouse.borrower_history(), view.borrower_extracts, due)
+        publish_tables(warehouse, view, tables)
+        measured = spark.createDataFrame(measure_published(reader, tables).toArrow())
+        seen.append(measured.select(F.lit(as_of).alias("run_as_of"), "*"))
+    return stack(seen)
+
+
+def quarantine_failing_rows(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+) -> DataFrame:
+    """Set aside repeated, invalid and orphaned rows, build from the rest, and account for all."""
+    built = build_screened(Portfolio.open(spark, data_dir, settings), Warehouse(spark, output_dir))
+    built.checks.log_verdict()
+    return built.overview()

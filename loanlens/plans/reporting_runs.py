@@ -9,6 +9,8 @@ from loanlens.marts.portfolio import Portfolio
 from loanlens.marts.reporting import REPORTING_COLUMNS, with_run_stamps
 from loanlens.marts.warehouse import new_run_id
 from loanlens.operators.date_filters import cut_off
+from loanlens.plans.carry import Carry
+from loanlens.storage.scratch import transient_scratch
 from loanlens.storage.table import StoredTable
 
 # Notes that each run commits together with its rows.
@@ -21,6 +23,12 @@ def finished_runs(table: StoredTable) -> list[date]:
     return [date.fromisoformat(day) for day in table.head().notes.get(FINISHED_RUNS, [])]
 
 
+def _advance_carry(table: StoredTable, portfolio: Portfolio) -> Carry:
+    newest_month = table.read([max(table.partitions(), key=int)])
+    first_day = cut_off(newest_month, "snapshot_month", months=portfolio.settings.reprocess_months)
+    return Carry.advance(table.folder.child("carry"), portfolio, first_day)
+
+
 def update_reporting(
     table: StoredTable,
     portfolio: Portfolio,
@@ -34,21 +42,22 @@ def update_reporting(
     A missing or empty table, or a `full_refresh`, takes all the rows. Otherwise only the last
     `reprocess_months` before the newest stored statement, and anything after it, are merged on
     `snapshot_id`. That picks up most late payments and corrections while older months, which may
-    already be filed with a regulator, keep both their values and their files.
+    already be filed with a regulator, keep both their values and their files. A merge works from
+    the `Carry` that the run before it left, not from the whole history.
     """
     settings, run_id = portfolio.settings, run_id or new_run_id()
     days = sorted({*finished_runs(table), settings.as_of})
     notes = {FINISHED_RUNS: [day.isoformat() for day in days], "run_id": run_id}
 
-    stored_months = table.partitions()
-    if full_refresh or not stored_months:
-        rows = with_run_stamps(portfolio.reporting.select(*columns), run_id, settings)
-        table.replace(rows, {**notes, LAST_REBUILD: table.head().version + 1})
-    else:
-        newest_month = table.read([max(stored_months, key=int)])
-        first_day = cut_off(newest_month, "snapshot_month", months=settings.reprocess_months)
-        recent = portfolio.reporting_since(first_day).select(*columns)
-        table.merge(with_run_stamps(recent, run_id, settings), "snapshot_id", notes)
+    with transient_scratch(table.spark):
+        if full_refresh or not table.partitions():
+            rows = with_run_stamps(portfolio.reporting.select(*columns), run_id, settings)
+            table.replace(rows, {**notes, LAST_REBUILD: table.head().version + 1})
+            if not full_refresh and table.partitions():
+                _advance_carry(table, portfolio)
+        else:
+            recent = _advance_carry(table, portfolio).reporting().select(*columns)
+            table.merge(with_run_stamps(recent, run_id, settings), "snapshot_id", notes)
 
 
 def catch_up(table: StoredTable, portfolio: Portfolio, days: Iterable[date]) -> list[date]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from abc import ABC, abstractmethod
 from collections import defaultdict
 from collections.abc import Callable, Sequence
@@ -16,6 +17,8 @@ from loanlens.operators.joins import lookup_join, stack
 
 TableSource = Callable[[str], DataFrame]
 
+_log = logging.getLogger(__name__)
+
 _REPORT_SCHEMA = pa.schema(
     {
         "check_name": pa.string(),
@@ -219,6 +222,11 @@ class CheckReport:
         """Whether the data can be used without a second look."""
         return not self.failed
 
+    def log_verdict(self) -> None:
+        """Log how many checks failed, as a warning if any did."""
+        level = logging.INFO if self.all_passed else logging.WARNING
+        _log.log(level, "%d of %d data checks failed", len(self.failed), len(self.results))
+
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """The results as a DataFrame with one row per check."""
         records = [asdict(result) for result in self.results]

@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
+from loanlens.marts import names
 from loanlens.marts.portfolio import Portfolio
+from loanlens.marts.summary import summary_groups
 from loanlens.quality import checks, profiles, reconciliation, suite
 from loanlens.settings import DEFAULTS, Settings
 from loanlens.sources.schemas import FEED_COLUMNS
-
-_log = logging.getLogger(__name__)
+from loanlens.storage.scratch import materialize, transient_scratch
 
 _ASSERTION_EVIDENCE = (
     "snapshot_id",
@@ -23,24 +22,37 @@ _ASSERTION_EVIDENCE = (
 )
 
 
+def _with_reporting_built_once(book: Portfolio) -> checks.TableSource:
+    """The portfolio's tables; the reporting table and its summary share one computation."""
+    rows = materialize(book.positions.select(*_ASSERTION_EVIDENCE, "product_type"))
+    built = {names.REPORTING: rows, names.SUMMARY: summary_groups(rows).count()}
+    return lambda name: built[name] if name in built else book.table(name)
+
+
+def _without_movement(book: Portfolio) -> checks.TableSource:
+    """The portfolio's tables. No check reads the columns that need each account's history."""
+    return lambda name: book.positions if name == names.REPORTING else book.table(name)
+
+
 def run_checks(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every standard check with its number of failures; the overall verdict is logged."""
-    report = checks.evaluate(suite.STANDARD_CHECKS, Portfolio.open(spark, data_dir, settings).table)
-    level = logging.INFO if report.all_passed else logging.WARNING
-    _log.log(level, "%d of %d data checks failed", len(report.failed), len(report.results))
+    book = Portfolio.open(spark, data_dir, settings)
+    with transient_scratch(spark):
+        report = checks.evaluate(suite.STANDARD_CHECKS, _with_reporting_built_once(book))
+    report.log_verdict()
     return report.to_frame(spark)
 
 
 def check_unique(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Identifiers that are used by more than one row."""
     book = Portfolio.open(spark, data_dir, settings)
-    return suite.failing_values(suite.standard(checks.Unique), book.table)
+    return suite.failing_values(suite.standard(checks.Unique), _without_movement(book))
 
 
 def check_not_null(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How many rows lack a value in each required column."""
     book = Portfolio.open(spark, data_dir, settings)
-    return suite.null_counts(suite.standard(checks.NotNull), book.table)
+    return suite.null_counts(suite.standard(checks.NotNull), _with_reporting_built_once(book))
 
 
 def check_accepted_values(
@@ -63,8 +75,8 @@ def check_reporting_assertions(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Reporting rows whose shortfall or loss exposure cannot be right."""
-    book = Portfolio.open(spark, data_dir, settings)
-    return suite.violations(suite.standard(checks.Assertion), book.table, _ASSERTION_EVIDENCE)
+    tables = _without_movement(Portfolio.open(spark, data_dir, settings))
+    return suite.violations(suite.standard(checks.Assertion), tables, _ASSERTION_EVIDENCE)
 
 
 def check_accepted_ranges(

@@ -7,6 +7,8 @@ that a broken line harms no other.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -126,7 +128,11 @@ def read_risk_bands(spark: SparkSession, path: str) -> DataFrame:
 
 
 def load_csv_folder(
-    spark: SparkSession, csv_dir: str, raw_dir: str, risk_bands: DataFrame | None = None
+    spark: SparkSession,
+    csv_dir: str,
+    raw_dir: str,
+    risk_bands: DataFrame | None = None,
+    as_delivered: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Replace the raw tables in `raw_dir` by the CSV files below `csv_dir`.
 
@@ -134,6 +140,9 @@ def load_csv_folder(
     the file, number and text of each rejected line. The outcome of every line is returned. Unless
     `risk_bands` is given, the bands come from `risk_bands.csv`. Files carry no arrival time, so
     `received_at` is the time of the load.
+
+    Where files were renamed or repacked on their way, `as_delivered` gives the rows of `read_lines`
+    the `file_name` and `line_no` by which their sender knows them.
     """
     raw = Folder(spark, raw_dir)
     if risk_bands is None:
@@ -142,7 +151,8 @@ def load_csv_folder(
     StoredTable(spark, raw.child("risk_bands")).replace(bands)
 
     archive = StoredTable(spark, raw.child("delivered_lines"), partition_by="feed")
-    outcomes = classify_lines(read_lines(csv_dir, archive))
+    lines = read_lines(csv_dir, archive)
+    outcomes = classify_lines(materialize(as_delivered(lines)) if as_delivered else lines)
     tables = {"quarantine": outcomes.where(F.col("outcome").isin(*REJECTED)).drop("fields")}
     now_in_utc = F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
     for feed, columns in FEED_COLUMNS.items():

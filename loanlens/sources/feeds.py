@@ -36,24 +36,30 @@ class Feeds:
         return name in self._frames or self._is_parquet(name) or self._is_loaded(name)
 
     def __getitem__(self, name: str) -> DataFrame:
+        """The table. One that lacks a declared column, which would read as all null, is refused."""
         if name in self._frames:
-            return self._frames[name]
-        if self._is_parquet(name):
-            return self.spark.read.schema(SCHEMAS[name]).parquet(self._parquet_path(name))
-        if self._is_loaded(name):
-            return StoredTable(self.spark, self._folder.child(name)).read()
-        raise InputError(f"the input has no table {name}")
-
-    def require(self, names: Iterable[str]) -> None:
-        """Refuse tables that lack a declared column, which Parquet would read as all null."""
-        for name in names:
-            if name not in self._frames and self._is_parquet(name):
-                present = self.spark.read.parquet(self._parquet_path(name)).columns
-            else:
-                present = self[name].columns
-            missing = [column for column in SCHEMAS[name].names if column not in present]
-            if missing:
-                raise InputError(f"{name} lacks the declared columns {', '.join(missing)}")
+            rows = self._frames[name]
+            present = rows.columns
+        elif self._is_parquet(name):
+            rows = self.spark.read.schema(SCHEMAS[name]).parquet(self._parquet_path(name))
+            present = self._folder.parquet_columns(f"{name}.parquet") or rows.columns
+        elif self._is_loaded(name):
+            rows = StoredTable(self.spark, self._folder.child(name)).read()
+            present = rows.columns
+        else:
+            raise InputError(f"the input has no table {name}")
+        missing = [column for column in SCHEMAS[name].names if column not in present]
+        if missing:
+            raise InputError(f"{name} lacks the declared columns {', '.join(missing)}")
+        return rows
+
+    def require(self, names: Iterable[str]) -> dict[str, DataFrame]:
+        """Open several tables now, so that a job which needs them fails before it writes."""
+        return {name: self[name] for name in names}
+
+    def with_frames(self, **frames: DataFrame) -> Feeds:
+        """The same tables, with some of them replaced."""
+        return Feeds(self.spark, self._folder and self._folder.path, self._frames | frames)
 
     def _parquet_path(self, name: str) -> str:
         return self._folder.child(f"{name}.parquet")

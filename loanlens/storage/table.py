@@ -13,6 +13,8 @@ Nothing is ever deleted. `StoredTable.superseded_folders` tells a retention job
 from __future__ import annotations
 
 import json
+import re
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
@@ -20,8 +22,9 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructType
+from pyspark.sql.types import IntegralType, StructType
 
+from loanlens.operators.joins import lookup_join
 from loanlens.storage.files import Folder
 
 Notes = dict[str, Any]
@@ -61,6 +64,11 @@ def _partition_of(folder: str) -> str:
     return folder.rpartition("=")[2]
 
 
+def _generation_of(folder: str) -> int:
+    """How often the rows of a folder have been compacted."""
+    return int(re.match(r"write=(?:g(\d+)-)?", folder)[1] or 0)
+
+
 def _in_partitions(folders: Iterable[str], values: Iterable[object]) -> list[str]:
     wanted = {str(value).lower() for value in values}
     return [folder for folder in folders if _partition_of(folder) in wanted]
@@ -78,7 +86,7 @@ def _widened(stored: Commit, incoming: StructType) -> StructType:
 
 
 class StoredTable:
-    """A table at `path`, optionally divided by a flag, a month key or a lower-case name.
+    """A table at `path`, optionally divided by a flag, a whole number or a lower-case name.
 
     The partition column must not hold nulls. Only writers need to name it. `approve` is called
     with each change once its data is written but not yet visible; by raising, it stops the change.
@@ -177,15 +185,26 @@ class StoredTable:
 
         survivors = []
         if affected:
-            survivors = self._write(self._scan(affected, schema).join(keys, on, "left_anti"))
+            stored = self._scan(affected, schema)
+            survivors = self._write(lookup_join(stored, keys.distinct(), [on], "left_anti"))
         self._advance(base, schema, delivered, affected, survivors, notes)
 
-    def compact(self) -> None:
-        """Gather the small files of many appends into few, without changing a row or a note."""
-        base = self._base()
-        rows = self._scan(base.folders, StructType.fromJson(base.schema))
-        folders = self._write(rows)
-        self._commit(replace(base, version=base.version + 1, folders=folders))
+    def compact(self, crowd: int = 2) -> None:
+        """Gather the small files of many appends into few, without changing a row or a note.
+
+        Folders are gathered once a partition has `crowd` that were compacted equally often. Each
+        row is thus rewritten, and the list of folders grows, by the logarithm of the appends.
+        """
+        base, peers = self._base(), defaultdict(list)
+        for folder in base.folders:
+            peers[_generation_of(folder), folder.partition("/")[2]].append(folder)
+        crowded = {place: folders for place, folders in peers.items() if len(folders) >= crowd}
+        if crowded:
+            youngest = min(crowded)[0]
+            gathered = [f for (age, _), some in crowded.items() if age == youngest for f in some]
+            rows = self._scan(gathered, StructType.fromJson(base.schema))
+            folders = sorted(set(base.folders) - set(gathered)) + self._write(rows, youngest + 1)
+            self._commit(replace(base, version=base.version + 1, folders=folders))
 
     def superseded_folders(self) -> list[str]:
         """Data folders outside the present state: older versions, and failed or running writes."""
@@ -215,14 +234,14 @@ class StoredTable:
         paths = [self.folder.child(f"data/{folder}") for folder in folders]
         return reader.parquet(*paths).select(schema.names)
 
-    def _write(self, rows: DataFrame) -> list[str]:
+    def _write(self, rows: DataFrame, generation: int = 0) -> list[str]:
         """Write `rows` where no reader looks yet, and return the folders that hold them."""
-        write = f"write=w{uuid4().hex}"
+        write = f"write=g{generation}-{uuid4().hex}"
         path = self.folder.child(f"data/{write}")
         if not self.partition_by:
             rows.write.parquet(path)
             return [write]
-        if isinstance(rows.schema[self.partition_by].dataType, IntegerType):
+        if isinstance(rows.schema[self.partition_by].dataType, IntegralType):
             # Months are many: unless they are gathered, every task leaves a sliver in each.
             # Rebalancing, unlike repartitioning, cuts a large month into several tasks.
             rows = rows.hint("rebalance", self.partition_by)

@@ -14,6 +14,7 @@ from loanlens.marts.warehouse import Warehouse
 from loanlens.session import configured
 from loanlens.settings import DEFAULTS, Settings
 from loanlens.sources.schemas import SCHEMAS
+from loanlens.storage.scratch import transient_scratch
 from loanlens.storage.table import StoredTable
 
 _BATCH_NOTE = "batch_id"
@@ -72,6 +73,7 @@ class StreamingJob(ABC):
         output_mode: Spark's output mode for `transform`.
         output_partition: The column by which `output` is divided, if any.
         query_conf: Spark settings that hold for this job's query alone.
+        compact_at: From how many small folders of a partition on they are gathered into one.
     """
 
     name: ClassVar[str]
@@ -79,6 +81,7 @@ class StreamingJob(ABC):
     output_mode: ClassVar[str] = "append"
     output_partition: ClassVar[str | None] = None
     query_conf: ClassVar[dict[str, str]] = {}
+    compact_at: ClassVar[int] = 16
 
     def __init__(
         self, spark: SparkSession, output_dir: str | None, settings: Settings = DEFAULTS
@@ -108,12 +111,15 @@ class StreamingJob(ABC):
         """What the job has worked out from all batches so far."""
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Absorb a batch unless the output already holds it."""
+        """Absorb a batch unless the output already holds it, and keep the tables' folders few."""
         if holds_batch(self.output, batch_id):
             # Spark saves a batch's state only when the batch is read to its end.
             batch.write.format("noop").mode("append").save()
         else:
-            self.absorb(batch, batch_id)
+            with transient_scratch(self.spark):
+                self.absorb(batch, batch_id)
+        for table in self._tables.values():
+            table.compact(self.compact_at)
 
     def start(self, *streams: DataFrame, **trigger) -> list[StreamingQuery]:
         """Start or resume. Without a `trigger` the job works off what has arrived, then ends."""

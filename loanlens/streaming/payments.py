@@ -12,8 +12,8 @@ from loanlens.functions.numbers import money_total
 from loanlens.marts.latest import PAYMENT_RANKING
 from loanlens.marts.staging import LOADED_AT, stage_payments
 from loanlens.operators.joins import lookup_join, stack
-from loanlens.operators.ranking import greatest_per
 from loanlens.sources.schemas import FEED_COLUMNS, SCHEMAS
+from loanlens.storage.scratch import materialize
 from loanlens.streaming.job import StreamingJob, batch_note, first_seen_now, holds_batch
 from loanlens.streaming.sinks import KeyedTable, add_to_counts
 
@@ -71,33 +71,53 @@ class PaymentIngest(StreamingJob):
 class NsfTrend(StreamingJob):
     """Keeps the monthly NSF rate, with every payment counted once in its latest state.
 
-    Each payment's state is stored together with the state it displaced. A batch then changes the
-    monthly counts by the difference, so that a payment can leave one month and enter another
-    without any month being counted afresh.
+    The state store holds each payment's winning row, and how the payment counted after its first
+    batch. A batch changes the monthly counts by the difference, so that a payment can leave one
+    month and enter another without any month being counted afresh. Only the few payments that came
+    to count differently in a later batch are also kept in a table, `revisions`.
     """
 
     name = "nsf_trend"
     feeds = (_FEED,)
+    output_mode = "update"
 
     def transform(self, raw: DataFrame) -> DataFrame:
         is_nsf = F.col("is_nsf_return").eqNullSafe(True).alias("is_nsf")
-        counted_as = F.struct(F.col("payment_month").alias("month"), is_nsf).alias("counted_as")
-        return stage_payments(raw).select("payment_id", *PAYMENT_RANKING, counted_as)
+        marks = {
+            "counted_as": F.struct(F.col("payment_month").alias("month"), is_nsf),
+            "seniority": -F.unix_micros(LOADED_AT),
+        }
+        now = -F.unix_micros(F.current_timestamp())
+        is_new = F.col("first.seniority") == now
+        displaced = F.when(~is_new, F.col("first.counted_as")).alias("displaced")
+        return (
+            stage_payments(raw)
+            .withColumns(marks)
+            .groupBy("payment_id")
+            .agg(
+                F.max(F.struct(*PAYMENT_RANKING, "seniority", "counted_as")).alias("winner"),
+                F.max(F.struct("seniority", *PAYMENT_RANKING, "counted_as")).alias("first"),
+                (F.min("counted_as") != F.max("counted_as")).alias("varies"),
+            )
+            .where(is_new | (F.col("varies") & (F.col("winner.seniority") == now)))
+            .select("payment_id", "winner.counted_as", displaced)
+        )
+
+    def _revise(self, revised: DataFrame, batch_id: int) -> DataFrame:
+        """Record revisions. One that is not a payment's first displaces the one before it."""
+        revisions = KeyedTable(self.table("revisions"), ["payment_id"])
+        if not holds_batch(revisions.table, batch_id):
+            if revisions.table.exists() and not revised.isEmpty():
+                earlier = revisions.rows_for(revised).selectExpr("payment_id", "counted_as AS last")
+                displaced = F.coalesce("last", "displaced").alias("displaced")
+                revised = revised.join(earlier, "payment_id", "left")
+                revised = revised.select("payment_id", "counted_as", displaced)
+            revisions.upsert(revised, batch_id)
+        return revisions.last_upsert()
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        states = KeyedTable(self.table("states"), ["payment_id"])
-        if not holds_batch(states.table, batch_id):
-            contenders = [batch.withColumn("is_stored", F.lit(False))]
-            if states.table.exists():
-                stored = states.rows_for(batch).select(batch.columns)
-                contenders.append(stored.withColumn("is_stored", F.lit(True)))
-            winners = greatest_per(
-                stack(contenders),
-                ["payment_id"],
-                [*PAYMENT_RANKING, "counted_as"],
-                displaced=F.max(F.when(F.col("is_stored"), F.col("counted_as"))),
-            )
-            states.upsert(winners, batch_id)
+        batch, is_new = materialize(batch), F.col("displaced").isNull()
+        states = stack([batch.where(is_new), self._revise(batch.where(~is_new), batch_id)])
 
         def effect(state: str, sign: int) -> Column:
             return F.struct(
@@ -107,7 +127,7 @@ class NsfTrend(StreamingJob):
             )
 
         effects = F.inline(F.array(effect("counted_as", +1), effect("displaced", -1)))
-        changes = states.last_upsert().select(effects).where(F.col("month") >= TRENDS_FROM)
+        changes = states.select(effects).where(F.col("month") >= TRENDS_FROM)
         add_to_counts(self.output, "month", changes, batch_id)
 
     def result(self) -> DataFrame:
@@ -117,25 +137,20 @@ class NsfTrend(StreamingJob):
 class ReturnRateWindows(StreamingJob):
     """Keeps each payment method's return rate over seven days from every UTC midnight.
 
-    Periods are by arrival time and are written whenever they change. The watermark only frees
-    the state of periods that ended more than a day before the newest arrival.
+    Periods are by arrival time and are written whenever they change. There is no watermark, so a
+    row counts however late it is delivered; the state is one row per day and method.
     """
 
     name = "return_rates"
     feeds = (_FEED,)
     output_mode = "update"
-    query_conf = {
-        # The state is a few periods per method, whatever the volume, and can wait to be freed.
-        "spark.sql.shuffle.partitions": "4",
-        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-    }
+    query_conf = {"spark.sql.shuffle.partitions": "4"}
     _KEY = ("period_start", "payment_method")
 
     def transform(self, raw: DataFrame) -> DataFrame:
         periods = (
             stage_payments(raw)
             .withColumn("arrival", F.timestamp_micros(epoch_micros("received_at")))
-            .withWatermark("arrival", "1 day")
             .groupBy(F.window("arrival", "7 days", "1 day"), "payment_method")
             .agg(
                 F.count("*").alias("delivery_count"),

@@ -2,24 +2,35 @@
 
 from __future__ import annotations
 
+import json
+from datetime import datetime
+from uuid import uuid4
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.operators.joins import stack
 from loanlens.sources.feeds import Feeds
+from loanlens.storage.files import Folder
 from loanlens.streaming.job import StreamingJob, read_feed_stream
 
 DELIVERIES = 3
 
 
-def _arrival_bounds(tables: list[DataFrame], deliveries: int) -> list[str]:
-    """Arrival times, as text, that cut the rows of all tables into about equal parts."""
-    fractions = [part / deliveries for part in range(1, deliveries)]
-    if not fractions:
-        return []
+def _planned_bounds(landing: Folder, tables: list[DataFrame], deliveries: int) -> list[str]:
+    """The last arrival time, as text, of each delivery. Those of an earlier call are kept."""
     arrivals = stack(table.select("received_at") for table in tables)
-    bounds = F.percentile_approx("received_at", fractions, 100).cast("array<string>")
-    return arrivals.agg(bounds).first()[0] or []
+    shares = [part / deliveries for part in range(deliveries)]
+    ends = F.array_append(F.percentile_approx("received_at", shares, 100), F.max("received_at"))
+    bounds = (arrivals.agg(ends.cast("array<string>")).first()[0] or [])[1:] or [str(datetime.min)]
+    plans = landing.names("_plans")
+    if plans:
+        earlier = json.loads(landing.read_text(f"_plans/{plans[-1]}"))
+        if bounds[-1] <= earlier[-1]:
+            return earlier
+        bounds = [*earlier, bounds[-1]]
+    landing.create_text(f"_plans/{len(plans) + 1:06d}.json", json.dumps(bounds))
+    return bounds
 
 
 def run_available(job: StreamingJob, landing: str, **options: str) -> None:
@@ -35,20 +46,26 @@ def run_available(job: StreamingJob, landing: str, **options: str) -> None:
 
 
 def replay(job: StreamingJob, feeds: Feeds, deliveries: int = DELIVERIES) -> DataFrame:
-    """Feed a new job all stored rows in the order of their arrival, and return its result.
+    """Feed a job all stored rows in the order of their arrival, and return its result.
 
     The rows land as files in `deliveries` parts. The job is started for each part and stops after
     it, resuming from its checkpoint every time, just as it would on a schedule. Afterwards it can
     go on with live files in the same landing folder.
+
+    The bounds of the parts are stored and each part lands in one step, so after a stop this can
+    simply be called again. Rows that have arrived after the last part then make one more.
     """
-    landing = f"{job.folder}/landing"
+    landing = Folder(job.spark, f"{job.folder}/landing")
     tables = {name: feeds[name] for name in job.feeds}
-    bounds = _arrival_bounds(list(tables.values()), deliveries)
+    bounds = _planned_bounds(landing, list(tables.values()), deliveries)
     arrived_by = [F.col("received_at") <= F.lit(bound).cast("timestamp_ntz") for bound in bounds]
-    periods = zip([F.lit(False), *arrived_by], [*arrived_by, F.lit(True)])
+    periods = zip([F.lit(False), *arrived_by], arrived_by)
     for number, (before_start, by_end) in enumerate(periods, start=1):
         for name, table in tables.items():
-            delivery = table.where(by_end & ~before_start)
-            delivery.write.parquet(f"{landing}/{name}/delivery-{number:04d}")
-        run_available(job, landing)
+            draft, delivery = f"_drafts/{uuid4().hex}", f"{name}/delivery-{number:04d}"
+            if not landing.has(delivery):
+                table.where(by_end & ~before_start).write.parquet(landing.child(draft))
+                landing.make(name)
+                landing.move(draft, delivery)
+        run_available(job, landing.path)
     return job.result()

@@ -2,42 +2,61 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.functions.dates import month_start
-from loanlens.marts.features import describe_statements, monthly_payment_totals, with_trailing_nsf
+from loanlens.functions.dates import month_key
+from loanlens.marts import features
 from loanlens.marts.reporting import REPORTING_COLUMNS, reporting_rows, with_run_stamps
-from loanlens.marts.staging import STATEMENT_FIGURES, stage_payments, stage_statements
+from loanlens.marts.staging import stage_payments, stage_statements
 from loanlens.marts.warehouse import MONTH_KEY, new_run_id
-from loanlens.operators.joins import stack, thin_out
+from loanlens.operators.joins import lookup_join, stack
 from loanlens.settings import DEFAULTS, Settings
 from loanlens.storage.scratch import materialize
-from loanlens.storage.table import StoredTable
-from loanlens.streaming.job import StreamingJob, batch_note, holds_batch
+from loanlens.streaming.job import StreamingJob, batch_note
+from loanlens.streaming.sinks import BUCKETS_NOTE, bucket_of, log_once
+
+_MAX_BUCKETS = 100_000
+_STATEMENT = ("account_id", *features.STATEMENT_ORDER, MONTH_KEY)
+_PAYMENT = (
+    "account_id",
+    "payment_month",
+    "payment_amount_cad",
+    "is_settled",
+    "is_returned",
+    "is_nsf_return",
+)
+
 
-_STATEMENT_COLUMNS = ("account_id", "balance_id", "snapshot_month", *STATEMENT_FIGURES)
-_ACCOUNT_MONTH = ("account_id", "payment_month")
+def _cell(buckets: int) -> Column:
+    """The partition of a row: its month as YYYYMM, then five digits for its account bucket."""
+    return F.col(MONTH_KEY).cast("long") * _MAX_BUCKETS + bucket_of("account_id", buckets)
 
 
-def _logged(table: StoredTable, rows: DataFrame, batch_id: int) -> DataFrame:
-    """Append a batch's `rows` to a table, once, and return them as stored."""
-    if not holds_batch(table, batch_id):
-        table.append(rows, batch_note(batch_id))
-    return table.read_delivered()
+def _needed_months(calendar: str, earlier: int) -> Column:
+    """The months of a calendar from `changed_from` on, and the last `earlier` ones before it."""
+    before = F.filter(calendar, lambda month: month < F.col("changed_from"))
+    last_before = F.slice(F.sort_array(before, asc=False), 1, earlier)
+    return F.concat(last_before, F.array_except(calendar, before))
 
 
 class LiveReporting(StreamingJob):
     """Keeps a table equal to a full build of the reporting table, however late rows come.
 
-    Statements and monthly payment totals are logged as they arrive. A row can change only its own
-    account's reporting rows, from its own month on. Each batch recomputes just those from the
-    logs, with the code of the batch build, and merges them on `snapshot_id`.
+    A row can change only its own account's reporting rows, from its own month on. These depend on
+    one earlier statement and two earlier months of payments, and the state store knows in which
+    months each account has either. Statements, payment totals and the output are divided by month
+    and account bucket, so a batch reads and rewrites only the cells that it needs. It recomputes
+    its rows with the code of the batch build, and merges them on `snapshot_id`.
     """
 
     name = "reporting"
     feeds = ("raw_monthly_balances", "raw_payments")
-    output_partition = MONTH_KEY
+    output_mode = "update"
+    output_partition = "cell"
+    accounts_per_bucket = 2_000_000
 
     def __init__(
         self,
@@ -51,32 +70,62 @@ class LiveReporting(StreamingJob):
         self.accounts = accounts
 
     def transform(self, raw_statements: DataFrame, raw_payments: DataFrame) -> DataFrame:
-        # Staging tells the feeds apart again, as a row of one lacks the id of the other.
-        return stack([raw_statements, raw_payments])
+        payments = stage_payments(raw_payments).dropna(subset=_PAYMENT[:2])
+        rows = stack(
+            [
+                stage_statements(raw_statements, self.settings).select(*_STATEMENT),
+                payments.select(*_PAYMENT, month_key("payment_month").alias(MONTH_KEY)),
+            ]
+        )
+        calendars = rows.groupBy("account_id").agg(
+            F.collect_set(month_key("snapshot_month")).alias("statement_months"),
+            F.collect_set(month_key("payment_month")).alias("payment_months"),
+        )
+        return stack([calendars, rows])
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        logs = self.table("statements"), self.table("payment_totals")
-        arrived = (
-            stage_statements(batch, self.settings).select(*_STATEMENT_COLUMNS),
-            monthly_payment_totals(stage_payments(batch).dropna(subset=_ACCOUNT_MONTH)),
+        batch, log = materialize(batch), self.table("log", "cell")
+        buckets = log.head().notes.get(BUCKETS_NOTE) or self._bucket_count()
+        totals = features.monthly_payment_totals(batch.dropna(subset="payment_month"))
+        arrivals = [
+            batch.dropna(subset="balance_id").select(*_STATEMENT),
+            totals.withColumn(MONTH_KEY, month_key("payment_month")),
+        ]
+        cell = _cell(buckets)
+        log_once(log, stack(arrivals).withColumn("cell", cell), batch_id, {BUCKETS_NOTE: buckets})
+
+        needed = materialize(self._needed(batch))
+        cells = [row[0] for row in needed.select(cell).distinct().collect()]
+        history = lookup_join(log.read(cells), needed, ["account_id", MONTH_KEY], "left_semi")
+        rows = with_run_stamps(self._recompute(history, needed), new_run_id(), self.settings)
+        self.output.merge(rows.withColumn("cell", cell), "snapshot_id", batch_note(batch_id))
+
+    def _bucket_count(self) -> int:
+        return min(math.ceil((self.accounts.count() or 1) / self.accounts_per_bucket), _MAX_BUCKETS)
+
+    @staticmethod
+    def _needed(batch: DataFrame) -> DataFrame:
+        """The months needed of the batch's accounts, which change from `changed_from` on."""
+        months = F.array_union(
+            _needed_months("statement_months", 1),
+            _needed_months("payment_months", features.TRAILING_PAYMENT_MONTHS - 1),
+        )
+        calendars = [F.max(name).alias(name) for name in ("statement_months", "payment_months")]
+        changed_from = F.min(MONTH_KEY).alias("changed_from")
+        touched = batch.groupBy("account_id").agg(changed_from, *calendars)
+        return touched.select("account_id", "changed_from", F.explode(months).alias(MONTH_KEY))
+
+    def _recompute(self, history: DataFrame, needed: DataFrame) -> DataFrame:
+        history, changed_from = materialize(history), F.col("changed_from")
+        touched = needed.where(F.col(MONTH_KEY) == changed_from).drop(MONTH_KEY)
+        totals = features.combine_payment_totals(history.dropna(subset="payment_month"))
+        described = features.describe_statements(
+            history.dropna(subset="balance_id"),
+            self.accounts.join(touched, "account_id"),
+            features.with_trailing_nsf(totals),
+            self.settings,
         )
-        arrivals = stack(_logged(log, rows, batch_id) for log, rows in zip(logs, arrived))
-        earliest = F.min(F.coalesce(month_start("snapshot_month"), "payment_month"))
-        touched = materialize(arrivals.groupBy("account_id").agg(earliest.alias("changed_from")))
-
-        rows = self._recompute(touched, [log.read() for log in logs])
-        stamped = with_run_stamps(rows, new_run_id(), self.settings)
-        self.output.merge(stamped, "snapshot_id", batch_note(batch_id))
-
-    def _recompute(self, touched: DataFrame, logs: list[DataFrame]) -> DataFrame:
-        """The reporting rows of the `touched` accounts, from the month `changed_from` on."""
-        statements, totals = (thin_out(log, touched, ["account_id"]) for log in logs)
-        sums = [F.sum(name).alias(name) for name in totals.columns if name not in _ACCOUNT_MONTH]
-        payment_months = with_trailing_nsf(totals.groupBy(*_ACCOUNT_MONTH).agg(*sums))
-        accounts = self.accounts.join(touched, "account_id")
-        described = describe_statements(statements, accounts, payment_months, self.settings)
-        affected = described.where(F.col("snapshot_month") >= F.col("changed_from"))
-        return reporting_rows(affected, self.settings)
+        return reporting_rows(described.where(F.col(MONTH_KEY) >= changed_from), self.settings)
 
     def result(self) -> DataFrame:
         return self.output.read().select(*REPORTING_COLUMNS)

@@ -2,55 +2,105 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.operators.joins import stack, thin_out
-from loanlens.storage.table import StoredTable
-from loanlens.streaming.job import batch_note
+from loanlens.operators.joins import broadcast_if_few, stack
+from loanlens.storage.table import Notes, StoredTable
+from loanlens.streaming.job import batch_note, holds_batch
+
+BUCKET = "bucket"
+BUCKETS_NOTE = "buckets"
 
 _WRITTEN_IN = "written_in_batch"
 
 
-class KeyedTable:
-    """A table with one row per `key`, changed by appending.
+def log_once(
+    table: StoredTable, rows: DataFrame, batch_id: int, notes: Notes | None = None
+) -> None:
+    """Append a batch's `rows`, unless an earlier attempt at the batch has done so."""
+    if not holds_batch(table, batch_id):
+        table.append(rows, batch_note(batch_id) | (notes or {}))
+
+
+def bucket_of(key: str, buckets: int) -> Column:
+    """The hash bucket of a key."""
+    return F.pmod(F.xxhash64(key), F.lit(buckets))
 
-    An upsert writes only the changed rows, and readers take each key's newest. Every
-    `compact_after` upserts the outdated rows are folded away, so reading stays cheap as well.
-    """
 
-    def __init__(self, table: StoredTable, key: Sequence[str], compact_after: int = 50) -> None:
+class KeyedTable:
+    """A table with one row per `key`. An upsert only appends; readers take each key's newest."""
+
+    def __init__(self, table: StoredTable, key: Sequence[str]) -> None:
         self.table = table
         self.key = list(key)
-        self.compact_after = compact_after
 
-    def upsert(self, rows: DataFrame, batch_id: int) -> None:
+    def upsert(
+        self,
+        rows: DataFrame,
+        batch_id: int,
+        notes: Notes | None = None,
+        superseding: Iterable[object] = (),
+    ) -> None:
         """Make `rows`, at most one per key, the present rows of their keys."""
-        head = self.table.head()
-        if len(head.folders) > self.compact_after:
-            self.table.replace(self._newest(self.table.read()), head.notes)
-        self.table.append(rows.withColumn(_WRITTEN_IN, F.lit(batch_id)), batch_note(batch_id))
+        stamped = rows.withColumn(_WRITTEN_IN, F.lit(batch_id))
+        self.table.append(stamped, batch_note(batch_id) | (notes or {}), superseding)
 
-    def read(self, without: Sequence[str] = ()) -> DataFrame:
-        """The present row of every key, `without` columns that need not be read."""
-        return self._newest(self.table.read().drop(*without)).drop(_WRITTEN_IN)
+    def read(self) -> DataFrame:
+        """The present row of every key."""
+        return self._newest(self.table.read())
 
-    def rows_for(self, keys: DataFrame) -> DataFrame:
-        """The present rows of all keys that occur in `keys`, and possibly of a few others."""
-        return self._newest(thin_out(self.table.read(), keys, self.key)).drop(_WRITTEN_IN)
+    def rows_for(self, stored_keys: DataFrame) -> DataFrame:
+        """The present rows of some keys. This scans the table, so it suits small ones."""
+        keys = broadcast_if_few(stored_keys.select(self.key))
+        return self._newest(self.table.read().join(keys, self.key, "left_semi"))
 
     def last_upsert(self) -> DataFrame:
         """The rows that the last upsert wrote."""
         return self.table.read_delivered().drop(_WRITTEN_IN)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
-        values = F.struct([name for name in rows.columns if name not in self.key])
+        values = F.struct([name for name in rows.columns if name not in (*self.key, _WRITTEN_IN)])
         newest = rows.groupBy(self.key).agg(F.max_by(values, _WRITTEN_IN).alias("newest"))
         return newest.select(*self.key, "newest.*")
 
 
+class BucketedTable:
+    """A table with one row per `key`, divided by the column `BUCKET` into hash buckets.
+
+    A batch reads and rewrites only the buckets of its keys. When these have grown to twice
+    `bucket_rows` the table is dealt out anew, so their size does not depend on the table's.
+    """
+
+    def __init__(self, table: StoredTable, key: str, bucket_rows: int) -> None:
+        self.table = table
+        self.key = key
+        self.bucket_rows = bucket_rows
+
+    def rows_for(self, keys: DataFrame) -> DataFrame:
+        """The present rows of the keys that occur in `keys`."""
+        keys = keys.select(self.key).distinct()
+        buckets = keys.select(bucket_of(self.key, self._buckets())).distinct().collect()
+        return self.table.read(row[0] for row in buckets).join(keys, self.key, "left_semi")
+
+    def upsert(self, rows: DataFrame, batch_id: int) -> None:
+        """Make `rows`, at most one per key, the present rows of their keys."""
+        buckets, notes = self._buckets(), batch_note(batch_id)
+        self.table.merge(rows.withColumn(BUCKET, bucket_of(self.key, buckets)), self.key, notes)
+        touched = self.table.head().delivered_partitions
+        fill = self.table.read(touched).count() / (max(len(touched), 1) * self.bucket_rows)
+        if fill >= 2:
+            buckets = math.ceil(buckets * fill)
+            dealt = self.table.read().withColumn(BUCKET, bucket_of(self.key, buckets))
+            self.table.replace(dealt, notes | {BUCKETS_NOTE: buckets})
+
+    def _buckets(self) -> int:
+        return self.table.head().notes.get(BUCKETS_NOTE, 1)
+
+
 def add_to_counts(table: StoredTable, key: str, changes: DataFrame, batch_id: int) -> None:
     """Add `changes`, which may be negative, to a small table of counts by `key`."""
     counted = [name for name in changes.columns if name != key]

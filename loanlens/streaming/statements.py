@@ -14,7 +14,7 @@ from loanlens.marts.staging import stage_statements
 from loanlens.operators.joins import stack
 from loanlens.operators.ranking import greatest_per
 from loanlens.streaming.job import StreamingJob, first_seen_now
-from loanlens.streaming.sinks import KeyedTable, add_to_counts
+from loanlens.streaming.sinks import BUCKET, BucketedTable, add_to_counts
 
 _FEED = "raw_monthly_balances"
 
@@ -54,11 +54,13 @@ class AccountStanding(StreamingJob):
     """Keeps each account's newest statement and for how many months in a row it has been late.
 
     A late statement can close a gap anywhere in the past, so an account's stored row carries the
-    winning statement of each of its months. A batch rewrites only the accounts that it names.
+    winning statement of each of its months. A batch touches only the buckets of its accounts.
     """
 
     name = "account_standing"
     feeds = (_FEED,)
+    output_partition = BUCKET
+    accounts_per_bucket = 500_000
 
     def transform(self, raw: DataFrame) -> DataFrame:
         return stage_statements(raw, self.settings).select(
@@ -66,7 +68,8 @@ class AccountStanding(StreamingJob):
         )
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        accounts, contenders = KeyedTable(self.output, ["account_id"]), [batch]
+        accounts = BucketedTable(self.output, "account_id", self.accounts_per_bucket)
+        contenders = [batch]
         if self.output.exists():
             contenders.append(accounts.rows_for(batch).select("account_id", F.inline("months")))
         month = F.struct("statement_month", *STATEMENT_RANKING)
@@ -100,4 +103,4 @@ class AccountStanding(StreamingJob):
         )
 
     def result(self) -> DataFrame:
-        return KeyedTable(self.output, ["account_id"]).read(without=["months"])
+        return self.output.read().drop("months", BUCKET)

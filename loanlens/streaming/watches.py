@@ -1,9 +1,9 @@
 """Watches on the arrival of payments: pending ones that stall, and bursts of returns.
 
-Both jobs tell time by the newest `received_at` they have seen. What can no longer change is
-appended once and never rewritten; only what is still open is carried from batch to batch. That
-remainder is a table and not per-key state, so a pooled account or a payment that is resent without
-end is spread over all tasks like any other.
+Both jobs tell time by `received_at`, and take a row however long after its stamp it is delivered.
+What they remember is divided by month, so a batch reads only as far back as its own rows reach. No
+state holds a list, so a pooled account or a payment that is resent without end costs no more than
+its rows.
 """
 
 from __future__ import annotations
@@ -11,155 +11,149 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.functions.dates import MICROS_PER_HOUR, MICROS_PER_SECOND, epoch_micros
+from loanlens.functions.dates import MICROS_PER_HOUR, MICROS_PER_SECOND, epoch_micros, month_key
 from loanlens.functions.numbers import divide_down
 from loanlens.marts.staging import stage_payments
 from loanlens.operators.joins import lookup_join, stack
 from loanlens.operators.sessions import merge_spans
+from loanlens.storage.scratch import materialize
 from loanlens.storage.table import StoredTable
 from loanlens.streaming.job import StreamingJob, batch_note, holds_batch
+from loanlens.streaming.sinks import KeyedTable, log_once
 
 PENDING_HOURS = 168
 BURST_GAP_HOURS = 240
-# Rows may reach a job this much out of the order of their arrival stamps.
-DISORDER_HOURS = 24
 
-_CLOCK_NOTE = "clock_micros"
+_CLOCK_NOTE = "clock"
+_REOPENED_NOTE = "reopened_months"
 
 
-def _advance_clock(table: StoredTable, batch: DataFrame) -> int | None:
-    """The newest arrival in the batch or before it, in microseconds; None before the first row.
+def _hours(count: int) -> Column:
+    return F.make_dt_interval(hours=F.lit(count))
 
-    A row from before the horizon might concern what has been written as final. It stops the job
-    rather than leaving a result that is wrong in silence.
-    """
-    span = batch.agg(F.min("received_at").alias("oldest"), F.max("received_at").alias("newest"))
-    oldest, newest = span.select(epoch_micros("oldest"), epoch_micros("newest")).first()
-    clock = table.head().notes.get(_CLOCK_NOTE)
-    if clock is None or newest is None:
-        return newest if clock is None else clock
-    if oldest < clock - DISORDER_HOURS * MICROS_PER_HOUR:
-        raise ValueError(f"rows came more than {DISORDER_HOURS} hours out of received_at order")
-    return max(clock, newest)
-
-
-def _horizon(clock: int | None) -> Column:
-    """The time before which no further row can be stamped."""
-    return F.lit(clock).cast("long") - DISORDER_HOURS * MICROS_PER_HOUR
-
-
-def _resolve(pending: DataFrame, outcomes: DataFrame, clock: int | None) -> DataFrame:
-    """Each pending payment with its first outcome in time, if any, and its `phase`."""
-    began, ended = epoch_micros("pending_at"), epoch_micros("outcome.received_at")
-    deadline = began + PENDING_HOURS * MICROS_PER_HOUR
-    timely = lookup_join(outcomes, pending, ["payment_id"], where=ended.between(began, deadline))
-    matched = (
-        stack([pending, timely])
-        .groupBy("payment_id", "pending_at")
-        .agg(F.min("outcome").alias("outcome"))
-    )
-    unresolved = F.when(F.lit(clock) > deadline, "overdue").otherwise("waiting")
-    is_final = F.coalesce(ended, deadline) < _horizon(clock)
-    return matched.withColumns(
-        {
-            "resolution": F.coalesce("outcome.payment_status", unresolved),
-            "seconds_to_resolve": divide_down(ended - began, MICROS_PER_SECOND),
-            "phase": F.when(is_final, "final").otherwise("open"),
-        }
-    )
+
+def _deadline() -> Column:
+    return F.col("pending_at") + _hours(PENDING_HOURS)
+
+
+def _is_timely() -> Column:
+    return F.col("outcome.received_at").between(F.col("pending_at"), _deadline())
 
 
 class PendingResolution(StreamingJob):
     """Follows each pending payment until it settles, is returned, or is overdue after a week.
 
-    The output has three partitions: `final`, `open`, and `early` for recent outcomes whose
-    pending row may still come.
+    The state store holds each payment's first pending time and first outcome, which settles nearly
+    every case. Only when an outcome precedes the pending row are later ones looked up, in that
+    week's part of the log `outcomes`. Waiting payments are judged anew by every batch's clock.
     """
 
     name = "pending_payments"
     feeds = ("raw_payments",)
-    output_partition = "phase"
+    output_mode = "update"
+    output_partition = "is_waiting"
 
     def transform(self, raw: DataFrame) -> DataFrame:
         # At equal times the least outcome is the return, as "returned" sorts before "settled".
-        outcome = F.struct("received_at", "payment_status")
-        return stage_payments(raw).select(
-            "payment_id",
-            "received_at",
-            F.when(F.col("is_pending"), F.col("received_at")).alias("pending_at"),
-            F.when(F.col("is_settled") | F.col("is_returned"), outcome).alias("outcome"),
+        ended = F.col("is_settled") | F.col("is_returned")
+        outcome = F.when(ended, F.struct("received_at", "payment_status"))
+        payments = stage_payments(raw).withColumn("outcome", outcome)
+        states = payments.groupBy("payment_id").agg(
+            F.min(F.when(F.col("is_pending"), F.col("received_at"))).alias("pending_at"),
+            F.min("outcome").alias("outcome"),
+            F.max("received_at").alias("last_heard"),
         )
+        return stack([states, payments.where(ended).select("payment_id", "outcome")])
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        clock, is_resumed = _advance_clock(self.output, batch), self.output.exists()
-        events = batch.drop("received_at")
-        if is_resumed:
-            events = stack([events, self.output.read(["open", "early"]).select(events.columns)])
-        outcomes = events.select("payment_id", "outcome").dropna()
-        pending = events.dropna(subset="pending_at").groupBy("payment_id")
-        pending = pending.agg(F.min("pending_at").alias("pending_at"))
-        if is_resumed:
-            pending = pending.join(self.output.read(["final"]), "payment_id", "left_anti")
-
-        recent = outcomes.where(epoch_micros("outcome.received_at") >= _horizon(clock))
-        early = recent.distinct().withColumn("phase", F.lit("early"))
-        rows = stack([_resolve(pending, outcomes, clock), early])
-        notes = {**batch_note(batch_id), _CLOCK_NOTE: clock}
-        self.output.append(rows, notes, superseding=["open", "early"])
+        batch, log = materialize(batch), self.table("outcomes", "arrival_month")
+        events = batch.where(F.col("last_heard").isNull()).select("payment_id", "outcome")
+        events = events.withColumn("arrival_month", month_key("outcome.received_at"))
+        log_once(log, events, batch_id)
+
+        is_unclear = F.col("outcome.received_at") < F.col("pending_at")
+        ends = map(month_key, ("pending_at", _deadline()))
+        week = (F.collect_set(F.when(is_unclear, month)) for month in ends)
+        before = F.lit(self.output.head().notes.get(_CLOCK_NOTE)).cast("timestamp_ntz")
+        newest = F.greatest(F.max("last_heard"), before).cast("string")
+        clock, months = batch.agg(newest, F.array_union(*week)).first()
+
+        changed = batch.dropna(subset="pending_at").select("payment_id", "pending_at", "outcome")
+        parts = [changed.withColumn("outcome", F.when(_is_timely(), F.col("outcome")))]
+        if months:
+            unclear = changed.where(is_unclear).drop("outcome")
+            parts.append(lookup_join(log.read(months), unclear, ["payment_id"], where=_is_timely()))
+        if self.output.exists():
+            parts.append(self.output.read([True]))
+        resolved = self._resolve(stack(parts), F.lit(clock).cast("timestamp_ntz"))
+        self._payments().upsert(resolved, batch_id, {_CLOCK_NOTE: clock}, superseding=[True])
 
     def result(self) -> DataFrame:
-        followed = self.output.read(["final", "open"])
-        return followed.select("payment_id", "pending_at", "resolution", "seconds_to_resolve")
+        return self._payments().read().drop("is_waiting")
+
+    def _payments(self) -> KeyedTable:
+        return KeyedTable(self.output, ["payment_id"])
+
+    @staticmethod
+    def _resolve(candidates: DataFrame, clock: Column) -> DataFrame:
+        waited = epoch_micros("outcome.received_at") - epoch_micros("pending_at")
+        unresolved = F.when(clock > _deadline(), "overdue").otherwise("waiting")
+        return (
+            candidates.groupBy("payment_id")
+            .agg(F.min("pending_at").alias("pending_at"), F.min("outcome").alias("outcome"))
+            .select(
+                "payment_id",
+                "pending_at",
+                F.coalesce("outcome.payment_status", unresolved).alias("resolution"),
+                divide_down(waited, MICROS_PER_SECOND).alias("seconds_to_resolve"),
+            )
+            .withColumn("is_waiting", F.col("resolution") == "waiting")
+        )
 
 
 class ReturnBursts(StreamingJob):
     """Finds runs of an account's returned payments with at most ten days between them.
 
     Counting distinct payments in a session window would gather a whole burst in one value. Here
-    the table `members` has one row per payment of each burst that is open or has just finished.
+    the table `members` has one row per payment of each burst, by the month in which the burst ends.
+    A batch reopens the months that its earliest return can reach, and leaves all others alone.
     """
 
     name = "return_bursts"
     feeds = ("raw_payments",)
-    output_partition = "is_finished"
+    output_partition = "end_month"
     _BURST = ("account_id", "started_at", "ended_at")
 
     def transform(self, raw: DataFrame) -> DataFrame:
-        return stage_payments(raw).select(
-            "account_id", "payment_id", "received_at", "is_returned", "is_nsf_return"
-        )
+        returns = stage_payments(raw).where(F.col("is_returned") & F.col("account_id").isNotNull())
+        span = [F.col("received_at").alias(end) for end in ("started_at", "ended_at")]
+        return returns.select("account_id", *span, "payment_id", "is_nsf_return")
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        members = self.table("members")
+        members = self.table("members", "end_month")
         if not holds_batch(members, batch_id):
             self._extend(members, batch, batch_id)
         bursts = (
-            members.read()
-            .groupBy(*self._BURST, "is_finished")
+            members.read_delivered()
+            .groupBy(*self._BURST, "end_month")
             .agg(F.count("*").alias("return_count"), F.count_if("is_nsf_return").alias("nsf_count"))
             .where(F.col("return_count") > 1)
         )
-        self.output.append(bursts, batch_note(batch_id), superseding=[False])
-
-    def _extend(self, members: StoredTable, batch: DataFrame, batch_id: int) -> None:
-        """Join the batch's returns to the open bursts, and mark those that are now over."""
-        clock, gap = _advance_clock(members, batch), BURST_GAP_HOURS * MICROS_PER_HOUR
-        spans = batch.where(F.col("is_returned") & F.col("account_id").isNotNull()).select(
-            "account_id",
-            F.col("received_at").alias("started_at"),
-            F.col("received_at").alias("ended_at"),
-            "payment_id",
-            "is_nsf_return",
-        )
-        if members.exists():
-            spans = stack([spans, members.read().where(~F.col("is_finished")).drop("is_finished")])
+        self.output.append(bursts, batch_note(batch_id), members.head().notes[_REOPENED_NOTE])
+
+    def _extend(self, members: StoredTable, spans: DataFrame, batch_id: int) -> None:
+        earliest_end = F.min("started_at") - _hours(BURST_GAP_HOURS)
+        reach = spans.agg(month_key(earliest_end)).first()[0]
+        reopened = [month for month in members.partitions() if reach and int(month) >= reach]
+        if reopened:
+            spans = stack([spans, members.read(reopened).drop("end_month")])
         extended = (
-            merge_spans(spans, "account_id", "started_at", "ended_at", gap)
+            merge_spans(spans, *self._BURST, BURST_GAP_HOURS * MICROS_PER_HOUR)
             .groupBy(*self._BURST, "payment_id")
             .agg(F.bool_or("is_nsf_return").alias("is_nsf_return"))
-            .withColumn("is_finished", epoch_micros("ended_at") + gap < _horizon(clock))
+            .withColumn("end_month", month_key("ended_at"))
         )
-        members.replace(extended, {**batch_note(batch_id), _CLOCK_NOTE: clock})
+        members.append(extended, batch_note(batch_id) | {_REOPENED_NOTE: reopened}, reopened)
 
     def result(self) -> DataFrame:
-        return self.output.read().drop("is_finished")
+        return self.output.read().drop("end_month")

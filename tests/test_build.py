@@ -1,16 +1,18 @@
 """The build, called from Python and from the command line."""
 
 import csv
-from datetime import date
+from datetime import date, datetime
 
 import pyarrow.parquet as pq
 import pytest
 
-from loanlens import Feeds, Settings, catalog, cli
+from loanlens import Feeds, catalog, cli
+from loanlens.functions.dates import in_utc
 from loanlens.marts import names
 from loanlens.marts.warehouse import Warehouse
-from loanlens.plans.build import build, select_tables
-from loanlens.plans.queries import build_selected_with_overrides
+from loanlens.plans.build import build, scheduled_run, select_tables
+from loanlens.plans.queries import build_selected_with_overrides, scheduled_build
+from loanlens.plans.screened_build import build_screened
 from loanlens.sources.feeds import InputError
 from loanlens.sources.schemas import SCHEMAS
 from loanlens.streaming.payments import NsfTrend
@@ -30,7 +32,7 @@ CLEAN = {
 def test_selection_takes_names_and_layers_in_build_order():
     selected = select_tables([names.HISTORY, "marts"])
     assert selected == [names.REPORTING, names.SUMMARY, names.HISTORY]
-    assert len(select_tables()) == 7
+    assert len(select_tables()) == 8
     with pytest.raises(ValueError, match="stg_loans"):
         select_tables(["staging", "stg_loans"])
 
@@ -42,6 +44,14 @@ def test_an_input_without_a_declared_column_is_refused(spark, tmp_path):
     with pytest.raises(InputError, match="payment_method"):
         build(Feeds(spark, data_dir), tmp_path / "out")
     assert not (tmp_path / "out").exists()
+    with pytest.raises(InputError, match="payment_method"):
+        catalog.queries()["dash_nsf_trend"](spark, data_dir)
+
+
+def test_a_declared_column_may_be_a_partition_folder(spark, tmp_path):
+    rows = building.raw_frame(spark, "raw_payments", [payment()])
+    rows.write.partitionBy("payment_method").parquet(str(tmp_path / "raw_payments.parquet"))
+    assert column(Feeds(spark, str(tmp_path))["raw_payments"], "payment_method") == ["eft"]
 
 
 def test_one_run_id_marks_everything_a_build_writes(spark, tmp_path):
@@ -56,12 +66,87 @@ def test_one_run_id_marks_everything_a_build_writes(spark, tmp_path):
     assert column(spark.sql("SELECT * FROM stg_payments"), "payment_id") == ["P1"]
 
 
-def test_without_extracts_each_build_records_the_present_borrowers(spark, tmp_path):
-    for day, band in ((date(2025, 1, 31), "good"), (date(2025, 2, 28), "fair")):
-        borrowers = building.raw_frame(spark, "raw_borrowers", [borrower(credit_score_band=band)])
-        feeds = Feeds(spark, frames={"raw_borrowers": borrowers})
-        built = build(feeds, tmp_path, Settings(as_of=day), select=["snapshots"])
-    assert column(built.tables[names.HISTORY], "valid_to", "valid_from") == [day, None]
+def test_every_build_records_the_present_borrowers_or_is_refused(spark, tmp_path):
+    def run(hour, *bands):
+        rows = [borrower(credit_score_band=band) for band in bands]
+        frame = building.raw_frame(spark, "raw_borrowers", rows)
+        feeds = Feeds(spark, frames={"raw_borrowers": frame})
+        return build(feeds, tmp_path, started_at=datetime(2025, 12, 31, hour), select=["snapshots"])
+
+    for hour, bands in enumerate([["good"], ["poor"], ["POOR"], [], ["poor"]]):
+        versions = run(hour, *bands).tables[names.SNAPSHOTS].orderBy("valid_from")
+    hours = versions.selectExpr("credit_score_band", "hour(valid_from)", "hour(valid_to)").collect()
+    assert hours == [("good", 0, 1), ("poor", 1, 3), ("poor", 4, None)]
+    with pytest.raises(ValueError, match="cannot follow"):
+        run(4, "fair")
+
+
+def test_a_scheduled_run_is_as_of_today_unless_told_otherwise(spark, tmp_path):
+    feeds, select = building.portfolio(spark).feeds, [names.BORROWERS, names.SNAPSHOTS]
+    before = in_utc()
+    built = scheduled_run(feeds, tmp_path, select=select)
+    (taken_at,) = column(built.tables[names.SNAPSHOTS], "valid_from")
+    assert before <= taken_at <= in_utc()
+    tenure = (taken_at.date() - date(2022, 1, 1)).days
+    assert column(built.tables[names.BORROWERS], "days_since_onboarding") == [tenure]
+    built = scheduled_run(feeds, tmp_path, as_of=date(2022, 1, 11), select=select)
+    assert column(built.tables[names.BORROWERS], "days_since_onboarding") == [10]
+
+
+def test_three_scheduled_builds_continue_from_each_other(spark, tmp_path):
+    starts = [datetime(2025, *time) for time in ((9, 30, 23, 45), (12, 31, 8), (12, 31, 23, 45))]
+    statements = [statement(), statement("2025-09"), statement("2025-11", received_at=starts[1])]
+    statements += [statement(f"2025-{m}", received_at=starts[2]) for m in ("02", "12", "12")]
+    data_dir = write_tables(
+        tmp_path,
+        raw_borrowers=[borrower(credit_score_band="poor")],
+        raw_borrower_extracts=[extract(f"{s:%F}", onboarded_at="2025-09-01") for s in starts[:2]],
+        raw_monthly_balances=statements,
+    )
+    states = scheduled_build(spark, data_dir)
+    expected = [(1, 20, 2, 2, 200, 0, 1), (0, 23, 2, 3, 300, 0, 1), (0, 23, 4, 5, 500, 2, 2)]
+    assert_same_rows(states.collect(), [(s, s.date(), *row) for s, row in zip(starts, expected)])
+    types = ["timestamp_ntz", "date", *["bigint"] * 4, "decimal(22,2)", "bigint", "bigint"]
+    assert [kind for _, kind in states.dtypes] == types
+
+
+def test_another_session_reads_only_the_present_rows_by_name(spark, tmp_path):
+    reader = spark.newSession()
+    for balance in (100, 250):
+        statements = [statement("2024-01"), statement(statement_balance_cad=str(balance))]
+        feeds = building.portfolio(spark, raw_monthly_balances=statements).feeds
+        build(feeds, tmp_path / "lender's tables", select=["marts"], publish=True, checks=())
+        rows = reader.sql("SELECT * FROM marts.credit_reporting_monthly")
+        assert column(rows, "statement_balance_cad", "snapshot_month_key") == [100, balance]
+        total = reader.sql("SELECT sum(total_balance_cad) FROM marts.portfolio_risk_summary")
+        assert total.first()[0] == 100 + balance
+    assert reader.table("seeds.risk_bands").count() == 5
+
+
+def test_a_screened_build_sets_aside_failing_rows_with_their_dependants(spark, tmp_path):
+    invalid = borrower("B2", province_code="XX", received_at=datetime(2025, 6, 1))
+    book = building.portfolio(
+        spark,
+        raw_borrowers=[borrower(), borrower("B2"), invalid],
+        raw_accounts=[
+            account(),
+            account("A2", borrower_id="B2"),
+            account("A3", credit_limit_cad=""),
+        ],
+        raw_monthly_balances=[
+            *[statement()] * 2,
+            statement(account_id="A2"),
+            *(statement(month, balance_id="twice") for month in ("2025-02", "2025-03")),
+        ],
+    )
+    for _ in range(2):
+        built = build_screened(book, Warehouse(spark, tmp_path))
+    outcomes = {name: column(rows, "outcome") for name, rows in built.tables.items()}
+    assert outcomes[names.BORROWERS] == ["accepted_values", "kept", "superseded"]
+    assert outcomes[names.ACCOUNTS] == ["kept", "not_null", "relationships"]
+    assert outcomes[names.STATEMENTS] == ["kept", "relationships", "superseded", "unique", "unique"]
+    assert outcomes[names.REPORTING] == ["built"]
+    assert built.checks.all_passed and len(built.checks.results) == 32
 
 
 def test_an_override_reaches_only_the_selected_tables(spark, tmp_path):
@@ -101,6 +186,13 @@ def test_command_line_lists_and_saves_queries(spark, tmp_path, capsys):
     assert column(spark.read.parquet(saved), "payment_id") == ["P1"]
 
 
+def test_command_line_runs_as_of_today(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "in_utc", lambda: datetime(2022, 1, 31, 12))
+    data_dir, saved = write_tables(tmp_path / "in"), str(tmp_path / "saved")
+    assert cli.main(["query", "stg_borrowers", data_dir, "--save", saved]) == 0
+    assert column(spark.read.parquet(saved), "days_since_onboarding") == [30]
+
+
 def test_command_line_advances_a_stream(spark, tmp_path):
     landed = tmp_path / "landing" / "raw_payments"
     landed.mkdir(parents=True)

@@ -40,6 +40,11 @@ def test_on_sample_tables(spark, small_dir, name):
         "raw_column_profile",
         "loss_exposure_rollforward",
         "audit_extract",
+        "publish_catalog_tables",
+        "quarantine_failing_rows",
+        "borrower_snapshot_runs",
+        "stream_credit_reporting",
+        "stream_return_sessions",
         "stream_pending_resolution",
     ],
 )

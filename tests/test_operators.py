@@ -10,14 +10,14 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from loanlens.operators import markov, skew
+from loanlens.operators import joins, markov, skew
 from loanlens.operators.date_filters import since_newest_stored, within_lookback
-from loanlens.operators.joins import lookup_join, thin_out
+from loanlens.operators.joins import lookup_join
 from loanlens.operators.previous_row import with_previous, with_previous_in_slices
 from loanlens.operators.ranking import greatest_per, top_per
 from loanlens.operators.running import cumulative_counts
 from loanlens.operators.sessions import merge_spans
-from tests.comparing import assert_same_rows, column
+from tests.comparing import assert_same_rows, column, final_plan
 
 
 def frame(spark, names, rows):
@@ -44,10 +44,13 @@ def test_lookup_join_matches_null_with_null(spark):
     assert_same_rows(lookup_join(rows, lookup, ["k"], "left").collect(), [("a", None), (None, 1)])
 
 
-def test_thinning_out_keeps_every_wanted_row_and_few_others(spark):
-    kept = thin_out(spark.range(400_000), spark.range(0, 400_000, 4), ["id"])
-    assert kept.where(F.col("id") % 4 == 0).count() == 100_000
-    assert kept.count() < 101_000
+@pytest.mark.parametrize("count", [10, 1000])
+def test_keys_are_broadcast_only_up_to_a_measured_size(spark, set_conf, monkeypatch, count):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 500)
+    kept = spark.range(5000).join(joins.broadcast_if_few(spark.range(count)), "id", "left_semi")
+    assert ("Broadcast" in final_plan(kept)) == (count == 10)
+    assert kept.count() == count
 
 
 @pytest.mark.parametrize("operator", [with_previous, with_previous_in_slices])
@@ -77,13 +80,13 @@ def test_a_run_of_identical_copies_is_spread_over_tasks(spark):
 def test_only_heavy_keys_are_hot(spark):
     rows = spark.range(90_000).select(F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")))
     rows = rows.toDF("k")
-    assert column(rows.where(skew.hot_key_test(rows, "k", 10_000)).distinct(), "k") == [-1]
-    assert skew.hot_key_test(rows, "k", 60_000) is None
+    assert column(skew.hot_keys(rows, "k", 10_000), "k") == [-1]
+    assert skew.hot_keys(rows, "k", 60_000) is None
 
 
-def test_all_rows_count_as_hot_when_hot_keys_are_too_many_to_list(spark):
-    rows = spark.range(skew.MAX_LISTED_KEYS + 5)
-    assert rows.where(skew.hot_key_test(rows, "id", 1)).count() == rows.count()
+def test_any_number_of_keys_can_be_hot_without_the_others_becoming_so(spark):
+    rows = spark.range(9000).union(spark.range(3000))
+    assert column(skew.hot_keys(rows, "id", 2), "id") == list(range(3000))
 
 
 def test_cumulative_counts_across_blocks(spark):

@@ -1,13 +1,19 @@
 """Properties of the physical plans on which behaviour at scale depends."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from loanlens import Portfolio, catalog
+from loanlens.marts.warehouse import Warehouse
 from loanlens.operators.joins import lookup_join
+from loanlens.plans.reporting_runs import update_reporting
+from loanlens.storage.table import StoredTable
+from tests.building import account, payment, statement, write_tables
 from tests.comparing import final_plan
+from tests.measuring import measured
 
 QUERIES = catalog.queries()
 
@@ -33,7 +39,10 @@ def test_statements_are_shuffled_once_on_their_way_into_the_reporting_table(spar
 
 
 def test_a_roll_up_reads_only_what_it_needs(spark, small_dir):
-    plan = final_plan(QUERIES["vintage_curve"](spark, small_dir))
+    with measured(spark) as planning:
+        curve = QUERIES["vintage_curve"](spark, small_dir)
+    plan = final_plan(curve)
+    assert planning.jobs == 0
     assert "raw_payments" not in plan and "Window" not in plan
     assert "minimum_payment_cad" not in plan
     assert "PushedFilters: [IsNotNull(balance_id), IsNotNull(account_id)" in plan
@@ -64,3 +73,42 @@ def test_a_lookup_join_splits_a_hot_key(spark, set_conf):
     lookup = spark.range(1000).groupBy((number % 100).alias("k")).agg(F.max(number).alias("v"))
     assert "skew=true" not in final_plan(rows.join(lookup, "k", "left"))
     assert "skew=true" in final_plan(lookup_join(rows, lookup, ["k"], "left"))
+
+
+@pytest.mark.parametrize("name", ["run_checks", "check_not_null"])
+def test_checks_join_the_reporting_rows_once(spark, small_dir, name):
+    with measured(spark) as work:
+        QUERIES[name](spark, small_dir).collect()
+    trees = "".join(re.split("== Initial Plan ==|\n\n", plan)[0] for plan in work.plans)
+    statements_with_accounts, accounts_with_borrowers = 1, 1
+    assert trees.count("Join Inner") == statements_with_accounts + accounts_with_borrowers
+
+
+def test_a_merge_shuffles_no_more_after_ten_years_than_after_one(spark, tmp_path):
+    def rows_shuffled(years):
+        keys = [f"A{number}" for number in range(20)]
+        months = [f"{2025 - back}-{month:02d}" for back in range(years) for month in range(1, 13)]
+        statements = [statement(month, key) for key in keys for month in months]
+        payments = [payment(payment_date=row["snapshot_month"]) | row for row in statements]
+        data_dir = write_tables(
+            tmp_path / str(years),
+            raw_accounts=map(account, keys),
+            raw_monthly_balances=statements,
+            raw_payments=payments,
+            raw_balance_corrections=[statement(month, days_past_due="9") for month in months[:12]],
+        )
+        book, table = Portfolio.open(spark, data_dir), Warehouse(spark, data_dir).reporting()
+        update_reporting(table, book.as_known_on(date(2025, 9, 30)))
+        with measured(spark) as merge:
+            update_reporting(table, book.corrected())
+        return merge.rows_shuffled
+
+    assert 0 < rows_shuffled(10) <= 1.02 * rows_shuffled(1)
+
+
+def test_the_copies_of_a_merge_key_are_not_shuffled_to_one_task(spark, tmp_path):
+    table = StoredTable(spark, tmp_path)
+    table.replace(spark.range(10))
+    with measured(spark) as merge:
+        table.merge(spark.range(50_000).select((F.col("id") * 0).alias("id")), "id")
+    assert merge.rows_shuffled < 100 and table.read().count() == 50_009

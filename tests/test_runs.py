@@ -1,6 +1,6 @@
 """What the jobs that keep stored tables current write, spare and survive."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from loanlens.plans.correction_runs import merge_corrections, store_statements
 from loanlens.plans.history_runs import apply_extracts
 from loanlens.plans.reporting_runs import catch_up, finished_runs, update_reporting
 from loanlens.plans.summary_runs import refresh_summary
-from tests.building import account, extract, portfolio, raw_frame, statement
+from tests.building import account, extract, payment, portfolio, raw_frame, statement
 from tests.comparing import assert_matches_sql, assert_same_rows, column, connect, defined_rows
 
 
@@ -28,6 +28,57 @@ def test_a_merge_spares_old_months_and_can_be_repeated(spark, awkward_dir, tmp_p
     assert_same_rows(table.read().select(result.columns).collect(), result.collect())
 
 
+def recent_rows_of_a_merge_and_of_a_rebuild(spark, folder, first, second):
+    table = Warehouse(spark, folder).reporting()
+    update_reporting(table, first)
+    update_reporting(table, second, run_id="second")
+    merged = table.read().where("run_id = 'second'").select(second.reporting.columns).collect()
+    first_month = min(row.snapshot_month for row in merged)
+    return merged, second.reporting.where(F.col("snapshot_month") >= first_month).collect()
+
+
+HISTORY = {
+    "raw_monthly_balances": [
+        statement(month, days_past_due=days)
+        for month, days in (("2024-01", "5"), ("2024-06", "40"), ("2025-01", "20"))
+    ],
+    "raw_payments": [
+        payment(month, payment_date=f"{month}-05", payment_status=status)
+        for status, months in (("returned", "2024-01 2024-06"), ("settled", "2024-03 2025-01"))
+        for month in months.split()
+    ],
+}
+LATER = datetime(2025, 3, 1)
+CHANGES = {
+    "a late statement": ("raw_monthly_balances", statement("2024-08", received_at=LATER)),
+    "a backdated statement": ("raw_monthly_balances", statement("2024-08")),
+    "a late payment": (
+        "raw_payments",
+        payment(payment_date="2024-04-05", payment_status="returned", received_at=LATER),
+    ),
+    "a correction that uncovers an older statement": (
+        "raw_balance_corrections",
+        statement("2023-05", balance_id="A1-2024-06"),
+    ),
+}
+
+
+@pytest.mark.parametrize("change", CHANGES)
+def test_a_merge_reflects_what_changes_before_its_cut_off(spark, tmp_path, change):
+    feed, row = CHANGES[change]
+    first = portfolio(spark, **HISTORY)
+    second = portfolio(spark, **HISTORY | {feed: [*HISTORY.get(feed, []), row]}).corrected()
+    merged, rebuilt = recent_rows_of_a_merge_and_of_a_rebuild(spark, tmp_path, first, second)
+    assert merged == rebuilt and merged[0] not in first.reporting.collect()
+
+
+def test_a_merge_can_reach_further_back_than_the_one_before(spark, tmp_path):
+    books = (portfolio(spark, Settings(reprocess_months=n), **HISTORY) for n in (3, 8))
+    merged, rebuilt = recent_rows_of_a_merge_and_of_a_rebuild(spark, tmp_path, *books)
+    assert len(merged) == 2
+    assert_same_rows(merged, rebuilt)
+
+
 def test_a_run_on_an_empty_table_stores_everything(spark, tmp_path):
     book = portfolio(spark, raw_monthly_balances=[statement("2023-01"), statement("2025-01")])
     table = Warehouse(spark, tmp_path).reporting()

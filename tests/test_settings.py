@@ -6,7 +6,9 @@ from decimal import Decimal
 import pytest
 
 from loanlens import Settings
-from tests.building import borrower, payment, portfolio, statement
+from loanlens.marts.queries import rolling_lookback
+from tests.building import borrower, payment, portfolio, statement, write_tables
+from tests.comparing import column
 
 
 def test_overrides_may_be_text():
@@ -55,3 +57,18 @@ def test_every_policy_setting_reaches_the_reporting_table(spark):
     assert (usual.is_thin_file, changed.is_thin_file) == (False, True)
     assert (usual.estimated_loss_exposure_cad, changed.estimated_loss_exposure_cad) == (0, 60)
     assert (usual.is_high_nsf_risk, changed.is_high_nsf_risk) == (False, True)
+
+
+@pytest.mark.parametrize(
+    ("options", "kept"),
+    [
+        ({}, ["10-02", "12-30"]),
+        ({"days": 0}, ["10-02", "12-30"]),
+        ({"days": 1}, ["12-30"]),
+        ({"date_column": "payment_month"}, ["12-30"]),
+    ],
+)
+def test_the_look_back_takes_its_days_and_its_column(spark, tmp_path, options, kept):
+    payments = [payment(day, payment_date=f"2025-{day}") for day in ("10-01", "10-02", "12-30")]
+    recent = rolling_lookback(spark, write_tables(tmp_path, raw_payments=payments), **options)
+    assert column(recent, "payment_id") == kept

@@ -3,12 +3,18 @@
 import os
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from loanlens.storage.csv_export import Delivery, read_csv, write_csv
-from loanlens.storage.scratch import CHECKPOINT_SETTING, scratch_folder
+from loanlens.storage.scratch import (
+    CHECKPOINT_SETTING,
+    materialize,
+    scratch_folder,
+    transient_scratch,
+)
 from loanlens.storage.table import StoredTable
 from tests.comparing import assert_same_rows, column
 
@@ -100,6 +106,17 @@ def test_compaction_changes_only_the_files(table, rows):
     assert (len(table.head().folders), table.head().notes) == (2, {"step": 2})
 
 
+def test_compaction_does_not_rewrite_what_it_has_gathered_before(table, rows):
+    folder_counts = []
+    for value in range(9):
+        table.append(rows(f"('k', 7, {value})"))
+        table.compact(crowd=3)
+        folder_counts.append(sum(folder.endswith("=7") for folder in table.head().folders))
+    table.compact(crowd=3)
+    assert folder_counts == [1, 2, 1, 2, 3, 2, 3, 4, 3]
+    assert len(table.head().folders) == 3 and column(table.read([7]), "v") == list(range(9))
+
+
 def test_any_text_survives_csv(spark, tmp_path):
     # Made up to trip a CSV writer or reader.
     texts = [None, "", " ", " a ", '"', '""', 'a"b', ",", "\\", '\\"', "a\nb", "a\r\nb", "\r", "#x"]
@@ -110,15 +127,28 @@ def test_any_text_survives_csv(spark, tmp_path):
     assert_same_rows(written.collect(), frame.collect())
 
 
-def test_an_edition_counts_only_once_released(spark, tmp_path):
-    delivery = Delivery(spark, tmp_path)
-    first, second = delivery.new_edition(), delivery.new_edition()
-    with pytest.raises(FileNotFoundError):
-        delivery.current()
-    delivery.release(first)
-    assert delivery.current() == first
-    delivery.release(second)
-    assert delivery.current() == second
+def test_an_edition_shows_only_once_released_and_the_last_one_is_archived(spark, tmp_path):
+    delivery = Delivery(spark, tmp_path / "month")
+    editions = [Path(delivery.new_edition()) for _ in range(2)]
+    for number, edition in enumerate(editions):
+        edition.mkdir(parents=True)
+        (edition / f"{number}.csv").touch()
+    assert not (tmp_path / "month").exists()
+    for number, edition in enumerate(editions):
+        delivery.release(str(edition))
+        assert os.listdir(tmp_path / "month") == [f"{number}.csv"]
+    assert (tmp_path / "_superseded" / "month" / "000001" / "0.csv").exists()
+
+
+def test_a_transient_block_removes_only_its_own_scratch_files(spark):
+    def folder_of(rows):
+        return Path(urlparse(rows.inputFiles()[0]).path).parent
+
+    lasting = folder_of(materialize(spark.range(3)))
+    with transient_scratch(spark):
+        passing = folder_of(materialize(spark.range(3)))
+        assert passing.exists()
+    assert lasting.exists() and not passing.exists()
 
 
 def session_like(master, conf):

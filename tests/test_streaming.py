@@ -7,47 +7,43 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from loanlens import Portfolio, catalog
+from loanlens import Feeds, Portfolio, catalog
 from loanlens.storage.table import StoredTable
-from loanlens.streaming import sinks
 from loanlens.streaming.job import holds_batch, read_feed_stream
 from loanlens.streaming.payments import NsfTrend, PaymentIngest, ReturnRateWindows
-from loanlens.streaming.replay import run_available
+from loanlens.streaming.replay import replay, run_available
 from loanlens.streaming.reporting import LiveReporting
 from loanlens.streaming.sinks import KeyedTable
 from loanlens.streaming.statements import AccountStanding, DelinquencyTrend
 from loanlens.streaming.watches import PendingResolution, ReturnBursts
 from tests.awkward import awkward_tables
-from tests.building import arrow_table, payment, portfolio, statement
+from tests.building import account, arrow_table, payment, portfolio, statement
 from tests.comparing import assert_matches_sql, assert_same_rows, column, connect
+from tests.measuring import measured
 
-ANY_ORDER = {
+DEFINITIONS = {
     PaymentIngest: "stream_payment_ingest",
     NsfTrend: "stream_nsf_trend",
     DelinquencyTrend: "stream_delinquency_trend",
     AccountStanding: "stream_account_delinquency_state",
     LiveReporting: "stream_credit_reporting",
-}
-ARRIVAL_ORDER = {
     ReturnRateWindows: "stream_return_rate_windows",
     PendingResolution: "stream_pending_resolution",
     ReturnBursts: "stream_return_sessions",
 }
-DEFINITIONS = {**ANY_ORDER, **ARRIVAL_ORDER}
 
 
-@pytest.fixture
-def deliver(tmp_path):
+def land(job, folder, *rows_per_feed):
     """Land one file for each of a job's feeds, and let the job work them off."""
+    for feed, rows in zip(job.feeds, rows_per_feed):
+        (folder / "landing" / feed).mkdir(parents=True, exist_ok=True)
+        pq.write_table(arrow_table(feed, rows), folder / "landing" / feed / f"{uuid4()}.parquet")
+    run_available(job, str(folder / "landing"))
 
-    def land_and_run(job, *rows_per_feed):
-        for feed, rows in zip(job.feeds, rows_per_feed):
-            folder = tmp_path / "landing" / feed
-            folder.mkdir(parents=True, exist_ok=True)
-            pq.write_table(arrow_table(feed, rows), folder / f"{uuid4()}.parquet")
-        run_available(job, str(tmp_path / "landing"))
 
-    return land_and_run
+@pytest.fixture
+def deliver(tmp_path):
+    return lambda job, *rows_per_feed: land(job, tmp_path, *rows_per_feed)
 
 
 def at(hours, payment_id, status, **changes):
@@ -60,10 +56,10 @@ def test_a_stop_right_after_a_table_commit_loses_and_doubles_nothing(
     spark, awkward_dir, tmp_path, deliver, monkeypatch, kind
 ):
     feeds = [awkward_tables()[feed] for feed in kind.feeds]
-    if kind in ARRIVAL_ORDER:
-        feeds = [sorted(rows, key=lambda row: row["received_at"]) for rows in feeds]
     static = [Portfolio.open(spark, awkward_dir).reportable_accounts] * (kind is LiveReporting)
     job = kind(spark, tmp_path, *static)
+    monkeypatch.setattr(kind, "compact_at", 2)
+    monkeypatch.setattr(kind, "accounts_per_bucket", 25, raising=False)
     deliver(job, *(rows[: len(rows) // 2] for rows in feeds))
 
     commit = StoredTable._commit
@@ -108,16 +104,9 @@ def test_a_payment_takes_its_month_with_it(spark, tmp_path, deliver):
     assert job.result().collect() == [("2025-01", 1, 0, 0)]
     deliver(job, [at(1, "P1", "returned", payment_date="2025-02-01")])
     assert job.result().collect() == [("2025-02", 1, 1, 100)]
-
-
-def test_stored_payments_that_a_lookup_brings_along_count_no_differently(
-    spark, tmp_path, deliver, monkeypatch
-):
-    monkeypatch.setattr(sinks, "thin_out", lambda rows, *_: rows)
-    job = NsfTrend(spark, tmp_path)
-    deliver(job, [at(0, "P1", "returned")])
-    deliver(job, [at(1, "P2", "settled")])
-    assert job.result().collect() == [("2025-01", 2, 1, 50)]
+    deliver(job, [at(2, "P1", "settled", payment_date="2025-03-01"), at(2, "P2", "returned")])
+    deliver(job, [at(2, "P2", "returned"), at(1, "P1", "returned", payment_date="2025-04-01")])
+    assert sorted(job.result().collect()) == [("2025-01", 1, 1, 100), ("2025-03", 1, 0, 0)]
 
 
 def test_pending_payments_at_the_edges_of_batches_and_of_the_week(spark, tmp_path, deliver):
@@ -128,7 +117,7 @@ def test_pending_payments_at_the_edges_of_batches_and_of_the_week(spark, tmp_pat
     assert column(job.result(), "resolution") == ["returned", "settled", "waiting", "waiting"]
 
     deliver(job, [at(168, "just in time", "settled"), at(400, "too late", "settled")])
-    assert job.output.read(["open"]).isEmpty()
+    assert job.output.read([True]).isEmpty()
     deliver(job, [at(400, "too late", "pending")])
     assert_same_rows(
         job.result().drop("pending_at").collect(),
@@ -141,38 +130,103 @@ def test_pending_payments_at_the_edges_of_batches_and_of_the_week(spark, tmp_pat
     )
 
 
-def test_a_burst_spans_batches_and_is_finished_only_after_its_gap(spark, tmp_path, deliver):
+def test_a_burst_spans_batches_and_a_very_late_return_joins_two(spark, tmp_path, deliver):
     job = ReturnBursts(spark, tmp_path)
     deliver(job, [at(0, "P1", "returned"), at(240, "P1", "returned", payment_method="pad")])
     assert job.result().isEmpty()
     deliver(job, [at(480, "P2", "returned", payment_method="pad")])
-    assert column(job.output.read(), "is_finished") == [False]
-    deliver(job, [at(2000, "P3", "returned")])
-    burst = ("A1", datetime(2025, 3, 1), datetime(2025, 3, 21), True, 2, 1)
-    assert job.output.read().collect() == [burst]
+    deliver(job, [at(960, "P3", "returned"), at(9000, "P4", "returned")])
+    assert job.result().collect() == [("A1", datetime(2025, 3, 1), datetime(2025, 3, 21), 2, 1)]
+    deliver(job, [at(720, "P5", "returned")])
+    assert job.result().collect() == [("A1", datetime(2025, 3, 1), datetime(2025, 4, 10), 4, 3)]
 
 
-def test_rows_far_out_of_arrival_order_stop_a_watch(spark, tmp_path, deliver):
+def test_very_late_rows_reopen_decided_payments(spark, tmp_path, deliver):
     job = PendingResolution(spark, tmp_path)
-    deliver(job, [at(100, "P1", "pending")])
-    with pytest.raises(StreamingQueryException, match="out of received_at order"):
-        deliver(job, [at(75, "P1", "pending")])
+    outcomes = [at(0, "between", "settled"), at(802, "between", "returned")]
+    known = [at(500, key, "pending") for key in ("overdue", "settled")]
+    deliver(job, [*known, *outcomes, at(501, "settled", "settled"), at(9000, "between", "settled")])
+    assert column(job.result(), "resolution") == ["overdue", "settled"]
+    late = [(501, "overdue", "settled"), (0, "settled", "pending"), (800, "between", "pending")]
+    deliver(job, [at(*row) for row in late])
+    assert_same_rows(
+        job.result().drop("pending_at").collect(),
+        [("overdue", "settled", 3600), ("settled", "overdue", None), ("between", "returned", 7200)],
+    )
+
+
+def test_a_very_late_row_counts_in_its_seven_periods(spark, tmp_path, deliver):
+    job = ReturnRateWindows(spark, tmp_path)
+    for hours in (0, 5000, 9000, 1):
+        deliver(job, [at(hours, "P1", "settled")])
+    assert sum(column(job.result(), "delivery_count")) == 28
+
+
+@pytest.mark.parametrize(
+    "kind", [NsfTrend, AccountStanding, LiveReporting, PendingResolution, ReturnBursts]
+)
+def test_a_small_batch_reads_about_as_much_on_a_tenfold_history(spark, tmp_path, monkeypatch, kind):
+    monkeypatch.setattr(AccountStanding, "accounts_per_bucket", 50)
+
+    def month_of(number, keys):
+        month = f"{2030 - number // 12}-{12 - number % 12:02d}"
+        statements = [statement(month, key) for key in keys]
+        payments = [
+            payment(row["balance_id"], payment_date=f"{month}-05", payment_status=status) | row
+            for row in statements
+            for status in ("pending", "returned")
+        ]
+        return {"raw_monthly_balances": statements, "raw_payments": payments}
+
+    def rows_read(fold):
+        accounts, months = (50 * fold, 3) if kind is AccountStanding else (50, 3 * fold)
+        keys, folder = [f"A{number}" for number in range(accounts)], tmp_path / str(fold)
+        book = portfolio(spark, raw_accounts=map(account, keys))
+        job = kind(spark, folder, *[book.reportable_accounts] * (kind is LiveReporting))
+        history = [month_of(number, keys) for number in range(1, months + 1)]
+        land(job, folder, *([row for month in history for row in month[f]] for f in job.feeds))
+        with measured(spark) as batch:
+            land(job, folder, *(month_of(0, ["A1"])[feed] for feed in job.feeds))
+        return batch.rows_read
+
+    months_of_the_trend = 30 * (kind is NsfTrend)
+    assert 0 < rows_read(10) <= 1.5 * rows_read(1) + months_of_the_trend
+
+
+def test_a_stopped_backfill_finishes_when_called_again(spark, awkward_dir, tmp_path, monkeypatch):
+    feeds, absorb = Feeds(spark, awkward_dir), AccountStanding.absorb
+    monkeypatch.setattr(AccountStanding, "accounts_per_bucket", 5)
+
+    def stop_in_second_batch(job, batch, batch_id):
+        if batch_id == 1:
+            raise InterruptedError("stopped")
+        absorb(job, batch, batch_id)
+
+    older = feeds["raw_monthly_balances"].where("received_at < '2025-06-01'")
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        patch.setattr(AccountStanding, "absorb", stop_in_second_batch)
+        replay(AccountStanding(spark, tmp_path), feeds.with_frames(raw_monthly_balances=older))
+    definition = catalog.standalone_sql(DEFINITIONS[AccountStanding])
+    finished = replay(AccountStanding(spark, tmp_path), feeds)
+    assert_matches_sql(finished, connect(awkward_dir), definition)
 
 
 def test_late_rows_revise_only_their_own_and_later_months(spark, tmp_path, deliver):
     job = LiveReporting(spark, tmp_path, portfolio(spark).reportable_accounts)
     early_payment = payment(payment_date="2025-02-10", payment_status="returned")
     deliver(job, [statement("2025-01"), statement("2025-03")], [early_payment])
-    january = job.output.read([202501]).inputFiles()
+    january = job.output.read([202501_00000]).inputFiles()
     deliver(job, [statement("2025-02", days_past_due="20")], [])
     rows = job.result().orderBy("snapshot_month").select("roll_direction", "nsf_trailing_3m")
     assert rows.collect() == [("new_account", 0), ("roll_worse", 1), ("roll_better", 0)]
-    assert job.output.read([202501]).inputFiles() == january
+    assert january and job.output.read([202501_00000]).inputFiles() == january
 
 
-def test_compaction_keeps_the_newest_row_of_each_key(spark, tmp_path):
-    table = KeyedTable(StoredTable(spark, tmp_path), ["k"], compact_after=2)
+def test_a_keyed_table_shows_the_newest_row_of_each_key(spark, tmp_path):
+    table = KeyedTable(StoredTable(spark, tmp_path), ["k"])
     for batch_id, key in enumerate(["'a'", "NULL", "'a'", "'b'", "NULL"]):
         table.upsert(spark.sql(f"SELECT CAST({key} AS STRING) AS k, {batch_id} AS v"), batch_id)
     assert_same_rows(table.read().collect(), [("a", 2), ("b", 3), (None, 4)])
-    assert table.table.read().count() == 4
+    table.table.compact()
+    assert len(table.table.head().folders) == 1
+    assert_same_rows(table.read().collect(), [("a", 2), ("b", 3), (None, 4)])
