@@ -33,15 +33,16 @@ class Member(NamedTuple):
 def dashboard_members(book: Portfolio) -> list[Member]:
     """The five data sets, in the order in which the page expects their rows."""
     by_month = [F.asc("month")]
+    charted, recent = map(book.statements_from, (datasets.TRENDS_FROM, datasets.ROLL_UP_FROM))
     return [
         Member("kpis", datasets.kpis(book.accounts, book.statements)),
-        Member("delinquency_trend", datasets.delinquency_trend(book.statements), by_month),
+        Member("delinquency_trend", datasets.delinquency_trend(charted), by_month),
         Member(
             "portfolio_summary",
-            datasets.portfolio_summary(book.statements, book.accounts, book.settings),
+            datasets.portfolio_summary(recent, book.accounts, book.settings),
             [*by_month, F.asc_nulls_last("product_type"), F.asc("dpd_bucket")],
         ),
-        Member("nsf_trend", datasets.nsf_trend(book.payments), by_month),
+        Member("nsf_trend", datasets.nsf_trend(book.payments_from(datasets.TRENDS_FROM)), by_month),
         Member(
             "province_breakdown",
             datasets.province_breakdown(book.accounts, book.borrowers),

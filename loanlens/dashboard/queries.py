@@ -20,7 +20,8 @@ def dash_delinquency_trend(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """How many accounts were how far behind, month by month."""
-    return datasets.delinquency_trend(Portfolio.open(spark, data_dir, settings).statements)
+    book = Portfolio.open(spark, data_dir, settings)
+    return datasets.delinquency_trend(book.statements_from(datasets.TRENDS_FROM))
 
 
 def dash_portfolio_summary(
@@ -28,12 +29,14 @@ def dash_portfolio_summary(
 ) -> DataFrame:
     """Recent balances, utilization and losses by month, product and bucket."""
     book = Portfolio.open(spark, data_dir, settings)
-    return datasets.portfolio_summary(book.statements, book.accounts, settings)
+    recent = book.statements_from(datasets.ROLL_UP_FROM)
+    return datasets.portfolio_summary(recent, book.accounts, settings)
 
 
 def dash_nsf_trend(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The share of each month's payments that bounced for insufficient funds."""
-    return datasets.nsf_trend(Portfolio.open(spark, data_dir, settings).payments)
+    book = Portfolio.open(spark, data_dir, settings)
+    return datasets.nsf_trend(book.payments_from(datasets.TRENDS_FROM))
 
 
 def dash_province_breakdown(

@@ -5,6 +5,8 @@ must not guess, so each reader checks the shape first. Surrounding spaces are ig
 else that is unreadable or too large becomes null.
 """
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,6 +30,12 @@ def parse_date(column: str) -> Column:
     return _cast_if_shaped(column, _DATE, "date")
 
 
+def may_be_from(column: str, first_day: date) -> Column:
+    """A test of the raw text, fit for a scan, that every date from `first_day` on passes."""
+    text = F.col(column)
+    return (text >= first_day.isoformat()) | text.startswith(" ")
+
+
 def parse_int(column: str) -> Column:
     """Digits with an optional sign."""
     return _cast_if_shaped(column, _WHOLE_NUMBER, "int")

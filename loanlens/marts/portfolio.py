@@ -7,7 +7,9 @@ from datetime import date, datetime, time
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from loanlens.functions.parsing import may_be_from
 from loanlens.marts import (
     corrections,
     features,
@@ -100,6 +102,19 @@ class Portfolio:
         """Staged payments."""
         return staging.stage_payments(self.known("raw_payments"))
 
+    def statements_from(self, first_day: date) -> DataFrame:
+        """Staged statements from `first_day` on. The scan skips older ones, unless any can move."""
+        is_wanted = F.col("snapshot_month") >= first_day
+        if self.apply_corrections:
+            return self.statements.where(is_wanted)
+        raw = self.known("raw_monthly_balances").where(may_be_from("snapshot_month", first_day))
+        return staging.stage_statements(raw, self.settings).where(is_wanted)
+
+    def payments_from(self, first_day: date) -> DataFrame:
+        """Staged payments dated `first_day` or later. The scan skips older ones."""
+        raw = self.known("raw_payments").where(may_be_from("payment_date", first_day))
+        return staging.stage_payments(raw).where(F.col("payment_date") >= first_day)
+
     @cached_property
     def borrower_extracts(self) -> DataFrame:
         """Staged full extracts of the borrowers."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.marts import summary
@@ -80,6 +82,9 @@ def rolling_lookback(
     date_column: str = "payment_date",
 ) -> DataFrame:
     """The payments dated inside the look-back or after it; no or zero `days` mean the usual 90."""
-    payments = Portfolio.open(spark, data_dir, settings).payments
-    recent = within_lookback(payments, date_column, settings.as_of, days or settings.lookback_days)
+    book, days = Portfolio.open(spark, data_dir, settings), days or settings.lookback_days
+    if date_column == "payment_date":
+        recent = book.payments_from(settings.as_of - timedelta(days))
+    else:
+        recent = within_lookback(book.payments, date_column, settings.as_of, days)
     return recent.select(*FEED_COLUMNS["raw_payments"])

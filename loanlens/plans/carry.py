@@ -124,5 +124,6 @@ class Carry:
         accounts = materialize(accounts)
         if accounts.isEmpty():
             return []
-        history = stage_statements(self.portfolio.known("raw_monthly_balances")).select(*_FIGURES)
-        return [history.where(is_old).join(broadcast_if_few(accounts), "account_id", "left_semi")]
+        raw = self.portfolio.known("raw_monthly_balances")
+        theirs = materialize(raw.join(broadcast_if_few(accounts), "account_id", "left_semi"))
+        return [stage_statements(theirs).select(*_FIGURES).where(is_old)]

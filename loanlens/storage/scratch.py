@@ -32,15 +32,17 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_root(spark)}/loanlens/{purpose}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, *, lasting: bool = False) -> DataFrame:
     """Compute `rows` once into shared storage, and return them cut off from their lineage.
 
     Unlike a checkpoint, the Parquet files let later steps prune columns and tell the planner their
-    true size. Outside `transient_scratch` they stay until the checkpoint folder is cleaned.
+    true size. They stay until the checkpoint folder is cleaned; within `transient_scratch` only if
+    they are `lasting`.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "rows")
-    _made_in_block.get([]).append(path)
+    if not lasting:
+        _made_in_block.get([]).append(path)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -48,6 +48,12 @@ def test_a_roll_up_reads_only_what_it_needs(spark, small_dir):
     assert "PushedFilters: [IsNotNull(balance_id), IsNotNull(account_id)" in plan
 
 
+@pytest.mark.parametrize("name", ["rolling_lookback", "dash_nsf_trend", "dash_portfolio_summary"])
+def test_date_floors_reach_the_scan(spark, small_dir, name):
+    plan = final_plan(QUERIES[name](spark, small_dir))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\((payment_date|snapshot_month),20", plan)
+
+
 @pytest.mark.parametrize("name", ["top_exposures_by_province", "audit_sample"])
 def test_tops_are_cut_before_the_shuffle(spark, small_dir, name):
     assert re.search(r"WindowGroupLimit .* Partial", final_plan(QUERIES[name](spark, small_dir)))

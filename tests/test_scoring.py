@@ -197,3 +197,11 @@ def test_planted_anomalies_become_leads_for_the_right_reason(spark, tmp_path):
     excess = np.nan_to_num((varying - np.nanmean(varying, 0)) / np.nanstd(varying, 0)).clip(0)
     assert len(rows) == 203
     assert [row.anomaly_score for row in rows] == pytest.approx(np.linalg.norm(excess, axis=1))
+
+
+def test_anomaly_scores_single_out_accounts_with_confirmed_fraud(spark, large_dir):
+    scored = queries.payment_anomaly_scores(spark, large_dir).toPandas()
+    cases = pd.read_parquet(f"{large_dir}/fraud_cases.parquet")
+    confirmed = scored.account_id.isin(cases.account_id[cases.outcome.str.lower() == "confirmed"])
+    assert area_under_curve(confirmed, scored.anomaly_score) >= 0.7
+    assert confirmed[scored.is_lead].mean() >= 3 * confirmed.mean()
