@@ -43,7 +43,6 @@ SIGNALS = {
     "word_length": Signal("word_chars", "n_words", 0.75, low_is_bad=True, high_is_bad=True),
     "symbols": Signal("n_symbols", "n_words", 0.03, high_is_bad=True),
     "duplicate_lines": Signal("n_dup_lines", "n_lines", 0.125, high_is_bad=True),
-    "repeated_passages": Signal("n_repeat_words", "n_words", 0.07, high_is_bad=True),
     "vocabulary": Signal("n_varied_words", "n_words", 0.1, low_is_bad=True),
     "capitals": Signal("n_capitals", "word_chars", 0.08, high_is_bad=True),
 }
