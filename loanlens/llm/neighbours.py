@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from loanlens.llm.graph_search import walk
 from loanlens.llm.joins import block_count, hash_slot, with_least
 from loanlens.llm.nn_descent import GROUP_NODES, build_links
-from loanlens.storage.scratch import materialize
+from loanlens.storage.scratch import materialize, transient_scratch
 
 _BLOCK_COMPONENTS = 1 << 18
 
@@ -83,7 +83,9 @@ class NeighbourIndex:
         groups = max(1, total // GROUP_NODES)
         blocks = _next_prime(block_count(nodes, total * max(dimensions, 64), _BLOCK_COMPONENTS))
         effort = {"degree": degree, "max_passes": max_passes, "tolerance": tolerance}
-        links = materialize(build_links(nodes, groups=groups, blocks=blocks, **effort))
+        with transient_scratch(vectors.sparkSession):
+            links = build_links(nodes, groups=groups, blocks=blocks, **effort)
+            links = materialize(links, lasting=True)
         return cls(rows, nodes, links, dimensions, groups, blocks)
 
     def search(
@@ -105,9 +107,12 @@ class NeighbourIndex:
         asked = asked.select(F.col("id").alias("query_id"), _target())
         asked = with_least(asked, "target", "query_id")
         asked = materialize(asked.withColumnRenamed("least", "walker"))
-        starts = materialize(self._starts(asked))
-        beams = walk(self.nodes, self.links, starts, max(beam, 2 * k + 2), self.blocks)
-        reached = beams.select("walker", F.explode(F.slice("nodes", 1, 2 * k + 2)).alias("node"))
+        shortlist = 2 * (k + 1)
+        with transient_scratch(queries.sparkSession):
+            starts = materialize(self._starts(asked))
+            beams = walk(self.nodes, self.links, starts, max(beam, shortlist), self.blocks)
+            node = F.explode(F.slice("nodes", 1, shortlist)).alias("node")
+            reached = materialize(beams.select("walker", node), lasting=True)
         pairs = reached.join(self._first_copies(k + 1), "node").join(asked, "walker")
         if skip_own_id:
             pairs = pairs.where(F.col("id") != F.col("query_id"))

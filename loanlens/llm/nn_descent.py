@@ -83,8 +83,8 @@ class _Descent:
         memberships = (
             edges.union(_draw_reverse(edges, self.degree, seed))
             .toDF("pivot", "node")
-            .repartition("node")
-            .groupBy("node", F.pmod("pivot", F.lit(self.blocks)).alias("block"))
+            .withColumn("block", F.pmod("pivot", F.lit(self.blocks)))
+            .groupBy("node", "block")
             .agg(F.collect_set("pivot").alias("pivots"))
         )
         worst = F.get("distances", self.degree - 1)

@@ -41,6 +41,7 @@ DETECTORS = (
     Detector("hex", re.compile(r"[0-9a-f][0-9a-f]{23,}")),
 )
 
+_USUAL_GROWTH = 16
 _RESULTS = (
     "secrets array<struct<kind: string, start: int, end: int, encodings: array<string>>>, "
     "fully_decoded boolean"
@@ -123,8 +124,8 @@ def scan_secrets(
 
     Findings are ordered by start and then as the detectors are; those in plain sight have no
     encodings. Depth is not limited. A decompression bomb cannot exhaust a task, though: once the
-    layers of one document exceed `max_decoded_chars` no further ones are opened, and its column
-    `fully_decoded` is false, so that it can be held back.
+    layers of a document exceed both `max_decoded_chars` and sixteen times its own length, no
+    further ones are opened, and its column `fully_decoded` is false, so that it can be held back.
 
     Both columns replace any of the same name; all others pass through, and nothing is shuffled. A
     null or empty text has no findings, and a text of any length is scanned whole. Repeated rows get
@@ -132,7 +133,10 @@ def scan_secrets(
     """
 
     def scan(texts: pa.Array) -> list[pa.Array]:
-        results = [scan_text(one or "", detectors, max_decoded_chars) for one in texts.to_pylist()]
+        results = [
+            scan_text(text, detectors, max(max_decoded_chars, _USUAL_GROWTH * len(text)))
+            for text in texts.fill_null("").to_pylist()
+        ]
         findings, complete = zip(*results)
         return [pa.array(findings, pa.list_(_FINDING)), pa.array(complete, pa.bool_())]
 

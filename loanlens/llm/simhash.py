@@ -20,7 +20,7 @@ from loanlens.llm.columns import Shielded, row_key
 from loanlens.llm.components import component_roots
 from loanlens.llm.joins import salted, with_least
 from loanlens.llm.pigeonhole import bit_matrix, connecting_links
-from loanlens.storage.scratch import materialize
+from loanlens.storage.scratch import materialize, transient_scratch
 
 HASH_SEED = 42
 
@@ -92,8 +92,10 @@ class SimHashDedup:
 
     def _portions(self, rows: DataFrame) -> DataFrame:
         """Per fingerprint and salt, the `first` of its rows and the `root` of its group."""
-        distinct = materialize(rows.select("fingerprint").distinct())
-        roots = component_roots(connecting_links(distinct, self.max_distance))
+        with transient_scratch(rows.sparkSession):
+            distinct = materialize(rows.select("fingerprint").distinct())
+            roots = component_roots(connecting_links(distinct, self.max_distance))
+            roots = materialize(roots, lasting=True)
         precedence = F.struct(F.col("key.id").isNull().alias("nameless"), "key")
         return (
             rows.groupBy("fingerprint", "salt")

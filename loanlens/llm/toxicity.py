@@ -25,7 +25,7 @@ from loanlens.llm.batches import annotate, prefer_small_batches, text_slices, ut
 from loanlens.llm.calibration import calibrated, fit_sigmoid
 from loanlens.llm.columns import row_key
 from loanlens.llm.joins import hash_slot, look_up
-from loanlens.storage.scratch import materialize
+from loanlens.storage.scratch import materialize, transient_scratch
 
 CLASSES = ("ordinary", "toxic")
 # A pair must occur in more texts than this to count, so a few near copies are not learnt by heart.
@@ -171,13 +171,15 @@ class ToxicityModel:
         count once. Without any labels every text gets the same low score.
         """
         prefer_small_batches(docs.sparkSession)
-        sample = _training_sample(
-            docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")),
-            labels.select(id_col, F.col(label_col).cast("boolean")).toDF("id", "toxic"),
-            max_class_bytes,
-        )
+        texts = docs.select(id_col, text_col).toDF("id", "text")
+        known = labels.select(id_col, F.col(label_col).cast("boolean")).toDF("id", "toxic")
+        with transient_scratch(docs.sparkSession):
+            return cls._from_sample(_training_sample(texts, known, max_class_bytes))
+
+    @classmethod
+    def _from_sample(cls, sample: DataFrame) -> ToxicityModel:
         set_aside = hash_slot("key.content", _CALIBRATION_FOLDS) == 0
-        model = cls(docs.sparkSession.sparkContext.broadcast(_estimate(sample.where(~set_aside))))
+        model = cls(sample.sparkSession.sparkContext.broadcast(_estimate(sample.where(~set_aside))))
         tally = (
             model.score(sample.where(set_aside))
             .groupBy(F.round(_evidence(), 2).alias("evidence"))
