@@ -33,14 +33,19 @@ def lookup_join(
     return rows.join(lookup.withColumnsRenamed(renamed), conditions, how).drop(*renamed.values())
 
 
+def measured_bytes(rows: DataFrame) -> int:
+    """The size of a table as JSON, which unlike that of its files owes nothing to compression."""
+    return rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+
+
 def broadcast_if_few(stored_keys: DataFrame) -> DataFrame:
     """A stored table of nothing but keys, marked for broadcast if its measured size allows.
 
     A long history can then be filtered by it without a shuffle. Beyond that size it is joined as
     any other table.
     """
-    size = stored_keys.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(stored_keys) if size <= MAX_BROADCAST_BYTES else stored_keys
+    is_small = measured_bytes(stored_keys) <= MAX_BROADCAST_BYTES
+    return F.broadcast(stored_keys) if is_small else stored_keys
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""What one merge hands on to the next, so that merging costs the same however long the history.
+"""What one merge hands on to the next, so that no merge has to work through the whole history.
 
 Reporting rows from a cut-off on depend on little that lies before it: each account's last statement
 and its last two months with payments. The carry holds these and everything from the cut-off on,
@@ -62,14 +62,15 @@ def _checksum(raw: DataFrame, where: Column) -> Column:
 
 
 def _advance(table: StoredTable, feed: str, raw: DataFrame, first_day: date) -> DataFrame:
-    notes = table.head().notes
-    was_seen = F.col("received_at") <= F.lit(notes.get("seen_through")).cast("timestamp_ntz")
+    notes, arrival = table.head().notes, F.col("received_at")
+    seen_through = F.lit(notes.get("seen_through")).cast("timestamp_ntz")
+    was_seen = (arrival <= seen_through) | arrival.isNull()
     of_seen, of_all, newest = raw.agg(
         _checksum(raw, was_seen), _checksum(raw, F.lit(True)), F.max("received_at").cast("string")
     ).first()
     wanted = {"first_day": first_day.isoformat(), "seen_through": newest, "checksum": of_all}
     if notes != wanted:
-        carried, is_sound = [], of_seen is not None and of_seen == notes["checksum"]
+        carried, is_sound = [], of_seen is not None and of_seen == notes.get("checksum")
         if is_sound and notes["first_day"] <= wanted["first_day"]:
             raw, carried = raw.where(~was_seen), [table.read()]
         table.replace(_REDUCTIONS[feed](carried, raw, first_day), wanted)
