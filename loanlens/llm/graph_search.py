@@ -9,6 +9,7 @@ queries are ever gathered or broadcast, and each hop is written to shared storag
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 
@@ -28,6 +29,22 @@ _WALKER = f"{_MEASURED}, vector array<double>, left array<boolean>, frontier arr
 _MEASURED_AT_ONCE = 1 << 14
 
 
+def _with_block(rows: DataFrame, key: str, blocks: int) -> DataFrame:
+    return rows.withColumn("block", F.pmod(key, F.lit(blocks)))
+
+
+@contextmanager
+def _resident(stored_nodes: DataFrame, blocks: int) -> Iterator[GroupedData]:
+    """Nodes dealt into their blocks once for all hops. A lost block is read from storage again."""
+    dealt = _with_block(stored_nodes, "node", blocks).repartition(blocks, "block")
+    cached = dealt.sortWithinPartitions("block").persist()
+    try:
+        cached.count()
+        yield cached.groupBy("block")
+    finally:
+        cached.unpersist()
+
+
 def _rows_of(nodes: np.ndarray, block: pa.Table) -> np.ndarray:
     return pc.index_in(nodes, block["node"].combine_chunks()).to_numpy()
 
@@ -56,9 +73,6 @@ class _Hop:
     beam: int
     blocks: int
 
-    def by_block(self, rows: DataFrame, key: str) -> GroupedData:
-        return rows.withColumn("block", F.pmod(key, F.lit(self.blocks))).groupBy("block")
-
     def ask(self, walkers: DataFrame) -> DataFrame:
         """Requests for the frontier. No node beyond a full beam's last is of interest."""
 
@@ -117,20 +131,21 @@ def walk(
 ) -> DataFrame:
     """Each walker's `beam` nearest `nodes` in order, from `starts` (walker, vector, frontier)."""
     hop, types = _Hop(beam, blocks), {"nodes": "long", "distances": "double", "left": "boolean"}
-    vectors, links = hop.by_block(vectors, "node"), hop.by_block(links, "node")
     walkers = starts.withColumns({c: F.array().cast(f"array<{t}>") for c, t in types.items()})
     requests, finished = hop.ask(walkers), []
-    while True:
-        measured = vectors.cogroup(requests.groupBy("block")).applyInArrow(_measure, _MEASURED)
-        moved = materialize(
-            hop.by_block(walkers, "walker")
-            .cogroup(hop.by_block(measured, "walker"))
-            .applyInArrow(lambda old, new: hop.advance(old, new), _WALKER)
-        )
-        finished.append(moved.where(F.size("frontier") == 0).select("walker", "nodes"))
-        walkers = moved.where(F.size("frontier") > 0)
-        if walkers.isEmpty():
-            return reduce(DataFrame.union, finished)
-        requests = links.cogroup(hop.ask(walkers).groupBy("block")).applyInArrow(
-            lambda block, asked: hop.follow(block, asked), _REQUEST
-        )
+    with _resident(vectors, blocks) as points, _resident(links, blocks) as exits:
+        while True:
+            measured = points.cogroup(requests.groupBy("block")).applyInArrow(_measure, _MEASURED)
+            moved = materialize(
+                _with_block(walkers, "walker", blocks)
+                .groupBy("block")
+                .cogroup(_with_block(measured, "walker", blocks).groupBy("block"))
+                .applyInArrow(lambda old, new: hop.advance(old, new), _WALKER)
+            )
+            finished.append(moved.where(F.size("frontier") == 0).select("walker", "nodes"))
+            walkers = moved.where(F.size("frontier") > 0)
+            if walkers.isEmpty():
+                return reduce(DataFrame.union, finished)
+            requests = exits.cogroup(hop.ask(walkers).groupBy("block")).applyInArrow(
+                lambda block, asked: hop.follow(block, asked), _REQUEST
+            )
