@@ -7,6 +7,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanlens.operators.joins import measured_bytes
+
 MAX_BROADCAST_BYTES = 16 << 20
 _TABLE_COPIES = 32
 
@@ -55,8 +57,7 @@ def look_up(
     The table is measured first. It is broadcast if it is small; otherwise it is repeated under
     several salts, over which `spread_by` divides the rows of each key.
     """
-    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= max_broadcast_bytes:
+    if measured_bytes(table) <= max_broadcast_bytes:
         return rows.join(F.broadcast(table), key, "left")
     copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_TABLE_COPIES - 1))))
     spread = rows.withColumn("salt", hash_slot(spread_by, _TABLE_COPIES))
