@@ -32,10 +32,8 @@ from loanlens.llm.joins import hash_slot, shuffle_partitions
 
 _PROBES = "shard long, bucket long, blocks array<int>, probes array<int>"
 _HITS = "shard long, hits array<long>"
-_EXTENSIONS = (
-    "shard long, bucket long, high array<int>, low array<long>, ids array<long>, starts array<int>"
-)
-_REPEATS = "shard long, starts array<int>"
+_EXTENSIONS = "shard long, bucket long, high array<int>, low array<long>, ids array<long>"
+_REPEATS = "shard long, bucket long, is_later array<boolean>"
 _RESULTS = "n_words long, n_removed long, repeats array<struct<start: long, end: long>>"
 
 # Odd multipliers of two unrelated polynomial hashes over the hashes of words.
@@ -64,13 +62,6 @@ def _cover(starts: np.ndarray, length: int, size: int) -> np.ndarray:
     return np.cumsum(opened - closed)[:size] > 0
 
 
-def _by_shard(shards: np.ndarray, name: str, values: np.ndarray) -> pa.Table:
-    """One row per shard with the list of its values."""
-    order = np.argsort(shards, kind="stable")
-    present, counts = np.unique(shards, return_counts=True)
-    return pa.table({"shard": present, name: lists(offsets_of(counts), values[order])})
-
-
 def _cut(text: bytes, spans: np.ndarray) -> str:
     """The text without these ranges of words, each with the white space that follows it."""
     space = _IS_SPACE[np.frombuffer(b" " + text, np.uint8)]
@@ -87,16 +78,18 @@ def _match(bucket: pa.Table) -> pa.Table:
     _, which, counts = np.unique(probes, return_inverse=True, return_counts=True)
     hit = counts[which] > 1
     addresses = probes[hit].view(np.uint32).astype(np.int64) | bucket["bucket"][0].as_py() << 32
-    return _by_shard(shards[hit], "hits", addresses)
+    present, sizes = np.unique(shards[hit], return_counts=True)
+    by_shard = addresses[np.argsort(shards[hit], kind="stable")]
+    return pa.table({"shard": present, "hits": lists(offsets_of(sizes), by_shard)})
 
 
 def _compare(bucket: pa.Table) -> pa.Table:
-    """The extensions of each shard that a document of smaller id in another shard holds too."""
-    high, low, starts = flat(bucket["high"]), flat(bucket["low"]), flat(bucket["starts"])
-    order = np.lexsort((flat(bucket["ids"]), low, high))
-    later = order[~run_starts(high[order], low[order])]
-    shards = per_element(bucket["shard"], bucket["starts"])
-    return _by_shard(shards[later], "starts", starts[later])
+    """For each extension, in the order sent, whether a document of smaller id holds it too."""
+    high, low = flat(bucket["high"]), flat(bucket["low"])
+    order, is_later = np.lexsort((flat(bucket["ids"]), low, high)), np.empty(len(high), bool)
+    is_later[order] = ~run_starts(high[order], low[order])
+    offsets = offsets_of(pc.list_value_length(bucket["ids"]).to_numpy())
+    return bucket.select(["shard", "bucket"]).append_column("is_later", lists(offsets, is_later))
 
 
 class _Shard:
@@ -177,7 +170,6 @@ class _Search:
             "high": high.astype(np.int32),
             "low": low,
             "ids": shard.ids.fill_null(0).to_numpy()[shard.row_of[starts]],
-            "starts": starts.astype(np.int32),
         }
         packed = {name: lists(offsets_of(counts), values) for name, values in contents.items()}
         return pa.table({"shard": np.full(len(buckets), shard.number), "bucket": buckets, **packed})
@@ -186,8 +178,9 @@ class _Search:
         """Chain the repeats within this shard and those across shards, and cut them out."""
         shard = _Shard(rows, self.id_col, self.text_col)
         starts, high, low = self._extensions(shard, flat(findings["hits"]))
-        repeated = np.concatenate([starts[~run_starts(high, low)], flat(findings["starts"])])
-        removed = _cover(repeated, self.window, len(shard.row_of))
+        is_repeat = ~run_starts(high, low)
+        is_repeat[~is_repeat] = flat(findings.sort_by("bucket")["is_later"])
+        removed = _cover(starts[is_repeat], self.window, len(shard.row_of))
         n_removed = np.bincount(shard.row_of[removed], minlength=len(shard.texts))
         texts = shard.rows[self.text_col].to_pylist()
         spans = [np.empty((0, 2), np.int64)] * len(texts)
