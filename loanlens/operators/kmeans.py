@@ -1,7 +1,7 @@
 """K-means over all points of a table, with results that do not depend on the partitioning.
 
 Several starts advance together, so each pass reads the points once. Seeds are drawn by hashes of
-the points, and all sums are taken in decimals, which add up to the same in any order.
+the points, and all sums are taken in whole numbers, which add up to the same in any order.
 """
 
 from __future__ import annotations
@@ -12,17 +12,32 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanlens.session import configured
+
 Centres = list[list[float]]
 
-_EXACT = "decimal(28,14)"
+# Sums are kept in two whole numbers of this many steps each: 52 bits, for forty billion points.
+_STEPS = 2.0**26
+# A start ends when a pass lowers its cost by less than this share.
+_TOLERANCE = 3e-3
+# Fused into one method, a pass would be too long for the JVM to compile, and run four times slower.
+_COMPILABLE_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 
+def _exact_sum(value: Column, weight: Column) -> Column:
+    """Aggregate: a weighted sum of small values that is the same in any order of the rows."""
+    coarse = F.floor(value * _STEPS)
+    fine = F.floor((value * _STEPS - coarse) * _STEPS)
+    return (F.sum(coarse * weight) + F.sum(fine * weight) / _STEPS) / _STEPS
 
-def _squared_distances(centres: Column, traits: Sequence[str]) -> Column:
-    def to_centre(centre: Column) -> Column:
-        gaps = [F.col(trait) - centre[place] for place, trait in enumerate(traits)]
-        return sum(gap * gap for gap in gaps)
 
-    return F.transform(centres, to_centre)
+def _squared_distances(centres: Column, count: int, traits: Sequence[str]) -> Column:
+    """The distances to `count` centres; null for any that the array lacks."""
+    gaps = [
+        [F.col(trait) - F.get(centres, centre)[place] for place, trait in enumerate(traits)]
+        for centre in range(max(count, 1))
+    ]
+    return F.array([sum(gap * gap for gap in own) for own in gaps])
 
 
 def _nearest(distances: Column | str) -> Column:
@@ -33,20 +48,21 @@ def _literal(starts: list[Centres]) -> Column:
     return F.from_json(F.lit(json.dumps(starts)), "array<array<array<double>>>")
 
 
-def _measured(points: DataFrame, traits: Sequence[str], starts: list[Centres]) -> DataFrame:
-    """Each point once per `start`, with its squared `distances` to that start's centres."""
-    per_start = F.transform(_literal(starts), lambda centres: _squared_distances(centres, traits))
-    return points.select("*", F.posexplode_outer(per_start).alias("start", "distances"))
+def _measured(points: DataFrame, distances: Column, starts: list[Centres]) -> DataFrame:
+    """Each point once per `start`, with its squared `distances` to that start's `centres`."""
+    per_start = points.select("*", F.posexplode(_literal(starts)).alias("start", "centres"))
+    return per_start.withColumn("distances", distances)
 
 
 def _seeded(points: DataFrame, traits: Sequence[str], clusters: int, tries: int) -> list[Centres]:
     """Seeds by k-means++. The point whose exponential clock rings first is a weighted draw."""
     starts: list[Centres] = [[] for _ in range(tries)]
+    distances = _squared_distances(F.col("centres"), clusters, traits)
     pull = F.col("count") * F.coalesce(F.array_min("distances"), F.lit(1.0))
     for step in range(clusters):
         chance = (F.shiftrightunsigned(F.xxhash64(*traits, "start", F.lit(step)), 11) + 1) / 2.0**53
         first = F.min(F.struct(-F.log(chance) / pull, *traits))
-        draws = _measured(points, traits, starts).where(pull > 0).groupBy("start").agg(first)
+        draws = _measured(points, distances, starts).where(pull > 0).groupBy("start").agg(first)
         for start, (_, *point) in draws.collect():
             starts[start].append(point)
     return starts
@@ -54,35 +70,27 @@ def _seeded(points: DataFrame, traits: Sequence[str], clusters: int, tries: int)
 
 def exact_mean(trait: str, weight: Column) -> Column:
     """Aggregate: a weighted mean of values up to 1 that is the same in any order of the rows."""
-    return F.sum((F.col(trait) * weight).cast(_EXACT)).cast("double") / F.sum(weight)
+    return _exact_sum(F.col(trait), weight) / F.sum(weight)
 
 
 def nearest_centre(centres: Centres, traits: Sequence[str]) -> Column:
     """The position of the centre that is nearest to a row; of equally near ones, the first."""
-    return _nearest(_squared_distances(_literal([centres])[0], traits))
+    return _nearest(_squared_distances(_literal([centres])[0], len(centres), traits))
 
 
-def best_centres(
-    points: DataFrame,
-    traits: Sequence[str],
-    clusters: int,
-    *,
-    tries: int = 12,
-    tolerance: float = 3e-3,
-) -> Centres:
-    """The centres of the tightest of several tries, for stored distinct `points` with a `count`.
-
-    A try ends when a pass lowers its cost by less than the share `tolerance`. With fewer points
-    than `clusters`, each is a centre.
-    """
+def _settled(
+    points: DataFrame, traits: Sequence[str], clusters: int, seeds: list[Centres]
+) -> list[tuple[Centres, float]]:
+    """The centres and the cost at which Lloyd's passes leave each of the `seeds`."""
     weight, finished = F.col("count"), []
-    running = [(centres, None) for centres in _seeded(points, traits, clusters, tries) if centres]
+    distances = _squared_distances(F.col("centres"), clusters, traits)
+    running = [(centres, None) for centres in seeds if centres]
     while running:
         rows = (
-            _measured(points, traits, [centres for centres, _ in running])
+            _measured(points, distances, [centres for centres, _ in running])
             .groupBy("start", _nearest("distances").alias("cluster"))
             .agg(
-                F.sum((F.array_min("distances") * weight).cast(_EXACT)).alias("cost"),
+                _exact_sum(F.array_min("distances"), weight).alias("cost"),
                 F.array([exact_mean(trait, weight) for trait in traits]).alias("mean"),
             )
             .collect()
@@ -90,7 +98,19 @@ def best_centres(
         costs_before, running = [cost for _, cost in running], []
         for start, before in enumerate(costs_before):
             own = sorted(row for row in rows if row.start == start)
-            centres, cost = [row.mean for row in own], float(sum(row.cost for row in own))
-            has_settled = before is not None and cost >= before * (1 - tolerance)
+            centres, cost = [row.mean for row in own], sum(row.cost for row in own)
+            has_settled = before is not None and cost >= before * (1 - _TOLERANCE)
             (finished if has_settled else running).append((centres, cost))
+    return finished
+
+
+def best_centres(
+    points: DataFrame, traits: Sequence[str], clusters: int, tries: int = 12
+) -> Centres:
+    """The centres of the tightest of several tries, for stored distinct `points` with a `count`.
+
+    With fewer points than `clusters`, each is a centre.
+    """
+    with configured(points.sparkSession, _COMPILABLE_METHODS):
+        finished = _settled(points, traits, clusters, _seeded(points, traits, clusters, tries))
     return min(finished, key=lambda fit: (-len(fit[0]), fit[1]), default=([], 0))[0]

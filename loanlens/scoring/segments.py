@@ -44,7 +44,9 @@ def segment_accounts(
     """
     profiles = materialize(profiles)
     with transient_scratch(profiles.sparkSession):
-        found = best_centres(materialize(profiles.groupBy(*TRAITS).count()), TRAITS, segments)
+        tasks = profiles.sparkSession.sparkContext.defaultParallelism
+        points = materialize(profiles.groupBy(*TRAITS).count().repartition(tasks, *TRAITS))
+        found = best_centres(points, TRAITS, segments)
     clustered = profiles.withColumn("prediction", nearest_centre(found, TRAITS))
 
     means = [exact_mean(trait, F.lit(1)).alias(trait) for trait in TRAITS]
