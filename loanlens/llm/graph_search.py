@@ -129,7 +129,7 @@ class _Hop:
 def walk(
     vectors: DataFrame, links: DataFrame, starts: DataFrame, beam: int, blocks: int
 ) -> DataFrame:
-    """Each walker's `beam` nearest `nodes` in order, from `starts` (walker, vector, frontier)."""
+    """From `starts` of (walker, vector, frontier) to (walker, vector, `beam` nearest nodes)."""
     hop, types = _Hop(beam, blocks), {"nodes": "long", "distances": "double", "left": "boolean"}
     walkers = starts.withColumns({c: F.array().cast(f"array<{t}>") for c, t in types.items()})
     requests, finished = hop.ask(walkers), []
@@ -142,10 +142,10 @@ def walk(
                 .cogroup(_with_block(measured, "walker", blocks).groupBy("block"))
                 .applyInArrow(lambda old, new: hop.advance(old, new), _WALKER)
             )
-            finished.append(moved.where(F.size("frontier") == 0).select("walker", "nodes"))
+            finished.append(moved.where(F.size("frontier") == 0))
             walkers = moved.where(F.size("frontier") > 0)
             if walkers.isEmpty():
-                return reduce(DataFrame.union, finished)
+                return reduce(DataFrame.union, finished).select("walker", "vector", "nodes")
             requests = exits.cogroup(hop.ask(walkers).groupBy("block")).applyInArrow(
                 lambda block, asked: hop.follow(block, asked), _REQUEST
             )

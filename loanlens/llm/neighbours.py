@@ -1,11 +1,13 @@
 """Approximate nearest neighbours by Euclidean distance.
 
 `nn_descent` builds one graph over the distinct vectors and `graph_search` walks it. Copies of a
-vector share a node, so they neither crowd its neighbours out nor weigh on one task.
+vector share a node, so they neither crowd its neighbours out nor weigh on one task. A beam of fixed
+width misses more as the graph grows, so each search measures its `recall` and widens as needed.
 """
 
 from __future__ import annotations
 
+import logging
 import math
 from dataclasses import dataclass
 from itertools import count
@@ -16,9 +18,13 @@ from pyspark.sql import functions as F
 from loanlens.llm.graph_search import walk
 from loanlens.llm.joins import block_count, hash_slot, with_least
 from loanlens.llm.nn_descent import GROUP_NODES, build_links
+from loanlens.llm.recall import share_found, true_neighbours
 from loanlens.storage.scratch import materialize, transient_scratch
 
 _BLOCK_COMPONENTS = 1 << 18
+_MAX_AUDITED_RANK = 100
+
+_log = logging.getLogger(__name__)
 
 
 def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
@@ -44,6 +50,20 @@ def distance(one: Column | str, other: Column | str) -> Column:
     return F.sqrt(F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap))
 
 
+@dataclass(frozen=True)
+class RecallTarget:
+    """The `share` of the true neighbours, up to the hundredth, that a search has to find.
+
+    It is measured by brute force on `audited` distinct queries, drawn by a hash. The default leaves
+    room above 0.9 for the error of that draw. A search that still falls short at `max_beam`, or
+    with a beam as wide as the graph, returns what it has found and logs a warning.
+    """
+
+    share: float = 0.93
+    audited: int = 256
+    max_beam: int = 1 << 14
+
+
 @dataclass(frozen=True)
 class NeighbourIndex:
     """All usable `rows`, their distinct vectors as `nodes`, and the `links` between those.
@@ -94,6 +114,7 @@ class NeighbourIndex:
         k: int = 10,
         *,
         beam: int = 256,
+        target: RecallTarget | None = RecallTarget(),
         skip_own_id: bool = True,
         id_col: str = "vec_id",
         vector_col: str = "embedding",
@@ -101,18 +122,16 @@ class NeighbourIndex:
         """The `k` nearest rows found per query: `query_id`, `rank`, `neighbour_id`, `distance`.
 
         Distances are exact, and ties go to the smaller id. A wider `beam` costs more and misses
-        less. With fewer than `k` candidates all of them are returned.
+        less; it is doubled until the `target`, if any, is met. With fewer than `k` candidates all
+        of them are returned.
         """
         asked = _usable(queries, id_col, vector_col).where(F.size("vector") == self.dimensions)
         asked = asked.select(F.col("id").alias("query_id"), _target())
         asked = with_least(asked, "target", "query_id")
         asked = materialize(asked.withColumnRenamed("least", "walker"))
-        shortlist = 2 * (k + 1)
         with transient_scratch(queries.sparkSession):
             starts = materialize(self._starts(asked))
-            beams = walk(self.nodes, self.links, starts, max(beam, shortlist), self.blocks)
-            node = F.explode(F.slice("nodes", 1, shortlist)).alias("node")
-            reached = materialize(beams.select("walker", node), lasting=True)
+            reached = materialize(self._reach(starts, k, beam, target), lasting=True)
         pairs = reached.join(self._first_copies(k + 1), "node").join(asked, "walker")
         if skip_own_id:
             pairs = pairs.where(F.col("id") != F.col("query_id"))
@@ -124,6 +143,25 @@ class NeighbourIndex:
             .select("query_id", "rank", F.col("id").alias("neighbour_id"), "distance")
         )
 
+    def _reach(
+        self, starts: DataFrame, k: int, beam: int, target: RecallTarget | None
+    ) -> DataFrame:
+        """A shortlist of nodes per walker. A wider walk goes on from where the last one ended."""
+        shortlist = 2 * (k + 1)
+        beam, node = max(beam, shortlist), F.explode(F.slice("nodes", 1, shortlist)).alias("node")
+        beams = walk(self.nodes, self.links, starts, beam, self.blocks)
+        if target:
+            ranks, widest = min(k, _MAX_AUDITED_RANK), min(target.max_beam, self.nodes.count())
+            truth = materialize(true_neighbours(self.nodes, starts, ranks, target.audited))
+            recall = share_found(truth, beams.select("walker", node))
+            while recall < target.share and beam < widest:
+                beam, resumed = min(2 * beam, widest), beams.withColumnRenamed("nodes", "frontier")
+                beams = walk(self.nodes, self.links, resumed, beam, self.blocks)
+                recall = share_found(truth, beams.select("walker", node))
+            level = logging.INFO if recall >= target.share else logging.WARNING
+            _log.log(level, "recall %.3f with a beam of %d; wanted %s", recall, beam, target.share)
+        return beams.select("walker", node)
+
     def _starts(self, asked: DataFrame) -> DataFrame:
         """One walker per distinct query. It starts at a random group, and any node it equals."""
         group = hash_slot("node", self.groups).alias("group")

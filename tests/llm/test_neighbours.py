@@ -6,7 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from loanlens.llm.neighbours import NeighbourIndex
+from loanlens.llm.neighbours import NeighbourIndex, RecallTarget
+from loanlens.llm.recall import true_neighbours
 from tests.llm import corpus
 
 SCHEMA = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32())})
@@ -25,7 +26,7 @@ def test_new_queries_find_their_neighbours_in_noise_and_in_tight_clusters(spark)
     indexed, asked = points[100:].astype(float), points[:100].astype(float)
     rows = vectors(spark, [(-100 * number, point) for number, point in enumerate(indexed)])
     index = NeighbourIndex.build(rows, degree=12)
-    found = index.search(vectors(spark, enumerate(asked, 1)), beam=48).collect()
+    found = index.search(vectors(spark, enumerate(asked, 1)), beam=48, target=None).collect()
 
     distances = np.linalg.norm(asked[:, None] - indexed, axis=2)
     exact = {(q, n) for q, order in enumerate(distances.argsort()) for n in order[:10]}
@@ -34,6 +35,32 @@ def test_new_queries_find_their_neighbours_in_noise_and_in_tight_clusters(spark)
     assert [row.distance for row in found] == pytest.approx([distances[p] for p in pairs], 1e-12)
 
 
+def test_a_beam_that_misses_too_much_is_widened_or_reported(spark, caplog):
+    points = np.random.default_rng(1).normal(size=(1540, 32)).astype(np.float32)
+    indexed, asked = points[40:], points[:40]
+    index = NeighbourIndex.build(vectors(spark, enumerate(indexed)), degree=6, max_passes=1)
+    orders = np.linalg.norm(asked[:, None] - indexed, axis=2).argsort()
+    exact = {(q, n) for q, order in enumerate(orders) for n in order[:10]}
+
+    def recall(target):
+        queries = vectors(spark, enumerate(asked))
+        found = index.search(queries, beam=22, target=target, skip_own_id=False).collect()
+        return len(exact & {(row.query_id, row.neighbour_id) for row in found}) / len(exact)
+
+    assert recall(RecallTarget(0.95)) >= 0.95 and "recall" not in caplog.text
+    narrow = recall(RecallTarget(0.95, max_beam=22))
+    assert narrow < 0.95 and f"recall {narrow:.3f} with a beam of 22" in caplog.text
+
+
+def test_the_audit_is_exact_across_batches_and_breaks_ties_by_id(spark, set_conf):
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    line = spark.range(40).selectExpr("id AS node", "array(double(id)) AS vector").repartition(4)
+    walkers = line.where("node IN (0, 20)").withColumnRenamed("node", "walker")
+    found = sorted(true_neighbours(line, walkers, 3, audited=5).collect())
+    assert found == [(0, 1), (0, 2), (0, 3), (20, 18), (20, 19), (20, 21)]
+    assert true_neighbours(line, walkers, 3, audited=1).count() == 3
+
+
 def test_copies_and_ties_rank_by_id(spark):
     rows = [(n, [1, 1]) for n in range(10, 500)]
     rows += [(7, [1, 2]), (5, [2, 1]), (600, [2, 2]), (3, [9, 9])]
