@@ -1,57 +1,29 @@
 """Toxicity scores from class-conditional Kneser-Ney language models.
 
-Toxic and ordinary texts each get an interpolated model of word pairs. A pair backs off to the
-number of different words that its second word follows in the class, and that to counts which both
-classes share, so an expression too rare to tell is about as likely under either. A text's evidence
-is the difference of its two log-likelihoods per word, calibrated on texts kept out of the counts.
+Toxic and ordinary texts each get a model of word pairs from `kneser_ney`. A text's evidence is the
+difference of its two log-likelihoods per word, calibrated on texts kept out of the counts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
-import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh32_intdigest
 
-from loanlens.functions.columns import named
-from loanlens.llm.batches import annotate, prefer_small_batches, text_slices, utf8
+from loanlens.llm.batches import prefer_small_batches
 from loanlens.llm.calibration import calibrated, fit_sigmoid
 from loanlens.llm.columns import row_key
 from loanlens.llm.joins import hash_slot, look_up
+from loanlens.llm.kneser_ney import TOXIC_SHARE, ClassModels
 from loanlens.storage.scratch import materialize, transient_scratch
 
-CLASSES = ("ordinary", "toxic")
-# A pair must occur in more texts than this to count, so a few near copies are not learnt by heart.
-PAIR_DISCOUNT = 3
-WORD_DISCOUNT = 0.75
-# Even a toxic text is mostly ordinary. The toxic model gives its own counts this weight and the
-# ordinary model the rest, so that a class's accidental topics and languages do not add up.
-TOXIC_SHARE = 0.005
-
 _CALIBRATION_FOLDS = 5
 _UNCALIBRATED = (1.0, -2.0)
-_SEPARATORS = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256))
-_SECOND_WORD = (1 << 32) - 1
-
 
-def _word_pairs(texts: pa.Array) -> list[np.ndarray]:
-    """Per text, the 32-bit hash of each word below that of the word before it, or of the start."""
-    pairs = []
-    for text in utf8(pc.utf8_lower(texts)):
-        tokens = [b"", *text.translate(_SEPARATORS).split()]
-        hashes = np.fromiter(map(xxh32_intdigest, tokens), np.int64)
-        pairs.append(hashes[:-1] << 32 | hashes[1:])
-    return pairs
 
-
-def _training_sample(docs: DataFrame, labels: DataFrame, max_class_bytes: int) -> DataFrame:
+def _training_sample(docs: DataFrame, labels: DataFrame, max_class_bytes: float) -> DataFrame:
     """Distinct labelled texts in the order of a hash, as many as fit into each class's bound."""
     keyed = docs.select(row_key("id", "text").alias("key"), "text")
     draw = (F.shiftrightunsigned("key.content", 11) + 1) / 2.0**53
@@ -72,72 +44,6 @@ def _training_sample(docs: DataFrame, labels: DataFrame, max_class_bytes: int) -
     return materialize(sample.dropDuplicates(["key"]))
 
 
-def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many of a slice's texts of each class every word pair occurs."""
-    for batch in text_slices(batches, "text"):
-        held = [pd.unique(pairs) for pairs in _word_pairs(batch["text"])]
-        is_toxic = np.repeat(batch["toxic"].to_pylist(), [len(pairs) for pairs in held])
-        which, pairs = pd.factorize(np.concatenate(held))
-        counts = [np.bincount(which[rows], minlength=len(pairs)) for rows in (~is_toxic, is_toxic)]
-        yield pa.record_batch([pairs, *counts], names=["pair", *CLASSES])
-
-
-def _word_counts(pairs: DataFrame) -> DataFrame:
-    """Per word and class: the words it `follows`, the pairs it `leads`, and their `discounts`."""
-    first, second = F.shiftrightunsigned("pair", 32), F.col("pair").bitwiseAND(_SECOND_WORD)
-    follows = {f"follows_{name}": F.count_if(F.col(name) > 0) for name in CLASSES}
-    leads = {f"leads_{name}": F.sum(name) for name in CLASSES}
-    leads |= {f"discounts_{name}": F.sum(F.least(name, F.lit(PAIR_DISCOUNT))) for name in CLASSES}
-    as_second = pairs.groupBy(second.alias("word")).agg(*named(follows))
-    as_first = pairs.groupBy(first.alias("word")).agg(*named(leads))
-    counts = [F.coalesce(name, F.lit(0)).cast("float").alias(name) for name in follows | leads]
-    return as_second.join(as_first, "word", "full").select("word", *counts)
-
-
-def _estimate(sample: DataFrame) -> dict:
-    """Both models as lookup tables of one row per class. The last column serves unseen entries."""
-    counted = sample.mapInArrow(_count_pairs, "pair long, ordinary long, toxic long")
-    counts = materialize(counted.groupBy("pair").agg(*named({c: F.sum(c) for c in CLASSES})))
-    pairs = counts.where(F.greatest(*CLASSES) > PAIR_DISCOUNT).toArrow()
-    words = _word_counts(counts).toArrow()
-
-    def by_class(table: pa.Table, prefix: str = "") -> np.ndarray:
-        return np.pad([table[prefix + name].to_numpy() for name in CLASSES], [(0, 0), (0, 1)])
-
-    def total(table: np.ndarray) -> np.ndarray:
-        return (table.sum(axis=-1, keepdims=True, dtype=float) + 1).astype(np.float32)
-
-    follows = by_class(words, "follows_")
-    shared = np.maximum((follows > 0).sum(axis=0), 1).astype(np.float32)
-    backoff = total(np.minimum(follows, WORD_DISCOUNT)) * shared / (total(shared) - 1)
-    return {
-        "words": pd.Index(words["word"].to_numpy()),
-        "pairs": pd.Index(pairs["pair"].to_numpy()),
-        "word_chance": (np.maximum(follows - WORD_DISCOUNT, 0) + backoff) / total(follows),
-        "pair_mass": np.maximum(by_class(pairs) - PAIR_DISCOUNT, 0).astype(np.float32),
-        "leads": np.maximum(by_class(words, "leads_"), 1),
-        "discounts": np.maximum(by_class(words, "discounts_"), 1),
-    }
-
-
-def pair_chances(tables: dict, pairs: np.ndarray) -> np.ndarray:
-    """For each class, the probability of every pair's second word after its first."""
-    first = tables["words"].get_indexer(pairs >> 32 & _SECOND_WORD)
-    second = tables["words"].get_indexer(pairs & _SECOND_WORD)
-    seen = tables["pair_mass"][:, tables["pairs"].get_indexer(pairs)]
-    backed_off = tables["discounts"][:, first] * tables["word_chance"][:, second]
-    return (seen + backed_off) / tables["leads"][:, first]
-
-
-def _log_ratios(tables: dict, texts: pa.Array) -> pa.Array:
-    pairs = _word_pairs(texts)
-    lengths = np.array([len(one) for one in pairs])
-    ordinary, toxic = pair_chances(tables, np.concatenate(pairs))
-    gains = np.log1p(TOXIC_SHARE * (toxic.astype(float) / ordinary - 1))
-    totals = np.bincount(np.repeat(np.arange(len(pairs)), lengths), gains, len(pairs))
-    return pa.array(totals / np.maximum(lengths, 1))
-
-
 def _evidence() -> Column:
     """The ratio on a scale on which a few extreme texts cannot dominate the calibration."""
     return F.asinh(F.col("log_ratio") / TOXIC_SHARE)
@@ -147,7 +53,7 @@ def _evidence() -> Column:
 class ToxicityModel:
     """The two language models, and the sigmoid that turns their evidence into a probability."""
 
-    tables: Broadcast
+    models: ClassModels
     sigmoid: tuple[float, float] = _UNCALIBRATED
 
     @classmethod
@@ -156,16 +62,17 @@ class ToxicityModel:
         docs: DataFrame,
         labels: DataFrame,
         *,
-        max_class_bytes: int = 48 << 20,
+        max_class_bytes: float = 48 << 20,
+        max_broadcast_bytes: int = 128 << 20,
         id_col: str = "doc_id",
         text_col: str = "text",
         label_col: str = "toxic",
     ) -> ToxicityModel:
         """Learn from the documents whose id has a label, which is true or not zero for toxic.
 
-        Each class supplies at most `max_class_bytes` of distinct texts, drawn by a hash. That also
-        bounds the broadcast tables, at 32 bytes per distinct word and 16 per pair that four texts
-        hold. A fifth of the sample is kept out of the counts to calibrate the score.
+        Each class supplies at most `max_class_bytes` of distinct texts, drawn by a hash; `math.inf`
+        takes all. A fifth of them is kept out of the counts to calibrate the score. Models larger
+        than `max_broadcast_bytes` stay distributed and score by joins, with the same results.
 
         Null ids and labels are ignored, an id labelled both ways is toxic, and copies of a text
         count once. Without any labels every text gets the same low score.
@@ -174,29 +81,26 @@ class ToxicityModel:
         texts = docs.select(id_col, text_col).toDF("id", "text")
         known = labels.select(id_col, F.col(label_col).cast("boolean")).toDF("id", "toxic")
         with transient_scratch(docs.sparkSession):
-            return cls._from_sample(_training_sample(texts, known, max_class_bytes))
+            sample = _training_sample(texts, known, max_class_bytes)
+            set_aside = hash_slot("key.content", _CALIBRATION_FOLDS) == 0
+            models = ClassModels.estimate(sample.where(~set_aside), max_broadcast_bytes)
+            return cls(models)._calibrated(sample.where(set_aside))
 
-    @classmethod
-    def _from_sample(cls, sample: DataFrame) -> ToxicityModel:
-        set_aside = hash_slot("key.content", _CALIBRATION_FOLDS) == 0
-        model = cls(sample.sparkSession.sparkContext.broadcast(_estimate(sample.where(~set_aside))))
+    def _calibrated(self, unseen: DataFrame) -> ToxicityModel:
         tally = (
-            model.score(sample.where(set_aside))
+            self.score(unseen)
             .groupBy(F.round(_evidence(), 2).alias("evidence"))
             .agg(F.count_if("toxic"), F.count_if(~F.col("toxic")))
         )
         columns = np.array(sorted(tally.collect()), float).reshape(-1, 3).T
-        return replace(model, sigmoid=fit_sigmoid(*columns, prior=_UNCALIBRATED))
+        return replace(self, sigmoid=fit_sigmoid(*columns, prior=_UNCALIBRATED))
 
     def score(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
         """Add `log_ratio`, toxic less ordinary log-likelihood per word, and the chance `score`.
 
-        They replace columns of the same name; all others pass through, and nothing is shuffled.
-        Only the text is read, whole and at any length, so repeated rows score alike. A null or
-        empty text has the ratio 0. An empty table gives an empty result.
+        They replace columns of the same name; all others pass through. With broadcast models
+        nothing is shuffled. Only the text is read, whole and at any length, so repeated rows score
+        alike. A null or empty text has the ratio 0. An empty table gives an empty result.
         """
-        tables = self.tables
-        weighed = annotate(
-            docs, text_col, "log_ratio double", lambda texts: [_log_ratios(tables.value, texts)]
-        )
+        weighed = self.models.weigh(docs, text_col)
         return weighed.withColumn("score", calibrated(_evidence(), *self.sigmoid))

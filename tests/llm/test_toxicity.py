@@ -1,12 +1,14 @@
 """The toxicity models are proper distributions and recognise texts they have not seen."""
 
+import math
 from random import Random
 
 import numpy as np
 import pytest
 from xxhash import xxh32_intdigest
 
-from loanlens.llm.toxicity import ToxicityModel, pair_chances
+from loanlens.llm.kneser_ney import pair_chances
+from loanlens.llm.toxicity import ToxicityModel
 from tests.llm import corpus
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, numbered, prose, words
 
@@ -45,7 +47,7 @@ def test_unseen_texts_are_told_apart(spark, model):
 
 @pytest.mark.parametrize("context", ["", VOCABULARY[0], "grumpkin", "never-seen"])
 def test_each_model_sums_to_one_after_any_word(model, context):
-    tables = model.tables.value
+    tables = model.models.tables.value
     pairs = np.int64(xxh32_intdigest(context.encode())) << 32 | tables["words"].to_numpy()
     chances = pair_chances(tables, pairs)
     assert chances.min() > 0 and chances.sum(axis=1) == pytest.approx([1, 1], abs=1e-3)
@@ -64,7 +66,19 @@ def test_odd_rows_long_texts_and_clashing_columns(spark, model):
 
 def test_the_sample_bounds_the_model(training, model):
     small = ToxicityModel.fit(*training, max_class_bytes=1000)
-    assert 0 < len(small.tables.value["words"]) < 2 * 1000 / 7 < len(model.tables.value["words"])
+    assert 0 < small.models.words.count() < 2 * 1000 / 7 < model.models.words.count()
+
+
+def test_models_too_large_to_broadcast_give_the_same_scores(spark, training, model):
+    joined = ToxicityModel.fit(*training, max_class_bytes=math.inf, max_broadcast_bytes=0)
+    assert joined.models.tables is None
+    texts = [*ODD_TEXTS, *map(comment, [*range(1000, 1040), 1000]), "new grumpkin " * 9000]
+    docs = corpus.with_clashing_columns(numbered(spark, texts))
+    rows, expected = by_id(joined.score(docs)), by_id(model.score(docs))
+    assert rows.keys() == expected.keys() and corpus.clashing_columns_survive(rows.values())
+    for number, row in rows.items():
+        assert row.log_ratio == pytest.approx(expected[number].log_ratio, rel=1e-5, abs=1e-8)
+        assert row.score == pytest.approx(expected[number].score, abs=1e-3)
 
 
 @pytest.mark.parametrize("texts", [[], ["some words", None]])
