@@ -190,7 +190,9 @@ def describe_statements(
         "account_id", "payment_month", F.struct(*_PAYMENT_TOTALS).alias("paid")
     )
     if not with_movement:
-        return _with_month(figures, accounts, payments).withColumns(_own_signals(settings))
+        # Spark overrates the size of joined accounts, and would broadcast the statements instead.
+        matched = _with_month(figures, accounts.hint("merge"), payments.hint("merge"))
+        return matched.withColumns(_own_signals(settings))
     matched = _match_in_order([figures, accounts, payments], settings.hot_key_rows)
     return matched.withColumns(_own_signals(settings) | _movement(settings))
 

@@ -48,6 +48,13 @@ def test_a_roll_up_reads_only_what_it_needs(spark, small_dir):
     assert "PushedFilters: [IsNotNull(balance_id), IsNotNull(account_id)" in plan
 
 
+def test_statements_are_not_broadcast_on_an_estimate(spark, small_dir, set_conf, capsys):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "10m")
+    Portfolio.open(spark, small_dir).positions.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin [account_id" in plan and "BroadcastHashJoin [account_id" not in plan
+
+
 @pytest.mark.parametrize("name", ["rolling_lookback", "dash_nsf_trend", "dash_portfolio_summary"])
 def test_date_floors_reach_the_scan(spark, small_dir, name):
     plan = final_plan(QUERIES[name](spark, small_dir))
