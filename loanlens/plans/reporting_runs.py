@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
+from functools import partial
 
 from loanlens.marts.portfolio import Portfolio
 from loanlens.marts.reporting import REPORTING_COLUMNS, with_run_stamps
 from loanlens.marts.warehouse import new_run_id
 from loanlens.operators.date_filters import cut_off
 from loanlens.plans.carry import Carry
+from loanlens.session import side_by_side
 from loanlens.storage.scratch import transient_scratch
 from loanlens.storage.table import StoredTable
 
@@ -23,12 +25,27 @@ def finished_runs(table: StoredTable) -> list[date]:
     return [date.fromisoformat(day) for day in table.head().notes.get(FINISHED_RUNS, [])]
 
 
-def _advance_carry(table: StoredTable, portfolio: Portfolio) -> Carry:
+def _first_day_to_merge(table: StoredTable, portfolio: Portfolio) -> date:
     newest_month = table.read([max(table.partitions(), key=int)])
-    first_day = cut_off(newest_month, "snapshot_month", months=portfolio.settings.reprocess_months)
+    return cut_off(newest_month, "snapshot_month", months=portfolio.settings.reprocess_months)
+
+
+def _advance_carry(table: StoredTable, portfolio: Portfolio, first_day: date) -> Carry:
     return Carry.advance(table.folder.child("carry"), portfolio, first_day)
 
 
+def _load_first(table: StoredTable, portfolio: Portfolio, store: Callable[[], None]) -> None:
+    """Run `store`, and make the first carry at the same time.
+
+    The carry expects statements of last month or later. It is made again if none was stored.
+    """
+    expected = portfolio.settings.month_start(portfolio.settings.reprocess_months + 1)
+    steps = [store, partial(_advance_carry, table, portfolio, expected)]
+    side_by_side(table.spark, lambda step: step(), steps)
+    if table.partitions() and (first_day := _first_day_to_merge(table, portfolio)) < expected:
+        _advance_carry(table, portfolio, first_day)
+
+
 def update_reporting(
     table: StoredTable,
     portfolio: Portfolio,
@@ -52,11 +69,14 @@ def update_reporting(
     with transient_scratch(table.spark):
         if full_refresh or not table.partitions():
             rows = with_run_stamps(portfolio.reporting.select(*columns), run_id, settings)
-            table.replace(rows, {**notes, LAST_REBUILD: table.head().version + 1})
-            if not full_refresh and table.partitions():
-                _advance_carry(table, portfolio)
+            store = partial(table.replace, rows, {**notes, LAST_REBUILD: table.head().version + 1})
+            if full_refresh:
+                store()
+            else:
+                _load_first(table, portfolio, store)
         else:
-            recent = _advance_carry(table, portfolio).reporting().select(*columns)
+            carry = _advance_carry(table, portfolio, _first_day_to_merge(table, portfolio))
+            recent = carry.reporting().select(*columns)
             table.merge(with_run_stamps(recent, run_id, settings), "snapshot_id", notes)
 
 

@@ -13,6 +13,7 @@ from loanlens.plans.correction_runs import merge_corrections, store_statements
 from loanlens.plans.history_runs import apply_extracts
 from loanlens.plans.reporting_runs import catch_up, finished_runs, update_reporting
 from loanlens.plans.summary_runs import refresh_summary
+from loanlens.storage.table import StoredTable
 from tests.building import account, extract, payment, portfolio, raw_frame, statement
 from tests.comparing import assert_matches_sql, assert_same_rows, column, connect, defined_rows
 
@@ -28,6 +29,14 @@ def test_a_merge_spares_old_months_and_can_be_repeated(spark, awkward_dir, tmp_p
     assert_same_rows(table.read().select(result.columns).collect(), result.collect())
 
 
+@pytest.mark.parametrize(("newest", "carried"), [("2025-12", "2025-08"), ("2024-06", "2024-03")])
+def test_the_first_carry_reaches_back_to_the_next_cut_off(spark, tmp_path, newest, carried):
+    table = Warehouse(spark, tmp_path).reporting()
+    update_reporting(table, portfolio(spark, raw_monthly_balances=[statement(newest)]))
+    carry = StoredTable(spark, table.folder.child("carry/raw_monthly_balances"))
+    assert carry.head().notes["first_day"] == f"{carried}-01"
+
+
 def recent_rows_of_a_merge_and_of_a_rebuild(spark, folder, first, second):
     table = Warehouse(spark, folder).reporting()
     update_reporting(table, first)
