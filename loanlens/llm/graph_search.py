@@ -4,6 +4,10 @@ All walkers move together. In one hop each asks for the links of its nearest nod
 left yet, has the nodes behind those links measured in the blocks where their vectors lie, and keeps
 the nearest. A walker stops when it has left every node of its beam. Neither the graph nor the
 queries are ever gathered or broadcast, and each hop is written to shared storage.
+
+Links are followed by id alone, and a walker's vector goes to each block once per hop. A hop leaves
+a bounded number of nodes per walker and replaces the files of the hop before it, so a wider beam
+takes more hops rather than larger shuffles.
 """
 
 from __future__ import annotations
@@ -11,7 +15,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,12 +24,15 @@ from pyspark.sql import functions as F
 
 from loanlens.llm.batches import flat, lists, offsets_of, per_element, run_starts
 from loanlens.llm.nn_descent import nearest, vector_matrix
-from loanlens.storage.scratch import materialize
+from loanlens.operators.joins import stack
+from loanlens.storage.scratch import LatestState
 
-_REQUEST = "walker long, vector array<double>, radius double, block long, nodes array<long>"
+_REQUEST = "block long, walkers array<long>, sizes array<long>, nodes array<long>"
 _MEASURED = "walker long, nodes array<long>, distances array<double>"
 _WALKER = f"{_MEASURED}, vector array<double>, left array<boolean>, frontier array<long>"
-_MEASURED_AT_ONCE = 1 << 14
+_MEASURED_AT_ONCE = 1 << 11
+_FOLLOWED_AT_ONCE = 1 << 15
+_MAX_LEFT_AT_ONCE = 256
 
 
 def _with_block(rows: DataFrame, key: str, blocks: int) -> DataFrame:
@@ -49,21 +55,31 @@ def _rows_of(nodes: np.ndarray, block: pa.Table) -> np.ndarray:
     return pc.index_in(nodes, block["node"].combine_chunks()).to_numpy()
 
 
-def _measure(block: pa.Table, requests: pa.Table) -> pa.Table:
-    """The squared distances of the requested nodes that are within their walker's radius."""
-    nodes = flat(requests["nodes"])
-    asked_by = per_element(np.arange(len(requests)), requests["nodes"])
-    squares = np.empty(len(nodes))
+def _wanted(requests: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Who asks, and for which node. A request lists `sizes` nodes for each of its `walkers`."""
+    return np.repeat(flat(requests["walkers"]), flat(requests["sizes"])), flat(requests["nodes"])
+
+
+def _measure(block: pa.Table, mail: pa.Table) -> pa.Table:
+    """The squared distances of the requested nodes that are within their walker's radius.
+
+    The `mail` holds requests, and one row with the vector and the radius of each walker.
+    """
+    senders = mail.filter(pc.is_valid(mail["walker"])).sort_by("walker")
+    walkers, nodes = _wanted(mail)
+    asked_by, squares = np.searchsorted(senders["walker"].to_numpy(), walkers), np.empty(0)
     if len(nodes):
-        points, targets = vector_matrix(block), vector_matrix(requests)
-        rows = _rows_of(nodes, block)
+        pairs = np.sort(asked_by * len(block) + _rows_of(nodes, block))
+        asked_by, rows = np.divmod(pairs[run_starts(pairs)], len(block))
+        nodes, squares = block["node"].to_numpy()[rows], np.empty(len(rows))
+        points, targets = vector_matrix(block), vector_matrix(senders)
         for start in range(0, len(nodes), _MEASURED_AT_ONCE):
             some = slice(start, start + _MEASURED_AT_ONCE)
             squares[some] = np.square(points[rows[some]] - targets[asked_by[some]]).sum(axis=1)
-    near = squares <= requests["radius"].to_numpy()[asked_by]
-    offsets = offsets_of(np.bincount(asked_by[near], minlength=len(requests)))
+    near = squares <= senders["radius"].to_numpy()[asked_by]
+    offsets = offsets_of(np.bincount(asked_by[near], minlength=len(senders)))
     found = {"nodes": lists(offsets, nodes[near]), "distances": lists(offsets, squares[near])}
-    return pa.table({"walker": requests["walker"], **found}).filter(np.diff(offsets) > 0)
+    return pa.table({"walker": senders["walker"], **found}).filter(np.diff(offsets) > 0)
 
 
 @dataclass(frozen=True)
@@ -74,34 +90,44 @@ class _Hop:
     blocks: int
 
     def ask(self, walkers: DataFrame) -> DataFrame:
-        """Requests for the frontier. No node beyond a full beam's last is of interest."""
+        """Requests for the frontier."""
 
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in map(pa.table, batches):
-                asked_by = per_element(np.arange(len(batch)), batch["frontier"])
-                yield from self._route(batch, asked_by, flat(batch["frontier"])).to_batches()
+                asked_by = per_element(batch["walker"], batch["frontier"])
+                yield from self._route(asked_by, flat(batch["frontier"])).to_batches()
 
+        return walkers.select("walker", "frontier").mapInArrow(route, _REQUEST)
+
+    def senders(self, walkers: DataFrame) -> DataFrame:
+        """Each walker's vector for each block. No node beyond a full beam's last is of interest."""
         radius = F.coalesce(F.get("distances", self.beam - 1), F.lit(float("inf"))).alias("radius")
-        return walkers.select("walker", "vector", radius, "frontier").mapInArrow(route, _REQUEST)
-
-    def _route(self, senders: pa.Table, asked_by: np.ndarray, nodes: np.ndarray) -> pa.Table:
-        """One request per sender and block, with the distinct nodes that it wants there."""
-        order = np.lexsort((nodes, asked_by * self.blocks + nodes % self.blocks))
-        order = order[run_starts(asked_by[order], nodes[order])]
-        asked_by, nodes = asked_by[order], nodes[order]
-        starts = np.flatnonzero(run_starts(asked_by, nodes % self.blocks))
-        return (
-            senders.select(["walker", "vector", "radius"])
-            .take(asked_by[starts])
-            .append_column("block", pa.array(nodes[starts] % self.blocks))
-            .append_column("nodes", lists(np.append(starts, len(nodes)), nodes))
-        )
+        block = F.explode(F.sequence(F.lit(0), F.lit(self.blocks - 1).cast("long"))).alias("block")
+        return walkers.select("walker", "vector", radius).select("*", block)
+
+    def _route(self, walkers: np.ndarray, nodes: np.ndarray) -> pa.Table:
+        """One request per block, with the nodes that each walker wants there."""
+        order = np.argsort(nodes % self.blocks, kind="stable")
+        walkers, nodes = walkers[order], nodes[order]
+        blocks = nodes % self.blocks
+        runs = np.append(np.flatnonzero(run_starts(blocks, walkers)), len(nodes))
+        bounds = np.append(np.flatnonzero(run_starts(blocks[runs[:-1]])), len(runs) - 1)
+        columns = {
+            "block": blocks[runs[bounds[:-1]]],
+            "walkers": lists(bounds, walkers[runs[:-1]]),
+            "sizes": lists(bounds, np.diff(runs)),
+            "nodes": lists(runs[bounds], nodes),
+        }
+        return pa.table(columns)
 
     def follow(self, block: pa.Table, requests: pa.Table) -> pa.Table:
         """Pass each request on to the nodes that its nodes link to."""
-        links = block["links"].take(_rows_of(flat(requests["nodes"]), block))
-        asked_by = per_element(np.arange(len(requests)), requests["nodes"])
-        return self._route(requests, per_element(asked_by, links), flat(links))
+        walkers, nodes = _wanted(requests)
+        cuts, passed_on = range(_FOLLOWED_AT_ONCE, len(nodes), _FOLLOWED_AT_ONCE), []
+        for asked_by, rows in zip(np.split(walkers, cuts), np.split(_rows_of(nodes, block), cuts)):
+            links = block["links"].take(rows)
+            passed_on.append(self._route(per_element(asked_by, links), flat(links)))
+        return pa.concat_tables(passed_on)
 
     def advance(self, walkers: pa.Table, measured: pa.Table) -> pa.Table:
         """Merge what was measured into the beams, and choose the nodes to leave next."""
@@ -113,8 +139,8 @@ class _Hop:
         kept = nearest(owners, nodes, distances, self.beam)
         rows = np.searchsorted(walkers["walker"].to_numpy(), owners[kept])
         offsets, left = offsets_of(np.bincount(rows, minlength=len(walkers))), left[kept]
-        open_before = offsets_of(~left)
-        leaving = ~left & (open_before[:-1] - open_before[offsets[rows]] <= self.beam // 2)
+        open_before, most = offsets_of(~left), min(self.beam // 2 + 1, _MAX_LEFT_AT_ONCE)
+        leaving = ~left & (open_before[:-1] - open_before[offsets[rows]] < most)
         columns = {
             "walker": walkers["walker"],
             "nodes": lists(offsets, nodes[kept]),
@@ -132,20 +158,23 @@ def walk(
     """From `starts` of (walker, vector, frontier) to (walker, vector, `beam` nearest nodes)."""
     hop, types = _Hop(beam, blocks), {"nodes": "long", "distances": "double", "left": "boolean"}
     walkers = starts.withColumns({c: F.array().cast(f"array<{t}>") for c, t in types.items()})
-    requests, finished = hop.ask(walkers), []
+    requests, states = hop.ask(walkers), LatestState()
+    finished = walkers.select("walker", "vector", "nodes").limit(0)
     with _resident(vectors, blocks) as points, _resident(links, blocks) as exits:
         while True:
-            measured = points.cogroup(requests.groupBy("block")).applyInArrow(_measure, _MEASURED)
-            moved = materialize(
+            mail = stack([requests, hop.senders(walkers)])
+            measured = points.cogroup(mail.groupBy("block")).applyInArrow(_measure, _MEASURED)
+            moved = (
                 _with_block(walkers, "walker", blocks)
                 .groupBy("block")
                 .cogroup(_with_block(measured, "walker", blocks).groupBy("block"))
                 .applyInArrow(lambda old, new: hop.advance(old, new), _WALKER)
             )
-            finished.append(moved.where(F.size("frontier") == 0))
-            walkers = moved.where(F.size("frontier") > 0)
+            state = states.store(stack([moved, finished.withColumn("frontier", F.array())]))
+            finished = state.where(F.size("frontier") == 0).select(finished.columns)
+            walkers = state.where(F.size("frontier") > 0)
             if walkers.isEmpty():
-                return reduce(DataFrame.union, finished).select("walker", "vector", "nodes")
+                return finished
             requests = exits.cogroup(hop.ask(walkers).groupBy("block")).applyInArrow(
                 lambda block, asked: hop.follow(block, asked), _REQUEST
             )

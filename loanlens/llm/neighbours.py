@@ -21,7 +21,9 @@ from loanlens.llm.nn_descent import GROUP_NODES, build_links
 from loanlens.llm.recall import share_found, true_neighbours
 from loanlens.storage.scratch import materialize, transient_scratch
 
-_BLOCK_COMPONENTS = 1 << 18
+# A block of the build also takes in its nodes' neighbours; one of the search holds only its own.
+_BUILD_BLOCK_COMPONENTS = 1 << 18
+_SEARCH_BLOCK_COMPONENTS = 1 << 21
 _MAX_AUDITED_RANK = 100
 
 _log = logging.getLogger(__name__)
@@ -101,10 +103,13 @@ class NeighbourIndex:
         nodes = materialize(rows.groupBy("vector").agg(F.min("id").alias("node")))
         total = nodes.count()
         groups = max(1, total // GROUP_NODES)
-        blocks = _next_prime(block_count(nodes, total * max(dimensions, 64), _BLOCK_COMPONENTS))
+        build_blocks, blocks = (
+            _next_prime(block_count(nodes, total * max(dimensions, 64), components))
+            for components in (_BUILD_BLOCK_COMPONENTS, _SEARCH_BLOCK_COMPONENTS)
+        )
         effort = {"degree": degree, "max_passes": max_passes, "tolerance": tolerance}
         with transient_scratch(vectors.sparkSession):
-            links = build_links(nodes, groups=groups, blocks=blocks, **effort)
+            links = build_links(nodes, groups=groups, blocks=build_blocks, **effort)
             links = materialize(links, lasting=True)
         return cls(rows, nodes, links, dimensions, groups, blocks)
 

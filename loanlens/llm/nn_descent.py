@@ -4,26 +4,37 @@ A neighbour's neighbour is likely to be a neighbour. Nodes start with the best o
 Each pass then joins every node to those it points to and a bounded draw of those that point to it,
 introduces these to one another, and lets each keep its nearest. Nodes are handled in blocks of
 bounded size, and a vector is sent to a block once however many of its nodes need it.
+
+That is still dozens of blocks for each vector. It therefore travels as one byte per component
+wherever that is precise enough, and a large graph takes each pass in waves of a few blocks, whose
+files are gone before the next wave starts.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from loanlens.llm.batches import flat, lists, offsets_of, per_element, ranges, run_starts
 from loanlens.llm.joins import hash_slot
-from loanlens.storage.scratch import materialize
+from loanlens.storage.scratch import LatestState, materialize
 
 GROUP_NODES = 256
 
 _LISTS = "node long, neighbours array<long>, distances array<double>"
 _RANDOM_LINKS = 2
-_PIVOTS_AT_ONCE = 512
+_PIVOTS_AT_ONCE = 128
+_WAVE_BLOCKS = 32
+_MAX_WAVES = 8
+# The squared rounding error that a vector may have, as a share of its squared radius.
+_MAX_BLUR = 1e-3
 
 
 def vector_matrix(rows: pa.Table) -> np.ndarray:
@@ -54,6 +65,42 @@ def _squared_distances(points: np.ndarray) -> np.ndarray:
     return squares
 
 
+def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        points = vector_matrix(batch).astype(float)
+        steps = np.maximum(np.abs(points).max(axis=1) / 127, np.finfo(float).tiny)
+        codes = np.rint(points / steps[:, None]).astype(np.int8)
+        blur = np.square(points - codes * steps[:, None]).sum(axis=1)
+        suffices = blur <= _MAX_BLUR * batch["radius"].to_numpy()
+        columns = {
+            "node": batch["node"],
+            "radius": batch["radius"],
+            "step": steps,
+            "code": pa.array([code.tobytes() for code in codes], pa.binary()),
+            "vector": batch["vector"].take(pa.array(np.arange(len(batch)), mask=suffices)),
+        }
+        yield pa.record_batch(columns)
+
+
+def compact_vectors(nodes: DataFrame) -> DataFrame:
+    """Rows of (node, radius, vector) with each vector as a `code` of bytes, in units of `step`.
+
+    The `vector` stays only where rounding would blur distances as small as the squared `radius`.
+    """
+    exact = nodes.schema["vector"].dataType.simpleString()
+    schema = f"node long, radius double, step double, code binary, vector {exact}"
+    return nodes.mapInArrow(_encode, schema)
+
+
+def _decode(rows: pa.Table) -> np.ndarray:
+    codes = lists(np.array([0, len(rows)]), rows["code"].cast(pa.binary()).combine_chunks())
+    components = np.frombuffer(pc.binary_join(codes, b"")[0].as_buffer(), np.int8)
+    points = components.reshape(len(rows), -1) * rows["step"].to_numpy()[:, None]
+    exact = pc.is_valid(rows["vector"]).to_numpy()
+    points[exact] = flat(rows["vector"]).reshape(-1, points.shape[1])
+    return points
+
+
 def _draw_reverse(edges: DataFrame, count: int, seed: int) -> DataFrame:
     """The edges turned round, at most `count` per node. A hub's are cut before the shuffle."""
     draw = Window.partitionBy("neighbour").orderBy(F.hash("node", "neighbour", F.lit(seed)), "node")
@@ -72,24 +119,40 @@ class _Descent:
     degree: int
     blocks: int
 
+    @property
+    def waves(self) -> int:
+        """In how many parts a pass is taken. Each rewrites the graph, so they are never many."""
+        return min(math.ceil(self.blocks / _WAVE_BLOCKS), _MAX_WAVES)
+
     def random_neighbours(self, nodes: DataFrame, groups: int, seed: int) -> DataFrame:
         """Each node's nearest within one of several random groups."""
         dealt = nodes.withColumn("group", hash_slot(F.struct("node", F.lit(seed)), groups))
         return dealt.groupBy("group").applyInArrow(lambda rows: self._start(rows), _LISTS)
 
-    def proposals(self, graph: DataFrame, nodes: DataFrame, seed: int) -> DataFrame:
-        """The neighbours of each node's neighbours that are nearer than its present worst."""
+    def travellers(self, graph: DataFrame, nodes: DataFrame) -> DataFrame:
+        """The nodes as they are sent to blocks, with the `radius` of their worst neighbour."""
+        worst = F.get("distances", self.degree - 1)
+        radius = F.coalesce(worst, F.lit(float("inf"))).alias("radius")
+        return compact_vectors(nodes.join(graph.select("node", radius).hint("merge"), "node"))
+
+    def proposals(self, graph: DataFrame, travellers: DataFrame, seed: int, wave: int) -> DataFrame:
+        """Those within its radius that each node meets at the pivots of one wave."""
+
+        def in_wave(pivot: str) -> Column:
+            return F.pmod(pivot, F.lit(self.blocks)) % self.waves == wave
+
         edges = _edges(graph, self.degree)
-        memberships = (
-            edges.union(_draw_reverse(edges, self.degree, seed))
+        reverse = _draw_reverse(edges.where(in_wave("neighbour")), self.degree, seed)
+        members = (
+            edges.where(in_wave("node"))
+            .union(reverse)
             .toDF("pivot", "node")
+            .repartition("node")
             .withColumn("block", F.pmod("pivot", F.lit(self.blocks)))
             .groupBy("node", "block")
             .agg(F.collect_set("pivot").alias("pivots"))
+            .join(travellers.hint("merge"), "node")
         )
-        worst = F.get("distances", self.degree - 1)
-        radius = F.coalesce(worst, F.lit(float("inf"))).alias("radius")
-        members = memberships.join(graph.select("node", radius), "node").join(nodes, "node")
         return members.groupBy("block").applyInArrow(lambda rows: self._introduce(rows), _LISTS)
 
     def merge(self, graph: DataFrame, proposals: DataFrame) -> DataFrame:
@@ -121,7 +184,7 @@ class _Descent:
         """For each member, the best of those it meets at a pivot here that beat its worst."""
         members = members.sort_by("node")
         nodes, radii = members["node"].to_numpy(), members["radius"].to_numpy()
-        points, pivots = vector_matrix(members), flat(members["pivots"])
+        points, pivots = _decode(members), flat(members["pivots"])
         sizes = np.unique(pivots, return_counts=True)[1]
         taken = np.arange(sizes.max()) < sizes[:, None]
         seats = np.zeros(taken.shape, np.int32)
@@ -155,14 +218,21 @@ def build_links(
     neighbours, back along them, and to a few of the random first neighbours, which lead in and out
     of clusters whose members point only to each other.
     """
-    descent = _Descent(degree, blocks)
+    descent, graphs, vectors = _Descent(degree, blocks), LatestState(), LatestState()
     draws = (descent.random_neighbours(nodes, groups, seed) for seed in (0, 1))
-    graph = start = materialize(descent.merge(*draws))
+    graph = graphs.store(descent.merge(*draws))
+    random_edges = materialize(_edges(graph, _RANDOM_LINKS))
     for number in range(max_passes):
-        graph = materialize(descent.merge(graph, descent.proposals(graph, nodes, number)))
-        if (graph.agg(F.avg("replaced")).first()[0] or 0) < tolerance * degree:
+        travellers, replaced = descent.travellers(graph, nodes), 0
+        if descent.waves > 1:
+            travellers = vectors.store(travellers)
+        for wave in range(descent.waves):
+            proposals = descent.proposals(graph, travellers, number, wave)
+            graph = graphs.store(descent.merge(graph, proposals))
+            replaced += graph.agg(F.avg("replaced")).first()[0] or 0
+        if replaced < tolerance * degree:
             break
-    edges = _edges(graph, degree).union(_edges(start, _RANDOM_LINKS))
+    edges = _edges(graph, degree).union(random_edges)
     unlinked = nodes.select("node", F.lit(None))
     both_ways = edges.union(_draw_reverse(edges, 2 * degree, max_passes)).union(unlinked)
     return both_ways.groupBy("node").agg(F.collect_set("neighbour").alias("links"))

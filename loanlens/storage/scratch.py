@@ -11,10 +11,13 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanlens.session import configured
 from loanlens.storage.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _made_in_block: ContextVar[list[str]] = ContextVar("made_in_block")
 
 
@@ -39,12 +42,31 @@ def materialize(rows: DataFrame, *, lasting: bool = False) -> DataFrame:
     true size. They stay until the checkpoint folder is cleaned; within `transient_scratch` only if
     they are `lasting`.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, "rows")
+    return _store(rows, scratch_folder(rows.sparkSession, "rows"), lasting)
+
+
+def _store(rows: DataFrame, path: str, lasting: bool) -> DataFrame:
     if not lasting:
         _made_in_block.get([]).append(path)
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+class LatestState:
+    """Scratch space for an iteration, which stays the same size however many steps it takes."""
+
+    def __init__(self) -> None:
+        self._path: str | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Materialize `rows`, then drop their shuffle files and the state stored before them."""
+        spark, outdated = rows.sparkSession, self._path
+        self._path = scratch_folder(spark, "state")
+        with configured(spark, _DROP_SHUFFLE_FILES):
+            stored = _store(rows, self._path, lasting=False)
+        if outdated:
+            Folder(spark, outdated).remove()
+        return stored
 
 
 @contextmanager

@@ -6,9 +6,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from loanlens.llm import nn_descent
+from loanlens.llm.graph_search import walk
 from loanlens.llm.neighbours import NeighbourIndex, RecallTarget
 from loanlens.llm.recall import true_neighbours
+from loanlens.storage import scratch
 from tests.llm import corpus
+from tests.measuring import measured
 
 SCHEMA = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32())})
 
@@ -18,6 +22,12 @@ def vectors(spark, rows):
     return spark.createDataFrame(pa.Table.from_pylist(records, SCHEMA))
 
 
+@pytest.fixture
+def own_scratch(tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "_shared_root", lambda _: tmp_path.as_uri())
+    return tmp_path / "loanlens"
+
+
 def test_new_queries_find_their_neighbours_in_noise_and_in_tight_clusters(spark):
     random = np.random.default_rng(0)
     centres = random.normal(size=(12, 16))[np.arange(1200) % 12]
@@ -84,3 +94,33 @@ def test_unusable_vectors_take_no_part_and_few_candidates_all_come_back(spark):
 def test_without_candidates_nothing_is_found(spark, rows):
     frame = vectors(spark, rows)
     assert NeighbourIndex.build(frame).search(frame).collect() == []
+
+
+def test_a_walk_sends_no_row_per_walker_and_link_and_keeps_one_hop(spark, own_scratch):
+    line = spark.createDataFrame(pa.table({"node": range(7), "vector": list(np.c_[0.0:7])}))
+    links = line.selectExpr("node", "sequence(0L, 6L) AS links")
+    starts = line.selectExpr("node AS walker", "vector", "array(0L) AS frontier")
+    with measured(spark) as work:
+        beams = walk(line, links, starts, beam=14, blocks=7).collect()
+    by_distance = {w: sorted(range(7), key=lambda node: abs(node - w)) for w in range(7)}
+    assert {row.walker: row.nodes for row in beams} == by_distance
+    assert work.rows_shuffled < 7**3 + 50
+    assert len(list(own_scratch.iterdir())) == 1
+
+
+def test_a_build_in_waves_finds_the_neighbours_and_keeps_one_graph(spark, own_scratch):
+    points = np.random.default_rng(2).normal(size=(200, 3)).astype(np.float32)
+    nodes = vectors(spark, enumerate(points)).toDF("node", "vector")
+    effort = {"degree": 8, "groups": 4, "blocks": 37, "max_passes": 2, "tolerance": 0}
+    links = dict(nn_descent.build_links(nodes, **effort).collect())
+    nearest = np.linalg.norm(points[:, None] - points, axis=2).argsort()[:, 1]
+    assert all(other in links[node] for node, other in enumerate(nearest))
+    stored = [spark.read.parquet(str(path)).columns for path in own_scratch.iterdir()]
+    assert sum("distances" in columns for columns in stored) == 1
+
+
+def test_a_vector_travels_whole_only_where_rounding_would_blur_its_neighbours(spark):
+    nodes = spark.sql("SELECT *, array(1D, -0.3D) AS vector FROM VALUES (1L, 1D), (2L, 1e-6)")
+    wide, tight = nn_descent.compact_vectors(nodes.toDF("node", "radius", "vector")).collect()
+    assert wide.vector is None and np.frombuffer(wide.code, np.int8).tolist() == [127, -38]
+    assert tight.vector == [1, -0.3]
