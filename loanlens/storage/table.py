@@ -139,6 +139,12 @@ class StoredTable:
         head = self.head()
         return self._scan(head.delivered, StructType.fromJson(head.schema))
 
+    def read_earlier(self, partitions: Iterable[object]) -> DataFrame:
+        """The rows of some `partitions` as they were before the last change."""
+        head = self.head()
+        before = self.commit_at(head.version - 1).folders if head.version > 1 else []
+        return self._scan(_in_partitions(before, partitions), StructType.fromJson(head.schema))
+
     def replace(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Make `rows` and `notes` the whole content of the table."""
         version = self.head().version + 1
@@ -161,6 +167,7 @@ class StoredTable:
         on: str,
         notes: Notes | None = None,
         withdrawn: DataFrame | None = None,
+        keys_move: bool = True,
     ) -> None:
         """Put `rows` in place of all stored rows with the same value in column `on`.
 
@@ -169,11 +176,15 @@ class StoredTable:
         have no successor. New columns are appended; older rows read as null in them.
 
         `rows` is computed once: it goes straight to its final folder and its keys are read back.
+        Unless `keys_move` between partitions, those of partitions new to the table are not needed.
         """
         base = self._base()
         schema = _widened(base, rows.schema)
         delivered = self._write(rows)
-        keys = self._scan(delivered, schema).select(on)
+        clashing = delivered
+        if self.partition_by and not keys_move:
+            clashing = _in_partitions(delivered, map(_partition_of, base.folders))
+        keys = self._scan(clashing, schema).select(on)
         if withdrawn is not None:
             keys = keys.unionByName(withdrawn.select(on))
 

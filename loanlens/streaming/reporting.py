@@ -15,6 +15,7 @@ from loanlens.marts.warehouse import MONTH_KEY, new_run_id
 from loanlens.operators.joins import lookup_join, stack
 from loanlens.settings import DEFAULTS, Settings
 from loanlens.storage.scratch import materialize
+from loanlens.storage.table import StoredTable
 from loanlens.streaming.job import StreamingJob, batch_note
 from loanlens.streaming.sinks import BUCKETS_NOTE, bucket_of, log_once
 
@@ -49,7 +50,8 @@ class LiveReporting(StreamingJob):
     one earlier statement and two earlier months of payments, and the state store knows in which
     months each account has either. Statements, payment totals and the output are divided by month
     and account bucket, so a batch reads and rewrites only the cells that it needs. It recomputes
-    its rows with the code of the batch build, and merges them on `snapshot_id`.
+    its rows with the code of the batch build, and merges them on `snapshot_id`. The batch's own
+    rows are all needed, so only those of earlier batches are searched.
     """
 
     name = "reporting"
@@ -94,34 +96,46 @@ class LiveReporting(StreamingJob):
         cell = _cell(buckets)
         log_once(log, stack(arrivals).withColumn("cell", cell), batch_id, {BUCKETS_NOTE: buckets})
 
-        needed = materialize(self._needed(batch))
-        cells = [row[0] for row in needed.select(cell).distinct().collect()]
-        history = lookup_join(log.read(cells), needed, ["account_id", MONTH_KEY], "left_semi")
-        rows = with_run_stamps(self._recompute(history, needed), new_run_id(), self.settings)
-        self.output.merge(rows.withColumn("cell", cell), "snapshot_id", batch_note(batch_id))
+        touched = materialize(self._touched(batch))
+        history = log.read_delivered()
+        if log.head().version > 1:
+            history = history.unionByName(materialize(self._context(log, touched, cell)))
+        rows = with_run_stamps(self._recompute(history, touched), new_run_id(), self.settings)
+        placed = rows.withColumn("cell", cell)
+        self.output.merge(placed, "snapshot_id", batch_note(batch_id), keys_move=False)
 
     def _bucket_count(self) -> int:
         return min(math.ceil((self.accounts.count() or 1) / self.accounts_per_bucket), _MAX_BUCKETS)
 
     @staticmethod
-    def _needed(batch: DataFrame) -> DataFrame:
-        """The months needed of the batch's accounts, which change from `changed_from` on."""
+    def _touched(batch: DataFrame) -> DataFrame:
+        """The batch's accounts, which change from `changed_from` on, and the `months` they need."""
         months = F.array_union(
             _needed_months("statement_months", 1),
             _needed_months("payment_months", features.TRAILING_PAYMENT_MONTHS - 1),
         )
-        calendars = [F.max(name).alias(name) for name in ("statement_months", "payment_months")]
-        changed_from = F.min(MONTH_KEY).alias("changed_from")
-        touched = batch.groupBy("account_id").agg(changed_from, *calendars)
-        return touched.select("account_id", "changed_from", F.explode(months).alias(MONTH_KEY))
-
-    def _recompute(self, history: DataFrame, needed: DataFrame) -> DataFrame:
-        history, changed_from = materialize(history), F.col("changed_from")
-        touched = needed.where(F.col(MONTH_KEY) == changed_from).drop(MONTH_KEY)
-        totals = features.combine_payment_totals(history.dropna(subset="payment_month"))
+        calendars = batch.select("account_id", "statement_months", "payment_months").dropna()
+        changes = batch.groupBy("account_id").agg(F.min(MONTH_KEY).alias("changed_from"))
+        touched = changes.join(calendars.hint("merge"), "account_id")
+        return touched.select("account_id", "changed_from", months.alias("months"))
+
+    @staticmethod
+    def _context(log: StoredTable, touched: DataFrame, cell: Column) -> DataFrame:
+        """What earlier batches have logged for the months that the touched accounts need."""
+        cells = touched.withColumn(MONTH_KEY, F.explode("months")).select(cell).distinct()
+        earlier = log.read_earlier(row[0] for row in cells.collect())
+        firsts = touched.select("account_id", F.array_min("months").alias("needed_from"))
+        is_needed = F.col(MONTH_KEY) >= F.col("needed_from")
+        return lookup_join(earlier, firsts, ["account_id"], "left_semi", is_needed)
+
+    def _recompute(self, history: DataFrame, touched: DataFrame) -> DataFrame:
+        changed_from = F.col("changed_from")
+        # Logged totals are few per account, so one shuffle serves their sums and their window.
+        logged = history.dropna(subset="payment_month").repartition("account_id")
+        totals = features.combine_payment_totals(logged)
         described = features.describe_statements(
             history.dropna(subset="balance_id"),
-            self.accounts.join(touched, "account_id"),
+            self.accounts.join(touched.drop("months"), "account_id"),
             features.with_trailing_nsf(totals),
             self.settings,
         )

@@ -230,3 +230,25 @@ def test_a_keyed_table_shows_the_newest_row_of_each_key(spark, tmp_path):
     table.table.compact()
     assert len(table.table.head().folders) == 1
     assert_same_rows(table.read().collect(), [("a", 2), ("b", 3), (None, 4)])
+
+
+def test_statements_of_new_months_are_not_shuffled_to_find_themselves(
+    spark, tmp_path, deliver, set_conf
+):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    keys = [f"A{number}" for number in range(20)]
+    book = portfolio(spark, raw_accounts=map(account, keys))
+    job = LiveReporting(spark, tmp_path, book.reportable_accounts)
+    deliver(job, [statement("2024-12", "A0")], [])
+    news = [
+        statement(month, key, snapshot_month=f"{month}-{day:02d}")
+        for key in keys
+        for month in ("2025-01", "2025-02")
+        for day in range(1, 26)
+    ]
+    with measured(spark) as batch:
+        deliver(job, [statement("2024-12", "A1"), *news], [])
+    by_account_and_by_cell = 2
+    assert batch.rows_shuffled < (by_account_and_by_cell + 0.5) * len(news)
+    assert job.result().count() == len(news) + 2
+    assert job.result().where("roll_direction = 'new_account'").count() == len(keys)
