@@ -45,7 +45,8 @@ def build_screened(portfolio: Portfolio, warehouse: Warehouse) -> ScreenedBuild:
     screened, kept = {}, {names.RISK_BANDS: portfolio.risk_bands}
     for name in GRAINS:
         table = warehouse.table("screening", name, partition_by="outcome")
-        table.replace(screen(name, portfolio.table(name), kept), notes)
+        with transient_scratch(warehouse.spark):
+            table.replace(screen(name, portfolio.table(name), kept, settings), notes)
         screened[name], kept[name] = table.read(), table.read([KEPT]).drop("outcome")
 
     parents = (kept[name] for name in (names.ACCOUNTS, names.BORROWERS, names.RISK_BANDS))
