@@ -4,8 +4,7 @@ Reporting rows from a cut-off on depend on little that lies before it: each acco
 and its last two months with payments. The carry holds these and everything from the cut-off on,
 already typed. A run adds the rows that have arrived since, and moves the cut-off forward.
 
-Feeds are expected to grow only by later arrivals. Each run proves that by a checksum over the rows
-that were carried, which takes a scan but no shuffle. If they differ, the carry is made anew.
+If rows that were carried have changed in the feed, the carry is made anew.
 """
 
 from __future__ import annotations
@@ -13,8 +12,9 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlens.marts import features
@@ -24,56 +24,62 @@ from loanlens.marts.reporting import reporting_rows
 from loanlens.marts.staging import stage_payments, stage_statements
 from loanlens.operators.joins import broadcast_if_few, lookup_join, stack
 from loanlens.operators.ranking import greatest_per
+from loanlens.plans.arrivals import arrivals_since
 from loanlens.session import side_by_side
-from loanlens.storage.scratch import materialize
+from loanlens.storage.scratch import materialize, transient_scratch
 from loanlens.storage.table import StoredTable
 
 _FIGURES = ("account_id", *features.STATEMENT_ORDER)
 
 
-def _statements_to_carry(carried: list[DataFrame], raw: DataFrame, first_day: date) -> DataFrame:
-    rows = stack([*carried, stage_statements(raw).select(*_FIGURES)])
+def _figures(raw: DataFrame) -> DataFrame:
+    return stage_statements(raw).select(*_FIGURES)
+
+
+def _totals(raw: DataFrame) -> DataFrame:
+    payments = stage_payments(raw).dropna(subset=["account_id", "payment_month"])
+    return features.monthly_payment_totals(payments)
+
+
+def _statements_to_carry(parts: list[DataFrame], first_day: date) -> DataFrame:
+    rows = stack(parts)
     is_recent = F.col("snapshot_month") >= first_day
     last_before = greatest_per(rows.where(~is_recent), ["account_id"], features.STATEMENT_ORDER)
     return rows.where(is_recent).unionByName(last_before)
 
 
-def _totals_to_carry(carried: list[DataFrame], raw: DataFrame, first_day: date) -> DataFrame:
-    payments = stage_payments(raw).dropna(subset=["account_id", "payment_month"])
-    totals = features.monthly_payment_totals(payments)
-    if carried:
-        totals = features.combine_payment_totals(stack([*carried, totals]))
+def _totals_to_carry(parts: list[DataFrame], first_day: date) -> DataFrame:
+    totals = stack(parts)
+    if len(parts) > 1:
+        # Totals are few per account, so one shuffle serves their sums and their window.
+        totals = features.combine_payment_totals(totals.repartition("account_id"))
     is_old = F.col("payment_month") < first_day.replace(day=1)
     newest_first = Window.partitionBy("account_id").orderBy(F.desc("payment_month"))
     aged = totals.withColumn("months_back", F.count_if(is_old).over(newest_first))
     return aged.where(F.col("months_back") < features.TRAILING_PAYMENT_MONTHS).drop("months_back")
 
 
-_REDUCTIONS: dict[str, Callable[[list[DataFrame], DataFrame, date], DataFrame]] = {
-    "raw_monthly_balances": _statements_to_carry,
-    "raw_payments": _totals_to_carry,
-}
+class _Reduction(NamedTuple):
+    typed: Callable[[DataFrame], DataFrame]
+    to_carry: Callable[[list[DataFrame], date], DataFrame]
 
 
-def _checksum(raw: DataFrame, where: Column) -> Column:
-    """Aggregate: a sum that changes when any of the rows does, whatever their order."""
-    values = [part for name in raw.columns for part in (F.col(name), F.col(name).isNull())]
-    return F.sum(F.when(where, F.shiftright(F.xxhash64(*values), 32)))
+_REDUCTIONS = {
+    "raw_monthly_balances": _Reduction(_figures, _statements_to_carry),
+    "raw_payments": _Reduction(_totals, _totals_to_carry),
+}
 
 
 def _advance(table: StoredTable, feed: str, raw: DataFrame, first_day: date) -> DataFrame:
-    notes, arrival = table.head().notes, F.col("received_at")
-    seen_through = F.lit(notes.get("seen_through")).cast("timestamp_ntz")
-    was_seen = (arrival <= seen_through) | arrival.isNull()
-    of_seen, of_all, newest = raw.agg(
-        _checksum(raw, was_seen), _checksum(raw, F.lit(True)), F.max("received_at").cast("string")
-    ).first()
-    wanted = {"first_day": first_day.isoformat(), "seen_through": newest, "checksum": of_all}
+    notes, (typed, to_carry) = table.head().notes, _REDUCTIONS[feed]
+    new_rows, seen = arrivals_since(notes, raw)
+    wanted = {"first_day": first_day.isoformat(), **seen}
     if notes != wanted:
-        carried, is_sound = [], of_seen is not None and of_seen == notes.get("checksum")
-        if is_sound and notes["first_day"] <= wanted["first_day"]:
-            raw, carried = raw.where(~was_seen), [table.read()]
-        table.replace(_REDUCTIONS[feed](carried, raw, first_day), wanted)
+        if new_rows is not None and notes["first_day"] <= wanted["first_day"]:
+            parts = [table.read(), materialize(typed(new_rows))]
+        else:
+            parts = [typed(raw)]
+        table.replace(to_carry(parts, first_day), wanted)
     return table.read()
 
 
@@ -93,7 +99,8 @@ class Carry:
 
         def advanced(feed: str) -> DataFrame:
             table = StoredTable(spark, f"{folder}/{feed}")
-            return _advance(table, feed, portfolio.known(feed), first_day)
+            with transient_scratch(spark):
+                return _advance(table, feed, portfolio.known(feed), first_day)
 
         return cls(portfolio, first_day, *side_by_side(spark, advanced, list(_REDUCTIONS)))
 
@@ -127,4 +134,33 @@ class Carry:
             return []
         raw = self.portfolio.known("raw_monthly_balances")
         theirs = materialize(raw.join(broadcast_if_few(accounts), "account_id", "left_semi"))
-        return [stage_statements(theirs).select(*_FIGURES).where(is_old)]
+        return [_figures(theirs).where(is_old)]
+
+
+class FirstLoad:
+    """A whole history, typed and totalled once for both the first rows and the first carry."""
+
+    def __init__(self, portfolio: Portfolio) -> None:
+        self._portfolio = portfolio
+        self._raw = {feed: portfolio.known(feed) for feed in _REDUCTIONS}
+        self._typed = {
+            feed: materialize(_REDUCTIONS[feed].typed(raw)) for feed, raw in self._raw.items()
+        }
+
+    def reporting(self) -> DataFrame:
+        """All reporting rows of the portfolio."""
+        book, (figures, totals) = self._portfolio, self._typed.values()
+        described = features.describe_statements(
+            book.statements if book.apply_corrections else figures,
+            book.reportable_accounts,
+            features.with_trailing_nsf(totals),
+            book.settings,
+        )
+        return reporting_rows(described, book.settings)
+
+    def store_carry(self, folder: str, first_day: date) -> None:
+        """Make the carry in `folder` that of the rows from `first_day` on."""
+        for feed, raw in self._raw.items():
+            notes = {"first_day": first_day.isoformat(), **arrivals_since({}, raw).notes}
+            rows = _REDUCTIONS[feed].to_carry([self._typed[feed]], first_day)
+            StoredTable(raw.sparkSession, f"{folder}/{feed}").replace(rows, notes)

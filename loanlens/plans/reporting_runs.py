@@ -6,11 +6,13 @@ from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 from functools import partial
 
+from pyspark.sql import DataFrame
+
 from loanlens.marts.portfolio import Portfolio
 from loanlens.marts.reporting import REPORTING_COLUMNS, with_run_stamps
 from loanlens.marts.warehouse import new_run_id
 from loanlens.operators.date_filters import cut_off
-from loanlens.plans.carry import Carry
+from loanlens.plans.carry import Carry, FirstLoad
 from loanlens.session import side_by_side
 from loanlens.storage.scratch import transient_scratch
 from loanlens.storage.table import StoredTable
@@ -34,13 +36,16 @@ def _advance_carry(table: StoredTable, portfolio: Portfolio, first_day: date) ->
     return Carry.advance(table.folder.child("carry"), portfolio, first_day)
 
 
-def _load_first(table: StoredTable, portfolio: Portfolio, store: Callable[[], None]) -> None:
-    """Run `store`, and make the first carry at the same time.
+def _load_first(
+    table: StoredTable, portfolio: Portfolio, store: Callable[[DataFrame], None]
+) -> None:
+    """Hand all rows to `store`, and make the first carry at the same time.
 
     The carry expects statements of last month or later. It is made again if none was stored.
     """
     expected = portfolio.settings.month_start(portfolio.settings.reprocess_months + 1)
-    steps = [store, partial(_advance_carry, table, portfolio, expected)]
+    load, folder = FirstLoad(portfolio), table.folder.child("carry")
+    steps = [partial(store, load.reporting()), partial(load.store_carry, folder, expected)]
     side_by_side(table.spark, lambda step: step(), steps)
     if table.partitions() and (first_day := _first_day_to_merge(table, portfolio)) < expected:
         _advance_carry(table, portfolio, first_day)
@@ -66,18 +71,21 @@ def update_reporting(
     days = sorted({*finished_runs(table), settings.as_of})
     notes = {FINISHED_RUNS: [day.isoformat() for day in days], "run_id": run_id}
 
+    def stamped(rows: DataFrame) -> DataFrame:
+        return with_run_stamps(rows.select(*columns), run_id, settings)
+
+    def store(rows: DataFrame) -> None:
+        table.replace(stamped(rows), {**notes, LAST_REBUILD: table.head().version + 1})
+
     with transient_scratch(table.spark):
-        if full_refresh or not table.partitions():
-            rows = with_run_stamps(portfolio.reporting.select(*columns), run_id, settings)
-            store = partial(table.replace, rows, {**notes, LAST_REBUILD: table.head().version + 1})
-            if full_refresh:
-                store()
-            else:
-                _load_first(table, portfolio, store)
+        if full_refresh:
+            store(portfolio.reporting)
+        elif not table.partitions():
+            _load_first(table, portfolio, store)
         else:
             carry = _advance_carry(table, portfolio, _first_day_to_merge(table, portfolio))
-            recent = carry.reporting().select(*columns)
-            table.merge(with_run_stamps(recent, run_id, settings), "snapshot_id", notes)
+            recent = stamped(carry.reporting())
+            table.merge(recent, "snapshot_id", notes, keys_move=False)
 
 
 def catch_up(table: StoredTable, portfolio: Portfolio, days: Iterable[date]) -> list[date]:

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
-from loanlens.operators.joins import lookup_join
+from loanlens.operators.joins import lookup_join, stack
 from loanlens.storage.files import Folder
 
 Notes = dict[str, Any]
@@ -176,7 +176,8 @@ class StoredTable:
         have no successor. New columns are appended; older rows read as null in them.
 
         `rows` is computed once: it goes straight to its final folder and its keys are read back.
-        Unless `keys_move` between partitions, those of partitions new to the table are not needed.
+        Unless `keys_move` between partitions, those of partitions new to the table are not needed,
+        and of a partition that is replaced whole only the keys are read.
         """
         base = self._base()
         schema = _widened(base, rows.schema)
@@ -194,9 +195,12 @@ class StoredTable:
             touched += [] if withdrawn is None else self._partitions_in(withdrawn)
             affected = _in_partitions(base.folders, touched)
 
-        survivors = []
-        if affected:
-            stored = self._scan(affected, schema)
+        survivors, searched = [], affected
+        if affected and self.partition_by and not keys_move:
+            replaced = self._replaced_whole(affected, clashing, schema, on)
+            searched = sorted(set(affected) - set(_in_partitions(affected, replaced)))
+        if searched:
+            stored = self._scan(searched, schema)
             survivors = self._write(lookup_join(stored, keys.distinct(), [on], "left_anti"))
         self._advance(base, schema, delivered, affected, survivors, notes)
 
@@ -237,6 +241,24 @@ class StoredTable:
     def _partitions_in(self, rows: DataFrame) -> list[object]:
         return [row[0] for row in rows.select(self.partition_by).distinct().collect()]
 
+    def _replaced_whole(
+        self, stored: list[str], delivered: list[str], schema: StructType, on: str
+    ) -> set[object]:
+        """The partitions in which every stored key has been delivered again."""
+
+        def signed(old: list[str], new: list[str]) -> DataFrame:
+            sides = (old, F.lit(-1)), (new, F.lit(1))
+            return stack(self._scan(side, schema).withColumn("_sign", sign) for side, sign in sides)
+
+        sizes = signed(stored, delivered).groupBy(self.partition_by)
+        growth = sizes.agg(F.sum("_sign").alias("_growth"))
+        grown = self._partitions_in(growth.where("_growth >= 0"))
+        if not grown:
+            return set()
+        keys = signed(_in_partitions(stored, grown), _in_partitions(delivered, grown))
+        latest = keys.groupBy(self.partition_by, on).agg(F.max("_sign").alias("_sign"))
+        return set(grown) - set(self._partitions_in(latest.where("_sign < 0")))
+
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         if not folders:
             nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]

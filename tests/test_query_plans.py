@@ -125,3 +125,25 @@ def test_the_copies_of_a_merge_key_are_not_shuffled_to_one_task(spark, tmp_path)
     with measured(spark) as merge:
         table.merge(spark.range(50_000).select((F.col("id") * 0).alias("id")), "id")
     assert merge.rows_shuffled < 100 and table.read().count() == 50_009
+
+
+def test_a_first_load_parses_each_feed_once(spark, tmp_path):
+    feeds = {"raw_monthly_balances": [statement("2025-12")], "raw_payments": [payment()]}
+    data_dir = write_tables(tmp_path, **feeds)
+    with measured(spark) as load:
+        update_reporting(Warehouse(spark, data_dir).reporting(), Portfolio.open(spark, data_dir))
+    for amount in ("statement_balance_cad", "payment_amount_cad"):
+        assert sum(f"RLIKE({amount}" in plan for plan in load.plans) == 1
+
+
+def test_a_merge_reads_only_the_keys_of_a_month_that_it_replaces_whole(spark, tmp_path):
+    def rows(values):
+        return spark.sql(f"SELECT * FROM VALUES {values} AS t(k, month, v)")
+
+    table = StoredTable(spark, tmp_path, "month")
+    table.replace(rows("('a', 1, 10), (NULL, 1, 20)"))
+    with measured(spark) as merge:
+        table.merge(rows("('a', 1, 11), (NULL, 1, 21), ('b', 2, 30)"), "k", keys_move=False)
+    assert not any("LeftAnti" in plan for plan in merge.plans)
+    table.merge(rows("('a', 1, 12), ('a', 1, 13), ('b', 2, 31)"), "k", keys_move=False)
+    assert sorted(row.v for row in table.read().collect()) == [12, 13, 21, 31]
