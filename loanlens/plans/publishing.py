@@ -10,13 +10,28 @@ from pyspark.sql import functions as F
 from loanlens.marts import names
 from loanlens.marts.controls import control_figures
 from loanlens.marts.portfolio import Portfolio
+from loanlens.marts.staging import stage_payments
 from loanlens.marts.warehouse import LAYERS, MONTH_KEY, Warehouse
 from loanlens.operators.joins import stack
+from loanlens.plans.arrivals import arrivals_since
 from loanlens.session import side_by_side
+from loanlens.storage.table import StoredTable
 from loanlens.storage.views import publish_view
 
 SCHEMAS = {**LAYERS, names.RISK_BANDS: "seeds"}
 
+_COMPACT_AT = 16
+
+
+def _store_payments(table: StoredTable, raw: DataFrame) -> None:
+    """Staged payments depend on no setting, so earlier ones stay unless the feed changed them."""
+    new_rows, notes = arrivals_since(table.head().notes, raw)
+    if new_rows is None:
+        table.replace(stage_payments(raw), notes)
+    else:
+        table.append(stage_payments(new_rows), notes)
+        table.compact(_COMPACT_AT)
+
 
 def publish_tables(warehouse: Warehouse, portfolio: Portfolio, tables: Sequence[str]) -> None:
     """Point the names of `tables` at their present rows.
@@ -27,7 +42,11 @@ def publish_tables(warehouse: Warehouse, portfolio: Portfolio, tables: Sequence[
 
     def store(name: str) -> None:
         by_month = MONTH_KEY if name == names.STATEMENTS else None
-        warehouse.table(SCHEMAS[name], name, partition_by=by_month).replace(portfolio.table(name))
+        table = warehouse.table(SCHEMAS[name], name, partition_by=by_month)
+        if name == names.PAYMENTS:
+            _store_payments(table, portfolio.known("raw_payments"))
+        else:
+            table.replace(portfolio.table(name))
 
     unstored = [name for name in tables if SCHEMAS[name] in ("staging", "seeds")]
     if unstored:

@@ -205,3 +205,20 @@ def test_command_line_explains_a_bad_setting(capsys):
     with pytest.raises(SystemExit):
         cli.main(["build", "in", "out", "--set", "dpd_95_edge=95"])
     assert "unknown setting 'dpd_95_edge'" in capsys.readouterr().err
+
+
+def test_published_payments_are_staged_again_only_if_the_feed_changed_them(spark, tmp_path):
+    def publish(*payments):
+        feeds = building.portfolio(spark, raw_payments=payments).feeds
+        build(feeds, tmp_path, select=[names.PAYMENTS], publish=True, checks=())
+        amounts = column(spark.newSession().table("staging.stg_payments"), "payment_amount_cad")
+        stored = Warehouse(spark, tmp_path).table("staging", names.PAYMENTS)
+        return amounts, set(stored.read().inputFiles())
+
+    first = payment(received_at=datetime(2025, 1, 15))
+    later = payment("P2", payment_amount_cad="40", received_at=datetime(2025, 2, 15))
+    _, first_files = publish(first)
+    amounts, files = publish(first, later)
+    assert amounts == [25, 40] and first_files < files
+    amounts, files = publish(first | {"payment_amount_cad": "30"}, later)
+    assert amounts == [30, 40] and first_files.isdisjoint(files)
