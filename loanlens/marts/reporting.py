@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -86,12 +87,24 @@ def reporting_rows(described: DataFrame, settings: Settings = DEFAULTS) -> DataF
     return measured.select([name for name in REPORTING_COLUMNS if name in measured.columns])
 
 
+def _run_stamps(run_id: str, settings: Settings) -> dict[str, Column]:
+    return {
+        "run_as_of": F.lit(settings.as_of),
+        LOADED_AT: F.current_timestamp(),
+        "run_id": F.lit(run_id),
+    }
+
+
 def with_run_stamps(rows: DataFrame, run_id: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Add the audit trail of a stored row: `run_as_of`, `loaded_at` and `run_id`."""
-    return rows.withColumns(
-        {
-            "run_as_of": F.lit(settings.as_of),
-            LOADED_AT: F.current_timestamp(),
-            "run_id": F.lit(run_id),
-        }
-    )
+    return rows.withColumns(_run_stamps(run_id, settings))
+
+
+def derived_columns(
+    run_id: str, settings: Settings = DEFAULTS, columns: Sequence[str] = REPORTING_COLUMNS
+) -> dict[str, Column]:
+    """What stamped rows with these `columns` need not carry through a shuffle."""
+    derived = _run_stamps(run_id, settings)
+    if {"snapshot_id", "account_id", "snapshot_month"} <= set(columns):
+        derived["snapshot_id"] = _measures(settings)["snapshot_id"]
+    return derived

@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from loanlens.marts.portfolio import Portfolio
-from loanlens.marts.reporting import REPORTING_COLUMNS, with_run_stamps
+from loanlens.marts.reporting import REPORTING_COLUMNS, derived_columns, with_run_stamps
 from loanlens.marts.warehouse import new_run_id
 from loanlens.operators.date_filters import cut_off
 from loanlens.plans.carry import Carry, FirstLoad
@@ -70,12 +70,13 @@ def update_reporting(
     settings, run_id = portfolio.settings, run_id or new_run_id()
     days = sorted({*finished_runs(table), settings.as_of})
     notes = {FINISHED_RUNS: [day.isoformat() for day in days], "run_id": run_id}
+    derived = derived_columns(run_id, settings, columns)
 
     def stamped(rows: DataFrame) -> DataFrame:
         return with_run_stamps(rows.select(*columns), run_id, settings)
 
     def store(rows: DataFrame) -> None:
-        table.replace(stamped(rows), {**notes, LAST_REBUILD: table.head().version + 1})
+        table.replace(stamped(rows), {**notes, LAST_REBUILD: table.head().version + 1}, derived)
 
     with transient_scratch(table.spark):
         if full_refresh:
@@ -85,7 +86,7 @@ def update_reporting(
         else:
             carry = _advance_carry(table, portfolio, _first_day_to_merge(table, portfolio))
             recent = stamped(carry.reporting())
-            table.merge(recent, "snapshot_id", notes, keys_move=False)
+            table.merge(recent, "snapshot_id", notes, keys_move=False, derived=derived)
 
 
 def catch_up(table: StoredTable, portfolio: Portfolio, days: Iterable[date]) -> list[date]:

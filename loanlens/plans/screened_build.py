@@ -57,7 +57,8 @@ def build_screened(portfolio: Portfolio, warehouse: Warehouse) -> ScreenedBuild:
         )
         rows, table = reporting.reporting_rows(described, settings), warehouse.reporting()
         stamped = reporting.with_run_stamps(rows, notes["run_id"], settings)
-        table.replace(stamped, {**notes, LAST_REBUILD: table.head().version + 1})
+        derived = reporting.derived_columns(notes["run_id"], settings)
+        table.replace(stamped, {**notes, LAST_REBUILD: table.head().version + 1}, derived)
     rebuild_summary(warehouse, notes["run_id"])
 
     built = {names.REPORTING: table.read(), names.SUMMARY: warehouse.summary().read()}

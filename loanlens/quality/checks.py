@@ -233,6 +233,13 @@ class CheckReport:
         return spark.createDataFrame(pa.Table.from_pylist(records, _REPORT_SCHEMA))
 
 
+def _compact(text: Column) -> Column:
+    """Bytes that are equal exactly for equal texts. A key such as an MD5 in hex takes half."""
+    is_digest = (F.octet_length(text) == 32) & text.rlike(r"\A[0-9a-f]+\z")
+    packed = F.concat(F.lit(b"\1"), F.unhex(text))
+    return F.when(is_digest, packed).otherwise(F.concat(F.lit(b"\0"), text.cast("binary")))
+
+
 def evaluate(checks: Sequence[Check], table: TableSource) -> CheckReport:
     """Run all `checks` on the tables that `table` gives by name. A failure stops nothing.
 
@@ -255,7 +262,7 @@ def evaluate(checks: Sequence[Check], table: TableSource) -> CheckReport:
     rows = F.col("rows")
     tallies = (
         probed.where(F.col("value").isNotNull())
-        .groupBy("check_no", "value")
+        .groupBy("check_no", _compact(F.col("value")))
         .agg(F.count("*").alias("rows"), F.bool_or("is_parent").alias("has_parent"))
         .groupBy("check_no")
         .agg(

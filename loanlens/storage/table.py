@@ -15,12 +15,12 @@ from __future__ import annotations
 import json
 import re
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
@@ -28,6 +28,10 @@ from loanlens.operators.joins import lookup_join, stack
 from loanlens.storage.files import Folder
 
 Notes = dict[str, Any]
+Derived = Mapping[str, Column]
+
+# Ids and digests are most of the bytes. They repeat no passages, so Snappy would not shorten them.
+_CODEC = "zstd"
 
 
 @dataclass(frozen=True)
@@ -90,6 +94,9 @@ class StoredTable:
 
     The partition column must not hold nulls. Only writers need to name it. `approve` is called
     with each change once its data is written but not yet visible; by raising, it stops the change.
+
+    A writer can state which columns are `derived` from a row's other columns, and how. They are
+    then worked out after the rows of each partition have been gathered, and are never shuffled.
     """
 
     def __init__(
@@ -145,10 +152,12 @@ class StoredTable:
         before = self.commit_at(head.version - 1).folders if head.version > 1 else []
         return self._scan(_in_partitions(before, partitions), StructType.fromJson(head.schema))
 
-    def replace(self, rows: DataFrame, notes: Notes | None = None) -> None:
+    def replace(
+        self, rows: DataFrame, notes: Notes | None = None, derived: Derived | None = None
+    ) -> None:
         """Make `rows` and `notes` the whole content of the table."""
         version = self.head().version + 1
-        written = self._write(rows)
+        written = self._write(rows, derived=derived)
         schema = _widened(Commit(), rows.schema).jsonValue()
         self._commit(Commit(version, schema, self.partition_by, written, written, notes or {}))
 
@@ -168,6 +177,7 @@ class StoredTable:
         notes: Notes | None = None,
         withdrawn: DataFrame | None = None,
         keys_move: bool = True,
+        derived: Derived | None = None,
     ) -> None:
         """Put `rows` in place of all stored rows with the same value in column `on`.
 
@@ -181,7 +191,7 @@ class StoredTable:
         """
         base = self._base()
         schema = _widened(base, rows.schema)
-        delivered = self._write(rows)
+        delivered = self._write(rows, derived=derived)
         clashing = delivered
         if self.partition_by and not keys_move:
             clashing = _in_partitions(delivered, map(_partition_of, base.folders))
@@ -267,18 +277,22 @@ class StoredTable:
         paths = [self.folder.child(f"data/{folder}") for folder in folders]
         return reader.parquet(*paths).select(schema.names)
 
-    def _write(self, rows: DataFrame, generation: int = 0) -> list[str]:
+    def _write(
+        self, rows: DataFrame, generation: int = 0, derived: Derived | None = None
+    ) -> list[str]:
         """Write `rows` where no reader looks yet, and return the folders that hold them."""
         write = f"write=g{generation}-{uuid4().hex}"
         path = self.folder.child(f"data/{write}")
         if not self.partition_by:
-            rows.write.parquet(path)
+            rows.write.parquet(path, compression=_CODEC)
             return [write]
         if isinstance(rows.schema[self.partition_by].dataType, IntegralType):
             # Months are many: unless they are gathered, every task leaves a sliver in each.
             # Rebalancing, unlike repartitioning, cuts a large month into several tasks.
             rows = rows.hint("rebalance", self.partition_by)
-        rows.write.partitionBy(self.partition_by).parquet(path)
+        if derived:
+            rows = rows.sortWithinPartitions(self.partition_by).withColumns(dict(derived))
+        rows.write.partitionBy(self.partition_by).parquet(path, compression=_CODEC)
         return [f"{write}/{leaf}" for leaf in self.folder.names(f"data/{write}")]
 
     def _advance(

@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 
 from loanlens.functions.dates import month_key
 from loanlens.marts import features
-from loanlens.marts.reporting import REPORTING_COLUMNS, reporting_rows, with_run_stamps
+from loanlens.marts.reporting import (
+    REPORTING_COLUMNS,
+    derived_columns,
+    reporting_rows,
+    with_run_stamps,
+)
 from loanlens.marts.staging import stage_payments, stage_statements
 from loanlens.marts.warehouse import MONTH_KEY, new_run_id
 from loanlens.operators.joins import lookup_join, stack
@@ -100,9 +105,15 @@ class LiveReporting(StreamingJob):
         history = log.read_delivered()
         if log.head().version > 1:
             history = history.unionByName(materialize(self._context(log, touched, cell)))
-        rows = with_run_stamps(self._recompute(history, touched), new_run_id(), self.settings)
-        placed = rows.withColumn("cell", cell)
-        self.output.merge(placed, "snapshot_id", batch_note(batch_id), keys_move=False)
+        run_id = new_run_id()
+        rows = with_run_stamps(self._recompute(history, touched), run_id, self.settings)
+        self.output.merge(
+            rows.withColumn("cell", cell),
+            "snapshot_id",
+            batch_note(batch_id),
+            keys_move=False,
+            derived=derived_columns(run_id, self.settings),
+        )
 
     def _bucket_count(self) -> int:
         return min(math.ceil((self.accounts.count() or 1) / self.accounts_per_bucket), _MAX_BUCKETS)

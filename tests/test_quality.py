@@ -53,3 +53,10 @@ def test_the_reporting_assertions_find_planted_rows(spark):
     found = violations(assertions, lambda _: planted, ["snapshot_id"]).collect()
     assert dict(found) == {"chargeoff_exposure": "no loss", "no_negative_shortfall": "overpaid"}
     assert [r.failures for r in checks.evaluate(assertions, lambda _: planted).results] == [1, 1]
+
+
+def test_digests_are_told_from_texts_that_pack_to_the_same_bytes(spark):
+    keys = ["6a" * 16, "6a" * 16, "6A" * 16, "j" * 16, "6b" * 16, "6B" * 16, "k" * 16, "z" * 32]
+    book = portfolio(spark, raw_accounts=map(account, keys))
+    (result,) = checks.evaluate([checks.Unique(names.ACCOUNTS, "account_id")], book.table).results
+    assert result.failures == 1

@@ -147,3 +147,12 @@ def test_a_merge_reads_only_the_keys_of_a_month_that_it_replaces_whole(spark, tm
     assert not any("LeftAnti" in plan for plan in merge.plans)
     table.merge(rows("('a', 1, 12), ('a', 1, 13), ('b', 2, 31)"), "k", keys_move=False)
     assert sorted(row.v for row in table.read().collect()) == [12, 13, 21, 31]
+
+
+def test_reporting_keys_are_made_after_the_last_shuffle_and_stored_compactly(spark, tmp_path):
+    data_dir = write_tables(tmp_path, raw_monthly_balances=[statement()])
+    table = Warehouse(spark, data_dir).reporting()
+    with measured(spark) as load:
+        update_reporting(table, Portfolio.open(spark, data_dir), full_refresh=True)
+    assert load.plans[-1].index("REBALANCE_PARTITIONS") < load.plans[-1].index("md5(")
+    assert [name.endswith(".zstd.parquet") for name in table.read().inputFiles()] == [True]
